@@ -1,0 +1,33 @@
+"""Repeatable pseudo-random columns.
+
+Each draw hashes a per-row ``seed`` with the name of its purpose. Unlike ``rand``, the result
+does not change with the partitioning or when a task is retried.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_CHANCE_STEPS = 1_000_000
+
+
+def random_int(seed: Column, purpose: str, low: int, high: int | Column) -> Column:
+    """A uniform integer from ``low`` to ``high``, both included."""
+    return (F.pmod(F.xxhash64(seed, F.lit(purpose)), F.lit(high - low + 1)) + low).cast("int")
+
+
+def random_pick(seed: Column, purpose: str, choices: Sequence[str] | Column) -> Column:
+    """A uniform choice from a list or from an array column."""
+    options = choices if isinstance(choices, Column) else F.lit(list(choices))
+    return F.element_at(options, random_int(seed, purpose, 1, F.size(options)))
+
+
+def random_chance(seed: Column, purpose: str, probability: float) -> Column:
+    """True with the given probability."""
+    return random_int(seed, purpose, 0, _CHANCE_STEPS - 1) < probability * _CHANCE_STEPS
+
+
+def random_date(seed: Column, purpose: str, anchor: Column, earliest: int, latest: int) -> Column:
+    """A uniform day from ``earliest`` to ``latest`` days after ``anchor``."""
+    return F.date_add(anchor, random_int(seed, purpose, earliest, latest))
