@@ -1,0 +1,81 @@
+"""Mock snapshots of any size, for demonstrations and load tests."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelterlake.functions.draws import random_chance, random_date, random_int, random_pick
+from shelterlake.functions.keys import surrogate_key
+
+
+def _default_breeds() -> dict[str, list[str]]:
+    return {
+        "Dog": ["Akita", "Basenji", "Collie", "Dalmatian", "Greyhound", "Mixed", "Whippet"],
+        "Cat": ["Burmese", "Chartreux", "Domestic Shorthair", "Manx", "Mixed"],
+    }
+
+
+@dataclass(frozen=True)
+class Population:
+    """The values that mock animals are drawn from, each uniformly."""
+
+    breeds: Mapping[str, Sequence[str]] = field(default_factory=_default_breeds)
+    shelters: Sequence[str] = ("Harbour Rescue", "Hilltop Haven", "Mill & Meadow Refuge")
+    city: str = "Sampletown"
+    state: str = "Samplestate"
+    genders: Sequence[str] = ("Male", "Female")
+    sizes: Sequence[str] = ("Small", "Medium", "Large")
+    statuses: Sequence[str] = ("Available", "Pending", "Adopted")
+    max_age: int = 15
+    max_days_since_arrival: int = 180
+    adoption_chance: float = 0.3
+    max_days_to_adoption: int = 90
+
+
+def generate_snapshot(
+    spark: SparkSession,
+    n_rows: int,
+    as_of: date,
+    seed: int = 0,
+    population: Population = Population(),
+) -> DataFrame:
+    """A raw snapshot of ``n_rows`` new pets. The same arguments give the same rows."""
+    row_seed = F.concat(F.lit(f"{seed}/{as_of}/"), F.col("id").cast("string"))
+    return mock_rows(spark.range(n_rows), row_seed, F.lit(as_of), population)
+
+
+def mock_rows(
+    rows: DataFrame, seed: Column, as_of: Column, population: Population = Population()
+) -> DataFrame:
+    """One mock record of 14 text fields per input row, determined by its ``seed`` text.
+
+    Status and adoption date are drawn independently, so both adoption repairs have work to do.
+    """
+    seeded = rows.select(seed.alias("seed"), as_of.alias("as_of"))
+    seed, as_of = F.col("seed"), F.col("as_of")
+    pet_type = random_pick(seed, "type", list(population.breeds))
+    breeds_by_type = F.map_from_arrays(
+        F.lit(list(population.breeds)), F.lit([list(names) for names in population.breeds.values()])
+    )
+    arrived = random_date(seed, "arrived", as_of, -population.max_days_since_arrival, 0)
+    adopted = random_date(seed, "adopted", arrived, 1, population.max_days_to_adoption)
+    values = {
+        "pet_id": surrogate_key("pet", seed),
+        "name": F.format_string("Pet_%d", random_int(seed, "name", 1000, 9999)),
+        "age": random_int(seed, "age", 0, population.max_age),
+        "gender": random_pick(seed, "gender", population.genders),
+        "size": random_pick(seed, "size", population.sizes),
+        "status": random_pick(seed, "status", population.statuses),
+        "date_arrived": arrived,
+        "adopted_date": F.when(random_chance(seed, "home", population.adoption_chance), adopted),
+        "type": pet_type,
+        "breed": random_pick(seed, "breed", breeds_by_type[pet_type]),
+        "shelter_name": random_pick(seed, "shelter", population.shelters),
+        "city": F.lit(population.city),
+        "state": F.lit(population.state),
+        "snapshot_date": as_of,
+    }
+    return seeded.select(*(value.cast("string").alias(name) for name, value in values.items()))
