@@ -25,7 +25,7 @@ def upsert_columns(
     facts: DataFrame, warehouse: TableStore, columns: Sequence[str] = STATUS_COLUMNS
 ) -> int:
     """Overwrite only these columns of known pets, and add new pets with the others null."""
-    rows = _storable(facts.select("pet_id", *columns, *_ROW_ORDER))
+    rows = storable_facts(facts.select("pet_id", *columns, *_ROW_ORDER))
     with warehouse.change() as draft:
         return draft.upsert(ANIMALS, keep_last(rows, ANIMALS.key, _ROW_ORDER))
 
@@ -33,7 +33,7 @@ def upsert_columns(
 def insert_new_pets(facts: DataFrame, warehouse: TableStore) -> int:
     """Add the first row of each pet that the warehouse lacks. Stored rows are not rewritten."""
     with warehouse.change() as draft:
-        return draft.insert_new(ANIMALS, keep_first(_storable(facts), ANIMALS.key, _ROW_ORDER))
+        return draft.insert_new(ANIMALS, keep_first(storable_facts(facts), ANIMALS.key, _ROW_ORDER))
 
 
 def merge_newest_snapshot(facts: DataFrame, warehouse: TableStore) -> None:
@@ -42,12 +42,13 @@ def merge_newest_snapshot(facts: DataFrame, warehouse: TableStore) -> None:
     On equal dates the last incoming row wins: stored rows have no batch and so sort first.
     """
     with warehouse.change() as draft:
-        candidates = draft.animals.unionByName(_storable(facts), allowMissingColumns=True)
+        candidates = draft.animals.unionByName(storable_facts(facts), allowMissingColumns=True)
         newest = keep_last(candidates, ANIMALS.key, ["snapshot_date", *_ROW_ORDER])
         draft.replace(ANIMALS, newest)
 
 
-def _storable(facts: DataFrame) -> DataFrame:
+def storable_facts(facts: DataFrame) -> DataFrame:
+    """The rows with a UUID as pet id and no age beyond 32 bits, in the warehouse's types."""
     rows = facts.where(is_uuid(F.col("pet_id")))
     if "age" in facts.columns:
         rows = rows.where(~exceeds_int(F.col("age")))

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelterlake.functions.text import null_if_missing
+from shelterlake.operators.cleaning import without_markers
 from shelterlake.schemas import FIELDS
 from shelterlake.session import local_frame, map_concurrently
 from shelterlake.sources.csv_files import READ_OPTIONS, csv_writer
@@ -32,10 +31,9 @@ def land_snapshots(spark: SparkSession, arrivals: Sequence[tuple[str, date]], ta
     """
     files = Files(spark)
     last_of_day = {day: files.entry(source) for source, day in arrivals}
-    fields = [null_if_missing(F.col(name)).alias(name) for name in FIELDS]
 
     def land(day: date) -> None:
-        rows = read_snapshot(spark, last_of_day[day]).select(*fields)
+        rows = without_markers(read_snapshot(spark, last_of_day[day]).select(*FIELDS))
         csv_writer(rows).mode("overwrite").save(f"{target}/dt={day.isoformat()}")
 
     map_concurrently(spark, land, last_of_day)

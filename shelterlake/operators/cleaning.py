@@ -40,6 +40,11 @@ def parse_fields(raw: DataFrame, missing_as: str | None = None) -> DataFrame:
     return raw.withColumns(trim).withColumns(convert)
 
 
+def without_markers(raw: DataFrame) -> DataFrame:
+    """Turn the missing markers in the 14 fields into null, and change nothing else."""
+    return raw.withColumns(_marker_free_fields())
+
+
 def repair_adoptions(parsed: DataFrame) -> DataFrame:
     """Make status and adoption date agree."""
     return fill_adopted_date(repair_status(parsed))
@@ -121,6 +126,11 @@ def _parsing_steps(missing_as: str | None) -> tuple[dict[str, Column], dict[str,
     return {name: tidy[name] for name in converters}, tidy | converted
 
 
+@cache
+def _marker_free_fields() -> dict[str, Column]:
+    return {name: null_if_missing(F.col(name)) for name in FIELDS}
+
+
 def _tidy(name: str, missing_as: str | None) -> Column:
     text = F.col(name)
     if name in _VERBATIM:

@@ -29,8 +29,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``."""
-    return rows.join(other.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    """The rows whose key does not occur in ``other``, which has each key once.
+
+    Spark would move an anti join below any aggregate that produces ``rows`` and so probe with
+    every input row. An outer join stays above it.
+    """
+    known = other.select(*keys, F.lit(True).alias("_known"))
+    return rows.join(known, list(keys), "left").where("_known IS NULL").select(*rows.columns)
 
 
 def complete_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

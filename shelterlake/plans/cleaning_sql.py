@@ -1,20 +1,18 @@
 """The results of ``plans.cleaning`` in DuckDB SQL."""
 
 from shelterlake.plans.common_sql import (
+    BREED_ID,
     CLEANED,
     FIELDS,
     PARSED,
     REPAIR_COUNTS,
     SHELTER,
+    SHELTER_ID,
     SPACE,
+    TYPE_ID,
     present,
-    stable_id,
 )
 
-_TYPE_ID = f"{stable_id('pet_types', 'type')} AS type_id"
-_BREED_ID = f"{stable_id('breeds', 'type', 'breed')} AS breed_id"
-_SHELTER_ID = f"{stable_id('shelters', 'shelter_name', 'city', 'state')} AS shelter_id"
-
 CLEAN_SNAPSHOT_ROWS = f"SELECT row_id, snapshot_file, {FIELDS} FROM {CLEANED}"
 
 REPAIR_COUNTS_BY_FILE = f"SELECT snapshot_file, {REPAIR_COUNTS} FROM {PARSED} GROUP BY ALL"
@@ -37,11 +35,11 @@ UNPARSABLE_RAW_VALUES = f"WITH parsed AS MATERIALIZED {PARSED}" + " UNION ALL ".
     for name in ("age", "date_arrived", "adopted_date", "snapshot_date")
 )
 
-DIM_PET_TYPES = f"SELECT DISTINCT type, {_TYPE_ID} FROM {CLEANED}"
+DIM_PET_TYPES = f"SELECT DISTINCT type, {TYPE_ID} FROM {CLEANED}"
 
-DIM_BREEDS = f"SELECT DISTINCT type, breed, {_BREED_ID}, {_TYPE_ID} FROM {CLEANED}"
+DIM_BREEDS = f"SELECT DISTINCT type, breed, {BREED_ID}, {TYPE_ID} FROM {CLEANED}"
 
-DIM_SHELTERS = f"SELECT DISTINCT {SHELTER}, {_SHELTER_ID} FROM {CLEANED}"
+DIM_SHELTERS = f"SELECT DISTINCT {SHELTER}, {SHELTER_ID} FROM {CLEANED}"
 
 LOOKUP_WAREHOUSE_IDS = f"""
     SELECT row_id,

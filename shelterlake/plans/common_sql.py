@@ -110,6 +110,15 @@ IDENTIFIED = f"(SELECT * REPLACE (lower(pet_id) AS pet_id) FROM {CLEANED} WHERE
 LISTINGS = f"(FROM {IDENTIFIED} WHERE snapshot_date IS NOT NULL)"
 HISTORY = last_per(LISTINGS, "pet_id, snapshot_date", "snapshot_file, row_id")
 
+TYPE_ID = f"{stable_id('pet_types', 'type')} AS type_id"
+BREED_ID = f"{stable_id('breeds', 'type', 'breed')} AS breed_id"
+SHELTER_ID = f"{stable_id('shelters', 'shelter_name', 'city', 'state')} AS shelter_id"
+
+FACTS_WITH_UUID = f"""(
+    SELECT * REPLACE (lower(pet_id) AS pet_id) FROM curated_animals WHERE {HAS_UUID})"""
+STORABLE_FACTS = f"""(
+    SELECT * REPLACE (TRY_CAST(age AS INT) AS age) FROM {FACTS_WITH_UUID} WHERE {AGE_FITS})"""
+
 STORED_ANIMALS = labelled("animals", "pet_types", "breeds", "shelters")
 LATEST_DATE = "(SELECT max(snapshot_date) FROM animals)"
 LATEST_LOAD = "(FROM loaded_snapshots ORDER BY loaded_at DESC, snapshot_file DESC LIMIT 1)"

@@ -1,12 +1,12 @@
 """The results of ``plans.loads`` in DuckDB SQL."""
 
 from shelterlake.plans.common_sql import (
-    AGE_FITS,
     FACTS,
+    FACTS_WITH_UUID,
     FIELDS,
-    HAS_UUID,
     IDENTIFIED,
     SHELTER,
+    STORABLE_FACTS,
     STORED_ANIMALS,
     WITH_BATCHES_LOADED,
     animals_after,
@@ -16,9 +16,6 @@ from shelterlake.plans.common_sql import (
     loadable_rows,
 )
 
-_WITH_UUID = f"(SELECT * REPLACE (lower(pet_id) AS pet_id) FROM curated_animals WHERE {HAS_UUID})"
-_STORABLE = f"(SELECT * REPLACE (TRY_CAST(age AS INT) AS age) FROM {_WITH_UUID} WHERE {AGE_FITS})"
-
 LOAD_CURATED_BATCHES = f"""{WITH_BATCHES_LOADED}
     SELECT * FROM {labelled("new_animals", "new_pet_types", "new_breeds", "new_shelters")}"""
 
@@ -86,15 +83,15 @@ REFRESH_TYPE_TREND_AFTER_LOAD = f"""{WITH_BATCHES_LOADED}
 UPSERT_STATUS_COLUMNS = f"""
     SELECT pet_id, a.name, a.age, a.gender, a.size, i.status, a.date_arrived, i.adopted_date,
         a.type_id, a.breed_id, a.shelter_id, i.snapshot_date, i.snapshot_file
-    FROM {last_per(_WITH_UUID, "pet_id", "batch_id, row_id")} i LEFT JOIN animals a USING (pet_id)
-    UNION ALL FROM animals WHERE pet_id NOT IN (SELECT pet_id FROM {_WITH_UUID})"""
+    FROM {last_per(FACTS_WITH_UUID, "pet_id", "batch_id, row_id")} i LEFT JOIN animals a USING (pet_id)
+    UNION ALL FROM animals WHERE pet_id NOT IN (SELECT pet_id FROM {FACTS_WITH_UUID})"""
 
 INSERT_NEW_PETS_ONLY = f"""
     SELECT * FROM animals UNION ALL
-    SELECT {FACTS} FROM {_STORABLE} WHERE pet_id NOT IN (SELECT pet_id FROM animals)
+    SELECT {FACTS} FROM {STORABLE_FACTS} WHERE pet_id NOT IN (SELECT pet_id FROM animals)
     QUALIFY row_number() OVER (PARTITION BY pet_id ORDER BY batch_id, row_id) = 1"""
 
-_CANDIDATES = f"(FROM animals UNION ALL BY NAME FROM {_STORABLE})"
+_CANDIDATES = f"(FROM animals UNION ALL BY NAME FROM {STORABLE_FACTS})"
 
 MERGE_NEWEST_SNAPSHOT_WINS = f"""
     SELECT {FACTS} FROM {last_per(_CANDIDATES, "pet_id", "snapshot_date, batch_id, row_id")}"""

@@ -7,7 +7,7 @@ two regular expressions split the text where it lies, in a single stage without
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterlake.functions.text import null_if_missing
+from shelterlake.operators.cleaning import without_markers
 from shelterlake.operators.constraints import missing_from_header
 from shelterlake.schemas import FIELDS
 from shelterlake.sources.files import literal_path
@@ -36,8 +36,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Fields bind by header name, the first if it repeats. Missing markers and the fields that a
     short record lacks are null; nothing is trimmed or converted.
     """
-    fields = [null_if_missing(F.col(name)).alias(name) for name in FIELDS]
-    return _rows(uploads).select("snapshot_file", F.col("row_id").alias("record_no"), *fields)
+    rows = without_markers(_rows(uploads))
+    return rows.selectExpr("snapshot_file", "row_id AS record_no", *FIELDS)
 
 
 def upload_snapshots(uploads: DataFrame) -> RawSnapshots:
