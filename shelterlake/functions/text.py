@@ -55,11 +55,15 @@ def strip_text(text: Column, characters: str = PADDING) -> Column:
 
 
 def title_case(text: Column) -> Column:
-    """Capitalize each run of letters: ``GUINEA-PIG`` gives ``Guinea-Pig``."""
+    """Capitalize each run of letters: ``GUINEA-PIG`` gives ``Guinea-Pig``.
+
+    Text that is capitalized already, or has only plain words, is not split into runs.
+    """
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    plain_words = text.rlike(r"\A[A-Za-z ]*+\z")
-    return F.when(plain_words, F.initcap(text)).otherwise(
-        F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return (
+        F.when(text.rlike(r"\A(?:[A-Z][a-z]*+(?:[ -]|\z))*+\z"), text)
+        .when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text))
+        .otherwise(F.array_join(F.transform(runs, lambda run: F.initcap(run)), ""))
     )
 
 
