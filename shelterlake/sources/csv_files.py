@@ -1,8 +1,8 @@
 """CSV tables on disk, read by the names in their own headers.
 
 A table is one file, or a folder of ``part-*`` files that each repeat the header, as Spark writes
-them. A file whose fields may hold line breaks is read by one task, so large tables should come
-as folders, or be read with ``multi_line`` off.
+them. Small files and parts go to Spark's reader, one per task. A large file is spread over many
+tasks by ``large_csv``.
 """
 
 import csv
@@ -14,13 +14,23 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelterlake.errors import DataError
+from shelterlake.functions.csv_text import split_fields
 from shelterlake.operators.constraints import require_columns
 from shelterlake.operators.joins import union_all
 from shelterlake.session import local_frame
-from shelterlake.sources.files import Entry, Files, literal_path
+from shelterlake.sources.files import Entry, Files, literal_path, position_in_file
+from shelterlake.sources.large_csv import read_records
 
 # Quotes are doubled and backslashes are ordinary; padding stays; null and "" are empty fields.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+# Left unset, charToEscapeQuoteEscaping would be the NUL character, which is then lost in quotes.
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -30,21 +40,24 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A row id packs a part's task number, its number within that task and the row's offset in it.
-_TASK_SHIFT, _ROLLOVER_SHIFT = 43, 33
+# The numbers in a name such as part-00007-<job>-c002.csv, and where they go in a row id: the
+# task that wrote the part, and the part's turn within that task.
+_PART_NUMBERS = {"^part-([0-9]+)": 43, "[-.]c([0-9]+)[.]": 33}
 
 
 @dataclass(frozen=True)
 class CsvSettings:
     """How to read CSV files.
 
-    Turn ``multi_line`` off if no field holds a line break; big files are then split over tasks.
+    A file of more than ``large_bytes`` is read by many tasks, at the price of a shuffle. Turn
+    ``multi_line`` off if no field holds a line break; all files are then split for free.
     ``strict`` fails on a record with too few or too many fields, which otherwise is padded with
     null or cut short.
     """
 
     multi_line: bool = True
     strict: bool = False
+    large_bytes: int = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -55,6 +68,11 @@ class CsvTable:
     header: tuple[str, ...] | None = None
     line_end: str = "\n"
 
+    def is_large(self, settings: CsvSettings) -> bool:
+        """Whether this is one file that Spark's reader would not split, although it should be."""
+        needs_help = settings.multi_line and self.line_end != "\r" and not self.entry.is_folder
+        return needs_help and self.entry.size > settings.large_bytes
+
 
 def inspect_csv(files: Files, entry: Entry) -> CsvTable:
     """Read the first record of a table, and no more."""
@@ -81,31 +99,37 @@ def scan_csv(
     Spark would apply one file's column order to all, so there is one scan per distinct header.
     ``snapshot_file`` is the table's base name. ``row_id`` rises through each table, with gaps.
     """
-    layouts = defaultdict(list)
+    scans = defaultdict(list)
     for table in tables:
         require_columns(table.header, columns, table.entry.path)
-        layouts[table.header, table.line_end, table.entry.is_folder].append(table)
-    if not layouts:
+        if table.entry.is_hidden and not table.entry.is_folder:
+            raise DataError(f"Spark skips {table.entry.path}: its name starts with _ or a dot")
+        scan = _scan_large if table.is_large(settings) else _scan_alike
+        scans[scan, table.header, table.line_end, table.entry.is_folder].append(table)
+    if not scans:
         texts = ", ".join(f"{name} string" for name in ("snapshot_file", *columns))
         return local_frame(spark, [], f"row_id bigint, {texts}")
-    rows = union_all(_scan_alike(spark, alike, columns, settings) for alike in layouts.values())
-    position_in_task = F.monotonically_increasing_id() % (1 << _ROLLOVER_SHIFT)
-    row_id = F.col("split_start") + position_in_task
-    return rows.select(row_id.alias("row_id"), "snapshot_file", *columns)
+    return union_all(scan(spark, alike, columns, settings) for (scan, *_), alike in scans.items())
 
 
-def count_records(spark: SparkSession, tables: Sequence[CsvTable]) -> DataFrame:
+def count_records(
+    spark: SparkSession, tables: Sequence[CsvTable], settings: CsvSettings = CsvSettings()
+) -> DataFrame:
     """``path`` and ``row_count`` of each table, in one scan whatever their columns."""
-    layouts = defaultdict(list)
+    scans = defaultdict(list)
     for table in tables:
-        layouts[table.line_end, table.entry.is_folder].append(literal_path(table.entry.path))
+        layout = table.is_large(settings), table.line_end, table.entry.is_folder
+        scans[layout].append(table.entry.path)
     listed = local_frame(spark, [(table.entry.path, 0) for table in tables], "path string, n long")
     counts = [listed.withColumn("location", F.col("path"))]
-    for (line_end, is_folder), paths in layouts.items():
-        records = _reader(spark, line_end, CsvSettings()).schema("first string").csv(paths)
-        per_part = records.groupBy("_metadata.file_path").agg(F.count("*").alias("n"))
-        part = F.col("file_path")
-        location = F.regexp_replace(part, "/[^/]*$", "") if is_folder else part
+    for (is_large, line_end, is_folder), paths in scans.items():
+        if is_large:
+            records = read_records(spark, paths)
+        else:
+            reader = _reader(spark, line_end, settings.multi_line).schema("first string")
+            records = reader.csv(list(map(literal_path, paths))).select("_metadata.file_path")
+        per_part = records.groupBy("file_path").agg(F.count("*").alias("n"))
+        location = F.regexp_replace("file_path", "/[^/]*$", "") if is_folder else F.col("file_path")
         counts.append(per_part.select(_decoded(location).alias("location"), "n"))
     without_scheme = F.regexp_replace("location", r"^[^/]*/+", "").alias("location")
     totals = union_all(counts, fill_missing=True).groupBy(without_scheme)
@@ -117,40 +141,53 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**WRITE_OPTIONS)
 
 
-def _reader(spark: SparkSession, line_end: str, settings: CsvSettings) -> DataFrameReader:
-    options = {**READ_OPTIONS, "lineSep": line_end}
-    if not settings.multi_line:
-        options |= {"multiLine": False, "lineSep": None}
-    if settings.strict:
-        options |= {"mode": "FAILFAST", "columnPruning": False}
-    return spark.read.options(**{key: value for key, value in options.items() if value is not None})
+def _reader(spark: SparkSession, line_end: str, multi_line: bool) -> DataFrameReader:
+    options = {**READ_OPTIONS, "multiLine": multi_line, "lineSep": line_end}
+    if not multi_line:
+        del options["lineSep"]
+    return spark.read.options(**options)
 
 
 def _scan_alike(
     spark: SparkSession, tables: Sequence[CsvTable], columns: Sequence[str], settings: CsvSettings
 ) -> DataFrame:
-    header, is_folder = tables[0].header, tables[0].entry.is_folder
-    names = _schema_names(header)
-    reader = _reader(spark, tables[0].line_end, settings)
+    header, names = tables[0].header, _schema_names(tables[0].header)
+    reader = _reader(spark, tables[0].line_end, settings.multi_line)
+    if settings.strict:
+        reader = reader.options(mode="FAILFAST", columnPruning=False)
     records = reader.csv(
         [literal_path(table.entry.path) for table in tables],
         schema=StructType([StructField(name, StringType()) for name in names]),
         enforceSchema=names != list(header),
     )
-    split_start = "_metadata.file_block_start"
-    base_name = "_metadata.file_name"
-    if is_folder:
-        for number, shift in (("^part-([0-9]+)", _TASK_SHIFT), ("[-.]c([0-9]+)[.]", _ROLLOVER_SHIFT)):
-            digits = f"'0' || regexp_extract(_metadata.file_name, '{number}')"
-            split_start += f" + shiftleft(CAST({digits} AS bigint), {shift})"
-        base_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    row_id, base_name = position_in_file(), F.col("_metadata.file_name")
+    if tables[0].entry.is_folder:
+        for pattern, shift in _PART_NUMBERS.items():
+            digits = F.concat(F.lit("0"), F.regexp_extract("_metadata.file_name", pattern, 1))
+            row_id += F.shiftleft(digits.cast("bigint"), shift)
+        base_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return records.select(
-        F.expr(split_start).alias("split_start"),
-        _decoded(F.expr(base_name)).alias("snapshot_file"),
+        row_id.alias("row_id"),
+        _decoded(base_name).alias("snapshot_file"),
         *(F.expr(f"`{names[header.index(name)]}` AS `{name}`") for name in columns),
     )
 
 
+def _scan_large(
+    spark: SparkSession, tables: Sequence[CsvTable], columns: Sequence[str], settings: CsvSettings
+) -> DataFrame:
+    header = tables[0].header
+    records = read_records(spark, [table.entry.path for table in tables])
+    rows = records.withColumn("cells", split_fields(F.col("record")))
+    if settings.strict and (ragged := rows.where(F.size("cells") != len(header)).first()):
+        raise DataError(f"{ragged.file_path} has a record of {len(ragged.cells)} fields")
+    return rows.select(
+        "row_id",
+        _decoded(F.substring_index("file_path", "/", -1)).alias("snapshot_file"),
+        *(F.expr(f"nullif(get(cells, {header.index(name)}), '') AS `{name}`") for name in columns),
+    )
+
+
 def _schema_names(header: Sequence[str]) -> list[str]:
     """The header with placeholders for names that Spark rejects: empty, or repeated in any case."""
     names, taken = [], {"", "_metadata"}
@@ -162,4 +199,5 @@ def _schema_names(header: Sequence[str]) -> list[str]:
 
 def _decoded(path: Column) -> Column:
     """Undo the percent-encoding of Spark's file metadata, in which ``+`` is not a space."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)

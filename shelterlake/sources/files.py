@@ -7,23 +7,42 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# monotonically_increasing_id counts the rows of a task in its lower 33 bits.
+_ROWS_PER_TASK = 1 << 33
+
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder."""
+    """A file, with its ``size`` in bytes, or a folder."""
 
     path: str
     is_folder: bool
+    size: int
     modified_at: datetime
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it."""
+        return self.name.startswith(("_", "."))
+
+
+def position_in_file() -> Column:
+    """A number that rises through the rows of a text file, with gaps, however it is split.
+
+    Select it straight from the scan. A split has more bytes than rows, so counting on from its
+    byte offset never reaches the next split.
+    """
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
@@ -51,12 +70,17 @@ class Files:
         return _entry(system.getFileStatus(location))
 
     def entries(self, folder: str) -> list[Entry]:
-        """A folder's content by name, without what Spark hides: names that start with _ or a dot."""
+        """A folder's content by name, without hidden entries."""
         system, location = self._locate_existing(folder)
         found = [_entry(status) for status in system.listStatus(location)]
-        visible = [entry for entry in found if not entry.name.startswith(("_", "."))]
+        visible = [entry for entry in found if not entry.is_hidden]
         return sorted(visible, key=lambda entry: entry.name)
 
+    def total_size(self, path: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        system, location = self._locate_existing(path)
+        return system.getContentSummary(location).getLength()
+
     def last_match(self, folder: str, pattern: str) -> Entry | None:
         """The entry with the greatest name among those that match a glob pattern."""
         system, location = self.locate(f"{literal_path(folder)}/{pattern}")
@@ -108,4 +132,4 @@ class _Bytes(io.RawIOBase):
 
 def _entry(status) -> Entry:
     modified_at = EPOCH + timedelta(milliseconds=status.getModificationTime())
-    return Entry(status.getPath().toString(), status.isDirectory(), modified_at)
+    return Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), modified_at)

@@ -1,0 +1,89 @@
+"""Reading one large CSV file with many tasks, although its fields may hold line breaks.
+
+Spark's reader gives such a file to a single task, because a line alone does not tell whether it
+starts a record. Here the file is read as lines, in parallel, and cut into blocks. Each block is
+summed up in two flags: does it end inside quotes if it starts outside, and if it starts inside?
+A pass over these flags finds the few blocks that start in the middle of a record. They join the
+block before them, after which every block holds whole records and is split on its own.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelterlake.functions.csv_text import ends_in_quotes, split_records
+from shelterlake.sources.files import literal_path, position_in_file
+from shelterlake.sources.scratch import materialize
+
+LINES_PER_BLOCK = 4096
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_path``, a rising ``row_id`` and the text of each ``record`` after the header.
+
+    The lines are written down first. Their numbers depend on where Spark splits the file, which
+    may differ from one scan to the next.
+    """
+    lines = materialize(_numbered_lines(spark, paths))
+    placed = lines.join(materialize(_exceptional_blocks(lines)), ["file_path", "block"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    blocks = placed.groupBy("file_path", F.coalesce("joins", "block").alias("block")).agg(
+        F.concat_ws("\n", F.lit(""), in_order, F.lit("")).alias("text"),
+        F.bool_or("has_header").alias("has_header"),
+    )
+    numbered = F.posexplode(split_records(F.col("text"))).alias("number", "record")
+    return (
+        blocks.select("file_path", "block", "has_header", numbered)
+        .where("number > 0 OR has_header IS NOT TRUE")
+        .selectExpr("file_path", f"block * {LINES_PER_BLOCK} + number AS row_id", "record")
+    )
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    line = F.col("value")
+    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
+        "_metadata.file_path",
+        position_in_file().alias("position"),
+        line.alias("line"),
+        (~line.isin("", "\r")).alias("has_text"),
+        ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
+        ends_in_quotes(line, starts_in_quotes=True).alias("stays_open"),
+    )
+    return lines.withColumn("block", F.expr(f"position DIV {LINES_PER_BLOCK}"))
+
+
+def _exceptional_blocks(lines: DataFrame) -> DataFrame:
+    """The block of each file that ``has_header``, and each one that ``joins`` an earlier block."""
+    earlier = (
+        Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # A block that ends the same way however it starts settles the state. From there on, only
+    # those that turn outside into inside and inside into outside need counting.
+    flips = F.expr("count_if(opens AND NOT stays_open)").over(earlier)
+    settled = F.expr("last(IF(opens = stays_open, int(opens) - flips, NULL), true)").over(earlier)
+    last_outside = F.expr("max(IF(starts_inside, NULL, block))").over(earlier)
+    return (
+        _block_summaries(lines)
+        .withColumn("flips", flips)
+        .withColumn("has_header", F.col("has_text") & (F.count_if("has_text").over(earlier) == 0))
+        .withColumn("starts_inside", (F.zeroifnull(settled) + F.col("flips")) % 2 != 0)
+        .withColumn("joins", F.when(F.col("starts_inside"), last_outside))
+        .where("starts_inside OR has_header")
+        .select("file_path", "block", "joins", "has_header")
+    )
+
+
+def _block_summaries(lines: DataFrame) -> DataFrame:
+    """The flags of each block's lines, chained into the same flags for the whole block."""
+    mark = "IF(opens OR NOT stays_open, struct(position, opens, stays_open), NULL)"
+    step = "(inside, mark) -> IF(inside, mark.stays_open, mark.opens)"
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.expr(f"sort_array(collect_list({mark})) AS marks"),
+        F.expr("bool_or(has_text) AS has_text"),
+    )
+    return blocks.selectExpr(
+        "* EXCEPT (marks)",
+        f"aggregate(marks, false, {step}) AS opens",
+        f"aggregate(marks, true, {step}) AS stays_open",
+    )

@@ -11,7 +11,7 @@ from shelterlake.functions.names import is_snapshot_name, snapshot_name
 from shelterlake.operators.constraints import missing_columns
 from shelterlake.operators.filters import unloaded
 from shelterlake.schemas import FIELDS, RAW_FILES
-from shelterlake.session import local_frame
+from shelterlake.session import local_frame, map_concurrently
 from shelterlake.sources.csv_files import CsvSettings, CsvTable, csv_writer, inspect_csv, scan_csv
 from shelterlake.sources.files import Entry, Files
 
@@ -59,10 +59,11 @@ def read_snapshots(
     If ``only`` is given, snapshots with other names are listed but never opened.
     """
     files = Files(spark)
-    tables = [
-        inspect_csv(files, entry) if only is None or entry.name in only else CsvTable(entry)
-        for entry in entries
-    ]
+
+    def inspect(entry: Entry) -> CsvTable:
+        return inspect_csv(files, entry) if only is None or entry.name in only else CsvTable(entry)
+
+    tables = map_concurrently(spark, inspect, entries)
     listing = [(table.entry.name, table.entry.modified_at, table.header) for table in tables]
     complete = [table for table in tables if not missing_columns(table.header, FIELDS)]
     return RawSnapshots(

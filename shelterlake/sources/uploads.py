@@ -1,24 +1,19 @@
 """Many small CSV files, each held whole in one row and each with a header of its own.
 
 Spark's CSV reader needs one scan per distinct header and cannot count a record's fields. Here
-two regular expressions split the text where it lies, in a single stage without a shuffle.
+the text is split where it lies, in a single stage without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelterlake.functions.csv_text import first_record, split_fields, split_records
 from shelterlake.operators.cleaning import without_markers
 from shelterlake.operators.constraints import missing_from_header
 from shelterlake.schemas import FIELDS
 from shelterlake.sources.files import literal_path
 from shelterlake.sources.raw import RawSnapshots
 
-BYTE_ORDER_MARK = chr(0xFEFF)
-
-# Possessive repeats keep matching linear and free of recursion, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One ``UPLOADS`` row per file of a folder. Spark leaves out files of zero bytes."""
@@ -51,10 +46,11 @@ def check_structure(uploads: DataFrame) -> DataFrame:
 
     A file is ``accepted`` if it has every field and no record outruns the header.
     """
+    records = split_records(F.col("csv_text"))
     measured = uploads.select(
         "snapshot_file",
         _header().alias("header"),
-        F.transform(_records(), lambda record: F.size(_fields(record))).alias("widths"),
+        F.transform(records, lambda record: F.size(split_fields(record))).alias("widths"),
     )
     extras = F.filter("header", lambda name: ~name.isin(*FIELDS))
     report = measured.select(
@@ -73,9 +69,9 @@ def _rows(uploads: DataFrame) -> DataFrame:
     files = uploads.withColumn("header", _header()).selectExpr(
         "snapshot_file", "csv_text", "size(header) AS width", f"array({positions}) AS positions"
     )
-    records = F.when(F.array_min("positions") >= 0, _records())
+    records = F.when(F.array_min("positions") >= 0, split_records(F.col("csv_text")))
     numbered = files.select("*", F.posexplode(records).alias("number", "record"))
-    cells = numbered.where("number > 0").withColumn("cells", _fields(F.col("record")))
+    cells = numbered.where("number > 0").withColumn("cells", split_fields(F.col("record")))
     return cells.selectExpr(
         "bigint(number) AS row_id",
         "snapshot_file",
@@ -84,24 +80,7 @@ def _rows(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _records() -> Column:
-    return F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
-
-
 def _header() -> Column:
     """The names in the first record, or null for a text without records."""
-    first = F.regexp_extract("csv_text", _RECORD, 0)
-    return F.when(first != "", _fields(first))
-
-
-def _fields(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), undoubled).otherwise(field)
+    first = first_record(F.col("csv_text"))
+    return F.when(first != "", split_fields(first))

@@ -3,14 +3,16 @@ from datetime import datetime, timezone
 
 import pytest
 
-from shelterlake.errors import MissingColumnsError
+from shelterlake.errors import DataError, MissingColumnsError
 from shelterlake.schemas import FIELDS
-from shelterlake.sources.csv_files import CsvSettings
+from shelterlake.sources.csv_files import CsvSettings, count_records, inspect_csv
 from shelterlake.sources.files import Files
 from shelterlake.sources.raw import pick_snapshot, read_snapshot, read_snapshots, write_snapshot
+from tests.brute_force import split_csv
 from tests.support import bag, pairs, raw_frame, record, settings, snapshot, write_csv
 
 TAKEN_AT = datetime(2025, 1, 10, 8, tzinfo=timezone.utc)
+ALL_LARGE = CsvSettings(large_bytes=0)
 
 
 def awkward_records() -> list[dict]:
@@ -34,6 +36,46 @@ def test_any_text_is_read_exactly(spark, raw, line_end):
     assert read_in_order(spark, write_csv(raw / "a.csv", records, line_end=line_end)) == records
 
 
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """Cut files so finely that many splits and blocks start inside a quoted field."""
+    monkeypatch.setattr("shelterlake.sources.large_csv.LINES_PER_BLOCK", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_exactly_from_many_splits(spark, raw, small_splits, line_end):
+    spanning_splits = record(1, name="a,b\n\n" * 2000, adopted_date=None)
+    records = [*awkward_records(), spanning_splits, record(2, adopted_date=None)]
+    path = write_csv(raw / "a.csv", records, ("two\nlines", *FIELDS[::-1]), line_end)
+    assert read_in_order(spark, path, ALL_LARGE) == records
+
+
+def test_stray_quotes_do_not_shift_the_records_of_a_large_file(spark, raw, small_splits):
+    # Made-up names, written as is. An inch mark opens no quoted field, so counting quotes fails.
+    names = random.Random(2).choices(["Pip", '5" nail', '"a\nb"', '"\n"', '"x,""\n"",y"'], k=900)
+    lines = ["", "\r", "", "", ",".join(FIELDS), *(f"{n},{name}" for n, name in enumerate(names))]
+    path = raw / "copy +1 50%.csv"
+    path.write_text("\n".join(lines), encoding="utf-8-sig", newline="")
+    entry = Files(spark).entry(str(path))
+
+    rows = read_snapshot(spark, entry, ALL_LARGE).orderBy("row_id").collect()
+    assert [[row.pet_id, row.name] for row in rows] == split_csv("\n".join(lines))[1]
+    assert {(row.snapshot_file, row.age) for row in rows} == {(path.name, None)}
+    counted = count_records(spark, [inspect_csv(Files(spark), entry)], ALL_LARGE)
+    assert counted.collect() == [(entry.path, 900)]
+    with pytest.raises(DataError, match="2 fields"):
+        read_snapshot(spark, entry, CsvSettings(strict=True, large_bytes=0))
+
+
+def test_a_hidden_file_is_refused_rather_than_read_as_empty(spark, raw):
+    with pytest.raises(DataError, match="_a.csv"):
+        read_in_order(spark, write_csv(raw / "_a.csv", [record(1)]))
+    write_csv(raw / "_b.csv" / "part-0.csv", [record(1)])
+    assert len(read_in_order(spark, raw / "_b.csv")) == 1
+
+
 def test_a_written_snapshot_keeps_its_text_and_row_order(spark, raw):
     records = awkward_records()
     rows = raw_frame(spark, records).repartitionByRange(12, "row_id").sortWithinPartitions("row_id")
