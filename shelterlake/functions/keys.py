@@ -4,8 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
-# Where each group starts among the 32 digits, and how many it has.
-_UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+_HYPHEN_POSITIONS = (9, 14, 19, 24)
 
 
 def is_uuid(text: Column) -> Column:
@@ -31,6 +30,7 @@ def surrogate_key(namespace: str, *parts: Column) -> Column:
 
     Any task can compute an id without a lookup, and a retried task computes the same one.
     """
-    digits = digest(namespace, *parts).cast("binary")
-    groups = [F.substring(digits, start, size).cast("string") for start, size in _UUID_GROUPS]
-    return F.concat_ws("-", *groups)
+    key = digest(namespace, *parts).cast("binary")
+    for position in _HYPHEN_POSITIONS:
+        key = F.overlay(key, F.lit(b"-"), position, 0)
+    return key.cast("string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelterlake.functions.keys import is_uuid
 from shelterlake.functions.parsing import exceeds_int
 from shelterlake.operators.constraints import conform_types
-from shelterlake.operators.merge import keep_first, keep_last
+from shelterlake.operators.merge import keep_first, keep_last, upsert
 from shelterlake.schemas import ANIMALS
 from shelterlake.sources.store import TableStore
 
@@ -23,11 +23,11 @@ _ROW_ORDER = ("batch_id", "row_id")
 
 def upsert_columns(
     facts: DataFrame, warehouse: TableStore, columns: Sequence[str] = STATUS_COLUMNS
-) -> int:
+) -> None:
     """Overwrite only these columns of known pets, and add new pets with the others null."""
     rows = storable_facts(facts.select("pet_id", *columns, *_ROW_ORDER))
     with warehouse.change() as draft:
-        return draft.upsert(ANIMALS, keep_last(rows, ANIMALS.key, _ROW_ORDER))
+        draft.replace(ANIMALS, upsert(draft.animals, rows, ANIMALS.key, _ROW_ORDER))
 
 
 def insert_new_pets(facts: DataFrame, warehouse: TableStore) -> int:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from shelterlake.operators.cleaning import listings
+from shelterlake.operators.merge import with_keys
 from shelterlake.reports.history import last_listing_per_day
 from shelterlake.schemas import CLEAN_TYPES, Table
+from shelterlake.sources.scratch import materialize
 from shelterlake.sources.store import TableStore
 
 HISTORY = Table(
@@ -18,8 +20,13 @@ def update_history(raw_rows: DataFrame, store: TableStore) -> None:
     """Merge raw rows into the stored history.
 
     Stored rows remember their file and position and compete with the new ones on equal terms,
-    so files may be merged in any order and any number of times.
+    so files may be merged in any order and any number of times. Only the stored rows of the
+    incoming dates take part; a new date is simply appended.
     """
+    rows = listings(raw_rows).select(*HISTORY.columns)
     with store.change() as draft:
-        candidates = listings(raw_rows).select(*HISTORY.columns).unionByName(draft[HISTORY])
-        draft.replace(HISTORY, last_listing_per_day(candidates))
+        if HISTORY in draft:
+            dates = materialize(rows.select("snapshot_date").distinct())
+            rows = rows.unionByName(with_keys(draft[HISTORY], dates, ["snapshot_date"]))
+            draft.exclude(HISTORY, dates)
+        draft.append(HISTORY, last_listing_per_day(rows))

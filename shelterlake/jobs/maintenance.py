@@ -18,7 +18,7 @@ from shelterlake.schemas import (
 )
 from shelterlake.session import map_concurrently
 from shelterlake.sources.store import TableStore
-from shelterlake.sources.tables import Tables
+from shelterlake.sources.tables import ParquetTables
 
 TYPE_TREND = Table(
     "animals_by_type_by_day",
@@ -27,7 +27,7 @@ TYPE_TREND = Table(
 )
 
 
-def clone_warehouse(source: Tables, root: str) -> TableStore:
+def clone_warehouse(source: ParquetTables, root: str) -> TableStore:
     """A new warehouse at ``root`` that starts with the five tables of ``source``.
 
     No data is copied. The clone reads the source's files until a load rewrites a table, and

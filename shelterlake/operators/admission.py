@@ -77,12 +77,8 @@ def batch_outcomes(batches: Star, stored: Star, ledger: DataFrame) -> DataFrame:
     ``orphan``: an id is defined by neither the batch nor the warehouse. ``loaded``: none of these.
     """
     bad_value = ~is_uuid(F.col("pet_id")) | exceeds_int(F.col("age"))
-    facts = batches.animals.select(
-        "batch_id",
-        "snapshot_file",
-        "snapshot_date",
-        bad_value.alias("bad_value"),
-        F.lit(True).alias("is_fact"),
+    facts = batches.animals.groupBy("batch_id", "snapshot_file", "snapshot_date").agg(
+        F.count("*").alias("n_rows"), F.bool_or(bad_value).alias("bad_value")
     )
     labels = union_all(
         batches[table].selectExpr("batch_id", f"{table.not_null[0]} IS NULL AS null_label")
@@ -91,7 +87,7 @@ def batch_outcomes(batches: Star, stored: Star, ledger: DataFrame) -> DataFrame:
     orphans = check_foreign_keys(batches, stored).selectExpr("batch_id", "true AS orphan")
     evidence = union_all([facts, labels, orphans], fill_missing=True)
     findings = evidence.groupBy("batch_id").agg(
-        F.count("is_fact").alias("n_rows"),
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         sole_value("snapshot_file"),
         sole_value("snapshot_date"),
         F.when(F.bool_or("bad_value"), "bad_value")

@@ -28,6 +28,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``.
+
+    If ``other`` is a written table that Spark finds small, ``rows`` are scanned but not shuffled.
+    """
+    return rows.join(other.select(*keys), list(keys), "left_semi").select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, which has each key once.
 
@@ -38,23 +46,18 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(known, list(keys), "left").where("_known IS NULL").select(*rows.columns)
 
 
-def complete_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch in the target's columns; those it lacks keep the target's value, or are null."""
-    lacking = [name for name in target.columns if name not in batch.columns]
-    if lacking:
-        batch = batch.join(target.select(*keys, *lacking), list(keys), "left")
-    return batch.select(*target.columns)
-
-
 def upsert(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Insert new keys and overwrite, even with null, the batch's columns for known ones.
 
-    Where the batch repeats a key, its last row by ``order`` counts. Nothing is deleted.
+    Columns that the batch lacks keep their values, or are null for a new key. Where the batch
+    repeats a key, its last row by ``order`` counts. Nothing is deleted.
     """
-    incoming = keep_last(batch, keys, order)
-    return without_keys(target, incoming, keys).unionByName(complete_rows(incoming, target, keys))
+    sent = [name for name in target.columns if name in batch.columns and name not in keys]
+    incoming = keep_last(batch, keys, order).select(*keys, F.struct(*sent).alias("_sent"))
+    values = {name: F.expr(f"IF(_sent IS NULL, `{name}`, _sent.`{name}`)") for name in sent}
+    return target.join(incoming, list(keys), "full").withColumns(values).select(*target.columns)
 
 
 def insert_if_absent(

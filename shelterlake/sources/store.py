@@ -15,12 +15,14 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterlake.errors import ConcurrentWriteError
-from shelterlake.operators.merge import complete_rows, without_keys
+from shelterlake.operators.joins import union_all
+from shelterlake.operators.merge import without_keys
 from shelterlake.schemas import Table
 from shelterlake.sources.files import Files
-from shelterlake.sources.tables import Tables
+from shelterlake.sources.tables import ParquetTables
 
 MAX_FOLDERS_PER_TABLE = 64
 
@@ -33,9 +35,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self._files = Files(spark)
 
-    def current(self) -> Tables:
+    def current(self) -> ParquetTables:
         """The tables as last published. Later changes do not affect them."""
-        return Tables(self.spark, self._read_version()[1])
+        return ParquetTables(self.spark, self._read_version()[1])
 
     def begin(self) -> "Draft":
         """Start a change on top of the current version."""
@@ -50,7 +52,8 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """The table folders that the current version does not list, for a retention policy."""
-        used = {path.rpartition("/")[2] for paths in self.current().locations.values() for path in paths}
+        listed = self.current().locations.values()
+        used = {path.rpartition("/")[2] for paths in listed for path in paths}
         tables = [entry for entry in self._files.entries(self.root) if entry.is_folder]
         folders = [entry for table in tables for entry in self._files.entries(table.path)]
         return [entry.path for entry in folders if entry.is_folder and entry.name not in used]
@@ -62,17 +65,12 @@ class TableStore:
         with self._files.open_text(newest.path) as text:
             version = json.load(text)
         locations = {
-            name: [self.root + path[1:] if path.startswith("./") else path for path in paths]
-            for name, paths in version["tables"].items()
+            name: list(map(self._absolute, paths)) for name, paths in version["tables"].items()
         }
         return version["number"], locations, version["notes"]
 
     def _write_version(self, number: int, locations: dict[str, list[str]], notes: dict) -> None:
-        own = f"{self.root}/"
-        tables = {
-            name: [f"./{path.removeprefix(own)}" if path.startswith(own) else path for path in paths]
-            for name, paths in locations.items()
-        }
+        tables = {name: list(map(self._relative, paths)) for name, paths in locations.items()}
         hidden = f"{self.root}/versions/_{uuid.uuid4().hex}"
         version = {"number": number, "tables": tables, "notes": notes}
         self._files.write_text(hidden, json.dumps(version, indent=2, sort_keys=True))
@@ -81,8 +79,15 @@ class TableStore:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has a version {number}") from error
 
+    def _relative(self, path: str) -> str:
+        """Own folders are listed without the root, so that a store can be moved or copied."""
+        return f".{path.removeprefix(self.root)}" if path.startswith(f"{self.root}/") else path
+
+    def _absolute(self, path: str) -> str:
+        return self.root + path[1:] if path.startswith("./") else path
 
-class Draft(Tables):
+
+class Draft(ParquetTables):
     """The next version of a store. It reads its own writes; others see them after ``publish``.
 
     Methods that add rows return how many they took in. Different tables may be written from
@@ -96,7 +101,7 @@ class Draft(Tables):
         self._base = base
         self._published = self._state()
 
-    def adopt(self, source: Tables, tables: Iterable[Table]) -> None:
+    def adopt(self, source: ParquetTables, tables: Iterable[Table]) -> None:
         """Take over existing tables without copying them; their files are only ever read."""
         files = Files(self.spark)
         for table in tables:
@@ -117,13 +122,10 @@ class Draft(Tables):
         self.locations[table.name] = [self._write(table, rows)]
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows without rewriting the table, until it has gathered too many folders."""
+        """Add rows without rewriting the table."""
         folder = self._write(table, rows)
-        count = self._scan(table, [folder]).count()
-        if count:
-            self.locations.setdefault(table.name, []).append(folder)
-            if len(self.locations[table.name]) > MAX_FOLDERS_PER_TABLE:
-                self.replace(table, self[table])
+        if count := self._scan(table, [folder]).count():
+            self._add_folder(table, folder)
         return count
 
     def insert_new(self, table: Table, rows: DataFrame) -> int:
@@ -131,22 +133,36 @@ class Draft(Tables):
         return self.append(table, without_keys(rows, self[table], table.key))
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Insert or overwrite rows that are unique by key; columns they lack keep their values.
+        """Insert or overwrite whole rows that are unique by key.
 
         The incoming rows are written first. They are thus computed once, their keys are broadcast
         if Spark finds them small enough, and a query for the newest snapshot can skip the files
         of the rows that were merely carried over.
         """
-        stored = self[table]
-        folder = self._write(table, complete_rows(rows, stored, table.key))
+        folder = self._write(table, rows)
         incoming = self._scan(table, [folder])
-        count = incoming.count()
-        if count:
-            if table in self:
-                self.replace(table, without_keys(stored, incoming, table.key))
-            self.locations.setdefault(table.name, []).append(folder)
+        if count := incoming.count():
+            self.exclude(table, incoming.select(*table.key))
+            self._add_folder(table, folder)
         return count
 
+    def exclude(self, table: Table, keys: DataFrame) -> None:
+        """Leave out the rows that agree with one of the distinct ``keys`` in all its columns.
+
+        A scan of just these columns finds the folders that hold such rows. No other is rewritten.
+        """
+        folders = self.locations.get(table.name)
+        if not folders:
+            return
+        stored = union_all(
+            self._scan(table, [folder]).select(*keys.columns, F.lit(number).alias("_folder"))
+            for number, folder in enumerate(folders)
+        )
+        matches = stored.join(keys, keys.columns).select("_folder").distinct()
+        if touched := [folders[number] for (number,) in matches.collect()]:
+            rest = self._write(table, without_keys(self._scan(table, touched), keys, keys.columns))
+            self.locations[table.name] = [path for path in folders if path not in touched] + [rest]
+
     def publish(self) -> None:
         """Make all changes visible at once. Without changes, nothing is written."""
         if self._state() != self._published:
@@ -157,6 +173,15 @@ class Draft(Tables):
     def _state(self) -> str:
         return json.dumps([self.locations, self.notes], sort_keys=True)
 
+    def _add_folder(self, table: Table, folder: str) -> None:
+        """List one more folder. If that makes too many, the smaller half is rewritten as one."""
+        folders = [*self.locations.get(table.name, []), folder]
+        if len(folders) > MAX_FOLDERS_PER_TABLE:
+            folders.sort(key=Files(self.spark).total_size, reverse=True)
+            half = len(folders) // 2
+            folders[half:] = [self._write(table, self._scan(table, folders[half:]))]
+        self.locations[table.name] = folders
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._store.root}/{table.name}/{uuid.uuid4().hex}"
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]

@@ -1,5 +1,6 @@
-"""A set of named Parquet tables, the input of every report."""
+"""A set of declared tables, the input of every report."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,14 @@ from shelterlake.session import local_frame
 from shelterlake.sources.files import literal_path
 
 
-class Tables:
-    """Tables by name, each in one or more Parquet locations; one without any is empty."""
+class Tables(ABC):
+    """Tables as DataFrames, whether they are stored as Parquet or in a database."""
 
-    def __init__(self, spark: SparkSession, locations: Mapping[str, Sequence[str]]):
-        self.spark = spark
-        self.locations = {name: list(paths) for name, paths in locations.items()}
-
-    def __contains__(self, table: Table) -> bool:
-        return table.name in self.locations
+    spark: SparkSession
 
+    @abstractmethod
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._scan(table, self.locations.get(table.name, []))
+        """The table's rows, in its declared columns."""
 
     @property
     def animals(self) -> DataFrame:
@@ -48,13 +45,28 @@ class Tables:
     def star(self) -> Star:
         return Star(self.pet_types, self.breeds, self.shelters, self.animals)
 
+
+class ParquetTables(Tables):
+    """Tables by name, each in one or more Parquet locations; one without any is empty."""
+
+    def __init__(self, spark: SparkSession, locations: Mapping[str, Sequence[str]]):
+        self.spark = spark
+        self.locations = {name: list(paths) for name, paths in locations.items()}
+
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self.locations
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        return self._scan(table, self.locations.get(table.name, []))
+
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return local_frame(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*map(literal_path, paths))
 
 
-def open_folder(spark: SparkSession, folder: str) -> Tables:
+def open_folder(spark: SparkSession, folder: str) -> ParquetTables:
     """The warehouse and raw tables of a folder that holds each as ``<name>.parquet``."""
     tables = (*schemas.WAREHOUSE, schemas.RAW_FILES, schemas.RAW_ROWS, schemas.UPLOADS)
-    return Tables(spark, {table.name: [f"{folder}/{table.name}.parquet"] for table in tables})
+    locations = {table.name: [f"{folder}/{table.name}.parquet"] for table in tables}
+    return ParquetTables(spark, locations)

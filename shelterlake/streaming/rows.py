@@ -21,8 +21,9 @@ from shelterlake.operators.cleaning import (
     row_defect,
 )
 from shelterlake.operators.filters import keep_where
-from shelterlake.operators.merge import without_keys
+from shelterlake.operators.merge import with_keys, without_keys
 from shelterlake.schemas import CLEAN_TYPES, FIELDS, QUARANTINE, SHELTER, Table
+from shelterlake.sources.scratch import temporary_table
 from shelterlake.sources.store import Draft, TableStore
 from shelterlake.streaming.runner import first_sightings, into_table, start
 
@@ -167,11 +168,14 @@ def feed_new_adoptions(
 ) -> StreamingQuery:
     """Append each reported adoption that ``animals`` lacks to a feed, once.
 
-    Only adoption dates that a row states count, not those that cleaning would fill in.
+    Only adoption dates that a row states count, not those that cleaning would fill in. A small
+    micro-batch is looked up in ``animals`` without shuffling them.
     """
 
-    def append_unknown(draft: Draft, table: Table, reported: DataFrame) -> None:
-        draft.append(table, without_keys(reported, animals, table.key))
+    def append_unknown(draft: Draft, table: Table, batch: DataFrame) -> None:
+        with temporary_table(batch) as reported:
+            known = with_keys(animals, reported, table.key)
+            draft.append(table, without_keys(reported, known, table.key))
 
     new = first_sightings(identified(parse_fields(rows), "adopted_date"), ADOPTION_FEED.key)
     sink = into_table(new, store, ADOPTION_FEED, append_unknown)

@@ -23,7 +23,16 @@ from shelterlake.sources.raw import read_snapshots
 from shelterlake.sources.store import TableStore
 from shelterlake.sources.tables import open_folder
 from tests.scenario import EVENING, FINAL_PETS, MORNING, OLDER, deliver, summary
-from tests.support import assert_matches_sql, bag, pairs, record, snapshot, stored_pets, write_csv
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    pairs,
+    raw_frame,
+    record,
+    snapshot,
+    stored_pets,
+    write_csv,
+)
 
 
 @pytest.fixture(scope="module")
@@ -159,6 +168,14 @@ def test_the_history_does_not_depend_on_the_order_of_merges(spark, odd_dir, stor
     assert_matches_sql(store.current()[HISTORY].drop("row_id"), PET_DAILY_HISTORY, odd_dir)
 
 
+def test_a_new_date_is_added_to_the_history_without_rewriting_earlier_ones(spark, store):
+    update_history(raw_frame(spark, [record(1)]), store)
+    (earlier,) = store.current().locations[HISTORY.name]
+    update_history(raw_frame(spark, [record(1, snapshot_date="2025-01-11")]), store)
+    assert earlier in store.current().locations[HISTORY.name]
+    assert store.current()[HISTORY].count() == 2
+
+
 def test_compacting_keeps_the_counts_and_leaves_one_row_per_label(spark, odd_dir):
     warehouse = scratch_warehouse(spark, odd_dir)
     before = warehouse.current()

@@ -57,7 +57,9 @@ def test_only_the_fields_in_use_are_read_and_cleaned(spark, odd_dir):
 def test_new_dimension_rows_are_found_after_deduplication(spark, odd_dir):
     incoming = dim_shelters(clean_snapshot(raw_rows(spark, odd_dir)))
     steps = plan(without_keys(incoming, open_folder(spark, odd_dir).shelters, ["shelter_id"]))
-    assert steps.rindex("md5") < steps.index("Exchange hashpartitioning")
+    after_shuffle, before_shuffle = steps.split("Exchange hashpartitioning")
+    assert "Join" in after_shuffle
+    assert not re.search("Join|md5", before_shuffle)
 
 
 @pytest.mark.parametrize("operator", [clean_snapshot, parse_and_flag, listings])

@@ -9,7 +9,7 @@ from shelterlake.session import local_frame
 from shelterlake.sources.files import Files
 from shelterlake.sources.scratch import CHECKPOINT_SETTING, scratch_path, temporary_table
 from shelterlake.sources.store import TableStore
-from tests.support import pairs
+from tests.support import bag, pairs
 
 NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
 
@@ -52,13 +52,27 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert stored(store.current()) == {1: "first"}
 
 
-def test_many_appends_are_folded_together(spark, store, monkeypatch):
+def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, store):
+    draft = store.begin()
+    draft.upsert(NOTES, notes(spark, {1: "a"}))
+    draft.upsert(NOTES, notes(spark, {2: "b", 3: "c"}))
+    untouched, touched = draft.locations["notes"]
+    draft.upsert(NOTES, notes(spark, {3: "changed", 4: "d"}))
+    assert {untouched, touched} & set(draft.locations["notes"]) == {untouched}
+    assert bag(draft[NOTES]) == bag([(1, "a"), (2, "b"), (3, "changed"), (4, "d")])
+
+
+def test_small_appends_are_folded_together_and_large_folders_stay(spark, store, monkeypatch):
     monkeypatch.setattr("shelterlake.sources.store.MAX_FOLDERS_PER_TABLE", 2)
     with store.change() as draft:
-        for number in range(3):
+        draft.append(NOTES, notes(spark, {0: "x"}))
+        draft.append(NOTES, notes(spark, dict.fromkeys(range(3, 1000), "x")))
+        large = draft.locations["notes"][1]
+        for number in (1, 2):
             draft.append(NOTES, notes(spark, {number: "x"}))
-    assert len(store.current().locations["notes"]) == 1
-    assert set(stored(store.current())) == {0, 1, 2}
+    folders = store.current().locations["notes"]
+    assert (len(folders), folders[0]) == (2, large)
+    assert bag(store.current()[NOTES]) == bag((number, "x") for number in range(1000))
 
 
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
