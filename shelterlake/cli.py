@@ -10,19 +10,34 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelterlake.errors import DataError
-from shelterlake.jobs import backfill, daily, database, export, land, load, maintenance, transform
+from shelterlake.jobs import (
+    backfill,
+    corrections,
+    daily,
+    database,
+    export,
+    land,
+    load,
+    maintenance,
+    transform,
+)
 from shelterlake.jobs.generate import generate_snapshot
+from shelterlake.jobs.history import HISTORY, update_history
 from shelterlake.jobs.publish import register_tables, register_views
 from shelterlake.jobs.validate import validate_curated
+from shelterlake.operators.dimensions import Star
+from shelterlake.reports.catalog import REPORTS, Input
 from shelterlake.session import get_spark
+from shelterlake.sources import curated
 from shelterlake.sources.csv_files import CsvSettings
-from shelterlake.sources.curated import FLAT_LAYOUT, LAYOUT, read_curated
 from shelterlake.sources.database import Database
-from shelterlake.sources.raw import write_snapshot
+from shelterlake.sources.files import Files
+from shelterlake.sources.raw import read_snapshot, read_snapshots, write_snapshot
 from shelterlake.sources.store import TableStore
+from shelterlake.sources.tables import Tables
 from shelterlake.sources.uploads import read_upload_folder
 from shelterlake.streaming.snapshots import watch_raw_folder
 
@@ -30,22 +45,37 @@ from shelterlake.streaming.snapshots import watch_raw_folder
 CREDENTIAL_VARIABLES = {"user": "SHELTERLAKE_DB_USER", "password": "SHELTERLAKE_DB_PASSWORD"}
 ROWS_SHOWN = 100
 
+_CORRECTIONS = {
+    "status": corrections.upsert_columns,
+    "new-pets": corrections.insert_new_pets,
+    "newest": corrections.merge_newest_snapshot,
+}
 _ARGUMENTS = {
     "raw": {"help": "folder of CSV snapshots"},
-    "curated": {"help": "folder of the four curated tables"},
+    "curated": {"help": "folder of curated tables"},
     "warehouse": {"help": "warehouse folder"},
+    "source": {"help": "warehouse folder, or JDBC URL of a database"},
     "target": {"help": "warehouse folder, or JDBC URL of a database"},
+    "history": {"help": "folder of the daily history"},
     "snapshot": {"help": "path of one snapshot"},
+    "snapshots": {"nargs": "+", "help": "paths of snapshots"},
     "landing": {"help": "landing folder"},
     "uploads": {"help": "folder of small CSV files"},
     "query": {"help": "SQL over the warehouse tables and views"},
+    "name": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
+    "policy": {"choices": _CORRECTIONS, "help": "what to take over from the curated rows"},
+    "--raw": {"help": "folder of CSV snapshots"},
+    "--warehouse": {"help": "warehouse folder, or JDBC URL of a database"},
+    "--history": {"help": "folder of the daily history"},
+    "--output": {"help": "new Parquet folder for all rows; otherwise the first ones are shown"},
     "--rows": {"type": int, "default": 444, "help": "number of pets"},
     "--seed": {"type": int, "help": "makes the pets repeatable"},
     "--day": {"type": date.fromisoformat, "help": "ingest day; today by default"},
-    "--snapshot": {"help": "snapshot to take instead of the raw folder's last one"},
-    "--on-fraction": {"choices": ["error", "null"], "default": "error", "help": "for an age of 3.5"},
+    "--snapshot": {"help": "take this one snapshot instead of looking in the raw folder"},
+    "--on-fraction": {"choices": ["error", "null"], "default": "error", "help": "for age 3.5"},
     "--missing-as": {"help": "text that stands for missing text"},
     "--flat": {"action": "store_true", "help": "tables are <name>.parquet and <name>.csv"},
+    "--batches": {"action": "store_true", "help": "the folder holds one curated folder per batch"},
     "--quarantine": {"action": "store_true", "help": "set bad rows aside instead of whole files"},
     "--rebuild": {"action": "store_true", "help": "reset the warehouse first"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
@@ -54,16 +84,20 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on ragged records"},
 }
 _CSV_OPTIONS = ("--single-line", "--strict")
+_CURATED_OPTIONS = ("--flat", "--batches")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelterlake").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or get_spark(), args)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
     except (DataError, FileNotFoundError, FileExistsError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
@@ -107,29 +141,43 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     "transform", "raw", "curated", "--snapshot", "--on-fraction", "--missing-as", *_CSV_OPTIONS
 )
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn one snapshot into curated tables."""
+    """Turn the newest snapshot into curated tables."""
     transform.transform_snapshot(
         spark, args.curated, args.raw, args.snapshot, args.on_fraction, args.missing_as, _csv(args)
     )
 
 
-@_command("validate", "curated", "--flat")
+@_command("transform-each", "curated", "snapshots", *_CSV_OPTIONS)
+def _transform_each(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn each named snapshot into a curated batch of its own."""
+    report = transform.transform_snapshots(
+        spark, args.snapshots, args.curated, with_csv=True, settings=_csv(args)
+    )
+    _deliver(report)
+    if lacking := report.where("missing_columns != ''").count():
+        raise DataError(f"{lacking} lack columns; everything else is transformed")
+
+
+@_command("validate", "curated", *_CURATED_OPTIONS)
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check that a curated folder has its four tables and their columns."""
-    report = validate_curated(spark, {args.curated: args.curated}, layout=_layout(args))
-    report.drop("batch_id").show(truncate=False)
-    if not report.first().batch_passed:
-        raise DataError(f"{args.curated} lacks tables or columns")
+    """Check that curated folders have their four tables and their columns."""
+    folders = {args.curated: args.curated}
+    if args.batches:
+        folders = curated.batch_folders(spark, args.curated)
+    report = validate_curated(spark, folders, layout=_layout(args))
+    _deliver(report)
+    if failed := report.where("NOT passed").count():
+        raise DataError(f"{failed} tables are absent or lack columns")
 
 
-@_command("load", "curated", "target", "--flat")
+@_command("load", "curated", "target", *_CURATED_OPTIONS)
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load curated tables, unless their file is already loaded."""
-    batch = read_curated(spark, args.curated, _layout(args))
-    if args.target.startswith("jdbc:"):
-        _conclude(database.load_into_database(batch, _database(spark, args.target)))
+    batches = _curated(spark, args)
+    if _is_database(args.target):
+        _conclude(database.load_into_database(batches, _database(spark, args.target)))
     else:
-        _conclude(load.load_curated(batch, TableStore(spark, args.target)))
+        _conclude(load.load_curated(batches, TableStore(spark, args.target)))
 
 
 @_command("refresh", "raw", "curated", "warehouse", *_CSV_OPTIONS)
@@ -161,21 +209,68 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_raw_folder(args.raw, warehouse, progress, args.every, _csv(args)).awaitTermination()
 
 
-@_command("sql", "warehouse", "query", "--latest")
+@_command("correct", "policy", "curated", "warehouse", *_CURATED_OPTIONS)
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge curated animals outside the ledger: statuses only, new pets only, or newest wins."""
+    _CORRECTIONS[args.policy](_curated(spark, args).animals, TableStore(spark, args.warehouse))
+
+
+@_command("history", "raw", "history", "--snapshot", *_CSV_OPTIONS)
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge snapshots into the history of one row per pet and date."""
+    files = Files(spark)
+    if args.snapshot:
+        rows = read_snapshot(spark, files.entry(args.snapshot), _csv(args))
+    else:
+        rows = read_snapshots(spark, files.entries(args.raw), _csv(args)).rows
+    update_history(rows, TableStore(spark, args.history))
+
+
+@_command("sql", "source", "query", "--latest", "--output")
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the first rows of a query on the warehouse."""
-    tables = TableStore(spark, args.warehouse).current()
-    if not tables.locations:
-        raise FileNotFoundError(f"{args.warehouse} holds no warehouse")
+    """Run a query on the warehouse's tables and views."""
+    tables = _tables(spark, args.source)
     register_tables(tables)
     register_views(tables, args.latest)
-    spark.sql(args.query).show(ROWS_SHOWN, truncate=False)
+    _deliver(spark.sql(args.query), args.output)
+
+
+@_command("report", "name", "--warehouse", "--raw", "--history", "--output", *_CSV_OPTIONS)
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report on the warehouse, the raw folder or the history."""
+
+    def given(option: str) -> str:
+        if getattr(args, option) is None:
+            raise argparse.ArgumentError(None, f"{args.name} needs --{option}")
+        return getattr(args, option)
+
+    def read(kind: Input):
+        if kind == "warehouse":
+            return _tables(spark, given("warehouse"))
+        if kind == "history":
+            return _tables(spark, given("history"))[HISTORY]
+        snapshots = read_snapshots(spark, Files(spark).entries(given("raw")), _csv(args))
+        return snapshots if kind == "raw" else snapshots.rows
+
+    report = REPORTS[args.name]
+    _deliver(report.build(*map(read, report.inputs)), args.output)
 
 
-@_command("export", "warehouse", "raw")
+@_command("export", "source", "raw")
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the warehouse out as a CSV snapshot."""
-    print(export.export_snapshot(TableStore(spark, args.warehouse).current(), args.raw))
+    print(export.export_snapshot(_tables(spark, args.source), args.raw))
+
+
+@_command("copy", "source", "target")
+def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a warehouse, with its ledger, from a database to a folder or the other way."""
+    if _is_database(args.source) == _is_database(args.target):
+        raise argparse.ArgumentError(None, "one of source and target must be a JDBC URL")
+    if _is_database(args.target):
+        database.copy_into_database(_tables(spark, args.source), _database(spark, args.target))
+    else:
+        database.copy_from_database(_database(spark, args.source), TableStore(spark, args.target))
 
 
 @_command("compact", "warehouse")
@@ -184,10 +279,17 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_dimensions(TableStore(spark, args.warehouse))
 
 
+@_command("unused", "warehouse")
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the warehouse's current version no longer needs."""
+    for path in TableStore(spark, args.warehouse).unused_folders():
+        print(path)
+
+
 @_command("reset", "target")
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Empty the warehouse and its ledger."""
-    if args.target.startswith("jdbc:"):
+    if _is_database(args.target):
         database.reset_database(_database(spark, args.target))
     else:
         maintenance.reset_warehouse(TableStore(spark, args.target))
@@ -198,7 +300,17 @@ def _csv(args: argparse.Namespace) -> CsvSettings:
 
 
 def _layout(args: argparse.Namespace) -> str:
-    return FLAT_LAYOUT if args.flat else LAYOUT
+    return curated.FLAT_LAYOUT if args.flat else curated.LAYOUT
+
+
+def _curated(spark: SparkSession, args: argparse.Namespace) -> Star:
+    if args.batches:
+        return curated.read_curated_batches(spark, args.curated)
+    return curated.read_curated(spark, args.curated, _layout(args))
+
+
+def _is_database(location: str) -> bool:
+    return location.startswith("jdbc:")
 
 
 def _database(spark: SparkSession, url: str) -> Database:
@@ -206,7 +318,25 @@ def _database(spark: SparkSession, url: str) -> Database:
     return Database(spark, url, {key: value for key, value in given.items() if value})
 
 
+def _tables(spark: SparkSession, location: str) -> Tables:
+    if _is_database(location):
+        return _database(spark, location)
+    tables = TableStore(spark, location).current()
+    if not tables.locations:
+        raise FileNotFoundError(f"{location} holds no tables")
+    return tables
+
+
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    if output is None:
+        rows.show(ROWS_SHOWN, truncate=False)
+    elif Files(rows.sparkSession).exists(output):
+        raise FileExistsError(output)
+    else:
+        rows.write.parquet(output)
+
+
 def _conclude(report: load.LoadReport) -> None:
     if refused := report.refused.count():
-        report.refused.show(ROWS_SHOWN, truncate=False)
+        _deliver(report.refused)
         raise DataError(f"{refused} refused; everything else is loaded")

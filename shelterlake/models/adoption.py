@@ -103,7 +103,9 @@ def _examples(animals: DataFrame, split: str, outcome: str) -> tuple[DataFrame,
     """All rows with their ``features``, the training rows among them, and how many those are."""
     described = [f"{expression} AS {name}" for name, expression in _FEATURES.items()]
     table = materialize(animals.selectExpr("pet_id", split, outcome, *described))
-    hasher = FeatureHasher(numFeatures=HASH_BUCKETS, inputCols=list(_FEATURES), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=HASH_BUCKETS, inputCols=list(_FEATURES), outputCol="features"
+    )
     rows = hasher.transform(table)
     train = rows.where("data_split = 'train'")
     return rows, train, train.count()

@@ -58,4 +58,5 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
     trend = f"try_divide({_smoothed(LEVEL_HALF_LIFE)}, {_smoothed(SHARE_HALF_LIFE)})"
     all_days = _smoothed(WEEKDAY_HALF_LIFE)
     weekdays = [_smoothed(WEEKDAY_HALF_LIFE, f"IF(days_ago % 7 = {day}, n, 0)") for day in range(7)]
-    return past.agg(F.array(*(F.expr(f"{trend} * try_divide({one}, {all_days})") for one in weekdays)))
+    factors = [F.expr(f"{trend} * try_divide({weekday}, {all_days})") for weekday in weekdays]
+    return past.agg(F.array(*factors))

@@ -10,6 +10,7 @@ from shelterlake.functions.keys import is_uuid
 from shelterlake.functions.parsing import exceeds_int
 from shelterlake.operators.dimensions import Star
 from shelterlake.operators.joins import union_all
+from shelterlake.operators.merge import without_keys
 from shelterlake.schemas import DIMENSIONS, STAR, Table
 
 
@@ -65,7 +66,7 @@ def check_column_types(rows: DataFrame, table: Table, keep: Sequence[str]) -> Da
     rejected = []
     for name, kind in table.types.items():
         value = F.col(name)
-        if name.endswith("_id"):
+        if name in table.ids:
             rejected.append(F.when(~is_uuid(value), value).alias(name))
         elif kind == "int":
             rejected.append(F.when(exceeds_int(value), value.cast("string")).alias(name))
@@ -87,7 +88,7 @@ def check_primary_key(
     keys = versions.groupBy(*by, *table.key).agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_versions"), F.max(last).alias(last)
     )
-    return keys.where(" OR ".join(["n_rows > 1", *(f"{name} IS NULL" for name in table.key)]))
+    return keys.where(_breaks_key(table))
 
 
 def check_not_null(rows: DataFrame, table: Table, by: Sequence[str] = ()) -> DataFrame:
@@ -113,6 +114,42 @@ def check_foreign_keys(batches: Star, stored: Star) -> DataFrame:
     )
 
 
+def count_violations(rows: DataFrame, table: Table, parents: Star) -> DataFrame:
+    """One row per declared constraint of a table, with the number of rows that break it."""
+
+    def tally(frame: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+        findings = [
+            F.struct(
+                F.lit(kind).alias("constraint_kind"),
+                F.lit(column).alias("column_name"),
+                F.zeroifnull(count).alias("n_violations"),
+            )
+            for (kind, column), count in counts.items()
+        ]
+        return frame.agg(F.array(*findings).alias("findings"))
+
+    def per_value(*columns: str) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+
+    nulls = {("not_null", name): F.count_if(F.isnull(name)) for name in table.not_null}
+    malformed = {
+        ("uuid", name): F.count_if(F.isnotnull(name) & ~is_uuid(F.col(name))) for name in table.ids
+    }
+    bad_keys = per_value(*table.key).where(_breaks_key(table))
+    tallies = [
+        tally(rows, nulls | malformed),
+        tally(bad_keys, {("primary_key", ",".join(table.key)): F.sum("n_rows")}),
+    ]
+    for name, parent in table.foreign_keys.items():
+        orphans = without_keys(per_value(name).where(F.isnotnull(name)), parents[parent], [name])
+        tallies.append(tally(orphans, {("foreign_key", name): F.sum("n_rows")}))
+    return union_all(tallies).select(F.lit(table.name).alias("table_name"), F.inline("findings"))
+
+
+def _breaks_key(table: Table) -> str:
+    return " OR ".join(["n_rows > 1", *(f"{name} IS NULL" for name in table.key)])
+
+
 def _used_ids(rows: DataFrame, table: Table) -> DataFrame:
     cells = [
         f"'{table.name}.{column}', '{parent.name}', {column}"

@@ -1,6 +1,6 @@
 """The results of ``plans.analytics`` in DuckDB SQL."""
 
-from shelterlake.plans.common_sql import LATEST_BY_DATE, SHELTER
+from shelterlake.plans.common_sql import LATEST_BY_DATE, LATEST_DATE, SHELTER
 
 ADOPTION_RATE_ROLLUP = f"""
     SELECT CASE grouping(state, city, shelter_name)
@@ -47,7 +47,8 @@ TOP_BREEDS_PER_SHELTER = f"""
     JOIN shelters USING (shelter_id) GROUP BY {SHELTER}, type, breed QUALIFY place <= 3"""
 
 LONGEST_WAITING_ANIMALS = f"""
-    SELECT type, (row_number() OVER (PARTITION BY type ORDER BY date_arrived, pet_id))::INT AS place,
+    SELECT type,
+        (row_number() OVER (PARTITION BY type ORDER BY date_arrived, pet_id))::INT AS place,
         pet_id, name, shelter_name, (snapshot_date - date_arrived)::INT AS days_waiting
     FROM {LATEST_BY_DATE} JOIN pet_types USING (type_id) LEFT JOIN shelters USING (shelter_id)
     WHERE lower(status) = 'available' AND adopted_date IS NULL AND date_arrived <= snapshot_date
@@ -84,3 +85,38 @@ MERGE_SHELTER_SPELLINGS = f"""
     SELECT x.shelter_name, x.city, x.state, x.n_animals, count(*) AS group_size,
         first(y.shelter_name ORDER BY y.n_animals DESC, y.shelter_name) AS canonical_name
     FROM reach JOIN spellings x ON x.id = a JOIN spellings y ON y.id = b GROUP BY ALL"""
+
+# The stays in which ``approx_stay_quantiles`` estimates ranks.
+SORTED_STAYS = """
+    SELECT state, type, list_sort(list(adopted_date - date_arrived)) AS stays
+    FROM animals JOIN pet_types USING (type_id) JOIN shelters USING (shelter_id)
+    WHERE adopted_date >= date_arrived GROUP BY ALL"""
+
+# All columns of the three prediction queries but the prediction itself.
+CHANCE_OUTCOMES = f"""
+    SELECT pet_id,
+        CASE WHEN age_of_stay >= 75 THEN 'train' WHEN age_of_stay >= 30 THEN 'test' ELSE 'score' END
+            AS data_split,
+        if(data_split = 'score', NULL,
+            coalesce(adopted_date - date_arrived BETWEEN 0 AND 30, false)) AS adopted_in_30
+    FROM (SELECT *, {LATEST_DATE} - date_arrived AS age_of_stay FROM animals)
+    WHERE age_of_stay IS NOT NULL"""
+
+STAY_OUTCOMES = f"""
+    SELECT pet_id,
+        CASE WHEN actual_days IS NULL THEN 'score'
+            WHEN adopted_date <= {LATEST_DATE} - 45 THEN 'train' ELSE 'test' END AS data_split,
+        actual_days
+    FROM (
+        SELECT *, if(
+            adopted_date - date_arrived BETWEEN 0 AND 365 AND adopted_date <= {LATEST_DATE},
+            adopted_date - date_arrived, NULL) AS actual_days
+        FROM animals)"""
+
+ARRIVAL_OUTCOMES = f"""
+    SELECT state, today - back::INT AS arrival_date,
+        count(*) FILTER (date_arrived = today - back::INT) AS actual,
+        count(*) FILTER (today - date_arrived BETWEEN 14 AND 69) / 56 AS baseline
+    FROM (SELECT *, {LATEST_DATE} AS today, unnest(range(14)) AS back FROM animals)
+    JOIN shelters USING (shelter_id) WHERE state IS NOT NULL
+    GROUP BY state, today, back HAVING min(date_arrived) <= today - 14"""

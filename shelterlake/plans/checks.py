@@ -57,7 +57,17 @@ def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored animals that contradict the adoption rules or have impossible dates or ages."""
-    return audits.implausible_animals(open_folder(spark, data_dir).animals)
+    return audits.implausible_animals(open_folder(spark, data_dir))
+
+
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each declared constraint of the five warehouse tables."""
+    return audits.constraint_violations(open_folder(spark, data_dir))
+
+
+def delisted_animals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored animals that were never adopted and that their shelter no longer lists."""
+    return audits.delisted_animals(open_folder(spark, data_dir))
 
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

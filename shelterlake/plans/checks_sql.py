@@ -10,6 +10,7 @@ from shelterlake.plans.common_sql import (
     MANDATORY_VALUES,
     NAME_MATCHES,
     ORPHANS,
+    SHELTER,
     file_outcomes,
     last_per,
     loadable_rows,
@@ -52,6 +53,39 @@ IMPLAUSIBLE_ANIMALS = " UNION ALL ".join(
     }.items()
 )
 
+_BREAKS = {
+    "primary_key": "{column} IS NULL OR count(*) OVER (PARTITION BY {column}) > 1",
+    "not_null": "{column} IS NULL",
+    "uuid": "lower({column}) IS DISTINCT FROM TRY_CAST({column} AS UUID)::VARCHAR",
+    "foreign_key": "{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent})",
+}
+_PARENTS = {"type_id": "pet_types", "breed_id": "breeds", "shelter_id": "shelters"}
+# Per table, the columns under each of the four kinds of constraint above.
+_CONSTRAINED = {
+    "pet_types": (["type_id"], ["type"], ["type_id"], []),
+    "breeds": (["breed_id"], ["breed"], ["breed_id", "type_id"], ["type_id"]),
+    "shelters": (["shelter_id"], ["shelter_name"], ["shelter_id"], []),
+    "animals": (["pet_id"], ["pet_id"], ["pet_id", *_PARENTS], list(_PARENTS)),
+    "loaded_snapshots": (["snapshot_file"], ["snapshot_date", "loaded_at"], [], []),
+}
+
+CHECK_WAREHOUSE_CONSTRAINTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{kind}' AS constraint_kind, '{column}' AS column_name,
+        count(*) FILTER (broken) AS n_violations
+    FROM (
+        SELECT {test.format(column=column, parent=_PARENTS.get(column))} AS broken FROM {table})"""
+    for table, groups in _CONSTRAINED.items()
+    for (kind, test), columns in zip(_BREAKS.items(), groups)
+    for column in columns
+)
+
+DELISTED_ANIMALS = f"""
+    SELECT pet_id, status, {SHELTER}, snapshot_date AS last_listed,
+        (max(snapshot_date) OVER (PARTITION BY {SHELTER}) - snapshot_date)::INT AS days_unlisted
+    FROM animals JOIN shelters USING (shelter_id)
+    QUALIFY days_unlisted > 0 AND adopted_date IS NULL"""
+
 _WHERE_KNOWN = """
     SELECT snapshot_file,
         snapshot_file IN (SELECT snapshot_file FROM raw_files) AS in_folder,

@@ -49,6 +49,11 @@ def unparsable_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_quality.lost_values(raw_rows(spark, data_dir))
 
 
+def cleaned_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw spellings that trimming, title case and the missing markers turn into others."""
+    return raw_quality.label_changes(raw_rows(spark, data_dir))
+
+
 def dim_pet_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """One type dimension over all snapshots, with stable ids."""
     return dimensions.dim_pet_types(clean_snapshot_rows(spark, data_dir))

@@ -35,6 +35,14 @@ UNPARSABLE_RAW_VALUES = f"WITH parsed AS MATERIALIZED {PARSED}" + " UNION ALL ".
     for name in ("age", "date_arrived", "adopted_date", "snapshot_date")
 )
 
+CLEANED_LABEL_CHANGES = f"WITH parsed AS MATERIALIZED {PARSED}" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS field_name, r.{name} AS raw_value, p.{name} AS label, count(*) AS n_rows
+    FROM raw_animals r JOIN parsed p USING (row_id)
+    WHERE r.{name} IS DISTINCT FROM p.{name} GROUP BY ALL"""
+    for name in ("status", "type", "breed", "shelter_name", "city", "state")
+)
+
 DIM_PET_TYPES = f"SELECT DISTINCT type, {TYPE_ID} FROM {CLEANED}"
 
 DIM_BREEDS = f"SELECT DISTINCT type, breed, {BREED_ID}, {TYPE_ID} FROM {CLEANED}"

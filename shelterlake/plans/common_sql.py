@@ -26,7 +26,8 @@ HAS_UUID = (
 AGE_FITS = "coalesce(age BETWEEN -2147483648 AND 2147483647, true)"
 NAME_MATCHES = "snapshot_file GLOB 'animals_snapshot_*.csv'"
 MISSING_COLUMNS = f"""coalesce(array_to_string(list_filter(
-    {FIELD_LIST}, lambda field: NOT coalesce(list_contains(header_names, field), false)), ','), '')"""
+    {FIELD_LIST},
+    lambda field: NOT coalesce(list_contains(header_names, field), false)), ','), '')"""
 
 
 def present(column: str) -> str:
@@ -41,7 +42,8 @@ def stable_id(table: str, *columns: str) -> str:
 def last_per(rows: str, keys: str, order: str) -> str:
     """Per key, the row that is greatest by the ``order`` columns; null is least."""
     descending = ", ".join(f"{name} DESC NULLS LAST" for name in order.split(", "))
-    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {descending}) = 1)"
+    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {descending})"
+    return f"(FROM {rows} QUALIFY {place} = 1)"
 
 
 def labelled(animals: str, pet_types: str, breeds: str, shelters: str) -> str:
@@ -96,7 +98,7 @@ PARSED = rf"""(
 CLEANED = f"""(
     SELECT * EXCLUDE (age_is_number) REPLACE (
         CASE WHEN adopted_date IS NOT NULL THEN 'Adopted' ELSE status END AS status,
-        coalesce(adopted_date, CASE WHEN status = 'Adopted' THEN snapshot_date END) AS adopted_date),
+        coalesce(adopted_date, if(status = 'Adopted', snapshot_date, NULL)) AS adopted_date),
         age_is_number AND (age IS NULL OR NOT {AGE_FITS}) AS bad_age,
         NOT {HAS_UUID} AS bad_id
     FROM {PARSED})"""

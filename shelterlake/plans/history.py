@@ -49,7 +49,7 @@ def shelter_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shelter_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of shelters that pass animals to one another."""
-    return linking.transfer_networks(shelter_transfers(spark, data_dir))
+    return linking.transfer_networks(history.daily_history(raw_rows(spark, data_dir)))
 
 
 def animals_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFrame:

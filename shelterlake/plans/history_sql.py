@@ -1,6 +1,6 @@
 """The results of ``plans.history`` in DuckDB SQL."""
 
-from shelterlake.plans.common_sql import FIELDS, HISTORY, IDENTIFIED, SHELTER
+from shelterlake.plans.common_sql import FIELDS, HISTORY, IDENTIFIED, LISTINGS, SHELTER
 
 _BY_DAY = "WINDOW by_day AS (PARTITION BY pet_id ORDER BY snapshot_date)"
 _DIFFERING = ", ".join(
@@ -37,7 +37,8 @@ SHELTER_CENSUS_BY_DAY = f"""
         count(*) FILTER (status = 'Available') AS n_available,
         count(*) FILTER (status = 'Pending') AS n_pending,
         count(*) FILTER (status = 'Adopted') AS n_adopted,
-        count(*) FILTER (coalesce(status, '') NOT IN ('Available', 'Pending', 'Adopted')) AS n_other,
+        count(*) FILTER (coalesce(status, '') NOT IN ('Available', 'Pending', 'Adopted'))
+            AS n_other,
         count(*) - lag(count(*)) OVER (PARTITION BY {SHELTER} ORDER BY snapshot_date) AS growth
     FROM {HISTORY} GROUP BY snapshot_date, {SHELTER}"""
 
@@ -104,3 +105,11 @@ LINK_REREGISTERED_PETS = f"""
         SELECT DISTINCT pet_id, pet_id FROM registrations
         UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b)
     SELECT a AS pet_id, min(b) AS animal_id, count(*) AS group_size FROM reach GROUP BY a"""
+
+# The exact counts and sets that ``approx_distinct_pets`` and ``approx_snapshot_overlap`` estimate.
+EXACT_DISTINCT_PETS = f"""
+    SELECT state, period, count(DISTINCT pet_id) AS n_pets
+    FROM (SELECT *, unnest([strftime(snapshot_date, '%Y-%m'), 'all']) AS period FROM {LISTINGS})
+    GROUP BY ALL"""
+
+PETS_BY_FILE = f"SELECT snapshot_file, list(pet_id) AS pets FROM {IDENTIFIED} GROUP BY ALL"

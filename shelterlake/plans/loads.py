@@ -148,5 +148,5 @@ def _ledger_by_run(states: dict[str, Tables]) -> DataFrame:
     return (
         final.ledger.join(runs, LEDGER.columns)
         .join(stored, "snapshot_file", "left")
-        .selectExpr("snapshot_file", "snapshot_date", "loaded_in", "coalesce(count, 0) AS n_animals")
+        .selectExpr("snapshot_file", "snapshot_date", "loaded_in", "zeroifnull(count) AS n_animals")
     )

@@ -83,7 +83,8 @@ REFRESH_TYPE_TREND_AFTER_LOAD = f"""{WITH_BATCHES_LOADED}
 UPSERT_STATUS_COLUMNS = f"""
     SELECT pet_id, a.name, a.age, a.gender, a.size, i.status, a.date_arrived, i.adopted_date,
         a.type_id, a.breed_id, a.shelter_id, i.snapshot_date, i.snapshot_file
-    FROM {last_per(FACTS_WITH_UUID, "pet_id", "batch_id, row_id")} i LEFT JOIN animals a USING (pet_id)
+    FROM {last_per(FACTS_WITH_UUID, "pet_id", "batch_id, row_id")} i
+    LEFT JOIN animals a USING (pet_id)
     UNION ALL FROM animals WHERE pet_id NOT IN (SELECT pet_id FROM {FACTS_WITH_UUID})"""
 
 INSERT_NEW_PETS_ONLY = f"""

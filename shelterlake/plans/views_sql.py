@@ -43,8 +43,23 @@ V_LATEST_AVAILABLE_ANIMALS_BY_LOAD = f"""
 V_LATEST_ADOPTED_ANIMALS_BY_LOAD = f"""
     {V_LATEST_ANIMALS_BY_LOAD} WHERE lower(status) = 'adopted' OR adopted_date IS NOT NULL"""
 
-_VIEWS = {name.lower(): sql for name, sql in globals().items() if name.startswith("V_")}
+_VIEWS = {
+    "v_latest_animals_by_type": V_LATEST_ANIMALS_BY_TYPE,
+    "v_latest_animals_by_breed": V_LATEST_ANIMALS_BY_BREED,
+    "v_latest_animals_by_shelter": V_LATEST_ANIMALS_BY_SHELTER,
+    "v_latest_adoptions_by_shelter": V_LATEST_ADOPTIONS_BY_SHELTER,
+    "v_animals_by_type_by_day": V_ANIMALS_BY_TYPE_BY_DAY,
+    "v_adoptions_by_shelter_by_day": V_ADOPTIONS_BY_SHELTER_BY_DAY,
+    "v_latest_animals_by_date": V_LATEST_ANIMALS_BY_DATE,
+    "v_latest_available_animals_by_date": V_LATEST_AVAILABLE_ANIMALS_BY_DATE,
+    "v_latest_adopted_animals_by_date": V_LATEST_ADOPTED_ANIMALS_BY_DATE,
+    "v_latest_snapshot": V_LATEST_SNAPSHOT,
+    "v_latest_animals_by_load": V_LATEST_ANIMALS_BY_LOAD,
+    "v_latest_available_animals_by_load": V_LATEST_AVAILABLE_ANIMALS_BY_LOAD,
+    "v_latest_adopted_animals_by_load": V_LATEST_ADOPTED_ANIMALS_BY_LOAD,
+}
 
 PUBLISH_REPORTING_VIEWS = " UNION ALL ".join(
-    f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM ({sql})" for name, sql in _VIEWS.items()
+    f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM ({sql})"
+    for name, sql in _VIEWS.items()
 )

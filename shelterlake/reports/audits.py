@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shelterlake.functions.names import is_snapshot_name
 from shelterlake.operators.admission import LOADABLE, file_outcomes
 from shelterlake.operators.cleaning import parse_and_flag, repair_adoptions
+from shelterlake.operators.constraints import count_violations
 from shelterlake.operators.filters import latest_date, latest_file
-from shelterlake.operators.joins import union_all
+from shelterlake.operators.joins import union_all, with_group_values
 from shelterlake.operators.merge import keep_last
+from shelterlake.schemas import SHELTER, WAREHOUSE
 from shelterlake.sources.raw import RawSnapshots
 from shelterlake.sources.scratch import materialize
 from shelterlake.sources.tables import Tables
@@ -23,12 +25,49 @@ PLAUSIBILITY_RULES = {
 }
 
 
-def implausible_animals(animals: DataFrame) -> DataFrame:
+def constraint_violations(warehouse: Tables) -> DataFrame:
+    """How many stored rows break each key, not-null, id and reference rule, zeros included.
+
+    Loads check these rules, but nothing stops other writers from breaking them.
+    """
+    parents = warehouse.star
+    return union_all(count_violations(warehouse[table], table, parents) for table in WAREHOUSE)
+
+
+def implausible_animals(warehouse: Tables) -> DataFrame:
     """One row per stored animal and plausibility rule that it breaks."""
     broken = [F.when(F.expr(test), rule) for rule, test in PLAUSIBILITY_RULES.items()]
-    suspects = animals.where(F.coalesce(*broken).isNotNull())
-    findings = suspects.select("pet_id", F.explode(F.array(*broken)).alias("rule_name"), "snapshot_file")
-    return findings.where("rule_name IS NOT NULL")
+    return (
+        warehouse.animals.where(F.coalesce(*broken).isNotNull())
+        .select("pet_id", F.explode(F.array(*broken)).alias("rule_name"), "snapshot_file")
+        .where("rule_name IS NOT NULL")
+    )
+
+
+def delisted_animals(warehouse: Tables) -> DataFrame:
+    """The animals without an adoption date that their shelter's latest snapshot no longer lists.
+
+    Loads never delete, so these keep their last status for good unless somebody follows up.
+    """
+    animals = warehouse.animals
+    per_id = animals.groupBy("shelter_id").agg(F.max("snapshot_date").alias("last_of_id"))
+    shelters = with_group_values(
+        per_id.join(warehouse.shelters, "shelter_id"),
+        SHELTER,
+        F.max("last_of_id").alias("last_of_shelter"),
+    )
+    return (
+        animals.where("adopted_date IS NULL")
+        .join(shelters, "shelter_id")
+        .where("snapshot_date < last_of_shelter")
+        .selectExpr(
+            "pet_id",
+            "status",
+            *SHELTER,
+            "snapshot_date AS last_listed",
+            "datediff(last_of_shelter, snapshot_date) AS days_unlisted",
+        )
+    )
 
 
 def reconcile(raw: RawSnapshots, warehouse: Tables) -> DataFrame:
@@ -91,7 +130,8 @@ def stale_overwrites(raw: RawSnapshots, warehouse: Tables) -> DataFrame:
     versions = incoming.select("pet_id", *version, "arrived_at").unionByName(
         warehouse.animals.select("pet_id", *version), allowMissingColumns=True
     )
-    in_order = Window.partitionBy("pet_id").orderBy(F.asc_nulls_first("arrived_at"), "snapshot_file")
+    stored_first = F.asc_nulls_first("arrived_at")
+    in_order = Window.partitionBy("pet_id").orderBy(stored_first, "snapshot_file")
     pairs = versions.withColumn("previous", F.lag(F.struct(*version)).over(in_order))
     return pairs.where("snapshot_date < previous.snapshot_date").selectExpr(
         "pet_id",
@@ -103,7 +143,7 @@ def stale_overwrites(raw: RawSnapshots, warehouse: Tables) -> DataFrame:
 
 
 def backfill_changes(raw: RawSnapshots, warehouse: Tables) -> DataFrame:
-    """Per loadable file: the pets that a backfill would insert, update, repeat and leave in place."""
+    """Per loadable file: the pets that a backfill would insert, update, repeat and keep."""
     listed = _loadable_rows(raw, warehouse.ledger).groupBy("pet_id", "snapshot_file").count()
     versions = listed.unionByName(warehouse.animals.select("pet_id"), allowMissingColumns=True)
     in_order = Window.partitionBy("pet_id").orderBy(F.asc_nulls_first("snapshot_file"))

@@ -11,6 +11,7 @@ from shelterlake.operators.components import (
     links_by_shared_key,
 )
 from shelterlake.operators.joins import with_group_values
+from shelterlake.reports.history import shelter_transfers
 from shelterlake.schemas import SHELTER
 from shelterlake.sources.scratch import materialize
 from shelterlake.sources.tables import Tables
@@ -69,13 +70,13 @@ def reregistered_pets(raw_rows: DataFrame) -> DataFrame:
     )
 
 
-def transfer_networks(transfers: DataFrame) -> DataFrame:
-    """For each shelter in ``shelter_transfers``: its network, named after the smallest member."""
+def transfer_networks(history: DataFrame) -> DataFrame:
+    """For each shelter that sent or took in a pet: its network, named after the smallest member."""
     origin, destination = (
         F.expr(f"struct({end}_name AS shelter_name, {end}_city AS city, {end}_state AS state)")
         for end in ("from", "to")
     )
-    pairs = transfers.select(
+    pairs = shelter_transfers(history).select(
         F.least(origin, destination).alias("a"), F.greatest(origin, destination).alias("b")
     )
     pairs = materialize(pairs.distinct())

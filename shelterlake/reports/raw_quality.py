@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shelterlake.functions.parsing import parse_date, parse_int
 from shelterlake.functions.text import WHITE_SPACE, is_missing, null_if_missing, strip_text
 from shelterlake.operators.cleaning import parse_fields, repair_counts
-from shelterlake.schemas import DATE_FIELDS, FIELDS
+from shelterlake.schemas import DATE_FIELDS, FIELDS, SHELTER
+
+_LABEL_FIELDS = ("status", "type", "breed", *SHELTER)
 
 
 def repairs_by_file(raw_rows: DataFrame) -> DataFrame:
@@ -57,3 +59,15 @@ def lost_values(raw_rows: DataFrame) -> DataFrame:
             F.min("snapshot_file").alias("first_file"),
         )
     )
+
+
+def label_changes(raw_rows: DataFrame) -> DataFrame:
+    """Each raw status, type, breed and place that cleaning rewrites, with its label and count."""
+    parsed = parse_fields(raw_rows.withColumn("raw", F.struct(*_LABEL_FIELDS)))
+    cells = ", ".join(f"'{name}', raw.{name}, {name}" for name in _LABEL_FIELDS)
+    return (
+        parsed.selectExpr(f"stack({len(_LABEL_FIELDS)}, {cells}) AS (field_name, raw_value, label)")
+        .where("NOT raw_value <=> label")
+        .groupBy("field_name", "raw_value", "label")
+        .agg(F.count("*").alias("n_rows"))
+    )

@@ -109,7 +109,8 @@ def weekly_flow(tables: Tables) -> DataFrame:
         events.where("day IS NOT NULL")
         .groupBy("state", F.expr("date_sub(day, weekday(day)) AS week_start"))
         .agg(
-            F.expr("count_if(arrives) AS n_arrivals"), F.expr("count_if(NOT arrives) AS n_adoptions")
+            F.expr("count_if(arrives) AS n_arrivals"),
+            F.expr("count_if(NOT arrives) AS n_adoptions"),
         )
     )
     so_far = Window.partitionBy("state").orderBy("week_start")
@@ -159,7 +160,9 @@ def adoption_curve(tables: Tables) -> DataFrame:
         stays.where("stay_days >= 0")
         .join(tables.pet_types, "type_id")
         .groupBy("type", "stay_days")
-        .agg(F.expr("count_if(adopted) AS n_adopted"), F.expr("count_if(NOT adopted) AS n_censored"))
+        .agg(
+            F.expr("count_if(adopted) AS n_adopted"), F.expr("count_if(NOT adopted) AS n_censored")
+        )
     )
     of_type = Window.partitionBy("type")
     at_risk = F.expr("sum(n_adopted + n_censored)").over(of_type.orderBy(F.desc("stay_days")))

@@ -83,7 +83,7 @@ def latest_adoptions_by_shelter(tables: Tables) -> DataFrame:
 
 
 def animals_by_type_by_day(tables: Tables) -> DataFrame:
-    """Animals per snapshot date and type. A pet counts once, on the date it was last loaded with."""
+    """Animals per snapshot date and type. A pet counts once, on its last load's date."""
     return _trend(tables.animals, tables.pet_types, "type_id", "type", "total_animals")
 
 

@@ -18,6 +18,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def ids(self) -> list[str]:
+        """The columns that hold UUID text."""
+        return [name for name in self.types if name.endswith("_id") and name != "row_id"]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())

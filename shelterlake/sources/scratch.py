@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from shelterlake.sources.parquet import write_parquet
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -33,18 +35,40 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a written table, which cuts their lineage."""
-    return write_parquet(rows, scratch_path(rows.sparkSession, "table"))
+    """Compute rows once and return them as a written table, which cuts their lineage.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(rows.sparkSession, "table")
+    return write_parquet(rows, path)
 
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed when the block ends."""
-    path = scratch_path(rows.sparkSession, "table")
-    try:
+    with _own_folder(rows.sparkSession, "table") as path:
         yield write_parquet(rows, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within the block, for applications that run for long."""
+    with _own_folder(spark, "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    path = scratch_path(spark, label)
+    try:
+        yield path
     finally:
-        system, location = Files(rows.sparkSession).locate(path)
+        system, location = Files(spark).locate(path)
         system.delete(location, True)
 
 

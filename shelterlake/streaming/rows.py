@@ -79,12 +79,13 @@ def clean_and_quarantine(
     judged = repair_adoptions(flagged).withColumn("reason", row_defect())
     is_sound = F.col("reason").isNull()
     accepted = keep_where(judged, is_sound).select(*CLEAN_ROWS.columns)
-    refused = keep_where(judged, ~is_sound).select("row_id", "snapshot_file", "as_written.*", "reason")
-    outputs = {"curated": (accepted, curated), "quarantine": (refused, quarantine)}
-    return [
-        start(output.writeStream.format("parquet").option("path", path), f"{checkpoint}/{name}", every)
-        for name, (output, path) in outputs.items()
-    ]
+    refused = keep_where(judged, ~is_sound).select(*QUARANTINE.key, "as_written.*", "reason")
+
+    def append(output: DataFrame, folder: str, name: str) -> StreamingQuery:
+        sink = output.writeStream.format("parquet").option("path", folder)
+        return start(rows.sparkSession, sink, f"{checkpoint}/{name}", every)
+
+    return [append(accepted, curated, "curated"), append(refused, quarantine, "quarantine")]
 
 
 def row_outcomes(spark: SparkSession, curated: str, quarantine: str) -> DataFrame:
@@ -107,7 +108,8 @@ def track_type_counts(
         draft.replace(table, counts.groupBy(*table.key).agg(total))
 
     new = first_sightings(listings(rows), [*TYPE_COUNTS.key, "pet_id"])
-    return start(into_table(new, store, TYPE_COUNTS, add).outputMode("update"), checkpoint, every)
+    sink = into_table(new, store, TYPE_COUNTS, add)
+    return start(store.spark, sink.outputMode("update"), checkpoint, every)
 
 
 def track_repair_rates(
@@ -132,7 +134,7 @@ def track_repair_rates(
     arrivals = files.select("snapshot_file", utc_date(F.col("arrived_at")).alias("day"))
     daily = parse_fields(rows).join(arrivals, "snapshot_file").groupBy("day").agg(*repair_counts())
     sink = into_table(daily, store, REPAIR_RATES, slide)
-    return start(sink.outputMode("complete"), checkpoint, every)
+    return start(store.spark, sink.outputMode("complete"), checkpoint, every)
 
 
 def track_pet_states(
@@ -156,7 +158,7 @@ def track_pet_states(
         .select("*", "newest.*")
     )
     sink = into_table(states, store, PET_STATES, Draft.upsert)
-    return start(sink.outputMode("update"), checkpoint, every)
+    return start(store.spark, sink.outputMode("update"), checkpoint, every)
 
 
 def feed_new_adoptions(
@@ -179,4 +181,4 @@ def feed_new_adoptions(
 
     new = first_sightings(identified(parse_fields(rows), "adopted_date"), ADOPTION_FEED.key)
     sink = into_table(new, store, ADOPTION_FEED, append_unknown)
-    return start(sink.outputMode("update"), checkpoint, every)
+    return start(store.spark, sink.outputMode("update"), checkpoint, every)

@@ -29,13 +29,15 @@ def read_row_stream(
     return reader.parquet(literal_path(folder))
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Start a query that resumes from ``checkpoint``.
 
     With ``every``, such as ``"5 minutes"``, it runs until stopped. Without, it handles what has
     arrived and ends. State settings that the session lacks apply to this query only.
     """
-    settings = writer._spark.conf
+    settings = spark.conf
     unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
     try:

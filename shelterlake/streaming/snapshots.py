@@ -10,6 +10,7 @@ from shelterlake.schemas import REFUSED_SNAPSHOTS
 from shelterlake.sources.csv_files import CsvSettings
 from shelterlake.sources.files import Files, literal_path
 from shelterlake.sources.raw import read_unloaded_snapshots
+from shelterlake.sources.scratch import scratch_scope
 from shelterlake.sources.store import TableStore
 from shelterlake.streaming.runner import start
 
@@ -38,10 +39,11 @@ def watch_raw_folder(
     def load(batch: DataFrame, _batch_id: int) -> None:
         arrived = {row.name for row in batch.distinct().collect()}
         entries = [entry for entry in files.entries(folder) if entry.name in arrived]
-        raw = read_unloaded_snapshots(entries, warehouse.current().ledger, settings)
-        staged = stage_snapshots(raw, warehouse, BY_ARRIVAL)
-        staged.draft.upsert(REFUSED_SNAPSHOTS, staged.report.refused)
-        staged.commit()
+        with scratch_scope(spark):
+            raw = read_unloaded_snapshots(entries, warehouse.current().ledger, settings)
+            staged = stage_snapshots(raw, warehouse, BY_ARRIVAL)
+            staged.draft.upsert(REFUSED_SNAPSHOTS, staged.report.refused)
+            staged.commit()
 
     found = spark.readStream.load(
         literal_path(folder),
@@ -51,4 +53,5 @@ def watch_raw_folder(
         maxFileAge=_LONGEST_DELAY,
     )
     name = F.substring_index(F.substr("path", F.lit(len(folder) + 2)), "/", 1)
-    return start(found.select(name.alias("name")).writeStream.foreachBatch(load), checkpoint, every)
+    sink = found.select(name.alias("name")).writeStream.foreachBatch(load)
+    return start(spark, sink, checkpoint, every)

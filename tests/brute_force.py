@@ -36,7 +36,8 @@ def clean(raw: dict) -> dict:
     row = {name: None if raw[name] in MISSING_MARKERS else raw[name] for name in FIELDS}
     for name in set(FIELDS) - {"name", "gender", "size"}:
         if row[name] is not None:
-            row[name] = row[name].strip().title() if name in ("status", "type") else row[name].strip()
+            text = row[name].strip()
+            row[name] = text.title() if name in ("status", "type") else text
         elif name in ("type", "breed", "shelter_name"):
             row[name] = "Unknown"
     row |= {name: to_date(row[name]) for name in DATE_FIELDS} | {"age": to_int(row["age"])}

@@ -86,7 +86,7 @@ def _raw(draw: random.Random) -> dict:
     for name, hours, header, day, defect in files:
         if hours is not None:
             arrived_at = NOON + timedelta(hours=hours)
-            listing.append({"snapshot_file": name, "arrived_at": arrived_at, "header_names": header})
+            listing.append(dict(snapshot_file=name, arrived_at=arrived_at, header_names=header))
         if day:
             records = [odd_record(draw, day) for _ in range(30)]
             records += [records[0], records[1] | {"pet_id": uid(draw.randrange(50))} | defect]

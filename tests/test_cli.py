@@ -1,5 +1,12 @@
+import pytest
+
 from shelterlake.cli import main
-from tests.support import record, snapshot, write_csv
+from shelterlake.plans.inputs import raw_snapshots
+from shelterlake.reports.catalog import REPORTS
+from shelterlake.reports.history import daily_history
+from shelterlake.sources.tables import open_folder
+from tests.scenario import EVENING, MORNING, OLDER, deliver
+from tests.support import pairs, record, snapshot, stored_pets, write_csv
 
 
 def test_from_a_generated_snapshot_to_a_report(spark, tmp_path, capsys):
@@ -20,3 +27,39 @@ def test_refused_and_absent_input_gives_a_failing_status(spark, raw, tmp_path, c
     write_csv(raw / snapshot("1"), [record(1, age="2.5")])
     assert main(["backfill", str(raw), str(tmp_path / "warehouse")]) == 1
     assert "bad_age" in capsys.readouterr().out
+
+
+def test_named_snapshots_go_through_batches_into_the_warehouse(raw, tmp_path, store):
+    batches = str(tmp_path / "batches")
+    assert main(["transform-each", batches, deliver(raw, MORNING), deliver(raw, EVENING)]) == 0
+    assert main(["validate", batches, "--batches"]) == 0
+    assert main(["load", batches, store.root, "--batches"]) == 0
+    assert set(stored_pets(store)) == {1, 2, 3, 4, 5, 6}
+
+
+def test_a_report_on_the_history_is_written_once(spark, raw, tmp_path):
+    history, output = str(tmp_path / "history"), str(tmp_path / "output")
+    deliver(raw, OLDER)
+    assert main(["history", str(raw), history]) == 0
+    assert main(["history", str(raw), history, "--snapshot", deliver(raw, MORNING)]) == 0
+    command = ["report", "status_transitions", "--history", history, "--output", output]
+    assert [main(command), main(command)] == [0, 1]
+    assert pairs(spark.read.parquet(output), "from_status", "to_status") == {"Pending": "Available"}
+
+
+def test_a_report_names_the_input_that_it_lacks(spark, raw, capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "reconcile", "--raw", str(raw)])
+    assert "reconcile needs --warehouse" in capsys.readouterr().err
+
+
+def test_every_report_takes_the_inputs_that_it_declares(spark, empty_dir):
+    raw = raw_snapshots(spark, empty_dir)
+    inputs = {
+        "warehouse": open_folder(spark, empty_dir),
+        "raw": raw,
+        "raw_rows": raw.rows,
+        "history": daily_history(raw.rows),
+    }
+    for name, report in REPORTS.items():
+        assert report.build(*map(inputs.get, report.inputs)).columns, name

@@ -91,7 +91,8 @@ def test_a_file_without_line_breaks_in_fields_is_split_over_tasks_in_order(spark
     records = [record(number, adopted_date=None) for number in range(600)]
     path, single_line = write_csv(raw / "a.csv", records), CsvSettings(multi_line=False)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        assert read_snapshot(spark, Files(spark).entry(path), single_line).rdd.getNumPartitions() > 5
+        rows = read_snapshot(spark, Files(spark).entry(path), single_line)
+        assert rows.rdd.getNumPartitions() > 5
         assert read_in_order(spark, path, single_line) == records
 
 

@@ -7,25 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelterlake.plans.analytics import approx_stay_quantiles
-from shelterlake.plans.common_sql import IDENTIFIED, LISTINGS
+from shelterlake.plans.analytics_sql import SORTED_STAYS
 from shelterlake.plans.history import approx_distinct_pets, approx_snapshot_overlap
+from shelterlake.plans.history_sql import EXACT_DISTINCT_PETS, PETS_BY_FILE
 from shelterlake.reports.estimates import distinct_pets, snapshot_overlap
 from tests.support import record, run_sql
 
 
 def test_distinct_pets(spark, data_dir):
-    sql = f"""
-        SELECT state, period, count(DISTINCT pet_id) FROM (
-            SELECT *, unnest([strftime(snapshot_date, '%Y-%m'), 'all']) AS period FROM {LISTINGS})
-        GROUP BY ALL"""
-    exact = {row[:2]: row[2] for row in run_sql(sql, data_dir)[1]}
+    exact = {row[:2]: row[2] for row in run_sql(EXACT_DISTINCT_PETS, data_dir)[1]}
     estimated = {row[:2]: row[2] for row in approx_distinct_pets(spark, data_dir).collect()}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_snapshot_overlap(spark, data_dir):
-    sql = f"SELECT snapshot_file, list(pet_id) FROM {IDENTIFIED} GROUP BY ALL"
-    pets = {name: set(ids) for name, ids in run_sql(sql, data_dir)[1]}
+    pets = {name: set(ids) for name, ids in run_sql(PETS_BY_FILE, data_dir)[1]}
     rows = approx_snapshot_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(pets), 2))
     for a, b, union, shared in rows:
@@ -43,11 +39,7 @@ def test_counts_stay_close_when_the_sketches_overflow(spark):
 
 
 def test_stay_quantiles(spark, data_dir):
-    sql = """
-        SELECT state, type, list_sort(list(adopted_date - date_arrived))
-        FROM animals JOIN pet_types USING (type_id) JOIN shelters USING (shelter_id)
-        WHERE adopted_date >= date_arrived GROUP BY ALL"""
-    groups = {row[:2]: row[2] for row in run_sql(sql, data_dir)[1]}
+    groups = {row[:2]: row[2] for row in run_sql(SORTED_STAYS, data_dir)[1]}
     rows = approx_stay_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.n_stays for row in rows} == {key: len(v) for key, v in groups.items()}
     for row in rows:

@@ -74,7 +74,8 @@ def test_parse_date_takes_only_real_days_in_two_formats(either_mode):
 
 def test_is_uuid(spark):
     expected = {uid(1): True, uid(1).upper(): True}
-    expected |= dict.fromkeys([None, "", f"{uid(1)}\n", f" {uid(1)}", uid(1, "z"), uid(1)[1:]], False)
+    malformed = [None, "", f"{uid(1)}\n", f" {uid(1)}", uid(1, "z"), uid(1)[1:]]
+    expected |= dict.fromkeys(malformed, False)
     assert apply(spark, is_uuid, expected) == expected
 
 

@@ -9,36 +9,11 @@ from shelterlake.plans.analytics import (
     predict_adoption_within_30_days,
     predict_days_to_adoption,
 )
-from shelterlake.plans.common_sql import LATEST_DATE
+from shelterlake.plans.analytics_sql import ARRIVAL_OUTCOMES, CHANCE_OUTCOMES, STAY_OUTCOMES
 from tests.support import assert_matches_sql, pairs, uid, write_tables
 
 TODAY = date(2025, 6, 1)
 
-CHANCE_OUTCOMES = f"""
-    SELECT pet_id,
-        CASE WHEN age_of_stay >= 75 THEN 'train' WHEN age_of_stay >= 30 THEN 'test' ELSE 'score' END
-            AS data_split,
-        if(data_split = 'score', NULL, coalesce(adopted_date - date_arrived BETWEEN 0 AND 30, false))
-            AS adopted_in_30
-    FROM (SELECT *, {LATEST_DATE} - date_arrived AS age_of_stay FROM animals)
-    WHERE age_of_stay IS NOT NULL"""
-STAY_OUTCOMES = f"""
-    SELECT pet_id,
-        CASE WHEN actual_days IS NULL THEN 'score'
-            WHEN adopted_date <= {LATEST_DATE} - 45 THEN 'train' ELSE 'test' END AS data_split,
-        actual_days
-    FROM (
-        SELECT *, if(adopted_date - date_arrived BETWEEN 0 AND 365 AND adopted_date <= {LATEST_DATE},
-            adopted_date - date_arrived, NULL) AS actual_days
-        FROM animals)"""
-ARRIVAL_OUTCOMES = f"""
-    SELECT state, today - back::INT AS arrival_date,
-        count(*) FILTER (date_arrived = today - back::INT) AS actual,
-        count(*) FILTER (today - date_arrived BETWEEN 14 AND 69) / 56 AS baseline
-    FROM (SELECT *, {LATEST_DATE} AS today, unnest(range(14)) AS back FROM animals)
-    JOIN shelters USING (shelter_id) WHERE state IS NOT NULL
-    GROUP BY state, today, back HAVING min(date_arrived) <= today - 14"""
-
 
 def stays_folder(folder, stays) -> str:
     """A warehouse of made-up pets, each given as (days since arrival, days to adoption)."""
@@ -67,7 +42,7 @@ def stays_folder(folder, stays) -> str:
     ],
     ids=["chance", "stay", "arrivals"],
 )
-def test_every_row_has_its_outcome_and_a_prediction(spark, data_dir, model, sql, prediction, highest):
+def test_every_row_has_outcome_and_prediction(spark, data_dir, model, sql, prediction, highest):
     result = model(spark, data_dir)
     assert_matches_sql(result.drop(prediction), sql, data_dir)
     assert all(0 <= value <= highest for (value,) in result.select(prediction).collect())

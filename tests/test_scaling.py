@@ -44,7 +44,10 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, odd_dir, query):
 
 @pytest.mark.parametrize(
     ("query", "column"),
-    [(views.v_latest_animals_by_type, "snapshot_date"), (views.v_latest_animals_by_load, "snapshot_file")],
+    [
+        (views.v_latest_animals_by_type, "snapshot_date"),
+        (views.v_latest_animals_by_load, "snapshot_file"),
+    ],
 )
 def test_the_latest_filter_reaches_the_scan(spark, odd_dir, query, column):
     assert f"EqualTo({column},ScalarSubquery" in plan(query(spark, odd_dir))

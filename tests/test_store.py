@@ -7,7 +7,13 @@ from shelterlake.errors import ConcurrentWriteError
 from shelterlake.schemas import Table
 from shelterlake.session import local_frame
 from shelterlake.sources.files import Files
-from shelterlake.sources.scratch import CHECKPOINT_SETTING, scratch_path, temporary_table
+from shelterlake.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    temporary_table,
+)
 from shelterlake.sources.store import TableStore
 from tests.support import bag, pairs
 
@@ -32,7 +38,8 @@ def test_readers_see_only_published_versions(spark, store):
     draft.publish()
     assert stored(store.current()) == {1: "a", 2: None, 3: "c"}
     assert stored(earlier) == {1: "a", 2: "b"}
-    assert [path.removeprefix("file:") for path in store.unused_folders()] == earlier.locations["notes"]
+    unused = [path.removeprefix("file:") for path in store.unused_folders()]
+    assert unused == earlier.locations["notes"]
 
 
 def test_a_failed_change_is_not_published(spark, store):
@@ -86,11 +93,19 @@ def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
 def test_temporary_tables_live_in_the_shared_folder_until_the_block_ends(spark):
     with temporary_table(spark.range(3)) as rows:
         part = rows.inputFiles()[0]
-        assert spark.conf.get(CHECKPOINT_SETTING, "") in part
+        assert spark.conf.get(CHECKPOINT_SETTING) in part
         assert rows.count() == 3
     assert not Files(spark).exists(part)
 
 
+def test_a_scope_removes_only_the_tables_made_within_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        part = materialize(before).inputFiles()[0]
+    assert not Files(spark).exists(part)
+    assert materialize(before).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -46,7 +46,8 @@ def run_with_crash(spark, odd_dir, tmp_path, store, monkeypatch):
 
     def run(job, table, *lookups):
         def start():
-            return job(read_row_stream(spark, inbox, files_per_batch=1), *lookups, store, checkpoint)
+            rows = read_row_stream(spark, inbox, files_per_batch=1)
+            return job(rows, *lookups, store, checkpoint)
 
         with pytest.raises(StreamingQueryException):
             start().awaitTermination()
@@ -71,7 +72,8 @@ def identified(odd_dir) -> list[dict]:
 
 
 def test_type_counts(run_with_crash, identified):
-    listed = {(r["snapshot_date"], r["type"], r["pet_id"]) for r in identified if r["snapshot_date"]}
+    dated = [row for row in identified if row["snapshot_date"]]
+    listed = {(row["snapshot_date"], row["type"], row["pet_id"]) for row in dated}
     counts = Counter(listing[:2] for listing in listed)
     expected = bag((*key, count) for key, count in counts.items())
     assert run_with_crash(jobs.track_type_counts, jobs.TYPE_COUNTS) == expected
@@ -98,7 +100,8 @@ def test_new_adoptions(spark, odd_dir, run_with_crash, identified):
 
 
 def test_repair_rates(spark, odd_dir, run_with_crash):
-    days = {row["snapshot_file"]: row["arrived_at"].date() for row in read_table(odd_dir, "raw_files")}
+    listing = read_table(odd_dir, "raw_files")
+    days = {row["snapshot_file"]: row["arrived_at"].date() for row in listing}
     windows = defaultdict(list)
     for name, *counts in repairs_by_file(raw_rows(spark, odd_dir)).collect():
         for offset in range(7) if name in days else []:

@@ -21,8 +21,9 @@ from tests.support import bag, pairs, read_table, record, stored_pets, write_csv
 
 def test_generated_snapshots_are_repeatable_sound_and_in_need_of_repairs(spark):
     today = date(2025, 6, 1)
-    assert bag(generate_snapshot(spark, 50, today)) == bag(generate_snapshot(spark, 50, today))
-    assert not bag(generate_snapshot(spark, 50, today)) & bag(generate_snapshot(spark, 50, today, 1))
+    first = bag(generate_snapshot(spark, 50, today))
+    assert first == bag(generate_snapshot(spark, 50, today))
+    assert not first & bag(generate_snapshot(spark, 50, today, seed=1))
     rows = parse_and_flag(generate_snapshot(spark, 20_000, today))
     spans = ["age", "datediff(snapshot_date, date_arrived)", "datediff(adopted_date, date_arrived)"]
     found = rows.agg(
