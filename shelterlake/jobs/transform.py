@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shelterlake.errors import DataError
 from shelterlake.operators.cleaning import parse_and_flag, repair_adoptions, repair_counts
 from shelterlake.operators.constraints import missing_from_header, row_counts
-from shelterlake.operators.dimensions import normalize_snapshot
-from shelterlake.schemas import ANIMALS, BREEDS, FIELDS, PET_TYPES, SHELTERS
+from shelterlake.operators.dimensions import Star, normalize_snapshot
+from shelterlake.schemas import ANIMALS, BREEDS, DIMENSIONS, FIELDS, PET_TYPES, SHELTERS
+from shelterlake.session import map_concurrently
 from shelterlake.sources.csv_files import CsvSettings
 from shelterlake.sources.curated import batch_folder, write_curated, write_curated_batches
 from shelterlake.sources.files import Files
@@ -89,7 +90,9 @@ def transform_snapshots(
     )
     with temporary_table(repair_adoptions(parse_and_flag(raw.rows))) as rows:
         batched = rows.withColumn("batch_id", F.col("snapshot_file"))
-        batches = normalize_snapshot(batched, by=["batch_id"])
+        star = normalize_snapshot(batched, by=["batch_id"])
+        dimensions = map_concurrently(spark, lambda table: materialize(star[table]), DIMENSIONS)
+        batches = Star(*dimensions, star.animals)
         write_curated_batches(batches, batch_root, ("parquet", "csv") if with_csv else ("parquet",))
         tables = {column: batches[table] for column, table in _COUNT_COLUMNS.items()}
         report = materialize(_with_counts(listing, row_counts(tables, by=["batch_id"])))

@@ -57,11 +57,13 @@ def parse_dates_by_guess(raw: DataFrame, columns: Sequence[str] = DATE_FIELDS) -
 
 def _day_part(text: Column) -> Column:
     """The text without padding or time of day and with month names cut to three letters."""
-    return F.regexp_replace(strip_text(text), _TIME_OR_WORD_ENDING, "")
+    shortened = F.regexp_replace(strip_text(text), _TIME_OR_WORD_ENDING, "")
+    return F.when(text.rlike(r"\A[-/.\d]*+\z"), text).otherwise(shortened)
 
 
 def _parse(text: Column, pattern: Column) -> Column:
-    is_candidate = (text != "") & ~text.rlike(r"(?<!\d)0000")
+    has_year_zero = text.contains("0000") & text.rlike(r"(?<!\d)0000")
+    is_candidate = (text != "") & ~has_year_zero
     return F.when(is_candidate, F.try_to_timestamp(text, pattern).cast("date"))
 
 

@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches: one scan, and only sketches of fixed size are shuffled."""
+"""Estimates from mergeable sketches: one scan, and only sketches of fixed size are shuffled.
+
+Pets are counted with theta sketches, which keep the smallest hashes of a set. Their estimates
+therefore do not change with the order, repetition or partitioning of the rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +19,17 @@ QUANTILE_ACCURACY = 1000
 
 
 def distinct_pets(raw_rows: DataFrame) -> DataFrame:
-    """Different pets per state and month, and per state over ``all`` months (HyperLogLog)."""
+    """Different pets per state and month, and per state over ``all`` months."""
     monthly = (
         listings(raw_rows)
         .groupBy("state", F.trunc("snapshot_date", "month").alias("month"))
-        .agg(F.hll_sketch_agg("pet_id", SKETCH_BITS).alias("pets"))
+        .agg(F.theta_sketch_agg("pet_id", SKETCH_BITS).alias("pets"))
     )
     periods = F.expr("explode(array(left(string(month), 7), 'all'))")
     return (
         monthly.withColumn("period", periods)
         .groupBy("state", "period")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("pets")).alias("approx_pets"))
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("pets", SKETCH_BITS)).alias("approx_pets"))
     )
 
 
@@ -44,7 +48,7 @@ def stay_quantiles(tables: Tables) -> DataFrame:
 
 
 def snapshot_overlap(raw_rows: DataFrame) -> DataFrame:
-    """For each pair of files, the pets in either and the pets in both (theta sketches).
+    """For each pair of files, the pets in either and the pets in both.
 
     Pets are never paired. Each file becomes one sketch, and a row of the report costs one
     comparison of two sketches, however many pets the files have.

@@ -34,7 +34,10 @@ def shelter_spellings(tables: Tables) -> DataFrame:
         .agg(F.zeroifnull(F.sum("count")).alias("n_animals"))
         .withColumn("node", digest("spelling", *map(F.lower, SHELTER)))
     )
-    patterns = _wildcard_patterns(spellings.select("node", *lowered).distinct())
+    # A fixed number of tasks, since Spark would size them by the names, not by their patterns.
+    tasks = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    names = spellings.select("node", *lowered).distinct().repartition(tasks, "node")
+    patterns = _wildcard_patterns(names)
     components = connected_components(links_by_shared_key(patterns, "node", "pattern"))
     grouped = spellings.join(components, "node", "left").select(
         *SHELTER, "n_animals", F.coalesce("component", "node").alias("component")

@@ -67,13 +67,14 @@ def write_curated(star: Star, folder: str, with_csv: bool = True) -> dict[str, i
 def write_curated_batches(batches: Star, root: str, formats: Sequence[str] = ("parquet",)) -> None:
     """Write each ``batch_id`` to its own curated folder; folders of other batches stay.
 
-    Rows are rebalanced first: small batches give one file per table, and a large one is split
-    over many tasks. A batch without rows in a table gets no such table.
+    Facts come from their files batch by batch and are written where they lie. Dimension rows are
+    rebalanced, or every task would write a tiny file for every batch. A batch without rows in a
+    table gets no such table.
     """
 
     def write(output: tuple[Table, str]) -> None:
         table, file_format = output
-        rows = batches[table].hint("rebalance", "batch_id")
+        rows = batches[table] if table is ANIMALS else batches[table].hint("rebalance", "batch_id")
         rows = rows.withColumns({"format": F.lit(file_format), "table": F.lit(table.name)})
         writer = csv_writer(rows.drop("row_id")) if file_format == "csv" else rows.write
         writer.partitionBy("batch_id", "format", "table").save(

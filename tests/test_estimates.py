@@ -11,7 +11,7 @@ from shelterlake.plans.analytics_sql import SORTED_STAYS
 from shelterlake.plans.history import approx_distinct_pets, approx_snapshot_overlap
 from shelterlake.plans.history_sql import EXACT_DISTINCT_PETS, PETS_BY_FILE
 from shelterlake.reports.estimates import distinct_pets, snapshot_overlap
-from tests.support import record, run_sql
+from tests.support import bag, record, run_sql
 
 
 def test_distinct_pets(spark, data_dir):
@@ -36,6 +36,8 @@ def test_counts_stay_close_when_the_sketches_overflow(spark):
     rows = spark.range(200_000).withColumns(values)
     assert snapshot_overlap(rows).first()[2:] == pytest.approx((150_000, 50_000), abs=7_500)
     assert distinct_pets(rows).first().approx_pets == pytest.approx(150_000, rel=0.05)
+    for estimate in (snapshot_overlap, distinct_pets):
+        assert bag(estimate(rows.union(rows).repartition(5))) == bag(estimate(rows.coalesce(1)))
 
 
 def test_stay_quantiles(spark, data_dir):
