@@ -61,6 +61,7 @@ _ARGUMENTS = {
     "snapshots": {"nargs": "+", "help": "paths of snapshots"},
     "landing": {"help": "landing folder"},
     "uploads": {"help": "folder of small CSV files"},
+    "buckets": {"type": int, "help": "number of buckets"},
     "query": {"help": "SQL over the warehouse tables and views"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
     "policy": {"choices": _CORRECTIONS, "help": "what to take over from the curated rows"},
@@ -279,6 +280,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_dimensions(TableStore(spark, args.warehouse))
 
 
+@_command("bucket", "warehouse", "buckets")
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bucket the animals by pet id, so that large loads need not shuffle them."""
+    maintenance.bucket_animals(TableStore(spark, args.warehouse), args.buckets)
+
+
 @_command("unused", "warehouse")
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that the warehouse's current version no longer needs."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelterlake.operators.admission import LOADED, batch_outcomes, refusals
@@ -103,11 +103,12 @@ def ledger_entries(
 ) -> DataFrame:
     """One ledger row per accepted file, such that the last one applied is the latest load.
 
-    Equal load times are decided by name, so files in any other order get a microsecond each.
+    Equal load times are decided by name, so in any other order the last file is a microsecond late.
     """
     micros = F.unix_micros(F.lit(loaded_at or datetime.now(timezone.utc)))
     if tuple(order) != BY_NAME:
-        micros += F.row_number().over(Window.orderBy(*order)) - 1
+        last_file = accepted.agg(F.max_by("snapshot_file", F.struct(*order))).scalar()
+        micros += (F.col("snapshot_file") == last_file).cast("bigint")
     return accepted.select(
         "snapshot_file", "snapshot_date", F.timestamp_micros(micros).alias("loaded_at")
     )

@@ -1,4 +1,4 @@
-"""Looking after a warehouse: copying, resetting, compacting, and keeping a report current."""
+"""Looking after a warehouse: cloning, resetting, bucketing, compacting and a stored report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from shelterlake.operators.dimensions import NATURAL_KEYS, breeds_with_type
 from shelterlake.operators.joins import with_group_values
 from shelterlake.reports.views import animals_by_type_by_day
 from shelterlake.schemas import (
+    ANIMALS,
     BREEDS,
     DIMENSIONS,
     QUARANTINE,
@@ -55,6 +56,16 @@ def reset_warehouse(warehouse: TableStore) -> None:
     draft.publish()
 
 
+def bucket_animals(warehouse: TableStore, buckets: int) -> None:
+    """Store the animals in buckets by pet id from now on, at the cost of one full rewrite.
+
+    A load that is too large to broadcast then shuffles only its own rows, never the stored ones.
+    Aim for a few gigabytes per bucket; every load writes up to one file into each.
+    """
+    with warehouse.change() as draft:
+        draft.bucket(ANIMALS, buckets)
+
+
 def compact_dimensions(warehouse: TableStore) -> None:
     """Keep one row per dimension label, the one with the smallest id, and repoint all ids to it.
 

@@ -23,8 +23,11 @@ def guess_date_formats(raw: DataFrame, columns: Sequence[str] = DATE_FIELDS) ->
     """
     cells = raw.unpivot(["snapshot_file", "row_id"], list(columns), "field", "text")
     values = cells.groupBy("snapshot_file", "field", "text").agg(F.min("row_id").alias("row_id"))
-    shown = values.withColumn("text", _day_part(F.col("text")))
-    shown = shown.withColumn("format", _format_of(F.col("text")))
+    shown = (
+        values.withColumn("text", _day_part(F.col("text")))
+        .withColumn("outline", _outline(F.col("text")))
+        .withColumn("format", _format_of(F.col("text"), F.col("outline")))
+    )
     firsts = [
         F.expr(f"min_by(format, row_id) FILTER (WHERE field = '{name}' AND format IS NOT NULL)")
         for name in columns
@@ -67,22 +70,30 @@ def _parse(text: Column, pattern: Column) -> Column:
     return F.when(is_candidate, F.try_to_timestamp(text, pattern).cast("date"))
 
 
-def _format_of(text: Column) -> Column:
+def _outline(text: Column) -> Column:
+    """The text with pattern letters in place of the parts whose role is certain."""
+    for part, letters in (("[A-Za-z]{3}", "MMM"), (r"\d{8}", "yyyyMMdd"), (r"\d{4}", "yyyy")):
+        text = F.regexp_replace(text, part, letters)
+    return text
+
+
+def _format_of(text: Column, outline: Column) -> Column:
     """The pattern under which the text is a date. The month comes before the day if it can."""
-    outline = F.regexp_replace(text, "[A-Za-z]{3}", "MMM")
-    outline = F.regexp_replace(outline, r"\d{8}", "yyyyMMdd")
-    outline = F.regexp_replace(outline, r"\d{4}", "yyyy")
 
     def reading(*roles: str) -> Column:
         pattern = outline
         for role in roles:
             pattern = F.regexp_replace(pattern, r"\A(\D*)\d+", f"$1{role}")
-        complete = pattern.rlike(r"\A(?=.*y)(?=.*M)(?=.*d)\D*\z")
-        return F.when(complete & _parse(text, pattern).isNotNull(), pattern)
+        return pattern
+
+    def fits(pattern: Column) -> Column:
+        is_complete = pattern.rlike(r"\A(?=.*y)(?=.*M)(?=.*d)\D*\z")
+        return F.when(is_complete, _parse(text, pattern).isNotNull())
 
-    return (
+    readings = (
         F.when(~text.rlike(_DATE_SHAPE), None)
-        .when(outline.contains("MMM"), reading("d", "yy"))
-        .when(outline.startswith("y"), reading("M", "d"))
-        .otherwise(F.coalesce(reading("M", "d", "yy"), reading("d", "M", "yy")))
+        .when(outline.contains("MMM"), F.array(reading("d", "yy")))
+        .when(outline.startswith("y"), F.array(reading("M", "d")))
+        .otherwise(F.array(reading("M", "d", "yy"), reading("d", "M", "yy")))
     )
+    return F.get(F.filter(readings, fits), 0)

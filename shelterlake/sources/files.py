@@ -61,6 +61,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
+    def qualified(self, path: str) -> str:
+        """The path from its file system's root, with the scheme."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self.locate(path)
         return system.exists(location)

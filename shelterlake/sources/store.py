@@ -11,7 +11,7 @@ folders behind. A store takes one writer at a time and deletes nothing.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from shelterlake.errors import ConcurrentWriteError
 from shelterlake.operators.joins import union_all
 from shelterlake.operators.merge import without_keys
 from shelterlake.schemas import Table
+from shelterlake.sources.buckets import read_bucketed, write_bucketed
 from shelterlake.sources.files import Files
 from shelterlake.sources.tables import ParquetTables
 
@@ -107,6 +108,7 @@ class Draft(ParquetTables):
         for table in tables:
             paths = source.locations[table.name]
             self.locations[table.name] = [files.entry(path).path for path in paths]
+            self.notes.get("buckets", {}).pop(table.name, None)
 
     def create_if_missing(self, table: Table) -> None:
         """Create an empty table, and leave one that exists as it is."""
@@ -121,6 +123,12 @@ class Draft(ParquetTables):
         """Make ``rows``, which may read the table itself, its whole content."""
         self.locations[table.name] = [self._write(table, rows)]
 
+    def bucket(self, table: Table, buckets: int) -> None:
+        """Rewrite a table in this many buckets by key, as all later writes of it will be."""
+        rows = self[table]
+        self.notes.setdefault("buckets", {})[table.name] = buckets
+        self.replace(table, rows)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows without rewriting the table."""
         folder = self._write(table, rows)
@@ -155,13 +163,17 @@ class Draft(ParquetTables):
         if not folders:
             return
         stored = union_all(
-            self._scan(table, [folder]).select(*keys.columns, F.lit(number).alias("_folder"))
+            rows.select(*keys.columns, F.lit(number).alias("_folder"))
             for number, folder in enumerate(folders)
+            for rows in self._join_sides(table, [folder])
         )
         matches = stored.join(keys, keys.columns).select("_folder").distinct()
         if touched := [folders[number] for (number,) in matches.collect()]:
-            rest = self._write(table, without_keys(self._scan(table, touched), keys, keys.columns))
-            self.locations[table.name] = [path for path in folders if path not in touched] + [rest]
+            rest = union_all(
+                without_keys(rows, keys, keys.columns) for rows in self._join_sides(table, touched)
+            )
+            untouched = [folder for folder in folders if folder not in touched]
+            self.locations[table.name] = [*untouched, self._write(table, rest)]
 
     def publish(self) -> None:
         """Make all changes visible at once. Without changes, nothing is written."""
@@ -185,5 +197,20 @@ class Draft(ParquetTables):
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._store.root}/{table.name}/{uuid.uuid4().hex}"
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        rows.selectExpr(*typed).write.parquet(folder)
+        if buckets := self._buckets(table):
+            write_bucketed(rows.selectExpr(*typed), table, folder, buckets)
+        else:
+            rows.selectExpr(*typed).write.parquet(folder)
         return folder
+
+    def _join_sides(self, table: Table, folders: Sequence[str]) -> list[DataFrame]:
+        """One scan of plain folders, or one for each bucketed folder, which keeps its buckets.
+
+        Do not unite bucketed scans as they are: Spark 4.1 misjudges such a union's partitions.
+        """
+        if buckets := self._buckets(table):
+            return [read_bucketed(self.spark, table, folder, buckets) for folder in folders]
+        return [self._scan(table, folders)]
+
+    def _buckets(self, table: Table) -> int | None:
+        return self.notes.get("buckets", {}).get(table.name)

@@ -10,11 +10,22 @@ from shelterlake.jobs.daily import refresh_daily
 from shelterlake.jobs.export import export_snapshot
 from shelterlake.jobs.history import HISTORY, update_history
 from shelterlake.jobs.load import load_curated
-from shelterlake.jobs.maintenance import clone_warehouse, compact_dimensions, reset_warehouse
+from shelterlake.jobs.maintenance import (
+    bucket_animals,
+    clone_warehouse,
+    compact_dimensions,
+    reset_warehouse,
+)
 from shelterlake.jobs.publish import register_views
 from shelterlake.jobs.transform import transform_snapshot
 from shelterlake.plans.history_sql import PET_DAILY_HISTORY
-from shelterlake.plans.inputs import curated_batches, curated_facts, raw_rows, scratch_warehouse
+from shelterlake.plans.inputs import (
+    curated_batches,
+    curated_facts,
+    raw_rows,
+    raw_snapshots,
+    scratch_warehouse,
+)
 from shelterlake.reports import views
 from shelterlake.schemas import QUARANTINE, WAREHOUSE
 from shelterlake.sources.curated import read_curated
@@ -29,6 +40,7 @@ from tests.support import (
     pairs,
     raw_frame,
     record,
+    settings,
     snapshot,
     stored_pets,
     write_csv,
@@ -149,6 +161,18 @@ def test_loading_the_batches_again_changes_nothing(spark, sample_root):
     assert warehouse.current().locations == first.locations
 
 
+def test_a_bucketed_warehouse_ends_up_like_a_plain_one(spark, odd_dir, tmp_path):
+    plain = scratch_warehouse(spark, odd_dir)
+    bucketed = clone_warehouse(plain.current(), str(tmp_path / "vet's [1] 50%"))
+    bucket_animals(bucketed, 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for warehouse in (plain, bucketed):
+            load_curated(curated_batches(spark, odd_dir), warehouse)
+            stage_snapshots(raw_snapshots(spark, odd_dir), warehouse).commit()
+            corrections.insert_new_pets(curated_facts(spark, odd_dir), warehouse)
+    assert bag(bucketed.current().animals) == bag(plain.current().animals)
+
+
 @pytest.mark.parametrize(
     "job",
     [corrections.upsert_columns, corrections.insert_new_pets, corrections.merge_newest_snapshot],

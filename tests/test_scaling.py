@@ -11,6 +11,8 @@ from shelterlake.operators.joins import with_group_values
 from shelterlake.operators.merge import without_keys
 from shelterlake.plans import analytics, checks, cleaning, history, views
 from shelterlake.plans.inputs import raw_rows
+from shelterlake.schemas import ANIMALS
+from shelterlake.sources.buckets import write_bucketed
 from shelterlake.sources.tables import open_folder
 from tests.support import settings
 
@@ -73,6 +75,24 @@ def test_generated_cleaning_code_can_be_compiled(spark, odd_dir, capsys, operato
     assert max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
+def test_an_upsert_shuffles_no_bucketed_row(spark, odd_dir, store, monkeypatch):
+    animals, draft, plans = open_folder(spark, odd_dir).animals, store.begin(), []
+    draft.bucket(ANIMALS, 5)
+    draft.append(ANIMALS, animals.where("age < 3"))
+    draft.append(ANIMALS, animals.where("age >= 3"))
+
+    def note_and_write(rows, table, folder, buckets):
+        plans.append(plan(rows.repartition(buckets, *table.key)))
+        write_bucketed(rows, table, folder, buckets)
+
+    monkeypatch.setattr("shelterlake.sources.store.write_bucketed", note_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        draft.upsert(ANIMALS, animals.where("gender = 'Male'"))
+    _incoming, carried_over = plans
+    steps = re.findall("Exchange|Bucketed: true", carried_over)
+    assert steps == ["Bucketed: true", "Exchange"] * 2
+
+
 def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
