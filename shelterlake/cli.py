@@ -132,10 +132,10 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(write_snapshot(generate_snapshot(spark, args.rows, now.date(), seed), args.raw, now))
 
 
-@_command("land", "snapshot", "landing", "--day")
+@_command("land", "snapshot", "landing", "--day", *_CSV_OPTIONS)
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a snapshot into the landing partition of its ingest day."""
-    land.land_snapshot(spark, args.snapshot, args.landing, args.day)
+    land.land_snapshot(spark, args.snapshot, args.landing, args.day, _csv(args))
 
 
 @_command(
@@ -155,8 +155,8 @@ def _transform_each(spark: SparkSession, args: argparse.Namespace) -> None:
         spark, args.snapshots, args.curated, with_csv=True, settings=_csv(args)
     )
     _deliver(report)
-    if lacking := report.where("missing_columns != ''").count():
-        raise DataError(f"{lacking} lack columns; everything else is transformed")
+    if refused := report.where("n_animals IS NULL").count():
+        raise DataError(f"{refused} refused; everything else is transformed")
 
 
 @_command("validate", "curated", *_CURATED_OPTIONS)

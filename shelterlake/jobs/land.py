@@ -8,23 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from shelterlake.operators.cleaning import without_markers
 from shelterlake.schemas import FIELDS
 from shelterlake.session import local_frame, map_concurrently
-from shelterlake.sources.csv_files import READ_OPTIONS, csv_writer
+from shelterlake.sources.csv_files import READ_OPTIONS, CsvSettings, csv_writer
 from shelterlake.sources.files import Files, literal_path
 from shelterlake.sources.raw import read_snapshot
 
 _LANDED_COLUMNS = ", ".join(["dt date", *(f"{name} string" for name in FIELDS)])
 
 
-def land_snapshot(spark: SparkSession, source: str, target: str, day: date | None = None) -> None:
+def land_snapshot(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    day: date | None = None,
+    settings: CsvSettings = CsvSettings(),
+) -> None:
     """Copy a snapshot to the partition ``dt=<day>``, today in UTC by default.
 
     It replaces what that partition held and no other. Missing markers become empty fields; all
     other text is kept as written.
     """
-    land_snapshots(spark, [(source, day or datetime.now(timezone.utc).date())], target)
+    land_snapshots(spark, [(source, day or datetime.now(timezone.utc).date())], target, settings)
 
 
-def land_snapshots(spark: SparkSession, arrivals: Sequence[tuple[str, date]], target: str) -> None:
+def land_snapshots(
+    spark: SparkSession,
+    arrivals: Sequence[tuple[str, date]],
+    target: str,
+    settings: CsvSettings = CsvSettings(),
+) -> None:
     """Land ``(source, day)`` pairs as if one after another; an absent source stops them all.
 
     A day's last snapshot would replace its earlier ones, so only that one is copied.
@@ -33,7 +44,7 @@ def land_snapshots(spark: SparkSession, arrivals: Sequence[tuple[str, date]], ta
     last_of_day = {day: files.entry(source) for source, day in arrivals}
 
     def land(day: date) -> None:
-        rows = without_markers(read_snapshot(spark, last_of_day[day]).select(*FIELDS))
+        rows = without_markers(read_snapshot(spark, last_of_day[day], settings).select(*FIELDS))
         csv_writer(rows).mode("overwrite").save(f"{target}/dt={day.isoformat()}")
 
     map_concurrently(spark, land, last_of_day)

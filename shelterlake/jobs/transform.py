@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterlake.errors import DataError
@@ -53,12 +53,19 @@ def transform_snapshot(
 ) -> TransformReport:
     """Transform ``snapshot``, or the raw folder's last one by name, into Parquet and CSV tables.
 
-    Nothing is written if a column is missing, or if an age is a fraction or beyond 64 bits,
-    unless ``on_fraction`` lets such ages become null.
+    Nothing is written if a column is missing, if a record has more fields than the header, or if
+    an age is a fraction or beyond 64 bits, unless ``on_fraction`` lets such ages become null.
     """
     entry = pick_snapshot(spark, raw_folder, snapshot)
-    with temporary_table(parse_and_flag(read_snapshot(spark, entry, settings), missing_as)) as rows:
-        found = rows.agg(*repair_counts(), F.count_if("lost_age").alias("lost_ages")).first()
+    records = read_snapshot(spark, entry, settings.flagging())
+    with temporary_table(parse_and_flag(records, missing_as)) as rows:
+        found = rows.agg(
+            *repair_counts(),
+            F.count_if("too_long").alias("long_records"),
+            F.count_if("lost_age").alias("lost_ages"),
+        ).first()
+        if found.long_records:
+            raise DataError(f"{entry.name} has {found.long_records} records with too many fields")
         if found.lost_ages and on_fraction != "null":
             raise DataError(f"{entry.name} has {found.lost_ages} fractional or oversized ages")
         written = write_curated(normalize_snapshot(repair_adoptions(rows)), curated_folder)
@@ -76,36 +83,45 @@ def transform_snapshots(
 ) -> DataFrame:
     """Transform the snapshots at these paths, each into a curated batch named after it.
 
-    All of them go through one scan and one write per table. A file that lacks columns writes
-    nothing and does not hold up the others; fractional ages become null. The result has one row
-    per file with its ``missing_columns`` and, if there are none, its rows per table.
+    All of them go through one scan and one write per table; fractional ages become null. The
+    result has one row per file with its ``missing_columns`` and its rows per table. A file that
+    lacks columns, or has a record with too many fields, writes nothing and has null counts.
     """
     files = Files(spark)
     entries = [files.entry(path) for path in snapshots]
     if len({entry.name for entry in entries}) < len(entries):
         raise DataError("Snapshots are known by their base names, which must differ")
-    raw = read_snapshots(spark, entries, settings)
+    raw = read_snapshots(spark, entries, settings.flagging())
     listing = raw.files.select(
         "snapshot_file", missing_from_header(F.col("header_names"), FIELDS).alias("missing_columns")
     )
     with temporary_table(repair_adoptions(parse_and_flag(raw.rows))) as rows:
-        batched = rows.withColumn("batch_id", F.col("snapshot_file"))
+        is_sound = ~F.col("snapshot_file").isin(_files_with_long_records(rows))
+        batched = rows.where(is_sound).withColumn("batch_id", F.col("snapshot_file"))
         star = normalize_snapshot(batched, by=["batch_id"])
         dimensions = map_concurrently(spark, lambda table: materialize(star[table]), DIMENSIONS)
         batches = Star(*dimensions, star.animals)
         write_curated_batches(batches, batch_root, ("parquet", "csv") if with_csv else ("parquet",))
         tables = {column: batches[table] for column, table in _COUNT_COLUMNS.items()}
-        report = materialize(_with_counts(listing, row_counts(tables, by=["batch_id"])))
+        report = materialize(_with_counts(listing, row_counts(tables, by=["batch_id"]), is_sound))
         for empty in report.where("n_animals = 0").collect():
             folder = batch_folder(batch_root, empty.snapshot_file)
             write_curated(normalize_snapshot(rows.limit(0)), folder, with_csv)
     return report
 
 
-def _with_counts(listing: DataFrame, counts: DataFrame) -> DataFrame:
+def _files_with_long_records(rows: DataFrame) -> list[str]:
+    found = rows.where("too_long").select("snapshot_file").distinct().collect()
+    for row in found:
+        log.warning("%s has records with too many fields", row.snapshot_file)
+    return [row.snapshot_file for row in found]
+
+
+def _with_counts(listing: DataFrame, counts: DataFrame, is_sound: Column) -> DataFrame:
+    was_written = is_sound & (F.col("missing_columns") == "")
     per_file = counts.groupBy(F.col("batch_id").alias("snapshot_file")).agg(
         *(F.expr(f"sum(n_rows) FILTER (WHERE table_name = '{n}') AS {n}") for n in _COUNT_COLUMNS)
     )
     return listing.join(per_file, "snapshot_file", "left").withColumns(
-        {n: F.when(F.col("missing_columns") == "", F.zeroifnull(n)) for n in _COUNT_COLUMNS}
+        {n: F.when(was_written, F.zeroifnull(n)) for n in _COUNT_COLUMNS}
     )

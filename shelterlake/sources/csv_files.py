@@ -8,14 +8,14 @@ tasks by ``large_csv``.
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelterlake.errors import DataError
-from shelterlake.functions.csv_text import split_fields
+from shelterlake.functions.csv_text import first_record, split_fields
 from shelterlake.operators.constraints import require_columns
 from shelterlake.operators.joins import union_all
 from shelterlake.session import local_frame
@@ -43,6 +43,8 @@ WRITE_OPTIONS = {
 # The numbers in a name such as part-00007-<job>-c002.csv, and where they go in a row id: the
 # task that wrote the part, and the part's turn within that task.
 _PART_NUMBERS = {"^part-([0-9]+)": 43, "[-.]c([0-9]+)[.]": 33}
+# The column in which Spark keeps the text of a record with too few or too many fields.
+_RAGGED = "_ragged_record"
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,17 @@ class CsvSettings:
     A file of more than ``large_bytes`` is read by many tasks, at the price of a shuffle. Turn
     ``multi_line`` off if no field holds a line break; all files are then split for free.
     ``strict`` fails on a record with too few or too many fields, which otherwise is padded with
-    null or cut short.
+    null or cut short. ``flag_long`` adds a column ``too_long`` that shows the latter.
     """
 
     multi_line: bool = True
     strict: bool = False
     large_bytes: int = 512 * 2**20
+    flag_long: bool = False
+
+    def flagging(self) -> "CsvSettings":
+        """The same with ``flag_long``, for jobs that must not store fields that have shifted."""
+        return replace(self, flag_long=True)
 
 
 @dataclass(frozen=True)
@@ -108,7 +115,8 @@ def scan_csv(
         scans[scan, table.header, table.line_end, table.entry.is_folder].append(table)
     if not scans:
         texts = ", ".join(f"{name} string" for name in ("snapshot_file", *columns))
-        return local_frame(spark, [], f"row_id bigint, {texts}")
+        flag = ", too_long boolean" if settings.flag_long else ""
+        return local_frame(spark, [], f"row_id bigint, {texts}{flag}")
     return union_all(scan(spark, alike, columns, settings) for (scan, *_), alike in scans.items())
 
 
@@ -153,13 +161,14 @@ def _scan_alike(
 ) -> DataFrame:
     header, names = tables[0].header, _schema_names(tables[0].header)
     reader = _reader(spark, tables[0].line_end, settings.multi_line)
-    if settings.strict:
-        reader = reader.options(mode="FAILFAST", columnPruning=False)
-    records = reader.csv(
+    records = reader.option("columnPruning", not (settings.strict or settings.flag_long)).csv(
         [literal_path(table.entry.path) for table in tables],
-        schema=StructType([StructField(name, StringType()) for name in names]),
+        schema=StructType([StructField(name, StringType()) for name in (*names, _RAGGED)]),
         enforceSchema=names != list(header),
+        mode="FAILFAST" if settings.strict else "PERMISSIVE",
+        columnNameOfCorruptRecord=_RAGGED,
     )
+    too_long = F.size(split_fields(first_record(F.col(_RAGGED)))) > len(header)
     row_id, base_name = position_in_file(), F.col("_metadata.file_name")
     if tables[0].entry.is_folder:
         for pattern, shift in _PART_NUMBERS.items():
@@ -170,6 +179,7 @@ def _scan_alike(
         row_id.alias("row_id"),
         _decoded(base_name).alias("snapshot_file"),
         *(F.expr(f"`{names[header.index(name)]}` AS `{name}`") for name in columns),
+        *([too_long.eqNullSafe(True).alias("too_long")] if settings.flag_long else []),
     )
 
 
@@ -185,12 +195,13 @@ def _scan_large(
         "row_id",
         _decoded(F.substring_index("file_path", "/", -1)).alias("snapshot_file"),
         *(F.expr(f"nullif(get(cells, {header.index(name)}), '') AS `{name}`") for name in columns),
+        *([(F.size("cells") > len(header)).alias("too_long")] if settings.flag_long else []),
     )
 
 
 def _schema_names(header: Sequence[str]) -> list[str]:
     """The header with placeholders for names that Spark rejects: empty, or repeated in any case."""
-    names, taken = [], {"", "_metadata"}
+    names, taken = [], {"", "_metadata", _RAGGED}
     for position, name in enumerate(header):
         names.append(f"unnamed field {position}" if name.lower() in taken else name)
         taken.add(name.lower())

@@ -74,11 +74,11 @@ def read_snapshots(
 def read_unloaded_snapshots(
     entries: Sequence[Entry], ledger: DataFrame, settings: CsvSettings = CsvSettings()
 ) -> RawSnapshots:
-    """Like ``read_snapshots``, without opening loaded files or names off the pattern."""
+    """The snapshots for a load to judge, without opening loaded files or names off the pattern."""
     spark = ledger.sparkSession
     names = [(entry.name,) for entry in entries if is_snapshot_name(entry.name)]
     waiting = unloaded(local_frame(spark, names, "snapshot_file string"), ledger).collect()
-    return read_snapshots(spark, entries, settings, only={row.snapshot_file for row in waiting})
+    return read_snapshots(spark, entries, settings.flagging(), only={name for (name,) in waiting})
 
 
 def write_snapshot(rows: DataFrame, raw_folder: str, taken_at: datetime) -> str:

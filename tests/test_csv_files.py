@@ -126,6 +126,19 @@ def test_ragged_records_are_evened_out_unless_strict(spark, raw):
         read_in_order(spark, raw / "a.csv", CsvSettings(strict=True))
 
 
+@pytest.mark.parametrize("csv_settings", [CsvSettings(), CsvSettings(multi_line=False), ALL_LARGE])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_exactly_the_records_that_outrun_the_header_are_flagged(spark, raw, csv_settings, line_end):
+    draw, header = random.Random(4), [*FIELDS, "extra"]
+    cells = ["", "x" * 60, '"a,""b"'] + ['"a\nb"'] * csv_settings.multi_line
+    widths = draw.choices([2, 14, 15, 15, 16, 20], k=5000)
+    records = [header, *(draw.choices(cells, k=width) for width in widths)]
+    text = "".join(",".join(fields) + line_end * draw.randint(1, 2) for fields in records)
+    (raw / "a.csv").write_text(text, newline="")
+    rows = read_snapshot(spark, Files(spark).entry(f"{raw}/a.csv"), csv_settings.flagging())
+    assert [row.too_long for row in rows.orderBy("row_id").collect()] == [n > 15 for n in widths]
+
+
 def test_the_snapshot_whose_name_sorts_last_is_picked(spark, raw):
     with pytest.raises(FileNotFoundError):
         pick_snapshot(spark, str(raw))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelterlake.errors import DataError, MissingColumnsError
+from shelterlake.jobs.backfill import backfill
 from shelterlake.jobs.generate import Population, generate_snapshot
 from shelterlake.jobs.land import land_snapshot, read_landed
 from shelterlake.jobs.load import load_curated
@@ -14,9 +15,14 @@ from shelterlake.jobs.validate import validate_curated
 from shelterlake.operators.cleaning import parse_and_flag, repair_counts
 from shelterlake.plans import steps
 from shelterlake.schemas import FIELDS, STAR
-from shelterlake.sources.curated import FLAT_LAYOUT, batch_folders, read_curated_batches
+from shelterlake.sources.curated import (
+    FLAT_LAYOUT,
+    batch_folders,
+    read_curated,
+    read_curated_batches,
+)
 from tests.scenario import EVENING, MORNING, deliver
-from tests.support import bag, pairs, read_table, record, stored_pets, write_csv
+from tests.support import bag, pairs, read_table, record, stored_pets, uid, write_csv, write_tables
 
 
 def test_generated_snapshots_are_repeatable_sound_and_in_need_of_repairs(spark):
@@ -82,6 +88,27 @@ def test_a_transform_stops_before_writing(spark, raw, tmp_path, header, age, err
     assert not (tmp_path / "curated").exists()
 
 
+def test_no_job_stores_a_file_whose_fields_have_shifted(spark, raw, tmp_path, store):
+    shifted, sound = raw / EVENING, deliver(raw, MORNING)
+    unquoted_comma = ",".join(record(9, name="Pip, junior").values())
+    shifted.write_text("\n".join([",".join(FIELDS), ",".join(record(8).values()), unquoted_comma]))
+    with pytest.raises(DataError, match="too many fields"):
+        transform_snapshot(spark, str(tmp_path / "curated"), str(raw))
+    report = transform_snapshots(spark, [str(shifted), sound], str(tmp_path / "batches"))
+    assert pairs(report, "snapshot_file", "n_animals") == {EVENING: None, MORNING: 5}
+    assert list(batch_folders(spark, str(tmp_path / "batches"))) == [MORNING]
+    refused = backfill(str(raw), store).refused
+    assert pairs(refused, "snapshot_file", "outcome") == {EVENING: "long_records"}
+
+
+def test_a_flat_folder_from_another_tool_loads_in_its_stored_order(spark, raw, store):
+    stamp = {"snapshot_file": MORNING, "snapshot_date": date(2025, 1, 10)}
+    facts = [{"pet_id": uid(1).upper(), "name": name, **stamp} for name in ("Zed", "Abe", "Last")]
+    folder = write_tables(raw, animals=facts)
+    load_curated(read_curated(spark, folder, FLAT_LAYOUT), store)
+    assert [(pet.pet_id, pet.name) for pet in stored_pets(store).values()] == [(uid(1), "Last")]
+
+
 def test_named_snapshots_become_batches_that_the_loader_takes(spark, raw, tmp_path, store):
     root, odd_name = str(tmp_path / "batches"), "b 50%+[1].txt"
     paths = [
