@@ -10,6 +10,7 @@ folders behind. A store takes one writer at a time and deletes nothing.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from shelterlake.sources.tables import ParquetTables
 
 MAX_FOLDERS_PER_TABLE = 64
 
+_OWN_FOLDER = re.compile("[0-9a-f]{32}")
+
 
 class TableStore:
     """A folder of tables that change together, such as the warehouse. It need not exist yet."""
@@ -52,12 +55,18 @@ class TableStore:
         draft.publish()
 
     def unused_folders(self) -> list[str]:
-        """The table folders that the current version does not list, for a retention policy."""
-        listed = self.current().locations.values()
-        used = {path.rpartition("/")[2] for paths in listed for path in paths}
+        """The folders that drafts wrote and the current version does not list.
+
+        This is input for a retention policy, so it never names anything else under the root.
+        """
+        number, locations, _ = self._read_version()
+        if not number:
+            raise FileNotFoundError(f"{self.root} has no published version")
+        used = {path.rpartition("/")[2] for paths in locations.values() for path in paths}
         tables = [entry for entry in self._files.entries(self.root) if entry.is_folder]
-        folders = [entry for table in tables for entry in self._files.entries(table.path)]
-        return [entry.path for entry in folders if entry.is_folder and entry.name not in used]
+        found = [entry for table in tables for entry in self._files.entries(table.path)]
+        own = [entry for entry in found if entry.is_folder and _OWN_FOLDER.fullmatch(entry.name)]
+        return [entry.path for entry in own if entry.name not in used]
 
     def _read_version(self) -> tuple[int, dict[str, list[str]], dict]:
         newest = self._files.last_match(f"{self.root}/versions", "[0-9]*.json")
@@ -125,9 +134,8 @@ class Draft(ParquetTables):
 
     def bucket(self, table: Table, buckets: int) -> None:
         """Rewrite a table in this many buckets by key, as all later writes of it will be."""
-        rows = self[table]
         self.notes.setdefault("buckets", {})[table.name] = buckets
-        self.replace(table, rows)
+        self.replace(table, self[table])
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows without rewriting the table."""

@@ -1,4 +1,5 @@
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -42,6 +43,15 @@ def test_readers_see_only_published_versions(spark, store):
     assert unused == earlier.locations["notes"]
 
 
+def test_foreign_folders_are_never_listed_as_unused(spark, store):
+    Path(store.root, "exports", "january").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        store.unused_folders()
+    with store.change() as draft:
+        draft.replace(NOTES, notes(spark, {1: "a"}))
+    assert store.unused_folders() == []
+
+
 def test_a_failed_change_is_not_published(spark, store):
     with pytest.raises(ZeroDivisionError), store.change() as draft:
         draft.replace(NOTES, notes(spark, {1: "a"}))
