@@ -168,19 +168,22 @@ def _scan_alike(
         mode="FAILFAST" if settings.strict else "PERMISSIVE",
         columnNameOfCorruptRecord=_RAGGED,
     )
-    too_long = F.size(split_fields(first_record(F.col(_RAGGED)))) > len(header)
     row_id, base_name = position_in_file(), F.col("_metadata.file_name")
     if tables[0].entry.is_folder:
         for pattern, shift in _PART_NUMBERS.items():
             digits = F.concat(F.lit("0"), F.regexp_extract("_metadata.file_name", pattern, 1))
             row_id += F.shiftleft(digits.cast("bigint"), shift)
         base_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return records.select(
+    rows = records.select(
         row_id.alias("row_id"),
         _decoded(base_name).alias("snapshot_file"),
         *(F.expr(f"`{names[header.index(name)]}` AS `{name}`") for name in columns),
-        *([too_long.eqNullSafe(True).alias("too_long")] if settings.flag_long else []),
+        _RAGGED,
     )
+    if settings.flag_long:
+        width = F.size(split_fields(first_record(F.col(_RAGGED))))
+        rows = rows.withColumn("too_long", F.isnotnull(_RAGGED) & (width > len(header)))
+    return rows.drop(_RAGGED)
 
 
 def _scan_large(
@@ -191,12 +194,13 @@ def _scan_large(
     rows = records.withColumn("cells", split_fields(F.col("record")))
     if settings.strict and (ragged := rows.where(F.size("cells") != len(header)).first()):
         raise DataError(f"{ragged.file_path} has a record of {len(ragged.cells)} fields")
-    return rows.select(
+    rows = rows.select(
         "row_id",
         _decoded(F.substring_index("file_path", "/", -1)).alias("snapshot_file"),
         *(F.expr(f"nullif(get(cells, {header.index(name)}), '') AS `{name}`") for name in columns),
-        *([(F.size("cells") > len(header)).alias("too_long")] if settings.flag_long else []),
+        (F.size("cells") > len(header)).alias("too_long"),
     )
+    return rows if settings.flag_long else rows.drop("too_long")
 
 
 def _schema_names(header: Sequence[str]) -> list[str]:

@@ -14,6 +14,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
+# A longer answer from the JVM comes in two packets, and the second is tens of milliseconds late.
+_BYTES_PER_READ = 4096
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,7 @@ class _Bytes(io.RawIOBase):
         return True
 
     def readinto(self, buffer) -> int:
-        chunk = self._stream.readNBytes(len(buffer))
+        chunk = self._stream.readNBytes(min(len(buffer), _BYTES_PER_READ))
         buffer[: len(chunk)] = chunk
         return len(chunk)
 

@@ -47,14 +47,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed when the block ends."""
-    with _own_folder(rows.sparkSession, "table") as path:
+    with temporary_folder(rows.sparkSession, "table") as path:
         yield write_parquet(rows, path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes within the block, for applications that run for long."""
-    with _own_folder(spark, "scope") as folder:
+    with temporary_folder(spark, "scope") as folder:
         outer = _scope_folder.set(folder)
         try:
             yield
@@ -63,7 +63,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _own_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch path that is removed, with all that it holds, when the block ends."""
     path = scratch_path(spark, label)
     try:
         yield path

@@ -13,8 +13,10 @@ from shelterlake.plans import analytics, checks, cleaning, history, views
 from shelterlake.plans.inputs import raw_rows
 from shelterlake.schemas import ANIMALS
 from shelterlake.sources.buckets import write_bucketed
+from shelterlake.sources.files import Files
+from shelterlake.sources.raw import read_snapshot
 from shelterlake.sources.tables import open_folder
-from tests.support import settings
+from tests.support import record, settings, write_csv
 
 # The JVM does not compile longer methods to machine code.
 JIT_LIMIT_BYTES = 8000
@@ -59,6 +61,12 @@ def test_only_the_fields_in_use_are_read_and_cleaned(spark, odd_dir):
     assert "ReadSchema: struct<type:string>" in plan(cleaning.dim_pet_types(spark, odd_dir))
 
 
+def test_a_csv_scan_converts_only_the_fields_in_use(spark, raw):
+    entry = Files(spark).entry(write_csv(raw / "a.csv", [record(1)]))
+    types = clean_snapshot(read_snapshot(spark, entry)).select("row_id", "type")
+    assert "ReadSchema: struct<type:string>" in plan(types)
+
+
 def test_new_dimension_rows_are_found_after_deduplication(spark, odd_dir):
     incoming = dim_shelters(clean_snapshot(raw_rows(spark, odd_dir)))
     steps = plan(without_keys(incoming, open_folder(spark, odd_dir).shelters, ["shelter_id"]))
