@@ -69,20 +69,25 @@ class CsvSettings:
 
 @dataclass(frozen=True)
 class CsvTable:
-    """A CSV file or folder, with its header (``None`` if it has none) and its line ending."""
+    """A CSV file or folder, with its header (``None`` if it has none) and the header's line end.
+
+    ``mixed_ends`` says that the next line ends in another way.
+    """
 
     entry: Entry
     header: tuple[str, ...] | None = None
     line_end: str = "\n"
+    mixed_ends: bool = False
 
-    def is_large(self, settings: CsvSettings) -> bool:
-        """Whether this is one file that Spark's reader would not split, although it should be."""
-        needs_help = settings.multi_line and self.line_end != "\r" and not self.entry.is_folder
-        return needs_help and self.entry.size > settings.large_bytes
+    def is_read_by_lines(self, settings: CsvSettings) -> bool:
+        """Whether Spark's reader would leave a large file to one task, or misread its lines."""
+        if self.entry.is_folder or self.line_end == "\r" or not settings.multi_line:
+            return False
+        return self.mixed_ends or self.entry.size > settings.large_bytes
 
 
 def inspect_csv(files: Files, entry: Entry) -> CsvTable:
-    """Read the first record of a table, and no more."""
+    """Read the first record of a table and the line after it, and no more."""
     source = files.last_match(entry.path, "[!_.]*") if entry.is_folder else entry
     if source is None or source.is_folder:
         return CsvTable(entry)
@@ -92,7 +97,9 @@ def inspect_csv(files: Files, entry: Entry) -> CsvTable:
             header = next(filter(None, csv.reader(lines)))
         except (StopIteration, csv.Error):
             return CsvTable(entry)
-    return CsvTable(entry, tuple(header), last_line[len(last_line.rstrip("\r\n")) :] or "\n")
+        line_end = _line_end(last_line) or "\n"
+        mixed_ends = _line_end(text.readline()) not in ("", line_end)
+    return CsvTable(entry, tuple(header), line_end, mixed_ends)
 
 
 def scan_csv(
@@ -111,7 +118,7 @@ def scan_csv(
         require_columns(table.header, columns, table.entry.path)
         if table.entry.is_hidden and not table.entry.is_folder:
             raise DataError(f"Spark skips {table.entry.path}: its name starts with _ or a dot")
-        scan = _scan_large if table.is_large(settings) else _scan_alike
+        scan = _scan_lines if table.is_read_by_lines(settings) else _scan_alike
         scans[scan, table.header, table.line_end, table.entry.is_folder].append(table)
     if not scans:
         texts = ", ".join(f"{name} string" for name in ("snapshot_file", *columns))
@@ -126,17 +133,18 @@ def count_records(
     """``path`` and ``row_count`` of each table, in one scan whatever their columns."""
     scans = defaultdict(list)
     for table in tables:
-        layout = table.is_large(settings), table.line_end, table.entry.is_folder
+        layout = table.is_read_by_lines(settings), table.line_end, table.entry.is_folder
         scans[layout].append(table.entry.path)
     listed = local_frame(spark, [(table.entry.path, 0) for table in tables], "path string, n long")
     counts = [listed.withColumn("location", F.col("path"))]
-    for (is_large, line_end, is_folder), paths in scans.items():
-        if is_large:
-            records = read_records(spark, paths)
+    for (by_lines, line_end, is_folder), paths in scans.items():
+        if by_lines:
+            records, headers = read_records(spark, paths), 0
         else:
             reader = _reader(spark, line_end, settings.multi_line).schema("first string")
-            records = reader.csv(list(map(literal_path, paths))).select("_metadata.file_path")
-        per_part = records.groupBy("file_path").agg(F.count("*").alias("n"))
+            records = reader.csv(list(map(literal_path, paths)), header=False)
+            records, headers = records.select("_metadata.file_path"), 1
+        per_part = records.groupBy("file_path").agg((F.count("*") - headers).alias("n"))
         location = F.regexp_replace("file_path", "/[^/]*$", "") if is_folder else F.col("file_path")
         counts.append(per_part.select(_decoded(location).alias("location"), "n"))
     without_scheme = F.regexp_replace("location", r"^[^/]*/+", "").alias("location")
@@ -149,6 +157,10 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**WRITE_OPTIONS)
 
 
+def _line_end(line: str) -> str:
+    return line[len(line.rstrip("\r\n")) :]
+
+
 def _reader(spark: SparkSession, line_end: str, multi_line: bool) -> DataFrameReader:
     options = {**READ_OPTIONS, "multiLine": multi_line, "lineSep": line_end}
     if not multi_line:
@@ -186,7 +198,7 @@ def _scan_alike(
     return rows.drop(_RAGGED)
 
 
-def _scan_large(
+def _scan_lines(
     spark: SparkSession, tables: Sequence[CsvTable], columns: Sequence[str], settings: CsvSettings
 ) -> DataFrame:
     header = tables[0].header

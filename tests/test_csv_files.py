@@ -32,8 +32,10 @@ def read_in_order(spark, path, csv_settings=CsvSettings()) -> list[dict]:
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_text_is_read_exactly(spark, raw, line_end):
-    records = awkward_records()
-    assert read_in_order(spark, write_csv(raw / "a.csv", records, line_end=line_end)) == records
+    records, files = [record(1, adopted_date=None), *awkward_records()], Files(spark)
+    path = write_csv(raw / "a.csv", records, line_end=line_end)
+    assert not inspect_csv(files, files.entry(path)).is_read_by_lines(CsvSettings())
+    assert read_in_order(spark, path) == records
 
 
 @pytest.fixture

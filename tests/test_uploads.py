@@ -1,5 +1,9 @@
 """Uploaded CSV texts, compared with Python's CSV reader and a file-by-file load."""
 
+from itertools import product
+
+import pytest
+
 from shelterlake.functions.text import MISSING_MARKERS
 from shelterlake.jobs.backfill import load_uploads
 from shelterlake.plans.cleaning import check_csv_structure, read_snapshot_csv
@@ -7,8 +11,12 @@ from shelterlake.plans.common_sql import STORED_ANIMALS
 from shelterlake.plans.loads import load_csv_uploads
 from shelterlake.plans.steps import upload_outcomes
 from shelterlake.schemas import FIELDS
+from shelterlake.sources.csv_files import CsvSettings
+from shelterlake.sources.files import Files
+from shelterlake.sources.raw import read_snapshots
 from shelterlake.sources.uploads import read_upload_folder
 from tests.brute_force import bind, judge_upload, split_csv
+from tests.odd_tables import BYTE_ORDER_MARK
 from tests.support import bag, pairs, read_table, record, run_sql, stored_pets, write_csv
 
 
@@ -27,6 +35,20 @@ def test_records(spark, data_dir):
     assert bag(read_snapshot_csv(spark, data_dir)) == bag(expected)
 
 
+@pytest.mark.parametrize("csv_settings", [CsvSettings(), CsvSettings(large_bytes=0)])
+def test_the_file_readers_agree_on_marks_blank_lines_and_line_ends(spark, raw, csv_settings):
+    cells = list(record(1, adopted_date="2025-01-02", snapshot_date="last").values())
+    styles = product(["", BYTE_ORDER_MARK], [0, 2], ["\n", "\r\n"], ["\n", "\r\n"], ["", '"'])
+    expected = []
+    for number, (mark, blanks, header_end, row_end, quote) in enumerate(styles):
+        header, row = (",".join(quote + text + quote for text in line) for line in (FIELDS, cells))
+        text = mark + header_end * blanks + header + header_end + (row + row_end * 2) * 2 + row
+        (raw / f"{number}.csv").write_text(text, encoding="utf-8", newline="")
+        expected += [(f"{number}.csv", *cells)] * 3
+    found = read_snapshots(spark, Files(spark).entries(str(raw)), csv_settings)
+    assert bag(found.rows.drop("row_id")) == bag(expected)
+
+
 def test_structure(spark, data_dir):
     expected = []
     for name, text in texts(data_dir):
