@@ -16,16 +16,23 @@ from pyspark.sql import Column, DataFrame
 from shelterlake.llm.training import fit_sample, labelled_sample, score_column, sigmoid
 from shelterlake.llm.words import Indicators, Tokens, gram_indicators, words_and_symbols
 
+# Counts at which a gram sets a further indicator, so that pervasive noise outweighs a stray symbol.
+REPEATS = (4, 16)
 CALIBRATION_FOLDS = 3
 MAX_EPOCHS = 30
+FULL_EPOCH_EVERY = 10
 TOLERANCE = 0.05
 
+_LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = range(5)
+
 
 def _byte_shape(code: int) -> int:
     character = chr(code)
     if code >= 0x80 or character.islower():
-        return ord("a")
-    return ord("A") if character.isupper() else ord("0") if character.isdigit() else code
+        return _LOWER
+    if character.isalnum():
+        return _UPPER if character.isupper() else _DIGIT
+    return _PUNCTUATION if character in ".,;:?'\"()-" else _SYMBOL
 
 
 _SHAPE_OF_BYTE = np.array([_byte_shape(code) for code in range(256)], np.int64)
@@ -56,7 +63,7 @@ def train_quality_model(
     *,
     max_rows: int = 16_000,
     bits: int = 20,
-    cost: float = 1.0,
+    cost: float = 10.0,
     smoothing: float = 1.0,
 ) -> QualityModel:
     """Fit to ``documents`` (doc_id, text) and ``labels`` (doc_id, label), where 1 means good.
@@ -84,7 +91,7 @@ def features(texts: pa.Array, bits: int) -> Indicators:
     tokens = words_and_symbols(texts)
     shapes = _shapes(tokens)
     grams = [(tokens.hashes, range(n)) for n in (1, 2)] + [(shapes, range(n)) for n in (1, 2, 3)]
-    return gram_indicators(tokens, grams, bits)
+    return gram_indicators(tokens, grams, bits, REPEATS)
 
 
 def log_count_ratios(rows: list, labels: np.ndarray, size: int, smoothing: float) -> np.ndarray:
@@ -108,18 +115,22 @@ def fit_hinge(rows: list, labels: np.ndarray, ratios: np.ndarray, cost: float) -
     curvatures = np.array([squares[row].sum() for row in rows]) * scales**2 + 1
     weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
     shuffler = np.random.default_rng(0)
-    for _ in range(MAX_EPOCHS):
-        worst = 0.0
-        for i in shuffler.permutation(len(rows)).tolist():
+    active = range(len(rows))
+    for epoch in range(1, MAX_EPOCHS + 1):
+        worst, moved = 0.0, []
+        for i in shuffler.permutation(active).tolist():
             gradient = signs[i] * (weights.take(rows[i]).sum() * scales[i] + bias) - 1
             step = min(max(duals[i] - gradient / curvatures[i], 0.0), cost) - duals[i]
             if step:
                 worst = max(worst, abs(gradient))
+                moved.append(i)
                 duals[i] += step
                 weights[rows[i]] += step * signs[i] * scales[i] * squares.take(rows[i])
                 bias += step * signs[i]
-        if worst < TOLERANCE:
+        if worst < TOLERANCE and len(active) == len(rows):
             break
+        # Shrinking: rows that rest at a bound are passed over until the next full epoch.
+        active = moved if worst >= TOLERANCE and epoch % FULL_EPOCH_EVERY else range(len(rows))
     return weights, bias
 
 

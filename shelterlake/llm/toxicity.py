@@ -17,17 +17,19 @@ from shelterlake.llm.words import Indicators, gram_indicators, words
 
 # Relative word positions: unigrams, bigrams, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
-# Each word also counts under its stem, so that inflected forms share their evidence.
-STEM_BYTES = 4
+# A word also counts under its stems of these sizes, so that inflected forms share their evidence.
+STEM_BYTES = (4, 6)
+# Counts at which a feature sets a further indicator: one hit may be chance, several are not.
+REPEATS = (2, 3, 4, 8)
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 1.0
+    alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 15.0
     l2: float = 0.0
     epochs: int = 5
 
@@ -97,4 +99,5 @@ def train_toxicity_model(
 def features(texts: pa.Array, bits: int) -> Indicators:
     tokens = words(texts)
     grams = [(tokens.hashes, positions) for positions in GRAMS]
-    return gram_indicators(tokens, [*grams, (tokens.stems(STEM_BYTES), (0,))], bits)
+    grams += [(tokens.stems(size), (0,)) for size in STEM_BYTES]
+    return gram_indicators(tokens, grams, bits, REPEATS)

@@ -14,6 +14,7 @@ from shelterlake.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    run_starts,
     sorted_distinct,
     text_bytes,
 )
@@ -67,12 +68,16 @@ def words_and_symbols(texts: pa.Array) -> Tokens:
 
 
 def gram_indicators(
-    tokens: Tokens, grams: Iterable[tuple[np.ndarray, Sequence[int]]], bits: int
+    tokens: Tokens,
+    grams: Iterable[tuple[np.ndarray, Sequence[int]]],
+    bits: int,
+    repeats: Sequence[int] = (),
 ) -> Indicators:
     """Which of ``2**bits`` hashed grams each text has.
 
     A kind of gram is a value per token and the relative positions that it combines: ``(0, 1)``
-    gives bigrams and ``(0, 2)`` pairs that skip a token. No gram spans two texts.
+    gives bigrams and ``(0, 2)`` pairs that skip a token. No gram spans two texts. A gram sets
+    one more indicator for each of the ``repeats`` that its count in the text reaches.
     """
     found = []
     row_bits = tokens.owners << bits
@@ -83,7 +88,10 @@ def gram_indicators(
             hashes = mix(values[position : position + count] + hashes)
         features = (hashes >> np.uint64(64 - bits)).view(np.int64) | row_bits[:count]
         found.append(features[row_bits[:count] == row_bits[positions[-1] :]])
-    cells = sorted_distinct(np.concatenate(found))
+    cells = np.sort(np.concatenate(found))
+    starts = run_starts(cells)
+    cells, counts = cells[starts], np.diff(starts, append=len(cells))
+    cells = sorted_distinct(np.concatenate([cells, *(cells[counts >= n] ^ n for n in repeats)]))
     offsets = np.searchsorted(cells, np.arange(tokens.texts + 1) << bits)
     return Indicators((cells & ((1 << bits) - 1)).astype(np.int32), offsets)
 
