@@ -74,7 +74,8 @@ def _chunked(documents: DataFrame, chunk_words: int) -> DataFrame:
     """
     is_end = f"i = size(words) OR pmod(hash(words[i - 1], words[i]), {chunk_words}) = 0"
     start = "coalesce(get(ends, n - 1), 0)"
-    chunk = f"array_join(slice(words, {start} + 1, last - {start}), ' ')"
+    # Within a lambda, slice would copy all the words for every chunk.
+    chunk = f"array_join(transform(sequence({start}, last - 1), i -> words[i]), ' ')"
     normalized = lower_ascii(or_empty("text")).alias("normalized")
     return (
         documents.select("doc_id", *row_key("doc_id", "text"), normalized)
