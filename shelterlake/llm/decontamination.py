@@ -6,9 +6,10 @@ only scanned. A benchmark too large for one broadcast is split, and takes one sc
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from shelterlake.llm.arrays import offsets_of, ranges, sorted_distinct, text_portions
+from shelterlake.llm.arrays import mix, offsets_of, ranges, sorted_distinct, text_portions
 from shelterlake.llm.bm25 import Index, build_index, search, term_numbers
 from shelterlake.llm.rows import or_empty, settle
 from shelterlake.llm.words import words
@@ -172,10 +173,10 @@ def _leaks(texts: pa.Array, benchmark: dict, criteria: Criteria) -> list[list[tu
     found = [[] for _ in range(len(texts))]
     starts = offsets_of(lengths)
     for owner, scores in retrieved.items():
-        document = tokens.hashes[starts[owner] : starts[owner + 1]]
+        document = cache(partial(_gram_set, tokens.hashes[starts[owner] : starts[owner + 1]]))
         for item, score in scores.items():
-            first, middle, end = benchmark["bounds"][2 * item : 2 * item + 3]
-            covered = _covered(benchmark["hashes"][first:end], middle - first, document, criteria)
+            parts = pairwise(benchmark["bounds"][2 * item : 2 * item + 3])
+            covered = [_covered(benchmark["hashes"][a:b], document, criteria) for a, b in parts]
             if _is_leak(covered, criteria):
                 overlaps = (part.mean() if len(part) else None for part in covered)
                 found[owner].append((benchmark["ids"][item], min(score, 1.0), *overlaps))
@@ -195,16 +196,24 @@ def _passages(terms: np.ndarray, lengths: np.ndarray, criteria: Criteria) -> tup
     return cells & 0xFFFFFFFF, offsets, np.repeat(np.arange(len(lengths)), counts)
 
 
-def _covered(item: np.ndarray, split: int, document: np.ndarray, criteria: Criteria) -> list:
-    """For the question and the answer, which words lie in a run that the document has too."""
-    haystack, found = document.tobytes(), []
-    for part in np.split(item, [split]):
-        size, covered = min(criteria.gram_words, len(part)), np.zeros(len(part), bool)
-        for first in range(len(part) - size + 1):
-            if part[first : first + size].tobytes() in haystack:
-                covered[first : first + size] = True
-        found.append(covered)
-    return found
+def _covered(part: np.ndarray, document: Callable[[int], set], criteria: Criteria) -> np.ndarray:
+    """Which words of a question or answer lie in a run that is among the document's grams too."""
+    size, covered = min(criteria.gram_words, len(part)), np.zeros(len(part), bool)
+    for first, gram in enumerate(_grams(part, size) if size else ()):
+        if gram in document(size):
+            covered[first : first + size] = True
+    return covered
+
+
+def _grams(hashes: np.ndarray, size: int) -> list[int]:
+    grams = hashes
+    for lag in range(1, size):
+        grams = mix(grams[:-1]) + hashes[lag:]
+    return grams.tolist()
+
+
+def _gram_set(hashes: np.ndarray, size: int) -> set[int]:
+    return set(_grams(hashes, size))
 
 
 def _is_leak(covered: list[np.ndarray], criteria: Criteria) -> bool:
