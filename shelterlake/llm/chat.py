@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterlake.llm.rows import or_empty
+from shelterlake.operators.joins import with_group_values
 
 TURN_START, ROLE_END, TURN_END = "<s>", "<sep>", "</s>"
 SYSTEM, ASSISTANT = "system", "assistant"
 # The template's markers, and the instruction markers that many tokenizers also reserve.
 _CONTROL_TAIL = r"(?:/?s>|sep>|/?INST\])"
 _MARKERS_PER_TURN = 3
+_SECTION = ("conv_id", "section")
 
 
 def escape(text: Column) -> Column:
@@ -130,22 +132,24 @@ def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataF
     text = F.expr(f"left(part.rendered, length(part.rendered) - {len(TURN_END)})")
     is_system = F.col("part.role") == SYSTEM
     candidate = F.when(is_system, F.struct(text.alias("text"), "turn", "section", "part"))
-    opening = F.min(F.struct("turn", "part.role", candidate.alias("system")))["system"]
-    systems = turns.groupBy(F.col("conv_id").alias("owner")).agg(
-        opening.dropFields("text").alias("system")
-    )
+    opening = F.struct("turn", "part.role", candidate.alias("system")).alias("first")
+    firsts = turns.select(*_SECTION, opening).groupBy(*_SECTION).agg(F.min("first").alias("first"))
+    system = F.min("first")["system"].dropFields("text").alias("system")
+    systems = with_group_values(firsts, ["conv_id"], system).drop("first").dropna(subset="system")
 
+    # The system turn joins each section as a row of its own, so the texts are shuffled only once.
     is_history = F.pmod("turn", F.lit(section_turns)) >= section_turns - history_turns
     copies = turns.withColumn("carried", F.explode(F.sequence(F.lit(0), is_history.cast("int"))))
-    order = Window.partitionBy("conv_id", "section").orderBy("turn", "part.role", text)
+    order = Window.partitionBy(*_SECTION).orderBy("turn", "part.role", text)
     upto = F.sum("part.tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    turn = F.when(F.isnull("system"), F.struct("upto", "turn", "carried", "part"))
     sections = (
         copies.withColumn("section", F.col("section") + F.col("carried"))
+        .unionByName(systems, allowMissingColumns=True)
         .withColumn("upto", upto)
-        .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list(F.struct("upto", "turn", "carried", "part"))).alias("all"))
+        .groupBy(*_SECTION)
+        .agg(F.sort_array(F.collect_list(turn)).alias("all"), F.max("system").alias("system"))
         .where("exists(all, t -> t.carried = 0)")
-        .join(systems.where("system IS NOT NULL"), F.expr("conv_id <=> owner"), "left")
     )
     others = "IF(all[0].turn = system.turn, slice(all, 2, size(all)), all)"
     return sections.selectExpr("conv_id", "section", "system", f"{others} AS turns").withColumn(
@@ -162,6 +166,7 @@ def _choose_spans(budget: int, history_turns: int) -> Column:
 
     history = f"sequence(greatest(i - {history_turns}, 0), i)"
     opened = f"named_struct('since', filter({history}, h -> h = i OR {fits('h')})[0], 'new', i)"
+    fits_last = fits("element_at(ws, -1).since")
     span = """named_struct(
         'parts', slice(turns.part, w.since + 1, nvl(get(ws, n + 1).new, size(turns)) - w.since),
         'repeated', w.new - w.since)"""
@@ -169,8 +174,7 @@ def _choose_spans(budget: int, history_turns: int) -> Column:
         aggregate(
             sequence(carried, greatest(size(turns) - 1, carried)),
             CAST(array() AS array<struct<since: int, new: int>>),
-            (ws, i) -> IF(
-                size(ws) > 0 AND {fits("element_at(ws, -1).since")}, ws, array_append(ws, {opened})),
+            (ws, i) -> IF(size(ws) > 0 AND {fits_last}, ws, array_append(ws, {opened})),
             ws -> transform(ws, (w, n) -> {span}))""")
 
 
