@@ -19,6 +19,16 @@ def sigmoid(margins: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def lowest_hashes(rows: DataFrame, key: str, wanted: int) -> DataFrame:
+    """The rows of about twice the ``wanted`` keys with the lowest hashes, without a shuffle.
+
+    Taking the lowest from these instead of from all rows keeps the exact draw small.
+    """
+    (keys,) = rows.agg(F.approx_count_distinct(key)).first()
+    share = min((2 * wanted + 1000) / max(keys, 1), 1)
+    return rows.where(F.xxhash64(key) <= int(share * 2**64) - 2**63 - 1)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``(doc_id, text, label)`` for at most ``max_rows`` labelled documents, drawn by a hash.
 
@@ -27,6 +37,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     """
     usable = labels.select("doc_id", F.col("label").try_cast("double").alias("label"))
     usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    usable = lowest_hashes(usable, "doc_id", max_rows)
     one_each = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     found = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelterlake.llm.exact_dedup import lower_ascii
 from shelterlake.llm.rows import or_empty, settle
+from shelterlake.llm.training import lowest_hashes
 
 ALLOW, BLOCK = "allow", "block"
 # A suffix's share of blocked URLs is pulled towards the overall share as if by this many URLs.
@@ -53,7 +54,8 @@ class UrlModel:
         if self.trees is None:
             return parsed.withColumn("block_score", F.lit(self.blocked_share))
         scored = self.trees.transform(_with_features(parsed, self.suffixes, self.blocked_share))
-        return scored.select(*parsed.columns, vector_to_array("probability")[1].alias("block_score"))
+        blocked = vector_to_array("probability")[1]
+        return scored.select(*parsed.columns, blocked.alias("block_score"))
 
 
 def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -86,14 +88,16 @@ def train_url_model(
     usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         or_empty("url").alias("url"), (F.col("verdict") == BLOCK).cast("double").alias("label")
     )
-    drawn = usable.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
+    distinct = lowest_hashes(usable, "url", max_rows).distinct()
+    drawn = distinct.orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
     sample = settle(_with_host_and_path(drawn))
     total, blocked = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     share = (blocked + 1) / (total + 2)
 
     kinds = F.create_map(*(part for kind in _SUFFIXES for part in (F.lit(kind), _suffix(kind))))
-    seen = sample.select("label", F.explode(kinds).alias("kind", "suffix")).groupBy("kind", "suffix")
-    suffixes = settle(seen.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
+    seen = sample.select("label", F.explode(kinds).alias("kind", "suffix"))
+    counts = F.count("*").alias("urls"), F.sum("label").alias("blocked")
+    suffixes = settle(seen.groupBy("kind", "suffix").agg(*counts))
     if blocked in (0, total):
         return UrlModel(None, suffixes, share)
 

@@ -65,7 +65,7 @@ def test_no_rows(spark, train):
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
-    rows, given = [(n % 50, prose(n, 5)) for n in range(100)], [(n, n % 2) for n in range(50)]
+    rows, given = [(n % 3000, f"w{n}") for n in range(6000)], [(n, n % 2) for n in range(3000)]
     first, second = (
         bag(labelled_sample(documents(spark, rows, parts), labels(spark, given), 10))
         for parts in (1, 7)
