@@ -141,7 +141,8 @@ def _with_original(headers: DataFrame) -> DataFrame:
 
 def _record(kind: str, record_id: Column, more: dict[str, Column] | None = None) -> Column:
     """A whole record. A field whose value is null is left out."""
-    block = F.concat(F.coalesce("http_head", F.lit(b"HTTP/1.1 200 OK\r\n\r\n")), "payload")
+    block = F.concat(F.coalesce("http_head", F.lit(b"")), "payload")
+    media_type = F.when(F.length("http_head") > 0, "application/http;msgtype=response")
     fields = {
         "WARC-Type": F.lit(kind),
         "WARC-Record-ID": _urn(record_id),
@@ -151,7 +152,7 @@ def _record(kind: str, record_id: Column, more: dict[str, Column] | None = None)
         "WARC-Block-Digest": F.concat(F.lit("sha1:"), sha1_base32(block)),
         **(more or {}),
         "Page-ID": F.col("page_id").cast("string"),
-        "Content-Type": F.lit("application/http;msgtype=response"),
+        "Content-Type": media_type.otherwise("application/octet-stream"),
         "Content-Length": F.length(block).cast("string"),
     }
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
