@@ -79,7 +79,7 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a stream sorted by numeric ``keys`` into batches of about ``rows`` that split no group."""
+    """Recut batches sorted by numeric ``keys`` to about ``rows`` each, splitting no group."""
     held = []
     for batch in batches:
         for start in range(0, len(batch), rows):

@@ -23,7 +23,7 @@ _ROUNDING = 1e-9
 
 
 class Index(NamedTuple):
-    """Term ``t`` has blocks ``term_blocks[t:t + 2]``, and block ``b`` postings ``postings[b:b + 2]``.
+    """``term_blocks`` says where each term's blocks begin, and ``postings`` each block's rows.
 
     ``terms`` are sorted hashes, and ``directory`` says where each value of their upper bits begins.
     """

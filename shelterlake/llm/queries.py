@@ -90,9 +90,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near copies."""
     documents = table(spark, data_dir, "documents")
-    return near_duplicate_groups(documents, SHINGLE_WORDS, MAX_DIFFERING_BITS).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = near_duplicate_groups(documents, SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ def _unique_windows(batches: Batches, length: int) -> Batches:
 
 
 def _covered_spans(batches: Batches, length: int) -> Batches:
-    """The bytes under the windows that are suspected and not cleared, by a sweep over their ends."""
+    """The bytes under windows that are suspected and not cleared, by a sweep over their ends."""
     for batch in batches:
         for first in range(0, len(batch), _SEGMENTS_AT_ONCE):
             rows = batch.slice(first, _SEGMENTS_AT_ONCE)
@@ -222,7 +222,8 @@ def _remove_spans(batches: Batches) -> Batches:
         left = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         removed = np.bincount(owners, spans["end"] - spans["start"], len(rows))
         ends = offsets_of(np.diff(offsets) - removed.astype(np.int64)).astype(np.int32)
-        kept = pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, (ends, left))])
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(left)]
+        kept = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
         columns = [rows["doc_id"], np.diff(offsets), rows["spans"], kept]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
 

@@ -35,7 +35,8 @@ ODD_TURNS = [
 
 
 def turns(spark, rows):
-    return with_clashes(local_frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    columns = "conv_id long, turn long, role string, text string"
+    return with_clashes(local_frame(spark, rows, columns))
 
 
 def long_conversation(conv_id: int, count: int) -> list[tuple]:

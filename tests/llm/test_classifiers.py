@@ -19,7 +19,8 @@ from tests.support import bag, read_table
 
 TRAINERS = [train_quality_model, train_toxicity_model]
 QUERIES = [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
-ODD_LABELS = [(1, 1), (1, 1), (2, 0), (2, 1), (4, 0), (5, None), (None, 1), (7, 0), (15, 1), (99, 7)]
+ODD_LABELS = [(1, 1), (1, 1), (2, 0), (2, 1), (4, 0), (5, None), (None, 1)]
+ODD_LABELS += [(7, 0), (15, 1), (99, 7)]
 
 
 def labels(spark, rows):
@@ -75,7 +76,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
 
 def test_stutter_is_rejected_in_unseen_words(spark):
     rows = [(n, prose(n, 80) if n % 2 else f"{prose(n, 1)} " * 80) for n in range(60)]
-    model = train_quality_model(documents(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]))
+    odd_is_good = labels(spark, [(n, n % 2) for n, _ in rows])
+    model = train_quality_model(documents(spark, rows), odd_is_good)
     given = documents(spark, [(1, prose(999, 80)), (2, "quux " * 80)])
     assert bag(drop_low_quality(given, model, 0.3)) == bag(given.where("doc_id = 1"))
 
@@ -84,7 +86,8 @@ def test_skip_grams_catch_a_phrase_with_a_gap(spark):
     # "zorp ... blat" is a made-up insult, and the same words in the other order are harmless.
     phrases = ["blat w{} zorp", "zorp w{} blat"]
     rows = [(n, f"{prose(n, 20)} {phrases[n % 2].format(n)} {prose(-n, 9)}") for n in range(400)]
-    model = train_toxicity_model(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(300)]))
+    odd_is_toxic = labels(spark, [(n, n % 2) for n in range(300)])
+    model = train_toxicity_model(documents(spark, rows), odd_is_toxic)
     unseen = documents(spark, rows[300:]).select("doc_id", model.score("text")).collect()
     assert all((score > 0.5) == n % 2 for n, score in unseen)
     assert len(model.weights.value[0]) < 100

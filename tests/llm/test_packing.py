@@ -15,7 +15,8 @@ from shelterlake.session import local_frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, with_clashes
 from tests.support import bag, read_table
 
-AWKWARD_PARTS = [*"  \n\t\u00a0\u2003\u0085\x1ca1.é中😀'", "'s", "ll", "<|endoftext|>", "word", "\r\n"]
+AWKWARD_PARTS = [*"  \n\t\u00a0\u2003\u0085\x1ca1.é中😀'"]
+AWKWARD_PARTS += ["'s", "ll", "<|endoftext|>", "word", "\r\n"]
 
 
 def plain_pieces(rows, name: str, capacity: int):

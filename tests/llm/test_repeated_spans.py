@@ -53,7 +53,8 @@ def test_odd_rows(spark, length):
 
 
 def test_sample_documents(spark, sample_root):
-    rows = [(row["doc_id"], row["text"]) for row in read_table(sample_root / "sf0.001", "documents")]
+    sample = read_table(sample_root / "sf0.001", "documents")
+    rows = [(row["doc_id"], row["text"]) for row in sample]
     assert removed(spark, rows, 200) == by_counting_windows(rows, 200)
 
 

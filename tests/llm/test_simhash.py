@@ -44,7 +44,8 @@ def expected_groups(rows) -> list[tuple]:
 
 
 def links(spark, values, distance: int, **options) -> list[tuple]:
-    signed = local_frame(spark, [((v + 2**63) % 2**64 - 2**63,) for v in values], "fingerprint long")
+    rows = [((value + 2**63) % 2**64 - 2**63,) for value in values]
+    signed = local_frame(spark, rows, "fingerprint long")
     return [(a % 2**64, b % 2**64) for a, b in near_links(signed, distance, **options).collect()]
 
 

@@ -46,7 +46,8 @@ def test_the_longest_rule_wins_and_the_model_judges_the_rest(spark):
     assert bag(ruled.select("url", "host", "path", "rule", "verdict")) == bag(RULED)
 
     examples = [made_up_url(number) for number in range(900)]
-    model = train_url_model(labelled(spark, [*examples[:600], (None, "block"), ("x", None)]), trees=4)
+    training = labelled(spark, [*examples[:600], (None, "block"), ("x", None)])
+    model = train_url_model(training, trees=4)
     unseen = judge_urls(labelled(spark, examples[600:]), model).select("url", "verdict")
     assert (bag(unseen) & bag(examples[600:])).total() >= 295
 

@@ -99,7 +99,8 @@ def test_foreign_records_and_a_revisit_without_its_response(spark, tmp_path):
 
 
 def test_a_damaged_file_is_named(spark, tmp_path):
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"))
+    cut_short = b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(cut_short))
     with pytest.raises(PythonException, match="cut.warc.gz is not a sound WARC file"):
         read_records(spark, str(tmp_path)).collect()
 
