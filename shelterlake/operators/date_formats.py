@@ -9,10 +9,12 @@ from shelterlake.functions.text import strip_text
 from shelterlake.schemas import DATE_FIELDS
 from shelterlake.sources.scratch import materialize
 
-_PART = r"(?:\d{4}|\d\d?|[A-Za-z]{3})"
+_PART = r"(?:\d{4}|\d\d?|[A-Za-z]{3,9})"
 _SEPARATOR = r"(?:[-/. ]|, )"
 _DATE_SHAPE = rf"\A(?:\d{{8}}|{_PART}{_SEPARATOR}{_PART}{_SEPARATOR}{_PART})\z"
-_TIME_OR_WORD_ENDING = r"(?s)[ T]\d\d?:\d\d.*|(?<=[A-Za-z]{3})[A-Za-z]++"
+_TIME_OF_DAY = r"(?s)[ T]\d\d?:\d\d.*"
+# As in POSIX, the two-digit years 69 to 99 are 1969 to 1999, and the others 2000 to 2068.
+PIVOT_YEAR = 69
 
 
 def guess_date_formats(raw: DataFrame, columns: Sequence[str] = DATE_FIELDS) -> DataFrame:
@@ -59,20 +61,25 @@ def parse_dates_by_guess(raw: DataFrame, columns: Sequence[str] = DATE_FIELDS) -
 
 
 def _day_part(text: Column) -> Column:
-    """The text without padding or time of day and with month names cut to three letters."""
-    shortened = F.regexp_replace(strip_text(text), _TIME_OR_WORD_ENDING, "")
+    """The text without padding or time of day."""
+    shortened = F.regexp_replace(strip_text(text), _TIME_OF_DAY, "")
     return F.when(text.rlike(r"\A[-/.\d]*+\z"), text).otherwise(shortened)
 
 
 def _parse(text: Column, pattern: Column) -> Column:
+    """``MMM`` in a pattern stands for a month's English name, abbreviated or in full."""
     has_year_zero = text.contains("0000") & text.rlike(r"(?<!\d)0000")
-    is_candidate = (text != "") & ~has_year_zero
-    return F.when(is_candidate, F.try_to_timestamp(text, pattern).cast("date"))
+    in_full = F.try_to_timestamp(text, F.replace(pattern, F.lit("MMM"), F.lit("MMMM")))
+    in_full = F.when(pattern.contains("MMM"), in_full)
+    instant = F.coalesce(F.try_to_timestamp(text, pattern), in_full)
+    day = F.when((text != "") & ~has_year_zero, instant.cast("date"))
+    is_last_century = ~pattern.contains("yyyy") & (F.year(day) >= 2000 + PIVOT_YEAR)
+    return F.when(is_last_century, F.add_months(day, -1200)).otherwise(day)
 
 
 def _outline(text: Column) -> Column:
     """The text with pattern letters in place of the parts whose role is certain."""
-    for part, letters in (("[A-Za-z]{3}", "MMM"), (r"\d{8}", "yyyyMMdd"), (r"\d{4}", "yyyy")):
+    for part, letters in (("[A-Za-z]+", "MMM"), (r"\d{8}", "yyyyMMdd"), (r"\d{4}", "yyyy")):
         text = F.regexp_replace(text, part, letters)
     return text
 
