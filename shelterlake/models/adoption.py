@@ -26,12 +26,11 @@ ITERATIONS = 20
 # A label needs about this many training rows before its own record outweighs the average.
 PRIOR_ROWS = 20
 
-# Ages outside 0 to 30 are typing errors and count as unknown.
-_AGE = "IF(age BETWEEN 0 AND 30, age, NULL)"
 _FEATURES = {
-    "decades": f"double({_AGE} - 5) / 10",
-    "age_group": f"coalesce(string({_AGE}), 'unknown')",
-    "sex": "lower(left(trim(gender), 1))",
+    # Rises with age but stays between -1 and 1, so a mistyped age cannot dominate the fit.
+    "maturity": "tanh((double(age) - 5) / 10)",
+    "age_group": "coalesce(string(age), 'unknown')",
+    "sex": "lower(trim(gender))",
     "build": "lower(trim(size))",
     "species": "type",
     "variety": "concat(type, '/', breed)",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelterlake.operators.filters import latest_date
+from shelterlake.operators.joins import count_by_label
 from shelterlake.sources.scratch import materialize
 from shelterlake.sources.tables import Tables
 
@@ -22,10 +23,9 @@ def backtest_arrivals(tables: Tables) -> DataFrame:
     ``baseline`` is the state's daily mean over the 56 days before.
     """
     animals = tables.animals
+    placed = tables.shelters.where("state IS NOT NULL")
     daily = materialize(
-        animals.join(tables.shelters.where("state IS NOT NULL"), "shelter_id")
-        .groupBy("state", "date_arrived")
-        .agg(F.count("*").alias("n"))
+        count_by_label(animals, placed, "shelter_id", "state", "n", within=["date_arrived"])
         .withColumn("today", latest_date(animals))
         .selectExpr("state", "today", "datediff(today, date_arrived) AS days_ago", "n")
         .where("days_ago >= 0")

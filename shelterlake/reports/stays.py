@@ -1,6 +1,6 @@
 """How long animals stay, how full shelters are, and who is still waiting."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterlake.operators.filters import filter_latest_date, has_status
@@ -75,13 +75,15 @@ def daily_occupancy(tables: Tables) -> DataFrame:
         .withColumn("first", F.greatest("date_arrived", first_day))
         .withColumn("gone", F.least(F.date_add("snapshot_date", 1), "adopted_date"))
         .where("first < gone")
-        .join(tables.shelters, "shelter_id")
     )
     steps = "stack(2, first, 1, first = date_arrived, gone, -1, false) AS (day, step, arrives)"
     changes = (
-        in_care.selectExpr(*SHELTER, steps)
-        .groupBy(*SHELTER, "day")
+        in_care.selectExpr("shelter_id", steps)
+        .groupBy("shelter_id", "day")
         .agg(F.sum("step").alias("change"), F.count_if("arrives").alias("arrivals"))
+        .join(tables.shelters, "shelter_id")
+        .groupBy(*SHELTER, "day")
+        .agg(*_sums("change", "arrivals"))
     )
     by_day = Window.partitionBy(*SHELTER).orderBy("day")
     levels = changes.withColumns(
@@ -102,16 +104,19 @@ def daily_occupancy(tables: Tables) -> DataFrame:
 
 def weekly_flow(tables: Tables) -> DataFrame:
     """Arrivals and adoptions per state and week from Monday, with the state's running balance."""
-    events = tables.animals.join(tables.shelters, "shelter_id", "left").selectExpr(
-        "state", "stack(2, date_arrived, true, adopted_date, false) AS (day, arrives)"
+    events = tables.animals.selectExpr(
+        "shelter_id", "stack(2, date_arrived, true, adopted_date, false) AS (day, arrives)"
     )
     weeks = (
         events.where("day IS NOT NULL")
-        .groupBy("state", F.expr("date_sub(day, weekday(day)) AS week_start"))
+        .groupBy("shelter_id", F.expr("date_sub(day, weekday(day)) AS week_start"))
         .agg(
             F.expr("count_if(arrives) AS n_arrivals"),
             F.expr("count_if(NOT arrives) AS n_adoptions"),
         )
+        .join(tables.shelters, "shelter_id", "left")
+        .groupBy("state", "week_start")
+        .agg(*_sums("n_arrivals", "n_adoptions"))
     )
     so_far = Window.partitionBy("state").orderBy("week_start")
     return weeks.withColumn("running_balance", F.expr("sum(n_arrivals - n_adoptions)").over(so_far))
@@ -119,11 +124,12 @@ def weekly_flow(tables: Tables) -> DataFrame:
 
 def top_breeds(tables: Tables, places: int = 3) -> DataFrame:
     """Each shelter's most common breeds on the latest date, with their share of its animals."""
-    latest = _with_type_and_breed(filter_latest_date(tables.animals), tables)
+    per_id = filter_latest_date(tables.animals).groupBy("shelter_id", "type_id", "breed_id").count()
     counts = (
-        latest.join(tables.shelters, "shelter_id")
+        _with_type_and_breed(per_id, tables)
+        .join(tables.shelters, "shelter_id")
         .groupBy(*SHELTER, "type", "breed")
-        .agg(F.count("*").alias("total_animals"))
+        .agg(F.sum("count").alias("total_animals"))
     )
     in_shelter = F.sum("total_animals").over(Window.partitionBy(*SHELTER))
     shares = counts.withColumn("share", F.col("total_animals") / in_shelter)
@@ -172,5 +178,9 @@ def adoption_curve(tables: Tables) -> DataFrame:
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _with_type_and_breed(animals: DataFrame, tables: Tables) -> DataFrame:
     return animals.join(tables.pet_types, "type_id").join(tables.breeds.drop("type_id"), "breed_id")
