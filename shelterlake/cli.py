@@ -8,7 +8,8 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,18 +25,19 @@ from shelterlake.jobs import (
     maintenance,
     transform,
 )
-from shelterlake.jobs.generate import generate_snapshot
 from shelterlake.jobs.history import HISTORY, update_history
-from shelterlake.jobs.publish import register_tables, register_views
+from shelterlake.jobs.publish import publish_views, register_tables, register_views
+from shelterlake.jobs.retract import retract_snapshot
 from shelterlake.jobs.validate import validate_curated
 from shelterlake.operators.dimensions import Star
+from shelterlake.operators.filters import unloaded
 from shelterlake.reports.catalog import REPORTS, Input
+from shelterlake.schemas import REFUSED_SNAPSHOTS
 from shelterlake.session import get_spark
 from shelterlake.sources import curated
-from shelterlake.sources.csv_files import CsvSettings
 from shelterlake.sources.database import Database
-from shelterlake.sources.files import Files
-from shelterlake.sources.raw import read_snapshot, read_snapshots, write_snapshot
+from shelterlake.sources.files import Entry, Files
+from shelterlake.sources.raw import RawSnapshots, malformed_files, read_snapshots
 from shelterlake.sources.store import TableStore
 from shelterlake.sources.tables import Tables
 from shelterlake.sources.uploads import read_upload_folder
@@ -62,6 +64,8 @@ _ARGUMENTS = {
     "landing": {"help": "landing folder"},
     "uploads": {"help": "folder of small CSV files"},
     "buckets": {"type": int, "help": "number of buckets"},
+    "file": {"help": "name of a snapshot, as the ledger has it"},
+    "--schema": {"default": "shelterlake", "help": "catalog schema for a folder's views"},
     "query": {"help": "SQL over the warehouse tables and views"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
     "policy": {"choices": _CORRECTIONS, "help": "what to take over from the curated rows"},
@@ -69,8 +73,6 @@ _ARGUMENTS = {
     "--warehouse": {"help": "warehouse folder, or JDBC URL of a database"},
     "--history": {"help": "folder of the daily history"},
     "--output": {"help": "new Parquet folder for all rows; otherwise the first ones are shown"},
-    "--rows": {"type": int, "default": 444, "help": "number of pets"},
-    "--seed": {"type": int, "help": "makes the pets repeatable"},
     "--day": {"type": date.fromisoformat, "help": "ingest day; today by default"},
     "--snapshot": {"help": "take this one snapshot instead of looking in the raw folder"},
     "--on-fraction": {"choices": ["error", "null"], "default": "error", "help": "for age 3.5"},
@@ -81,10 +83,8 @@ _ARGUMENTS = {
     "--rebuild": {"action": "store_true", "help": "reset the warehouse first"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "--latest": {"choices": ["date", "load"], "default": "date", "help": "what v_latest_* means"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break"},
-    "--strict": {"action": "store_true", "help": "fail on ragged records"},
+    "--allow-orphans": {"action": "store_true", "help": "declare no foreign keys in new tables"},
 }
-_CSV_OPTIONS = ("--single-line", "--strict")
 _CURATED_OPTIONS = ("--flat", "--batches")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
@@ -124,36 +124,24 @@ def _command(name: str, *arguments: str) -> Callable:
     return register
 
 
-@_command("generate", "raw", "--rows", "--seed")
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a mock snapshot of today."""
-    now = datetime.now(timezone.utc)
-    seed = int(now.timestamp()) if args.seed is None else args.seed
-    print(write_snapshot(generate_snapshot(spark, args.rows, now.date(), seed), args.raw, now))
-
-
-@_command("land", "snapshot", "landing", "--day", *_CSV_OPTIONS)
+@_command("land", "snapshot", "landing", "--day")
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a snapshot into the landing partition of its ingest day."""
-    land.land_snapshot(spark, args.snapshot, args.landing, args.day, _csv(args))
+    land.land_snapshot(spark, args.snapshot, args.landing, args.day)
 
 
-@_command(
-    "transform", "raw", "curated", "--snapshot", "--on-fraction", "--missing-as", *_CSV_OPTIONS
-)
+@_command("transform", "raw", "curated", "--snapshot", "--on-fraction", "--missing-as")
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the newest snapshot into curated tables."""
     transform.transform_snapshot(
-        spark, args.curated, args.raw, args.snapshot, args.on_fraction, args.missing_as, _csv(args)
+        spark, args.curated, args.raw, args.snapshot, args.on_fraction, args.missing_as
     )
 
 
-@_command("transform-each", "curated", "snapshots", *_CSV_OPTIONS)
+@_command("transform-each", "curated", "snapshots")
 def _transform_each(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn each named snapshot into a curated batch of its own."""
-    report = transform.transform_snapshots(
-        spark, args.snapshots, args.curated, with_csv=True, settings=_csv(args)
-    )
+    report = transform.transform_snapshots(spark, args.snapshots, args.curated, with_csv=True)
     _deliver(report)
     if refused := report.where("n_animals IS NULL").count():
         raise DataError(f"{refused} refused; everything else is transformed")
@@ -181,18 +169,45 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         _conclude(load.load_curated(batches, TableStore(spark, args.target)))
 
 
-@_command("refresh", "raw", "curated", "warehouse", *_CSV_OPTIONS)
+@_command("refresh", "raw", "curated", "warehouse")
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Transform and load the newest snapshot."""
     warehouse = TableStore(spark, args.warehouse)
-    _conclude(daily.refresh_daily(args.raw, args.curated, warehouse, _csv(args)))
+    _conclude(daily.refresh_daily(args.raw, args.curated, warehouse))
 
 
-@_command("backfill", "raw", "warehouse", "--quarantine", "--rebuild", *_CSV_OPTIONS)
+@_command("backfill", "raw", "warehouse", "--quarantine", "--rebuild")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every snapshot that is not loaded yet."""
     job = backfill.rebuild if args.rebuild else backfill.backfill
-    _conclude(job(args.raw, TableStore(spark, args.warehouse), args.quarantine, _csv(args)))
+    _conclude(job(args.raw, TableStore(spark, args.warehouse), args.quarantine))
+
+
+@_command("load-each", "warehouse", "snapshots", "--quarantine")
+def _load_each(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the named snapshots, plain or compressed, whatever they are called."""
+    warehouse = TableStore(spark, args.warehouse)
+    _conclude(backfill.load_snapshots(args.snapshots, warehouse, args.quarantine))
+
+
+@_command("archive", "uploads", "landing")
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a copy of each uploaded file by day of arrival, with all its columns."""
+    outcomes = land.archive_uploads(read_upload_folder(spark, args.uploads), args.landing)
+    refused = outcomes.where(outcomes.outcome != land.ARCHIVED)
+    if count := refused.count():
+        _deliver(refused)
+        raise DataError(f"{count} refused; everything else is archived")
+
+
+@_command("provision", "curated", "target", *_CURATED_OPTIONS)
+def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reset a database to empty tables with keys and views, and fill it batch by batch."""
+    if not _is_database(args.target):
+        raise argparse.ArgumentError(None, "target must be a JDBC URL")
+    states = database.provision_database(_curated(spark, args), _database(spark, args.target))
+    _deliver(states)
+    _conclude(load.LoadReport(states))
 
 
 @_command("uploads", "uploads", "warehouse")
@@ -202,12 +217,22 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     _conclude(backfill.load_uploads(files, TableStore(spark, args.warehouse)))
 
 
-@_command("watch", "raw", "warehouse", "--every", *_CSV_OPTIONS)
+@_command("watch", "raw", "warehouse", "--every")
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load snapshots in the order in which they arrive."""
     warehouse = TableStore(spark, args.warehouse)
     progress = f"{warehouse.root}/_watch"
-    watch_raw_folder(args.raw, warehouse, progress, args.every, _csv(args)).awaitTermination()
+    watch_raw_folder(args.raw, warehouse, progress, args.every).awaitTermination()
+    tables, present = warehouse.current(), {e.name for e in Files(spark).entries(args.raw)}
+    refused = unloaded(tables[REFUSED_SNAPSHOTS], tables.ledger).select("snapshot_file", "outcome")
+    _report_left_out({name: why for name, why in refused.collect() if name in present})
+
+
+@_command("retract", "raw", "warehouse", "file")
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a loaded snapshot back out, restoring its pets from the other loaded files."""
+    if not retract_snapshot(TableStore(spark, args.warehouse), args.raw, args.file):
+        raise DataError(f"The ledger lacks {args.file}; nothing has changed")
 
 
 @_command("correct", "policy", "curated", "warehouse", *_CURATED_OPTIONS)
@@ -216,15 +241,24 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     _CORRECTIONS[args.policy](_curated(spark, args).animals, TableStore(spark, args.warehouse))
 
 
-@_command("history", "raw", "history", "--snapshot", *_CSV_OPTIONS)
+@_command("history", "raw", "history", "--snapshot")
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge snapshots into the history of one row per pet and date."""
     files = Files(spark)
-    if args.snapshot:
-        rows = read_snapshot(spark, files.entry(args.snapshot), _csv(args))
+    entries = [files.entry(args.snapshot)] if args.snapshot else files.entries(args.raw)
+    raw, malformed = _sound_snapshots(spark, entries)
+    update_history(raw.rows, TableStore(spark, args.history))
+    _report_left_out(malformed)
+
+
+@_command("publish", "source", "--schema", "--latest")
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the reporting views in the catalog or the database, where they follow every load."""
+    tables = _tables(spark, args.source)
+    if isinstance(tables, Database):
+        tables.create_views(args.latest)
     else:
-        rows = read_snapshots(spark, files.entries(args.raw), _csv(args)).rows
-    update_history(rows, TableStore(spark, args.history))
+        publish_views(TableStore(spark, args.source), args.schema, args.latest)
 
 
 @_command("sql", "source", "query", "--latest", "--output")
@@ -236,7 +270,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.query), args.output)
 
 
-@_command("report", "name", "--warehouse", "--raw", "--history", "--output", *_CSV_OPTIONS)
+@_command("report", "name", "--warehouse", "--raw", "--history", "--output")
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on the warehouse, the raw folder or the history."""
 
@@ -250,11 +284,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
             return _tables(spark, given("warehouse"))
         if kind == "history":
             return _tables(spark, given("history"))[HISTORY]
-        snapshots = read_snapshots(spark, Files(spark).entries(given("raw")), _csv(args))
+        snapshots, found = _sound_snapshots(spark, Files(spark).entries(given("raw")))
+        malformed.update(found)
         return snapshots if kind == "raw" else snapshots.rows
 
-    report = REPORTS[args.name]
+    report, malformed = REPORTS[args.name], {}
     _deliver(report.build(*map(read, report.inputs)), args.output)
+    _report_left_out(malformed)
 
 
 @_command("export", "source", "raw")
@@ -263,13 +299,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(export.export_snapshot(_tables(spark, args.source), args.raw))
 
 
-@_command("copy", "source", "target")
+@_command("copy", "source", "target", "--allow-orphans")
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a warehouse, with its ledger, from a database to a folder or the other way."""
     if _is_database(args.source) == _is_database(args.target):
         raise argparse.ArgumentError(None, "one of source and target must be a JDBC URL")
     if _is_database(args.target):
-        database.copy_into_database(_tables(spark, args.source), _database(spark, args.target))
+        source, target = _tables(spark, args.source), _database(spark, args.target)
+        database.copy_into_database(source, target, foreign_keys=not args.allow_orphans)
     else:
         database.copy_from_database(_database(spark, args.source), TableStore(spark, args.target))
 
@@ -288,8 +325,8 @@ def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command("unused", "warehouse")
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that the warehouse's current version no longer needs."""
-    for path in TableStore(spark, args.warehouse).unused_folders():
+    """List the folders that the warehouse no longer needs."""
+    for path in maintenance.superseded_folders(TableStore(spark, args.warehouse)):
         print(path)
 
 
@@ -302,8 +339,18 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
         maintenance.reset_warehouse(TableStore(spark, args.target))
 
 
-def _csv(args: argparse.Namespace) -> CsvSettings:
-    return CsvSettings(multi_line=not args.single_line, strict=args.strict)
+def _sound_snapshots(spark: SparkSession, entries: Sequence[Entry]) -> tuple[RawSnapshots, dict]:
+    """All files whatever their names and headers, without the rows of the malformed ones."""
+    raw = read_snapshots(spark, entries, partial=True)
+    malformed = malformed_files(raw.files, raw.rows)
+    rows = raw.rows.where(~raw.rows.snapshot_file.isin(list(malformed))).drop("too_long")
+    return replace(raw, rows=rows), malformed
+
+
+def _report_left_out(files: dict[str, str]) -> None:
+    if files:
+        reasons = ", ".join(f"{name} ({reason})" for name, reason in sorted(files.items()))
+        raise DataError(f"Everything is done but for {reasons}")
 
 
 def _layout(args: argparse.Namespace) -> str:

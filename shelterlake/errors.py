@@ -13,7 +13,3 @@ class MissingColumnsError(DataError):
     def __init__(self, source: str, missing: Sequence[str]):
         super().__init__(f"{source} lacks the columns {', '.join(missing)}")
         self.missing = list(missing)
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published to a table store after this one began."""

@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column.
+"""Splitting and joining CSV text that is held in a column.
 
 A field is quoted only if it starts with a quote; it may then hold commas, line breaks and doubled
 quotes. Backslashes are ordinary, LF or CRLF ends a record, and empty lines are skipped.
@@ -32,6 +32,18 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def join_fields(values: Column) -> Column:
+    """The record that ``split_fields`` reads as these values. Null is written as an empty field."""
+
+    def written(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n\x{FEFF}]'), quoted).otherwise(value)
+
+    # A lone empty field needs quotes, or it would be an empty line.
+    is_blank = (F.size(values) == 1) & (F.coalesce(F.get(values, 0), F.lit("")) == "")
+    return F.when(is_blank, '""').otherwise(F.array_join(F.transform(values, written), ",", ""))
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a line leaves a quoted field open, so that its record goes on in the next line."""
     record = F.concat(F.lit('"'), line) if starts_in_quotes else line

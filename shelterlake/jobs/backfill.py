@@ -23,7 +23,6 @@ from shelterlake.operators.filters import unloaded
 from shelterlake.operators.merge import keep_last
 from shelterlake.schemas import ANIMALS, BREEDS, FIELDS, PET_TYPES, QUARANTINE, SHELTERS, Table
 from shelterlake.session import map_concurrently
-from shelterlake.sources.csv_files import CsvSettings
 from shelterlake.sources.files import Files
 from shelterlake.sources.raw import RawSnapshots, read_unloaded_snapshots
 from shelterlake.sources.scratch import materialize, temporary_table
@@ -31,31 +30,30 @@ from shelterlake.sources.store import Draft, TableStore
 from shelterlake.sources.uploads import upload_snapshots
 
 
-def backfill(
-    raw_folder: str,
-    warehouse: TableStore,
-    quarantine: bool = False,
-    settings: CsvSettings = CsvSettings(),
-) -> LoadReport:
+def backfill(raw_folder: str, warehouse: TableStore, quarantine: bool = False) -> LoadReport:
     """Load, in name order, every snapshot of the folder that the ledger lacks.
 
     Bad files are reported but not recorded, so a corrected copy loads on the next run.
     """
     entries = Files(warehouse.spark).entries(raw_folder)
-    raw = read_unloaded_snapshots(entries, warehouse.current().ledger, settings)
+    raw = read_unloaded_snapshots(entries, warehouse.current().ledger)
     return stage_snapshots(raw, warehouse, quarantine=quarantine).commit()
 
 
-def rebuild(
-    raw_folder: str,
-    warehouse: TableStore,
-    quarantine: bool = False,
-    settings: CsvSettings = CsvSettings(),
+def load_snapshots(
+    paths: Sequence[str], warehouse: TableStore, quarantine: bool = False
 ) -> LoadReport:
+    """Like ``backfill``, for the plain or compressed snapshots at these paths, under any name."""
+    entries = list(map(Files(warehouse.spark).entry, paths))
+    raw = read_unloaded_snapshots(entries, warehouse.current().ledger, any_name=True)
+    return stage_snapshots(raw, warehouse, quarantine=quarantine).commit()
+
+
+def rebuild(raw_folder: str, warehouse: TableStore, quarantine: bool = False) -> LoadReport:
     """Reset the warehouse and replay the whole raw folder, which must exist, into it."""
     folder = Files(warehouse.spark).entry(raw_folder)
     reset_warehouse(warehouse)
-    return backfill(folder.path, warehouse, quarantine, settings)
+    return backfill(folder.path, warehouse, quarantine)
 
 
 def load_uploads(uploads: DataFrame, warehouse: TableStore) -> LoadReport:
@@ -81,7 +79,7 @@ def stage_snapshots(
         if accepted is None:
             return StagedLoad(draft, LoadReport(outcomes))
         loadable = rows.join(accepted.select(*order), "snapshot_file")
-        counts = _write_changes(draft, loadable, order, quarantine)
+        counts = write_cleaned(draft, loadable, order, quarantine)
     return StagedLoad(draft, LoadReport(outcomes, counts), accepted, order)
 
 
@@ -100,9 +98,10 @@ def _cleaned(raw_rows: DataFrame, quarantine: bool) -> DataFrame:
     )
 
 
-def _write_changes(
-    draft: Draft, rows: DataFrame, order: Sequence[str], quarantine: bool
+def write_cleaned(
+    draft: Draft, rows: DataFrame, order: Sequence[str], quarantine: bool = False
 ) -> dict[str, int]:
+    """Upsert each pet's last row by ``order`` and ``row_id``, and add the labels that are new."""
     changes = {}
     if quarantine:
         set_aside = rows.where("set_aside IS NOT NULL")

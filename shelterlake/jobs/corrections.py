@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelterlake.functions.keys import is_uuid
 from shelterlake.functions.parsing import exceeds_int
 from shelterlake.operators.constraints import conform_types
-from shelterlake.operators.merge import keep_first, keep_last, upsert
+from shelterlake.operators.merge import keep_first, keep_last, upserted_rows, with_keys
 from shelterlake.schemas import ANIMALS
 from shelterlake.sources.store import TableStore
 
@@ -27,7 +27,7 @@ def upsert_columns(
     """Overwrite only these columns of known pets, and add new pets with the others null."""
     rows = storable_facts(facts.select("pet_id", *columns, *_ROW_ORDER))
     with warehouse.change() as draft:
-        draft.replace(ANIMALS, upsert(draft.animals, rows, ANIMALS.key, _ROW_ORDER))
+        draft.upsert(ANIMALS, upserted_rows(draft.animals, rows, ANIMALS.key, _ROW_ORDER))
 
 
 def insert_new_pets(facts: DataFrame, warehouse: TableStore) -> int:
@@ -41,10 +41,12 @@ def merge_newest_snapshot(facts: DataFrame, warehouse: TableStore) -> None:
 
     On equal dates the last incoming row wins: stored rows have no batch and so sort first.
     """
+    incoming = storable_facts(facts)
     with warehouse.change() as draft:
-        candidates = draft.animals.unionByName(storable_facts(facts), allowMissingColumns=True)
+        rivals = with_keys(draft.animals, incoming, ANIMALS.key)
+        candidates = rivals.unionByName(incoming, allowMissingColumns=True)
         newest = keep_last(candidates, ANIMALS.key, ["snapshot_date", *_ROW_ORDER])
-        draft.replace(ANIMALS, newest)
+        draft.upsert(ANIMALS, newest.where("batch_id IS NOT NULL"))
 
 
 def storable_facts(facts: DataFrame) -> DataFrame:

@@ -4,26 +4,20 @@ from shelterlake.jobs.load import LoadReport, load_curated, select_outcome
 from shelterlake.operators.admission import LOADABLE, file_outcomes
 from shelterlake.operators.cleaning import parse_and_flag, repair_adoptions
 from shelterlake.operators.dimensions import normalize_snapshot
-from shelterlake.sources.csv_files import CsvSettings
 from shelterlake.sources.curated import read_curated, write_curated
 from shelterlake.sources.raw import pick_snapshot, read_unloaded_snapshots
 from shelterlake.sources.scratch import materialize, temporary_table
 from shelterlake.sources.store import TableStore
 
 
-def refresh_daily(
-    raw_folder: str,
-    curated_folder: str,
-    warehouse: TableStore,
-    settings: CsvSettings = CsvSettings(),
-) -> LoadReport:
+def refresh_daily(raw_folder: str, curated_folder: str, warehouse: TableStore) -> LoadReport:
     """Transform and load the snapshot whose name sorts last; no other file is tried.
 
     The file is judged before anything is written, so one that is already loaded or that breaks
     a rule leaves both the curated folder and the warehouse as they were.
     """
     spark, ledger = warehouse.spark, warehouse.current().ledger
-    raw = read_unloaded_snapshots([pick_snapshot(spark, raw_folder)], ledger, settings)
+    raw = read_unloaded_snapshots([pick_snapshot(spark, raw_folder)], ledger)
     with temporary_table(repair_adoptions(parse_and_flag(raw.rows))) as rows:
         outcome = materialize(file_outcomes(raw.files, rows, ledger))
         if select_outcome(outcome, LOADABLE) is None:

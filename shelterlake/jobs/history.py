@@ -13,6 +13,7 @@ HISTORY = Table(
     "pet_daily_history",
     {**CLEAN_TYPES, "snapshot_file": "string", "row_id": "bigint"},
     key=("pet_id", "snapshot_date"),
+    partition_by="snapshot_date",
 )
 
 

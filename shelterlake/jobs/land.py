@@ -1,58 +1,145 @@
-"""Keeping a copy of the raw data in a landing folder with one partition per ingest day."""
+"""Keeping copies of raw CSV files by ingest day, with all their columns, however these drift.
+
+Missing markers become empty fields; all other text is kept as written. A file is refused whole
+if it cannot be read, has no header, or has a record with more fields than its header.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from shelterlake.operators.cleaning import without_markers
+from shelterlake.errors import DataError
+from shelterlake.functions.csv_text import first_record, join_fields, split_fields, split_records
+from shelterlake.functions.names import utc_date
+from shelterlake.functions.text import null_if_missing
+from shelterlake.operators.admission import LONG_RECORDS, NO_HEADER
 from shelterlake.schemas import FIELDS
 from shelterlake.session import local_frame, map_concurrently
-from shelterlake.sources.csv_files import READ_OPTIONS, CsvSettings, csv_writer
-from shelterlake.sources.files import Files, literal_path
-from shelterlake.sources.raw import read_snapshot
+from shelterlake.sources.csv_files import CsvScan, inspect_csv, scan_csv
+from shelterlake.sources.files import Entry, Files, literal_path, row_in_task
+from shelterlake.sources.scratch import materialize, scratch_scope, temporary_table
 
-_LANDED_COLUMNS = ", ".join(["dt date", *(f"{name} string" for name in FIELDS)])
+ARCHIVED = "archived"
 
 
-def land_snapshot(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    day: date | None = None,
-    settings: CsvSettings = CsvSettings(),
-) -> None:
-    """Copy a snapshot to the partition ``dt=<day>``, today in UTC by default.
+def land_snapshot(spark: SparkSession, source: str, target: str, day: date | None = None) -> None:
+    """Copy a CSV file to the partition ``dt=<day>``, today in UTC by default.
 
-    It replaces what that partition held and no other. Missing markers become empty fields; all
-    other text is kept as written.
+    It replaces what that partition held and no other. A refused file is an error.
     """
-    land_snapshots(spark, [(source, day or datetime.now(timezone.utc).date())], target, settings)
+    refused = land_snapshots(spark, [(source, day or datetime.now(timezone.utc).date())], target)
+    if refused:
+        raise DataError(f"{source} is refused: {refused[source]}")
 
 
 def land_snapshots(
+    spark: SparkSession, arrivals: Sequence[tuple[str, date]], target: str
+) -> dict[str, str]:
+    """Land ``(source, day)`` pairs as if one after another, and return why any were refused.
+
+    An absent source stops them all. Of a day's sound files only the last is written, since it
+    would replace the others.
+    """
+    files = Files(spark)
+    with scratch_scope(spark):
+        scan = _scan(spark, [files.entry(source) for source, _ in arrivals])
+        widest = dict(scan.records.groupBy("source").agg(F.max(F.size("cells"))).collect())
+        refused, last_of_day = {}, {}
+        for number, ((source, day), table) in enumerate(zip(arrivals, scan.tables, strict=True)):
+            if table.problem or not table.header:
+                refused[source] = table.problem or NO_HEADER
+            elif widest.get(number, 0) > len(table.header):
+                refused[source] = LONG_RECORDS
+            else:
+                last_of_day[day] = number, day, table.header
+
+        days = local_frame(spark, last_of_day.values(), "source int, dt date, header array<string>")
+        days = days.withColumn("header", join_fields(F.col("header")))
+        records = scan.records.join(days, "source").withColumn("line", _written(F.col("cells")))
+        lines = records.drop("cells").unionByName(days, allowMissingColumns=True)
+        # A day's row without a line sorts first. It and each task's first row begin a part.
+        heading = F.when(F.isnull("line") | (F.col("number") == 0), F.col("header"))
+        ordered = lines.orderBy("dt", "row_id").withColumn("number", row_in_task())
+        _replacing(ordered.select("dt", F.concat_ws("\n", heading, "line")), "dt").text(target)
+    return refused
+
+
+def read_landed(
     spark: SparkSession,
-    arrivals: Sequence[tuple[str, date]],
     target: str,
-    settings: CsvSettings = CsvSettings(),
-) -> None:
-    """Land ``(source, day)`` pairs as if one after another; an absent source stops them all.
+    columns: Sequence[str] = FIELDS,
+    days: Sequence[date] | None = None,
+) -> DataFrame:
+    """``dt`` and the named columns as text, null where a day lacks one; by default of all days."""
+    files = Files(spark)
+    names = ["dt=*"] if days is None else [f"dt={day}" for day in days]
+    rows = _scan(spark, [entry for name in names for entry in files.matches(target, name)])
+    return rows.columns(columns).select(F.expr("date(substr(snapshot_file, 4)) AS dt"), *columns)
+
+
+def archive_uploads(uploads: DataFrame, target: str) -> DataFrame:
+    """Write each upload to ``dt=<day of arrival>/snapshot_file=<name>``, replacing only that.
 
-    A day's last snapshot would replace its earlier ones, so only that one is copied.
+    Returns each file's ``outcome``: ``archived``, or why it was refused.
     """
+    parsed = uploads.select(
+        utc_date(F.col("arrived_at")).alias("dt"),
+        "snapshot_file",
+        F.transform(split_records(F.col("csv_text")), split_fields).alias("records"),
+    )
+    outcome = (
+        F.when(F.size("records") == 0, NO_HEADER)
+        .when(F.expr("exists(records, cells -> size(cells) > size(records[0]))"), LONG_RECORDS)
+        .otherwise(ARCHIVED)
+    )
+    lines = F.transform(
+        "records", lambda cells, n: F.when(n == 0, join_fields(cells)).otherwise(_written(cells))
+    )
+    judged = parsed.withColumns({"outcome": outcome, "text": F.array_join(lines, "\n")})
+    with temporary_table(judged.drop("records")) as files:
+        sound = files.where(F.col("outcome") == ARCHIVED).drop("outcome")
+        tasks = uploads.sparkSession.sparkContext.defaultParallelism
+        _replacing(sound.repartition(tasks, "snapshot_file"), "dt", "snapshot_file").text(target)
+        return materialize(files.drop("text"))
+
+
+def read_archive(spark: SparkSession, target: str) -> DataFrame:
+    """One row per archived file, record and column. A filter on ``dt`` reads only those days."""
+    layout = "value string, dt date, snapshot_file string"
+    files = local_frame(spark, [], layout)
+    if Files(spark).last_match(target, "dt=*"):
+        files = spark.read.schema(layout).text(literal_path(target), wholetext=True)
+    text = F.col("value")
+    records = files.withColumn("header", split_fields(first_record(text))).select(
+        "dt", "snapshot_file", "header", F.posexplode(split_records(text)).alias("number", "record")
+    )
+    return (
+        records.where("number > 0")
+        .withColumn("cells", split_fields(F.col("record")))
+        .select("*", F.posexplode("header").alias("place", "column_name"))
+        .selectExpr(
+            "dt",
+            "nvl(snapshot_file, '') AS snapshot_file",
+            "bigint(number) AS record_no",
+            "place + 1 AS column_no",
+            "column_name",
+            "nullif(get(cells, place), '') AS field_value",
+        )
+    )
+
+
+def _scan(spark: SparkSession, entries: Sequence[Entry]) -> CsvScan:
     files = Files(spark)
-    last_of_day = {day: files.entry(source) for source, day in arrivals}
+    return scan_csv(spark, map_concurrently(spark, lambda one: inspect_csv(files, one), entries))
 
-    def land(day: date) -> None:
-        rows = without_markers(read_snapshot(spark, last_of_day[day], settings).select(*FIELDS))
-        csv_writer(rows).mode("overwrite").save(f"{target}/dt={day.isoformat()}")
 
-    map_concurrently(spark, land, last_of_day)
+def _written(cells: Column) -> Column:
+    return join_fields(F.transform(cells, null_if_missing))
 
 
-def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    """``dt`` and the 14 fields as text. A filter on ``dt`` reads only the days that it names."""
-    if not Files(spark).exists(target):
-        return local_frame(spark, [], _LANDED_COLUMNS)
-    landed = spark.read.options(**READ_OPTIONS).csv(literal_path(target), schema=_LANDED_COLUMNS)
-    return landed.select("dt", *FIELDS)
+def _replacing(lines: DataFrame, *partition: str) -> DataFrameWriter:
+    """A writer that replaces only the partitions that it writes, and never splits a task's file."""
+    writer = lines.write.partitionBy(*partition).mode("overwrite")
+    return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)

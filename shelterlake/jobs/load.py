@@ -54,7 +54,8 @@ class StagedLoad:
     def commit(self, loaded_at: datetime | None = None) -> LoadReport:
         """Record the accepted files in the ledger, creating it if need be, and publish."""
         if self.accepted is not None:
-            self.draft.insert_new(LEDGER, ledger_entries(self.accepted, self.order, loaded_at))
+            entries = ledger_entries(self.accepted, self.order, self.draft.ledger, loaded_at)
+            self.draft.insert_new(LEDGER, entries)
         self.draft.create_if_missing(LEDGER)
         self.draft.publish()
         log.info("Rows loaded: %s", self.report.rows or "none")
@@ -99,13 +100,16 @@ def select_outcome(outcomes: DataFrame, wanted: str) -> DataFrame | None:
 
 
 def ledger_entries(
-    accepted: DataFrame, order: Sequence[str], loaded_at: datetime | None = None
+    accepted: DataFrame, order: Sequence[str], ledger: DataFrame, loaded_at: datetime | None = None
 ) -> DataFrame:
     """One ledger row per accepted file, such that the last one applied is the latest load.
 
     Equal load times are decided by name, so in any other order the last file is a microsecond late.
+    The default time is now, or just after the ledger's last if another clock has run ahead.
     """
     micros = F.unix_micros(F.lit(loaded_at or datetime.now(timezone.utc)))
+    if loaded_at is None:
+        micros = F.greatest(micros, ledger.agg(F.max(F.unix_micros("loaded_at"))).scalar() + 1)
     if tuple(order) != BY_NAME:
         last_file = accepted.agg(F.max_by("snapshot_file", F.struct(*order))).scalar()
         micros += (F.col("snapshot_file") == last_file).cast("bigint")

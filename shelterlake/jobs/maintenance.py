@@ -1,4 +1,4 @@
-"""Looking after a warehouse: cloning, resetting, bucketing, compacting and a stored report."""
+"""Looking after a warehouse: copying, resetting, bucketing, compacting and a stored report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from shelterlake.schemas import (
     REFUSED_SNAPSHOTS,
     STAR,
     WAREHOUSE,
+    WATCHER,
     Table,
 )
 from shelterlake.session import map_concurrently
-from shelterlake.sources.store import TableStore
-from shelterlake.sources.tables import ParquetTables
+from shelterlake.sources.files import Files
+from shelterlake.sources.store import OWN_FOLDERS, TableStore
+from shelterlake.sources.tables import Tables
 
 TYPE_TREND = Table(
     "animals_by_type_by_day",
@@ -28,42 +30,49 @@ TYPE_TREND = Table(
 )
 
 
-def clone_warehouse(source: ParquetTables, root: str) -> TableStore:
-    """A new warehouse at ``root`` that starts with the five tables of ``source``.
-
-    No data is copied. The clone reads the source's files until a load rewrites a table, and
-    never changes them.
-    """
+def copy_warehouse(source: Tables, root: str, buckets: int | None = None) -> TableStore:
+    """A new warehouse at ``root`` with the five tables of ``source``; see ``bucket_animals``."""
     warehouse = TableStore(source.spark, root)
-    draft = warehouse.begin()
-    if draft.locations:
-        raise FileExistsError(f"{root} already holds tables")
-    draft.adopt(source, WAREHOUSE)
-    draft.publish()
+    with warehouse.change() as draft:
+        if draft.locations:
+            raise FileExistsError(f"{root} already holds tables")
+        if buckets:
+            draft.buckets[ANIMALS.name] = buckets
+        map_concurrently(source.spark, lambda table: draft.replace(table, source[table]), WAREHOUSE)
     return warehouse
 
 
 def reset_warehouse(warehouse: TableStore) -> None:
     """Drop the views and tables, and create the five warehouse tables again, empty.
 
-    The ledger is emptied too, or old files would be skipped although their rows are gone.
+    The ledger and the watcher's progress go too, or old files would be skipped although their
+    rows are gone. The files of the old rows stay on disk; ``superseded_folders`` lists them.
     """
-    drop_views(warehouse.spark)
-    draft = warehouse.begin()
-    for table in (*WAREHOUSE, QUARANTINE, REFUSED_SNAPSHOTS, TYPE_TREND):
-        draft.drop(table)
-    map_concurrently(warehouse.spark, draft.create_if_missing, WAREHOUSE)
-    draft.publish()
+    drop_views(warehouse)
+    with warehouse.change() as draft:
+        for table in (*WAREHOUSE, QUARANTINE, REFUSED_SNAPSHOTS, WATCHER, TYPE_TREND):
+            draft.drop(table)
+        map_concurrently(warehouse.spark, draft.create_if_missing, WAREHOUSE)
+
+
+def superseded_folders(store: TableStore) -> list[str]:
+    """The store's own folders that no table uses any longer, as input for a retention policy."""
+    files, current = Files(store.spark), store.current().locations
+    if not current:
+        raise FileNotFoundError(f"{store.root} holds no tables")
+    used = {files.qualified(folder) for folders in current.values() for folder in folders}
+    return [own.path for own in files.matches(store.root, OWN_FOLDERS) if own.path not in used]
 
 
 def bucket_animals(warehouse: TableStore, buckets: int) -> None:
     """Store the animals in buckets by pet id from now on, at the cost of one full rewrite.
 
     A load that is too large to broadcast then shuffles only its own rows, never the stored ones.
-    Aim for a few gigabytes per bucket; every load writes up to one file into each.
+    Aim for a few gigabytes per bucket; a load writes up to one file per date into each.
     """
     with warehouse.change() as draft:
-        draft.bucket(ANIMALS, buckets)
+        draft.buckets[ANIMALS.name] = buckets
+        draft.replace(ANIMALS, draft.animals)
 
 
 def compact_dimensions(warehouse: TableStore) -> None:

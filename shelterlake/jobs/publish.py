@@ -1,25 +1,58 @@
-"""Making the warehouse and its reporting views available to SQL in the current session."""
-
-from typing import Literal
+"""Making the warehouse and its reporting views available to SQL, for one session or for good."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelterlake.operators.joins import union_all
+from shelterlake.reports.stored_views import (
+    TWO_WAY_VIEWS,
+    VIEW_NAMES,
+    Latest,
+    require_meaning,
+    view_queries,
+)
 from shelterlake.reports.views import VIEWS
-from shelterlake.schemas import WAREHOUSE
+from shelterlake.schemas import WAREHOUSE, Table
+from shelterlake.session import local_frame
+from shelterlake.sources.files import Files, literal_path
+from shelterlake.sources.store import POINTER, TableStore
 from shelterlake.sources.tables import Tables
 
-# Each of these exists with the suffixes _by_date and _by_load, and bare as one of the two.
-TWO_WAY_VIEWS = ("v_latest_animals", "v_latest_available_animals", "v_latest_adopted_animals")
+# The catalog schemas in which a warehouse has published its views.
+VIEW_SCHEMAS = Table("view_schemas", {"name": "string"}, key=("name",))
+
+
+def publish_views(warehouse: TableStore, schema: str, latest: Latest = "date") -> None:
+    """Create or replace lasting views of the five tables and the reports in a catalog schema.
+
+    Every session that shares the catalog can query them; with a metastore, that includes other
+    applications. They read the warehouse's pointer whenever they are queried, so they show each
+    finished load and no unfinished one. ``latest`` is as for ``register_views``.
+    """
+    reports = view_queries(latest, text_type="STRING", quote="`")
+    with warehouse.change() as draft:
+        for table in WAREHOUSE:
+            draft.create_if_missing(table)
+        draft.insert_new(VIEW_SCHEMAS, local_frame(draft.spark, [(schema,)], VIEW_SCHEMAS.ddl))
+
+    # A view resolves names in the schema that was current when it was made.
+    session = warehouse.spark.newSession()
+    root = Files(session).qualified(warehouse.root)
+    creation = f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {{folder}}"
+    session.sql(creation, folder=f"{root}/_views")
+    session.sql(f"USE {_quoted(schema)}")
+    tables = {table.name: _current_rows(literal_path(root), table) for table in WAREHOUSE}
+    for name, query in (tables | reports).items():
+        session.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def register_views(warehouse: Tables, latest: Literal["date", "load"] = "date") -> None:
-    """Create or replace the reporting views. Repeat it after a load to show the new state.
+def register_views(warehouse: Tables, latest: Latest = "date") -> None:
+    """Create or replace the reporting views for this session, over the tables as they are now.
 
     ``latest`` says what the three names without a suffix mean: the greatest snapshot date, or
     the most recently loaded file.
     """
-    if latest not in ("date", "load"):
-        raise ValueError(f"latest must be 'date' or 'load', not {latest!r}")
+    require_meaning(latest)
     for name, view in VIEWS.items():
         view(warehouse).createOrReplaceTempView(name)
     for name in TWO_WAY_VIEWS:
@@ -27,18 +60,51 @@ def register_views(warehouse: Tables, latest: Literal["date", "load"] = "date")
 
 
 def register_tables(warehouse: Tables) -> None:
-    """Make the five warehouse tables available under their own names."""
+    """Make the five warehouse tables available to this session under their own names."""
     for table in WAREHOUSE:
         warehouse[table].createOrReplaceTempView(table.name)
 
 
-def drop_views(spark: SparkSession) -> None:
-    """Drop the reporting views, if they exist."""
-    for name in (*TWO_WAY_VIEWS, *VIEWS):
+def drop_views(warehouse: TableStore) -> None:
+    """Drop the session's reporting views and those that the warehouse published, if any."""
+    spark, tables = warehouse.spark, warehouse.current()
+    for name in reversed(VIEW_NAMES):
         spark.catalog.dropTempView(name)
+    for (schema,) in tables[VIEW_SCHEMAS].collect() if VIEW_SCHEMAS in tables else ():
+        for name in (*reversed(VIEW_NAMES), *(table.name for table in WAREHOUSE)):
+            spark.sql(f"DROP VIEW IF EXISTS {_quoted(schema)}.{name}")
 
 
 def view_sizes(spark: SparkSession) -> DataFrame:
     """``view_name`` and ``n_rows`` of each registered view, as SQL sees it."""
     counts = [f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}" for name in VIEWS]
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def view_totals(spark: SparkSession, schema: str) -> DataFrame:
+    """What the published views serve: ``view_name``, ``snapshot_date``, ``label`` and ``total``.
+
+    Views of counts give their own rows. The others are counted per date and file.
+    """
+
+    def totals(name: str) -> DataFrame:
+        rows = spark.sql(f"SELECT * FROM {_quoted(schema)}.{name}")
+        if "snapshot_file" in rows.columns:
+            rows = rows.groupBy("snapshot_date", "snapshot_file").count()
+        elif "snapshot_date" not in rows.columns:
+            rows = rows.select(F.lit(None).cast("date"), "*")
+        return rows.select(F.lit(name), "*").toDF("view_name", "snapshot_date", "label", "total")
+
+    return union_all(map(totals, VIEWS))
+
+
+def _current_rows(root: str, table: Table) -> str:
+    listed = f"from_json(value, 'tables map<string, array<string>>').tables['{table.name}']"
+    return f"""
+        SELECT {", ".join(table.columns)} FROM parquet.{_quoted(f"{root}/{table.name}")}
+        WHERE concat('{table.name}/write=', write, '/day=', day) IN (
+            SELECT explode({listed}) FROM text.{_quoted(f"{root}/{POINTER}")})"""
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -14,10 +14,9 @@ from shelterlake.operators.constraints import missing_from_header, row_counts
 from shelterlake.operators.dimensions import Star, normalize_snapshot
 from shelterlake.schemas import ANIMALS, BREEDS, DIMENSIONS, FIELDS, PET_TYPES, SHELTERS
 from shelterlake.session import map_concurrently
-from shelterlake.sources.csv_files import CsvSettings
 from shelterlake.sources.curated import batch_folder, write_curated, write_curated_batches
 from shelterlake.sources.files import Files
-from shelterlake.sources.raw import pick_snapshot, read_snapshot, read_snapshots
+from shelterlake.sources.raw import malformed_files, pick_snapshot, read_snapshot, read_snapshots
 from shelterlake.sources.scratch import materialize, temporary_table
 
 OnFraction = Literal["error", "null"]
@@ -49,7 +48,6 @@ def transform_snapshot(
     snapshot: str | None = None,
     on_fraction: OnFraction = "error",
     missing_as: str | None = None,
-    settings: CsvSettings = CsvSettings(),
 ) -> TransformReport:
     """Transform ``snapshot``, or the raw folder's last one by name, into Parquet and CSV tables.
 
@@ -57,7 +55,7 @@ def transform_snapshot(
     an age is a fraction or beyond 64 bits, unless ``on_fraction`` lets such ages become null.
     """
     entry = pick_snapshot(spark, raw_folder, snapshot)
-    records = read_snapshot(spark, entry, settings.flagging())
+    records = read_snapshot(spark, entry)
     with temporary_table(parse_and_flag(records, missing_as)) as rows:
         found = rows.agg(
             *repair_counts(),
@@ -79,24 +77,21 @@ def transform_snapshots(
     snapshots: Sequence[str],
     batch_root: str,
     with_csv: bool = False,
-    settings: CsvSettings = CsvSettings(),
 ) -> DataFrame:
     """Transform the snapshots at these paths, each into a curated batch named after it.
 
     All of them go through one scan and one write per table; fractional ages become null. The
     result has one row per file with its ``missing_columns`` and its rows per table. A file that
-    lacks columns, or has a record with too many fields, writes nothing and has null counts.
+    lacks columns, cannot be read or has a record with too many fields writes nothing and has
+    null counts.
     """
     files = Files(spark)
-    entries = [files.entry(path) for path in snapshots]
-    if len({entry.name for entry in entries}) < len(entries):
-        raise DataError("Snapshots are known by their base names, which must differ")
-    raw = read_snapshots(spark, entries, settings.flagging())
+    raw = read_snapshots(spark, [files.entry(path) for path in snapshots])
     listing = raw.files.select(
         "snapshot_file", missing_from_header(F.col("header_names"), FIELDS).alias("missing_columns")
     )
     with temporary_table(repair_adoptions(parse_and_flag(raw.rows))) as rows:
-        is_sound = ~F.col("snapshot_file").isin(_files_with_long_records(rows))
+        is_sound = ~F.col("snapshot_file").isin(list(malformed_files(raw.files, rows)))
         batched = rows.where(is_sound).withColumn("batch_id", F.col("snapshot_file"))
         star = normalize_snapshot(batched, by=["batch_id"])
         dimensions = map_concurrently(spark, lambda table: materialize(star[table]), DIMENSIONS)
@@ -110,13 +105,6 @@ def transform_snapshots(
     return report
 
 
-def _files_with_long_records(rows: DataFrame) -> list[str]:
-    found = rows.where("too_long").select("snapshot_file").distinct().collect()
-    for row in found:
-        log.warning("%s has records with too many fields", row.snapshot_file)
-    return [row.snapshot_file for row in found]
-
-
 def _with_counts(listing: DataFrame, counts: DataFrame, is_sound: Column) -> DataFrame:
     was_written = is_sound & (F.col("missing_columns") == "")
     per_file = counts.groupBy(F.col("batch_id").alias("snapshot_file")).agg(

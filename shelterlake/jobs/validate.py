@@ -3,17 +3,19 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelterlake.errors import DataError
 from shelterlake.operators.constraints import missing_columns
 from shelterlake.schemas import STAR
 from shelterlake.session import local_frame
-from shelterlake.sources.csv_files import count_records, inspect_csv
+from shelterlake.sources.csv_files import inspect_csv, scan_csv
 from shelterlake.sources.curated import LAYOUT, table_path
 from shelterlake.sources.files import Files
 
-_FINDING_COLUMNS = "batch_id string, table_name string, path string, missing_columns string"
+_REPORT_COLUMNS = (
+    "batch_id string, table_name string, present boolean, missing_columns string, "
+    "row_count bigint, passed boolean, batch_passed boolean"
+)
 
 
 def validate_curated(
@@ -23,31 +25,30 @@ def validate_curated(
 
     ``folders`` maps batch ids to curated folders. Every table is looked at, whatever is wrong
     with the others; with ``fail``, one error then names all batches that did not pass. Headers
-    are read one by one, and the records of all tables are counted in a single scan.
+    are read one by one, and the records of all tables are counted in a single scan. A table that
+    cannot be read to its end has no row count and does not pass.
     """
     files = Files(spark)
-    findings, present = [], []
-    for batch_id, folder in folders.items():
-        for table in STAR:
-            path = table_path(folder, table, "csv", layout)
-            if files.exists(path):
-                found = inspect_csv(files, files.entry(path))
-                present.append(found)
-                lacking = ",".join(missing_columns(found.header, table.columns))
-                findings.append((batch_id, table.name, found.entry.path, lacking))
-            else:
-                findings.append((batch_id, table.name, None, None))
-
-    failed = sorted({batch_id for batch_id, _, _, lacking in findings if lacking != ""})
+    paths = {
+        (batch_id, table): table_path(folder, table, "csv", layout)
+        for batch_id, folder in folders.items()
+        for table in STAR
+    }
+    present = [key for key, path in paths.items() if files.exists(path)]
+    scan = scan_csv(spark, [inspect_csv(files, files.entry(paths[key])) for key in present])
+    counts = dict(scan.records.groupBy("source").count().collect())
+
+    findings = dict.fromkeys(paths, (False, None, None, False))
+    for number, ((batch_id, table), found) in enumerate(zip(present, scan.tables, strict=True)):
+        lacking = ",".join(missing_columns(found.header, table.columns))
+        rows = None if found.problem else counts.get(number, 0)
+        findings[batch_id, table] = True, lacking, rows, not (lacking or found.problem)
+
+    failed = {batch_id for (batch_id, _), (*_, passed) in findings.items() if not passed}
     if fail and failed:
-        raise DataError(f"Curated batches lack tables or columns: {', '.join(failed)}")
-    report = local_frame(spark, findings, _FINDING_COLUMNS)
-    return report.join(count_records(spark, present), "path", "left").select(
-        "batch_id",
-        "table_name",
-        F.col("path").isNotNull().alias("present"),
-        "missing_columns",
-        "row_count",
-        F.col("missing_columns").eqNullSafe("").alias("passed"),
-        (~F.col("batch_id").isin(failed)).alias("batch_passed"),
-    )
+        raise DataError(f"Curated batches lack tables or columns: {', '.join(sorted(failed))}")
+    report = [
+        (batch_id, table.name, *finding, batch_id not in failed)
+        for (batch_id, table), finding in findings.items()
+    ]
+    return local_frame(spark, report, _REPORT_COLUMNS)

@@ -19,6 +19,8 @@ LOADABLE = "loadable"
 LOADED = "loaded"
 SKIPPED = "skipped"
 IGNORED = "ignored"
+LONG_RECORDS = "long_records"
+NO_HEADER = "no_header"
 
 
 def refusals(outcomes: DataFrame) -> DataFrame:
@@ -33,6 +35,7 @@ def file_outcomes(
 
     ``ignored``: its name is off the snapshot pattern, unless ``any_name`` is set.
     ``skipped``: the ledger has its name, whatever it contains now.
+    ``unreadable``, ``unclosed_quote``: its reader found this ``problem``, if files have one.
     ``missing_columns``: its header lacks one of the 14 fields.
     ``long_records``: a record outruns the header, if the rows have a ``too_long`` flag.
     ``bad_age``, ``bad_date``, ``bad_id``: an age that cannot be stored, not exactly one
@@ -41,6 +44,7 @@ def file_outcomes(
     ``flagged`` holds the files' rows as ``parse_and_flag`` returns them.
     """
     too_long = "too_long" if "too_long" in flagged.columns else F.lit(False)
+    problem = F.col("problem") if "problem" in files.columns else F.lit(None)
     contents = flagged.groupBy("snapshot_file").agg(
         F.count("*").alias("n_rows"),
         sole_value("snapshot_date"),
@@ -51,8 +55,9 @@ def file_outcomes(
     outcome = (
         F.when(~(is_snapshot_name(F.col("snapshot_file")) | any_name), IGNORED)
         .when(F.col("in_ledger"), SKIPPED)
+        .when(problem.isNotNull(), problem)
         .when(missing_from_header(F.col("header_names"), FIELDS) != "", "missing_columns")
-        .when(F.col("too_long"), "long_records")
+        .when(F.col("too_long"), LONG_RECORDS)
         .when(F.col("bad_age"), "bad_age")
         .when(F.col("snapshot_date").isNull(), "bad_date")
         .when(F.col("bad_id"), "bad_id")

@@ -52,12 +52,22 @@ def upsert(
     """Insert new keys and overwrite, even with null, the batch's columns for known ones.
 
     Columns that the batch lacks keep their values, or are null for a new key. Where the batch
-    repeats a key, its last row by ``order`` counts. Nothing is deleted.
+    repeats a key, its last row by ``order`` counts. Nothing is deleted. If Spark finds the batch
+    small, the stored rows are scanned but not shuffled.
     """
-    sent = [name for name in target.columns if name in batch.columns and name not in keys]
-    incoming = keep_last(batch, keys, order).select(*keys, F.struct(*sent).alias("_sent"))
-    values = {name: F.expr(f"IF(_sent IS NULL, `{name}`, _sent.`{name}`)") for name in sent}
-    return target.join(incoming, list(keys), "full").withColumns(values).select(*target.columns)
+    untouched = target.join(batch.select(*keys), list(keys), "left_anti")
+    return upserted_rows(target, batch, keys, order).unionByName(untouched)
+
+
+def upserted_rows(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The rows that ``upsert`` inserts or changes. Only stored rows with their keys are joined."""
+    unsent = [name for name in target.columns if name not in batch.columns]
+    rows = keep_last(batch, keys, order)
+    if unsent:
+        rows = rows.join(with_keys(target.select(*keys, *unsent), batch, keys), list(keys), "left")
+    return rows.select(*target.columns)
 
 
 def insert_if_absent(

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelterlake.jobs.maintenance import clone_warehouse
+from shelterlake.jobs.maintenance import copy_warehouse
 from shelterlake.operators.dimensions import Star
 from shelterlake.schemas import ANIMALS, RAW_FILES, RAW_ROWS, UPLOADS
 from shelterlake.sources.curated import read_curated, table_path
+from shelterlake.sources.files import Files
 from shelterlake.sources.parquet import scan_parquet
 from shelterlake.sources.raw import RawSnapshots
 from shelterlake.sources.scratch import scratch_path
@@ -13,6 +14,7 @@ from shelterlake.sources.store import TableStore
 from shelterlake.sources.tables import open_folder
 
 CURATED_LAYOUT = "curated_{table}.{format}"
+BUCKET_BYTES = 128 * 2**20
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +45,7 @@ def curated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
-    """A clone of the folder's warehouse that a job is free to change."""
-    return clone_warehouse(open_folder(spark, data_dir), scratch_path(spark, "warehouse"))
+    """A bucketed copy of the folder's warehouse that a job is free to change."""
+    source = open_folder(spark, data_dir)
+    size = sum(map(Files(spark).total_size, source.locations[ANIMALS.name]))
+    return copy_warehouse(source, scratch_path(spark, "warehouse"), 2 + size // BUCKET_BYTES)

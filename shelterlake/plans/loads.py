@@ -1,4 +1,4 @@
-"""The jobs that change a warehouse, each run on a clone of the one in a data folder."""
+"""The jobs that change a warehouse, each run on a copy of the one in a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelterlake.jobs import corrections, maintenance
 from shelterlake.jobs.backfill import load_uploads, stage_snapshots
 from shelterlake.jobs.export import export_snapshot
-from shelterlake.jobs.load import load_curated
+from shelterlake.jobs.land import ARCHIVED, archive_uploads, read_archive
+from shelterlake.jobs.load import load_curated, select_outcome
 from shelterlake.operators.admission import LOADABLE
 from shelterlake.operators.constraints import row_counts
 from shelterlake.operators.dimensions import with_labels
@@ -43,6 +44,13 @@ def load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(warehouse.current().star)
 
 
+def archive_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every upload that could be archived, read back from the archive."""
+    archive = scratch_path(spark, "archive")
+    select_outcome(archive_uploads(uploads(spark, data_dir), archive), ARCHIVED)
+    return read_archive(spark, archive)
+
+
 def backfill_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled animals after a backfill that sets bad rows aside and loads the rest."""
     warehouse = scratch_warehouse(spark, data_dir)
@@ -83,10 +91,11 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = row_counts({table.name: tables[table] for table in WAREHOUSE})
         return counts.withColumnRenamed("n_rows", column)
 
-    layouts = [
-        (name, ",".join(map(":".join, sorted(scan_parquet(spark, path).dtypes))))
-        for name, (path,) in after.locations.items()
-    ]
+    def layout(name: str) -> tuple[str, str]:
+        stored = scan_parquet(spark, f"{warehouse.root}/{name}").drop("write", "day")
+        return name, ",".join(map(":".join, sorted(stored.dtypes)))
+
+    layouts = map(layout, after.locations)
     return (
         counted(before, "rows_before")
         .join(counted(after, "rows_after"), "table_name")
@@ -97,7 +106,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_warehouse_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse written as a CSV snapshot and read back as text."""
     path = export_snapshot(open_folder(spark, data_dir), scratch_path(spark, "export"))
-    return read_snapshot(spark, Files(spark).entry(path)).drop("row_id")
+    return read_snapshot(spark, Files(spark).entry(path)).drop("row_id", "too_long")
 
 
 def compact_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

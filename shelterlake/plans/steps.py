@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from shelterlake.jobs.backfill import stage_snapshots
 from shelterlake.jobs.corrections import storable_facts
-from shelterlake.jobs.generate import mock_rows
 from shelterlake.jobs.load import load_curated
 from shelterlake.operators import cleaning, constraints, dimensions, merge
 from shelterlake.operators.admission import file_outcomes
-from shelterlake.operators.filters import keep_where, latest_date, latest_file, unloaded
+from shelterlake.operators.filters import keep_where, latest_file, unloaded
 from shelterlake.plans.inputs import (
     curated_batches,
     curated_facts,
@@ -25,12 +24,6 @@ from shelterlake.sources.uploads import upload_snapshots
 _LOAD_ORDER = ("batch_id", "row_id")
 
 
-def generate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mock raw snapshot as large as the warehouse and of its latest date, for load tests."""
-    animals = open_folder(spark, data_dir).animals
-    return mock_rows(animals, F.col("pet_id"), latest_date(animals))
-
-
 def unloaded_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog: raw rows per file that the ledger lacks."""
     per_file = raw_rows(spark, data_dir).groupBy("snapshot_file").agg(F.count("*").alias("n_rows"))

@@ -1,9 +1,16 @@
 """The reporting views of the warehouse in a data folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelterlake.jobs.publish import register_views, view_sizes
+from shelterlake.jobs.load import load_curated
+from shelterlake.jobs.publish import publish_views, register_views, view_sizes, view_totals
+from shelterlake.plans.inputs import curated_batches, scratch_warehouse
 from shelterlake.reports import views
+from shelterlake.sources.parquet import scan_parquet
+from shelterlake.sources.scratch import scratch_path
 from shelterlake.sources.tables import open_folder
 
 
@@ -76,3 +83,21 @@ def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all views under their SQL names and count the rows that each serves."""
     register_views(open_folder(spark, data_dir))
     return view_sizes(spark)
+
+
+def serve_lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other sessions get from views published once, before and after the waiting batches."""
+    warehouse, schema = scratch_warehouse(spark, data_dir), f"preview_{uuid.uuid4().hex}"
+
+    def served(stage: str) -> DataFrame:
+        totals = view_totals(spark.newSession(), schema).select(F.lit(stage).alias("stage"), "*")
+        totals.write.parquet(path := scratch_path(spark, stage))
+        return scan_parquet(spark, path)
+
+    publish_views(warehouse, schema)
+    try:
+        before = served("before")
+        load_curated(curated_batches(spark, data_dir), warehouse)
+        return before.union(served("after"))
+    finally:
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")

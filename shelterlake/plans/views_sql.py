@@ -1,6 +1,14 @@
 """The results of ``plans.views`` in DuckDB SQL."""
 
-from shelterlake.plans.common_sql import LATEST_BY_DATE, LATEST_BY_LOAD, LATEST_LOAD
+import re
+
+from shelterlake.plans.common_sql import (
+    BATCH_OUTCOMES,
+    LATEST_BY_DATE,
+    LATEST_BY_LOAD,
+    LATEST_LOAD,
+    WITH_BATCHES_LOADED,
+)
 
 V_LATEST_ANIMALS_BY_TYPE = f"""
     SELECT type, count(*) AS total_animals
@@ -63,3 +71,23 @@ PUBLISH_REPORTING_VIEWS = " UNION ALL ".join(
     f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM ({sql})"
     for name, sql in _VIEWS.items()
 )
+
+
+def _totals(name: str, sql: str) -> str:
+    if "total_" not in sql:
+        return f"SELECT '{name}', snapshot_date, snapshot_file, count(*) FROM ({sql}) GROUP BY 2, 3"
+    return f"SELECT '{name}', {'*' if name.endswith('by_day') else 'NULL::DATE, *'} FROM ({sql})"
+
+
+_TOTALS = " UNION ALL ".join(_totals(name, sql) for name, sql in _VIEWS.items())
+_TABLE = r"\b(animals|pet_types|breeds|shelters|loaded_snapshots)\b"
+_TOTALS_AFTER = re.sub(_TABLE, r"new_\1", _TOTALS)
+
+SERVE_LASTING_VIEWS = f"""{WITH_BATCHES_LOADED},
+    new_loaded_snapshots AS MATERIALIZED (
+        FROM loaded_snapshots UNION ALL BY NAME
+        SELECT snapshot_file, snapshot_date,
+            now() + to_seconds(rank() OVER (ORDER BY batch_id)) AS loaded_at
+        FROM {BATCH_OUTCOMES} WHERE outcome = 'loaded')
+    FROM (SELECT 'before', * FROM ({_TOTALS}) UNION ALL SELECT 'after', * FROM ({_TOTALS_AFTER}))
+        AS served(stage, view_name, snapshot_date, label, total)"""

@@ -6,13 +6,14 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, typed columns and the constraints that loads enforce."""
+    """A table's name, typed columns, the constraints that loads enforce, and its stored layout."""
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...]
     not_null: tuple[str, ...] = ()
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -103,6 +104,7 @@ ANIMALS = Table(
     key=("pet_id",),
     not_null=("pet_id",),
     foreign_keys={"type_id": PET_TYPES, "breed_id": BREEDS, "shelter_id": SHELTERS},
+    partition_by="snapshot_date",
 )
 LEDGER = Table(
     "loaded_snapshots",
@@ -117,9 +119,11 @@ WAREHOUSE = (*STAR, LEDGER)
 # Raw rows that were set aside, as they were written, with the reason.
 QUARANTINE = Table("quarantine", {**RAW_ROWS.types, "reason": "string"}, key=RAW_ROWS.key)
 
-# Files that the folder watcher could not load, with the reason as ``outcome``.
+# Files that the folder watcher passes over until they change, with the reason as ``outcome``.
 REFUSED_SNAPSHOTS = Table(
     "refused_snapshots",
     {"snapshot_file": "string", "arrived_at": "timestamp", "outcome": "string"},
     key=("snapshot_file",),
 )
+# The name of the watcher's checkpoint. A reset drops it, so that all files are discovered again.
+WATCHER = Table("watcher", {"checkpoint": "string"}, key=("checkpoint",))

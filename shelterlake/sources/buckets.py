@@ -1,11 +1,11 @@
 """Parquet folders that are bucketed by a table's key, so that joins on it need not shuffle them.
 
-Spark takes a bucket layout only from its catalog. Each folder is therefore registered as an
-external table for just as long as it takes to write it or to plan a scan of it.
+Spark takes a bucket layout only from its catalog. The folders are therefore registered as an
+external table for just as long as it takes to write or to join them.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +18,29 @@ _GLOB_OPTION = "__globPaths__"
 
 
 def write_bucketed(rows: DataFrame, table: Table, folder: str, buckets: int) -> None:
-    """Write one file per bucket. Rows that already lie in these buckets are not shuffled."""
+    """Write a file per ``day`` and bucket. Rows that already lie in these buckets stay there."""
     spark = rows.sparkSession
     writer = rows.repartition(buckets, *table.key).write.bucketBy(buckets, *table.key)
     writer = writer.option("path", Files(spark).qualified(folder)).option(_GLOB_OPTION, False)
     with _catalog_name(spark) as name:
-        writer.saveAsTable(name, "parquet")
+        writer.saveAsTable(name, "parquet", partitionBy="day")
 
 
-def read_bucketed(spark: SparkSession, table: Table, folder: str, buckets: int) -> DataFrame:
-    """Read what ``write_bucketed`` wrote. Any other reader sees ordinary Parquet files."""
+@contextmanager
+def read_bucketed(
+    spark: SparkSession, table: Table, folders: Sequence[str], buckets: int
+) -> Iterator[DataFrame]:
+    """One scan of day folders that ``write_bucketed`` wrote, for use within the block."""
+    paths = {f"path{n}": path for n, path in enumerate(map(Files(spark).qualified, folders))}
+    partitions = (f"PARTITION (folder = '{key}') LOCATION {{{key}}}" for key in paths)
     with _catalog_name(spark) as name:
         statement = f"""
             CREATE TABLE {name} ({table.ddl}) USING parquet OPTIONS ('{_GLOB_OPTION}' = false)
-            CLUSTERED BY ({", ".join(table.key)}) INTO {buckets} BUCKETS LOCATION {{folder}}"""
-        spark.sql(statement, folder=Files(spark).qualified(folder))
-        return spark.table(name)
+            PARTITIONED BY (folder string)
+            CLUSTERED BY ({", ".join(table.key)}) INTO {buckets} BUCKETS LOCATION {{path0}}"""
+        spark.sql(statement, **paths)
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}", **paths)
+        yield spark.table(name)
 
 
 @contextmanager

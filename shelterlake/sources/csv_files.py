@@ -1,36 +1,35 @@
 """CSV tables on disk, read by the names in their own headers.
 
 A table is one file, or a folder of ``part-*`` files that each repeat the header, as Spark writes
-them. Small files and parts go to Spark's reader, one per task. A large file is spread over many
-tasks by ``large_csv``.
+them. Files may be compressed, as their extension says. One rule holds at every size: LF or CRLF
+ends a record, and empty lines are skipped. Spark's CSV source cannot keep it, since it takes one
+kind of line end per file and gives a file with quoted line breaks to a single task.
 """
 
 import csv
-from collections import defaultdict
+import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import count
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException, PySparkException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shelterlake.errors import DataError
-from shelterlake.functions.csv_text import first_record, split_fields
-from shelterlake.operators.constraints import require_columns
-from shelterlake.operators.joins import union_all
+from shelterlake.functions.csv_text import split_fields
 from shelterlake.session import local_frame
-from shelterlake.sources.files import Entry, Files, literal_path, position_in_file
-from shelterlake.sources.large_csv import read_records
+from shelterlake.sources.csv_lines import join_lines, numbered_lines, quoted_stretches
+from shelterlake.sources.files import Entry, Files
+from shelterlake.sources.scratch import materialize
+
+UNREADABLE = "unreadable"
+UNCLOSED_QUOTE = "unclosed_quote"
 
 # Quotes are doubled and backslashes are ordinary; padding stays; null and "" are empty fields.
-# Left unset, charToEscapeQuoteEscaping would be the NUL character, which is then lost in quotes.
-READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -40,116 +39,122 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The numbers in a name such as part-00007-<job>-c002.csv, and where they go in a row id: the
-# task that wrote the part, and the part's turn within that task.
-_PART_NUMBERS = {"^part-([0-9]+)": 43, "[-.]c([0-9]+)[.]": 33}
-# The column in which Spark keeps the text of a record with too few or too many fields.
-_RAGGED = "_ragged_record"
+_LINES = (
+    "file_path string, position long, line string, opens boolean, stays_open boolean, "
+    "has_text boolean"
+)
+_PARTS = "file_path string, header_at long, first_id long, source int"
+# A row id is the number of the part followed by this many bits for the position in it.
+_POSITION_BITS = 43
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class CsvSettings:
-    """How to read CSV files.
 
-    A file of more than ``large_bytes`` is read by many tasks, at the price of a shuffle. Turn
-    ``multi_line`` off if no field holds a line break; all files are then split for free.
-    ``strict`` fails on a record with too few or too many fields, which otherwise is padded with
-    null or cut short. ``flag_long`` adds a column ``too_long`` that shows the latter.
-    """
+@dataclass(frozen=True)
+class CsvTable:
+    """A CSV file or folder, its header if it has one, and any ``problem`` that spoils it."""
 
-    multi_line: bool = True
-    strict: bool = False
-    large_bytes: int = 512 * 2**20
-    flag_long: bool = False
+    entry: Entry
+    header: tuple[str, ...] | None = None
+    problem: str | None = None
 
-    def flagging(self) -> "CsvSettings":
-        """The same with ``flag_long``, for jobs that must not store fields that have shifted."""
-        return replace(self, flag_long=True)
+    def require_sound(self) -> None:
+        if self.problem:
+            raise DataError(f"{self.entry.path} is refused: {self.problem}")
 
 
 @dataclass(frozen=True)
-class CsvTable:
-    """A CSV file or folder, with its header (``None`` if it has none) and the header's line end.
+class CsvScan:
+    """Tables and the data ``records`` of those without a problem.
 
-    ``mixed_ends`` says that the next line ends in another way.
+    A record has the number of its table as ``source``, a ``row_id`` that rises through the table
+    with gaps, and all its ``cells``, however many.
     """
 
-    entry: Entry
-    header: tuple[str, ...] | None = None
-    line_end: str = "\n"
-    mixed_ends: bool = False
-
-    def is_read_by_lines(self, settings: CsvSettings) -> bool:
-        """Whether Spark's reader would leave a large file to one task, or misread its lines."""
-        if self.entry.is_folder or self.line_end == "\r" or not settings.multi_line:
-            return False
-        return self.mixed_ends or self.entry.size > settings.large_bytes
+    tables: list[CsvTable]
+    records: DataFrame
+
+    def columns(self, names: Sequence[str]) -> DataFrame:
+        """``row_id``, the table's name as ``snapshot_file``, the named fields, and ``too_long``.
+
+        A field that is empty, or that the header or the record lacks, is null. ``too_long`` marks
+        a record with more fields than its header, whose values may have shifted.
+        """
+        layouts = [
+            (number, table.entry.name, len(header), [(*header, n).index(n) for n in names])
+            for number, table in enumerate(self.tables)
+            if (header := table.header)
+        ]
+        columns = "source int, snapshot_file string, width int, at array<int>"
+        known = local_frame(self.records.sparkSession, layouts, columns)
+        return self.records.join(known, "source").selectExpr(
+            "row_id",
+            "snapshot_file",
+            *(
+                f"nullif(get(cells, nullif(at[{n}], width)), '') AS `{name}`"
+                for n, name in enumerate(names)
+            ),
+            "size(cells) > width AS too_long",
+        )
 
 
 def inspect_csv(files: Files, entry: Entry) -> CsvTable:
-    """Read the first record of a table and the line after it, and no more."""
-    source = files.last_match(entry.path, "[!_.]*") if entry.is_folder else entry
-    if source is None or source.is_folder:
-        return CsvTable(entry)
-    with files.open_text(source.path) as text:
-        lines = (last_line := line for line in text)
-        try:
-            header = next(filter(None, csv.reader(lines)))
-        except (StopIteration, csv.Error):
+    """Read the first record of a table and no more. A failure becomes the table's ``problem``."""
+    try:
+        source = files.last_match(entry.path, "[!_.]*") if entry.is_folder else entry
+        if source is None or source.is_folder:
             return CsvTable(entry)
-        line_end = _line_end(last_line) or "\n"
-        mixed_ends = _line_end(text.readline()) not in ("", line_end)
-    return CsvTable(entry, tuple(header), line_end, mixed_ends)
+        if source.is_hidden:
+            raise OSError("Spark skips files whose name starts with _ or a dot")
+        with files.open_text(source.path) as text:
+            header = next(filter(None, csv.reader(text)), None)
+        return CsvTable(entry, header and tuple(header))
+    except (OSError, csv.Error, Py4JJavaError, IllegalArgumentException) as error:
+        _warn(entry, error)
+        return CsvTable(entry, problem=UNREADABLE)
 
 
-def scan_csv(
-    spark: SparkSession,
-    tables: Sequence[CsvTable],
-    columns: Sequence[str],
-    settings: CsvSettings = CsvSettings(),
-) -> DataFrame:
-    """``row_id``, ``snapshot_file`` and the named columns, as text, of all the tables.
+def scan_csv(spark: SparkSession, tables: Sequence[CsvTable]) -> CsvScan:
+    """Read all tables that have a header in one scan, however their headers differ.
 
-    Spark would apply one file's column order to all, so there is one scan per distinct header.
-    ``snapshot_file`` is the table's base name. ``row_id`` rises through each table, with gaps.
+    A table that turns out to be damaged, or leaves a quote open, gives no records at all.
     """
-    scans = defaultdict(list)
-    for table in tables:
-        require_columns(table.header, columns, table.entry.path)
-        if table.entry.is_hidden and not table.entry.is_folder:
-            raise DataError(f"Spark skips {table.entry.path}: its name starts with _ or a dot")
-        scan = _scan_lines if table.is_read_by_lines(settings) else _scan_alike
-        scans[scan, table.header, table.line_end, table.entry.is_folder].append(table)
-    if not scans:
-        texts = ", ".join(f"{name} string" for name in ("snapshot_file", *columns))
-        flag = ", too_long boolean" if settings.flag_long else ""
-        return local_frame(spark, [], f"row_id bigint, {texts}{flag}")
-    return union_all(scan(spark, alike, columns, settings) for (scan, *_), alike in scans.items())
-
-
-def count_records(
-    spark: SparkSession, tables: Sequence[CsvTable], settings: CsvSettings = CsvSettings()
-) -> DataFrame:
-    """``path`` and ``row_count`` of each table, in one scan whatever their columns."""
-    scans = defaultdict(list)
-    for table in tables:
-        layout = table.is_read_by_lines(settings), table.line_end, table.entry.is_folder
-        scans[layout].append(table.entry.path)
-    listed = local_frame(spark, [(table.entry.path, 0) for table in tables], "path string, n long")
-    counts = [listed.withColumn("location", F.col("path"))]
-    for (by_lines, line_end, is_folder), paths in scans.items():
-        if by_lines:
-            records, headers = read_records(spark, paths), 0
-        else:
-            reader = _reader(spark, line_end, settings.multi_line).schema("first string")
-            records = reader.csv(list(map(literal_path, paths)), header=False)
-            records, headers = records.select("_metadata.file_path"), 1
-        per_part = records.groupBy("file_path").agg((F.count("*") - headers).alias("n"))
-        location = F.regexp_replace("file_path", "/[^/]*$", "") if is_folder else F.col("file_path")
-        counts.append(per_part.select(_decoded(location).alias("location"), "n"))
-    without_scheme = F.regexp_replace("location", r"^[^/]*/+", "").alias("location")
-    totals = union_all(counts, fill_missing=True).groupBy(without_scheme)
-    return totals.agg(F.max("path").alias("path"), F.sum("n").alias("row_count")).drop("location")
+    wanted = {n: t.entry for n, t in enumerate(tables) if t.header and not t.problem}
+    lines, damaged = _read_lines(spark, list(dict.fromkeys(wanted.values())))
+    problems = {n: UNREADABLE for n, entry in wanted.items() if entry in damaged}
+    found = lines.where("has_text").groupBy("file_path").agg(F.min("position"), F.bool_or("opens"))
+    found = sorted(found.collect(), key=lambda part: _natural_order(part.file_path))
+
+    sources: dict[str, list[int]] = {}
+    for number, entry in wanted.items():
+        sources.setdefault(_without_scheme(entry.path), []).append(number)
+
+    def owners(file_path: str) -> list[int]:
+        path = _without_scheme(unquote(file_path))
+        return sources.get(path, []) + sources.get(path.rpartition("/")[0], [])
+
+    if any(opens for _, _, opens in found):
+        stretches = materialize(quoted_stretches(lines))
+        unclosed = [row.file_path for row in stretches.where("unclosed").collect()]
+        problems |= {n: UNCLOSED_QUOTE for path in unclosed for n in owners(path)}
+        lines = join_lines(lines.where(~F.col("file_path").isin(unclosed)), stretches)
+
+    first_ids = {number: count(0, 1 << _POSITION_BITS) for number in wanted}
+    parts = [
+        (path, header_at, next(first_ids[number]), number)
+        for path, header_at, _ in found
+        for number in owners(path)
+        if number not in problems
+    ]
+    record = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    records = (
+        lines.join(local_frame(spark, parts, _PARTS), "file_path")
+        .where(r"position > header_at AND line NOT IN ('', '\r')")
+        .select("source", F.expr("first_id + position AS row_id"), record.alias("record"))
+        .select("source", "row_id", split_fields(F.col("record")).alias("cells"))
+    )
+    judged = [replace(t, problem=problems.get(n, t.problem)) for n, t in enumerate(tables)]
+    return CsvScan(judged, records)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -157,74 +162,30 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**WRITE_OPTIONS)
 
 
-def _line_end(line: str) -> str:
-    return line[len(line.rstrip("\r\n")) :]
+def _read_lines(spark: SparkSession, entries: Sequence[Entry]) -> tuple[DataFrame, list[Entry]]:
+    """The lines of all that can be read to their end, and the others, found by halving."""
+    if not entries:
+        return local_frame(spark, [], _LINES), []
+    try:
+        return materialize(numbered_lines(spark, [entry.path for entry in entries])), []
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        if len(entries) == 1:
+            _warn(entries[0], error)
+            return local_frame(spark, [], _LINES), list(entries)
+    (first, bad), (second, worse) = (_read_lines(spark, entries[half::2]) for half in (0, 1))
+    return first.union(second), bad + worse
 
 
-def _reader(spark: SparkSession, line_end: str, multi_line: bool) -> DataFrameReader:
-    options = {**READ_OPTIONS, "multiLine": multi_line, "lineSep": line_end}
-    if not multi_line:
-        del options["lineSep"]
-    return spark.read.options(**options)
-
-
-def _scan_alike(
-    spark: SparkSession, tables: Sequence[CsvTable], columns: Sequence[str], settings: CsvSettings
-) -> DataFrame:
-    header, names = tables[0].header, _schema_names(tables[0].header)
-    reader = _reader(spark, tables[0].line_end, settings.multi_line)
-    records = reader.option("columnPruning", not (settings.strict or settings.flag_long)).csv(
-        [literal_path(table.entry.path) for table in tables],
-        schema=StructType([StructField(name, StringType()) for name in (*names, _RAGGED)]),
-        enforceSchema=names != list(header),
-        mode="FAILFAST" if settings.strict else "PERMISSIVE",
-        columnNameOfCorruptRecord=_RAGGED,
-    )
-    row_id, base_name = position_in_file(), F.col("_metadata.file_name")
-    if tables[0].entry.is_folder:
-        for pattern, shift in _PART_NUMBERS.items():
-            digits = F.concat(F.lit("0"), F.regexp_extract("_metadata.file_name", pattern, 1))
-            row_id += F.shiftleft(digits.cast("bigint"), shift)
-        base_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    rows = records.select(
-        row_id.alias("row_id"),
-        _decoded(base_name).alias("snapshot_file"),
-        *(F.expr(f"`{names[header.index(name)]}` AS `{name}`") for name in columns),
-        _RAGGED,
-    )
-    if settings.flag_long:
-        width = F.size(split_fields(first_record(F.col(_RAGGED))))
-        rows = rows.withColumn("too_long", F.isnotnull(_RAGGED) & (width > len(header)))
-    return rows.drop(_RAGGED)
-
-
-def _scan_lines(
-    spark: SparkSession, tables: Sequence[CsvTable], columns: Sequence[str], settings: CsvSettings
-) -> DataFrame:
-    header = tables[0].header
-    records = read_records(spark, [table.entry.path for table in tables])
-    rows = records.withColumn("cells", split_fields(F.col("record")))
-    if settings.strict and (ragged := rows.where(F.size("cells") != len(header)).first()):
-        raise DataError(f"{ragged.file_path} has a record of {len(ragged.cells)} fields")
-    rows = rows.select(
-        "row_id",
-        _decoded(F.substring_index("file_path", "/", -1)).alias("snapshot_file"),
-        *(F.expr(f"nullif(get(cells, {header.index(name)}), '') AS `{name}`") for name in columns),
-        (F.size("cells") > len(header)).alias("too_long"),
-    )
-    return rows if settings.flag_long else rows.drop("too_long")
+def _warn(entry: Entry, error: Exception) -> None:
+    log.warning("Cannot read %s: %s", entry.path, " ".join(str(error).splitlines()[:2]))
 
 
-def _schema_names(header: Sequence[str]) -> list[str]:
-    """The header with placeholders for names that Spark rejects: empty, or repeated in any case."""
-    names, taken = [], {"", "_metadata", _RAGGED}
-    for position, name in enumerate(header):
-        names.append(f"unnamed field {position}" if name.lower() in taken else name)
-        taken.add(name.lower())
-    return names
+def _natural_order(path: str) -> list:
+    """Orders part-99999-<job>-c999 before part-99999-<job>-c1000 and part-100000-<job>-c000."""
+    return [int(piece) if n % 2 else piece for n, piece in enumerate(re.split("([0-9]+)", path))]
 
 
-def _decoded(path: Column) -> Column:
-    """Undo the percent-encoding of Spark's file metadata, in which ``+`` is not a space."""
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains("%"), decoded).otherwise(path)
+def _without_scheme(path: str) -> str:
+    return path.partition("/")[2].lstrip("/")

@@ -2,10 +2,12 @@
 
 import io
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ROWS_PER_TASK = 1 << 33
 # A longer answer from the JVM comes in two packets, and the second is tens of milliseconds late.
 _BYTES_PER_READ = 4096
+# The 48 bits that begin the trailer of a bzip2 stream. A 32-bit checksum and padding follow.
+_BZIP2_END = 0x177245385090
 
 
 @dataclass(frozen=True)
@@ -37,13 +41,18 @@ class Entry:
         return self.name.startswith(("_", "."))
 
 
+def row_in_task() -> Column:
+    """Counts the rows of each task from 0."""
+    return F.monotonically_increasing_id() % _ROWS_PER_TASK
+
+
 def position_in_file() -> Column:
     """A number that rises through the rows of a text file, with gaps, however it is split.
 
     Select it straight from the scan. A split has more bytes than rows, so counting on from its
     byte offset never reaches the next split.
     """
-    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    return F.col("_metadata.file_block_start") + row_in_task()
 
 
 def literal_path(path: str) -> str:
@@ -56,7 +65,8 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path = self._hadoop("fs.Path")
 
     def locate(self, path: str) -> tuple:
         """The JVM's file system and path objects for a path."""
@@ -88,6 +98,11 @@ class Files:
         system, location = self._locate_existing(path)
         return system.getContentSummary(location).getLength()
 
+    def matches(self, folder: str, pattern: str) -> list[Entry]:
+        """The entries below a folder that match a glob pattern, by path."""
+        system, location = self.locate(f"{literal_path(folder)}/{pattern}")
+        return [_entry(status) for status in system.globStatus(location) or ()]
+
     def last_match(self, folder: str, pattern: str) -> Entry | None:
         """The entry with the greatest name among those that match a glob pattern."""
         system, location = self.locate(f"{literal_path(folder)}/{pattern}")
@@ -96,16 +111,34 @@ class Files:
 
     @contextmanager
     def open_text(self, path: str) -> Iterator[io.TextIOBase]:
-        """Read UTF-8 text as it is needed, without a byte-order mark and with line ends intact."""
-        system, location = self._locate_existing(path)
-        with closing(system.open(location)) as stream:
-            yield io.TextIOWrapper(io.BufferedReader(_Bytes(stream)), "utf-8-sig", "replace", "")
+        """Read UTF-8 text as it is needed, decompressed as the extension says.
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file, which must not exist yet."""
+        A byte-order mark is dropped. Only LF ends a line, and line ends stay as they are.
+        """
+        system, location = self._locate_existing(path)
+        if path.endswith(".bz2"):
+            self._require_bzip2_end(path)
+        codec = self._codecs.getCodec(location)
+        with closing(system.open(location)) as stored:
+            with closing(codec.createInputStream(stored) if codec else stored) as stream:
+                buffered = io.BufferedReader(_Bytes(stream))
+                yield io.TextIOWrapper(buffered, "utf-8-sig", "replace", "\n")
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Create or replace a small file by one rename, so that nobody reads half of it."""
         system, location = self.locate(path)
-        with closing(system.create(location, False)) as stream:
+        is_local = system.getScheme() == "file"
+        # The local file system would keep a checksum file, which takes a second rename.
+        system = system.getRawFileSystem() if is_local else system
+        unfinished = self._path(location.getParent(), f"_{uuid.uuid4().hex}")
+        with closing(system.create(unfinished, False)) as stream:
             stream.write(text.encode())
+        if not (is_local and system.rename(unfinished, location)):
+            kind = self._hadoop("fs.Options$Rename")
+            options = self._gateway.new_array(kind, 1)
+            options[0] = kind.OVERWRITE
+            context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._settings)
+            context.rename(unfinished, location, options)
 
     def rename(self, source: str, target: str) -> None:
         """Move a finished file or folder into place; never over something that exists."""
@@ -115,6 +148,22 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}")
 
+    @cached_property
+    def _codecs(self):
+        return self._hadoop("io.compress.CompressionCodecFactory")(self._settings)
+
+    def _hadoop(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
+
+    def _require_bzip2_end(self, path: str) -> None:
+        """Hadoop reads bzip2 block by block, and so may not notice that a file is cut off."""
+        system, location = self.locate(path)
+        with closing(system.open(location)) as stream:
+            stream.seek(max(self.entry(path).size - 11, 0))
+            tail = int.from_bytes(stream.readNBytes(11), "big") >> 32
+        if all((tail >> padding) % 2**48 != _BZIP2_END for padding in range(8)):
+            raise OSError(f"{path} is cut off")
+
     def _locate_existing(self, path: str) -> tuple:
         system, location = self.locate(path)
         if not system.exists(location):

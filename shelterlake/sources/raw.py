@@ -1,26 +1,33 @@
 """The raw folder: choosing, reading and writing CSV snapshots."""
 
+import logging
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelterlake.errors import DataError
 from shelterlake.functions.names import is_snapshot_name, snapshot_name
-from shelterlake.operators.constraints import missing_columns
+from shelterlake.operators.admission import LONG_RECORDS, NO_HEADER
+from shelterlake.operators.constraints import missing_columns, require_columns
 from shelterlake.operators.filters import unloaded
 from shelterlake.schemas import FIELDS, RAW_FILES
 from shelterlake.session import local_frame, map_concurrently
-from shelterlake.sources.csv_files import CsvSettings, CsvTable, csv_writer, inspect_csv, scan_csv
+from shelterlake.sources.csv_files import CsvTable, csv_writer, inspect_csv, scan_csv
 from shelterlake.sources.files import Entry, Files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RawSnapshots:
     """Snapshots from any source, as a ``RAW_FILES`` listing and ``RAW_ROWS`` records.
 
     ``any_name`` says that every listed file is meant as a snapshot, whatever it is called.
+    Files that were read from disk also have a ``problem``, and their rows ``too_long``.
     """
 
     files: DataFrame
@@ -41,44 +48,69 @@ def pick_snapshot(spark: SparkSession, raw_folder: str | None, path: str | None
     return snapshots[-1]
 
 
-def read_snapshot(
-    spark: SparkSession, entry: Entry, settings: CsvSettings = CsvSettings()
-) -> DataFrame:
-    """The records of one snapshot; an error names all the fields that its header lacks."""
-    return scan_csv(spark, [inspect_csv(Files(spark), entry)], FIELDS, settings)
+def read_snapshot(spark: SparkSession, entry: Entry, strict: bool = False) -> DataFrame:
+    """The records of one snapshot; an error names its problem or all the fields that it lacks.
+
+    A short record is padded with null, and a long one is marked ``too_long``. With ``strict``,
+    either is an error.
+    """
+    table = inspect_csv(Files(spark), entry)
+    table.require_sound()
+    require_columns(table.header, FIELDS, entry.path)
+    scan = scan_csv(spark, [table])
+    scan.tables[0].require_sound()
+    if strict and (ragged := scan.records.where(F.size("cells") != len(table.header)).first()):
+        raise DataError(f"{entry.path} has a record of {len(ragged.cells)} fields")
+    return scan.columns(FIELDS)
 
 
 def read_snapshots(
     spark: SparkSession,
     entries: Sequence[Entry],
-    settings: CsvSettings = CsvSettings(),
     only: Collection[str] | None = None,
+    partial: bool = False,
 ) -> RawSnapshots:
-    """List the snapshots with their headers, and read those that have all 14 fields.
+    """List the snapshots with their headers and problems, and read those with all 14 fields.
 
-    If ``only`` is given, snapshots with other names are listed but never opened.
+    With ``partial``, read the others too, with null for the fields that they lack. If ``only``
+    is given, snapshots with other names are listed but never opened.
     """
+    if len({entry.name for entry in entries}) < len(entries):
+        raise DataError("Snapshots are known by their base names, which must differ")
     files = Files(spark)
 
     def inspect(entry: Entry) -> CsvTable:
         return inspect_csv(files, entry) if only is None or entry.name in only else CsvTable(entry)
 
     tables = map_concurrently(spark, inspect, entries)
-    listing = [(table.entry.name, table.entry.modified_at, table.header) for table in tables]
-    complete = [table for table in tables if not missing_columns(table.header, FIELDS)]
-    return RawSnapshots(
-        local_frame(spark, listing, RAW_FILES.ddl), scan_csv(spark, complete, FIELDS, settings)
-    )
+    scan = scan_csv(spark, [t for t in tables if partial or not missing_columns(t.header, FIELDS)])
+    listing = {
+        table.entry: (table.entry.name, table.entry.modified_at, table.header, table.problem)
+        for table in (*tables, *scan.tables)
+    }
+    listed = local_frame(spark, listing.values(), f"{RAW_FILES.ddl}, problem string")
+    return RawSnapshots(listed, scan.columns(FIELDS))
 
 
 def read_unloaded_snapshots(
-    entries: Sequence[Entry], ledger: DataFrame, settings: CsvSettings = CsvSettings()
+    entries: Sequence[Entry], ledger: DataFrame, any_name: bool = False
 ) -> RawSnapshots:
     """The snapshots for a load to judge, without opening loaded files or names off the pattern."""
     spark = ledger.sparkSession
-    names = [(entry.name,) for entry in entries if is_snapshot_name(entry.name)]
+    names = [(entry.name,) for entry in entries if any_name or is_snapshot_name(entry.name)]
     waiting = unloaded(local_frame(spark, names, "snapshot_file string"), ledger).collect()
-    return read_snapshots(spark, entries, settings.flagging(), only={name for (name,) in waiting})
+    raw = read_snapshots(spark, entries, only={name for (name,) in waiting})
+    return replace(raw, any_name=any_name)
+
+
+def malformed_files(files: DataFrame, rows: DataFrame) -> dict[str, str]:
+    """The files of ``read_snapshots`` whose rows must not be used, and why. Each is logged."""
+    shifted = rows.where("too_long").select("snapshot_file", F.lit(LONG_RECORDS)).distinct()
+    reason = F.coalesce("problem", F.when(F.isnull("header_names"), NO_HEADER))
+    malformed = dict(files.select("snapshot_file", reason).union(shifted).dropna().collect())
+    for name, why in sorted(malformed.items()):
+        log.warning("%s is left out: %s", name, why)
+    return malformed
 
 
 def write_snapshot(rows: DataFrame, raw_folder: str, taken_at: datetime) -> str:

@@ -1,34 +1,31 @@
-"""Changing several Parquet tables together: write new folders, then publish a list of them.
+"""Changing several Parquet tables together: write new folders, then point readers to them.
 
-Plain Parquet cannot be updated in place, so a change never touches what readers see::
+    <root>/<table>/write=<id>/day=<date>/   folders that Spark wrote, never changed afterwards
+    <root>/current.json                     the folders that make up each table now
 
-    <root>/<table>/<random name>/     folders that Spark wrote, never changed afterwards
-    <root>/versions/0000000007.json   the folders that make up each table in version 7
-
-Readers follow the greatest version. A job that stops before publishing leaves only unlisted
-folders behind. A store takes one writer at a time and deletes nothing.
+A job that stops before it replaces the pointer leaves only unlisted folders behind. Tables
+without a partition column, and null dates, have ``day=none``. A store takes one writer at a time.
 """
 
 import json
-import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterlake.errors import ConcurrentWriteError
-from shelterlake.operators.joins import union_all
-from shelterlake.operators.merge import without_keys
+from shelterlake.operators.merge import with_keys, without_keys
 from shelterlake.schemas import Table
 from shelterlake.sources.buckets import read_bucketed, write_bucketed
 from shelterlake.sources.files import Files
 from shelterlake.sources.tables import ParquetTables
 
-MAX_FOLDERS_PER_TABLE = 64
+POINTER = "current.json"
+OWN_FOLDERS = "*/write=w*/day=*"
 
-_OWN_FOLDER = re.compile("[0-9a-f]{32}")
+_NO_DAY = "none"
 
 
 class TableStore:
@@ -37,15 +34,14 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = Files(spark)
 
     def current(self) -> ParquetTables:
         """The tables as last published. Later changes do not affect them."""
-        return ParquetTables(self.spark, self._read_version()[1])
+        return ParquetTables(self.spark, self.begin().locations)
 
     def begin(self) -> "Draft":
-        """Start a change on top of the current version."""
-        return Draft(self, *self._read_version())
+        """Start a change on top of the current tables."""
+        return Draft(self.spark, self.root)
 
     @contextmanager
     def change(self) -> Iterator["Draft"]:
@@ -54,70 +50,24 @@ class TableStore:
         yield draft
         draft.publish()
 
-    def unused_folders(self) -> list[str]:
-        """The folders that drafts wrote and the current version does not list.
-
-        This is input for a retention policy, so it never names anything else under the root.
-        """
-        number, locations, _ = self._read_version()
-        if not number:
-            raise FileNotFoundError(f"{self.root} has no published version")
-        used = {path.rpartition("/")[2] for paths in locations.values() for path in paths}
-        tables = [entry for entry in self._files.entries(self.root) if entry.is_folder]
-        found = [entry for table in tables for entry in self._files.entries(table.path)]
-        own = [entry for entry in found if entry.is_folder and _OWN_FOLDER.fullmatch(entry.name)]
-        return [entry.path for entry in own if entry.name not in used]
-
-    def _read_version(self) -> tuple[int, dict[str, list[str]], dict]:
-        newest = self._files.last_match(f"{self.root}/versions", "[0-9]*.json")
-        if newest is None:
-            return 0, {}, {}
-        with self._files.open_text(newest.path) as text:
-            version = json.load(text)
-        locations = {
-            name: list(map(self._absolute, paths)) for name, paths in version["tables"].items()
-        }
-        return version["number"], locations, version["notes"]
-
-    def _write_version(self, number: int, locations: dict[str, list[str]], notes: dict) -> None:
-        tables = {name: list(map(self._relative, paths)) for name, paths in locations.items()}
-        hidden = f"{self.root}/versions/_{uuid.uuid4().hex}"
-        version = {"number": number, "tables": tables, "notes": notes}
-        self._files.write_text(hidden, json.dumps(version, indent=2, sort_keys=True))
-        try:
-            self._files.rename(hidden, f"{self.root}/versions/{number:010d}.json")
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} already has a version {number}") from error
-
-    def _relative(self, path: str) -> str:
-        """Own folders are listed without the root, so that a store can be moved or copied."""
-        return f".{path.removeprefix(self.root)}" if path.startswith(f"{self.root}/") else path
-
-    def _absolute(self, path: str) -> str:
-        return self.root + path[1:] if path.startswith("./") else path
-
 
 class Draft(ParquetTables):
-    """The next version of a store. It reads its own writes; others see them after ``publish``.
+    """The next state of a store. It reads its own writes; others see them after ``publish``.
 
     Methods that add rows return how many they took in. Different tables may be written from
-    different threads. ``notes`` is a small JSON object that is published with the tables.
+    different threads. ``buckets`` has the number of buckets of those partitioned tables that
+    are also bucketed by key.
     """
 
-    def __init__(self, store: TableStore, base: int, locations: dict[str, list[str]], notes: dict):
-        super().__init__(store.spark, locations)
-        self.notes = notes
-        self._store = store
-        self._base = base
-        self._published = self._state()
-
-    def adopt(self, source: ParquetTables, tables: Iterable[Table]) -> None:
-        """Take over existing tables without copying them; their files are only ever read."""
-        files = Files(self.spark)
-        for table in tables:
-            paths = source.locations[table.name]
-            self.locations[table.name] = [files.entry(path).path for path in paths]
-            self.notes.get("buckets", {}).pop(table.name, None)
+    def __init__(self, spark: SparkSession, root: str):
+        self._root, self._files = root, Files(spark)
+        pointer = {"tables": {}, "buckets": {}}
+        if self._files.exists(f"{root}/{POINTER}"):
+            with self._files.open_text(f"{root}/{POINTER}") as text:
+                pointer = json.load(text)
+        tables = pointer["tables"].items()
+        super().__init__(spark, {name: [f"{root}/{f}" for f in own] for name, own in tables})
+        self.buckets: dict[str, int] = pointer["buckets"]
 
     def create_if_missing(self, table: Table) -> None:
         """Create an empty table, and leave one that exists as it is."""
@@ -130,18 +80,16 @@ class Draft(ParquetTables):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may read the table itself, its whole content."""
-        self.locations[table.name] = [self._write(table, rows)]
-
-    def bucket(self, table: Table, buckets: int) -> None:
-        """Rewrite a table in this many buckets by key, as all later writes of it will be."""
-        self.notes.setdefault("buckets", {})[table.name] = buckets
-        self.replace(table, self[table])
+        self.locations[table.name] = self._write(table, rows)
+        if not self.locations[table.name]:
+            # Readers that lack the declared columns learn them from a file without rows.
+            self[table].write.parquet(f"{self._new_folder(table)}/day={_NO_DAY}")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows without rewriting the table."""
-        folder = self._write(table, rows)
-        if count := self._scan(table, [folder]).count():
-            self._add_folder(table, folder)
+        folders = self._write(table, rows)
+        if count := self._scan(table, folders).count():
+            self.locations.setdefault(table.name, []).extend(folders)
         return count
 
     def insert_new(self, table: Table, rows: DataFrame) -> int:
@@ -151,15 +99,14 @@ class Draft(ParquetTables):
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Insert or overwrite whole rows that are unique by key.
 
-        The incoming rows are written first. They are thus computed once, their keys are broadcast
-        if Spark finds them small enough, and a query for the newest snapshot can skip the files
-        of the rows that were merely carried over.
+        The incoming rows are written first. They are thus computed once, and their keys are
+        broadcast if Spark finds them small enough.
         """
-        folder = self._write(table, rows)
-        incoming = self._scan(table, [folder])
+        folders = self._write(table, rows)
+        incoming = self._scan(table, folders)
         if count := incoming.count():
             self.exclude(table, incoming.select(*table.key))
-            self._add_folder(table, folder)
+            self.locations.setdefault(table.name, []).extend(folders)
         return count
 
     def exclude(self, table: Table, keys: DataFrame) -> None:
@@ -170,55 +117,45 @@ class Draft(ParquetTables):
         folders = self.locations.get(table.name)
         if not folders:
             return
-        stored = union_all(
-            rows.select(*keys.columns, F.lit(number).alias("_folder"))
-            for number, folder in enumerate(folders)
-            for rows in self._join_sides(table, [folder])
-        )
-        matches = stored.join(keys, keys.columns).select("_folder").distinct()
-        if touched := [folders[number] for (number,) in matches.collect()]:
-            rest = union_all(
-                without_keys(rows, keys, keys.columns) for rows in self._join_sides(table, touched)
-            )
-            untouched = [folder for folder in folders if folder not in touched]
-            self.locations[table.name] = [*untouched, self._write(table, rest)]
+        folder_path = F.regexp_replace("_metadata.file_path", "/[^/]*+$", "").alias("_folder")
+        with self._join_side(table, folders) as stored:
+            matches = with_keys(stored.select(*keys.columns, folder_path), keys, keys.columns)
+            paths = matches.select("_folder").distinct().collect()
+        hit = {_name(unquote(path)) for (path,) in paths}
+        if touched := [folder for folder in folders if _name(folder) in hit]:
+            with self._join_side(table, touched) as stored:
+                rest = self._write(table, without_keys(stored, keys, keys.columns), by_day=True)
+            self.locations[table.name] = [f for f in folders if _name(f) not in hit] + rest
 
     def publish(self) -> None:
-        """Make all changes visible at once. Without changes, nothing is written."""
-        if self._state() != self._published:
-            self._store._write_version(self._base + 1, self.locations, self.notes)
-            self._base += 1
-            self._published = self._state()
-
-    def _state(self) -> str:
-        return json.dumps([self.locations, self.notes], sort_keys=True)
-
-    def _add_folder(self, table: Table, folder: str) -> None:
-        """List one more folder. If that makes too many, the smaller half is rewritten as one."""
-        folders = [*self.locations.get(table.name, []), folder]
-        if len(folders) > MAX_FOLDERS_PER_TABLE:
-            folders.sort(key=Files(self.spark).total_size, reverse=True)
-            half = len(folders) // 2
-            folders[half:] = [self._write(table, self._scan(table, folders[half:]))]
-        self.locations[table.name] = folders
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self._store.root}/{table.name}/{uuid.uuid4().hex}"
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        if buckets := self._buckets(table):
-            write_bucketed(rows.selectExpr(*typed), table, folder, buckets)
+        """Make all changes visible at once."""
+        tables = {name: list(map(_name, folders)) for name, folders in self.locations.items()}
+        pointer = json.dumps({"tables": tables, "buckets": self.buckets}, sort_keys=True)
+        self._files.replace_text(f"{self._root}/{POINTER}", pointer)
+
+    def _write(self, table: Table, rows: DataFrame, by_day: bool = False) -> list[str]:
+        """Write a folder per date. Rows that come ``by_day`` need not be gathered first."""
+        typed = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.types.items()))
+        target = self._new_folder(table)
+        if not table.partition_by:
+            typed.write.parquet(f"{target}/day={_NO_DAY}")
+            return [f"{target}/day={_NO_DAY}"]
+        dated = typed.selectExpr("*", f"nvl(string({table.partition_by}), '{_NO_DAY}') AS day")
+        if buckets := self.buckets.get(table.name):
+            write_bucketed(dated, table, target, buckets)
         else:
-            rows.selectExpr(*typed).write.parquet(folder)
-        return folder
+            (dated if by_day else dated.hint("rebalance", "day")).write.parquet(target, None, "day")
+        return [f"{target}/{entry.name}" for entry in self._files.entries(target)]
 
-    def _join_sides(self, table: Table, folders: Sequence[str]) -> list[DataFrame]:
-        """One scan of plain folders, or one for each bucketed folder, which keeps its buckets.
+    def _new_folder(self, table: Table) -> str:
+        return f"{self._root}/{table.name}/write=w{uuid.uuid4().hex}"
+
+    def _join_side(self, table: Table, folders: Sequence[str]) -> AbstractContextManager[DataFrame]:
+        if table.partition_by and (buckets := self.buckets.get(table.name)):
+            return read_bucketed(self.spark, table, folders, buckets)
+        return nullcontext(self._scan(table, folders))
 
-        Do not unite bucketed scans as they are: Spark 4.1 misjudges such a union's partitions.
-        """
-        if buckets := self._buckets(table):
-            return [read_bucketed(self.spark, table, folder, buckets) for folder in folders]
-        return [self._scan(table, folders)]
 
-    def _buckets(self, table: Table) -> int | None:
-        return self.notes.get("buckets", {}).get(table.name)
+def _name(folder: str) -> str:
+    """A folder without the root, as the pointer lists it, so that a store can be moved."""
+    return "/".join(folder.split("/")[-3:])

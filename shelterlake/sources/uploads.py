@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 from shelterlake.functions.csv_text import first_record, split_fields, split_records
 from shelterlake.operators.cleaning import without_markers
 from shelterlake.operators.constraints import missing_from_header
-from shelterlake.schemas import FIELDS
-from shelterlake.sources.files import literal_path
+from shelterlake.schemas import FIELDS, UPLOADS
+from shelterlake.session import local_frame
+from shelterlake.sources.files import Files, literal_path
 from shelterlake.sources.raw import RawSnapshots
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``UPLOADS`` row per file of a folder. Spark leaves out files of zero bytes."""
-    files = spark.read.format("binaryFile").load(literal_path(folder))
+    """One ``UPLOADS`` row per file of a folder, also for the empty ones that Spark's scan omits."""
+    empty = [
+        (entry.name, entry.modified_at, "")
+        for entry in Files(spark).entries(folder)
+        if not entry.is_folder and not entry.size
+    ]
+    files = spark.read.format("binaryFile").load(literal_path(folder)).where("length > 0")
     return files.selectExpr(
         "substring_index(path, '/', -1) AS snapshot_file",
         "modificationTime AS arrived_at",
         "make_valid_utf8(CAST(content AS string)) AS csv_text",
-    )
+    ).union(local_frame(spark, empty, UPLOADS.ddl))
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

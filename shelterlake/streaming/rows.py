@@ -21,10 +21,11 @@ from shelterlake.operators.cleaning import (
     row_defect,
 )
 from shelterlake.operators.filters import keep_where
-from shelterlake.operators.merge import with_keys, without_keys
+from shelterlake.operators.merge import keep_last, with_keys, without_keys
 from shelterlake.schemas import CLEAN_TYPES, FIELDS, QUARANTINE, SHELTER, Table
 from shelterlake.sources.scratch import temporary_table
 from shelterlake.sources.store import Draft, TableStore
+from shelterlake.sources.tables import Tables
 from shelterlake.streaming.runner import first_sightings, into_table, start
 
 CLEAN_ROWS = Table(
@@ -48,6 +49,7 @@ REPAIR_RATES = Table(
     },
     key=("window_start",),
 )
+# A pet has a row for each micro-batch that changed it, until ``compact_pet_states`` runs.
 PET_STATES = Table(
     "pet_states",
     {
@@ -57,8 +59,9 @@ PET_STATES = Table(
         "n_rows": "bigint",
         "ever_adopted": "boolean",
         **dict.fromkeys(("status", *SHELTER), "string"),
+        "batch_id": "bigint",
     },
-    key=("pet_id",),
+    key=("pet_id", "batch_id"),
 )
 ADOPTION_FEED = Table(
     "new_adoptions", {"pet_id": "string", "adopted_date": "date"}, key=("pet_id", "adopted_date")
@@ -142,7 +145,8 @@ def track_pet_states(
 ) -> StreamingQuery:
     """Keep each pet's newest status and shelter, when it was seen, and whether ever adopted.
 
-    Newest goes by snapshot date, file and row, so a late row never replaces a newer one.
+    Newest goes by snapshot date, file and row, so a late row never replaces a newer one. A
+    micro-batch appends only the pets that it changes; read them with ``pet_states``.
     """
     recency = F.struct("snapshot_date", "snapshot_file", "row_id")
     states = (
@@ -157,10 +161,21 @@ def track_pet_states(
         )
         .select("*", "newest.*")
     )
-    sink = into_table(states, store, PET_STATES, Draft.upsert)
+    sink = into_table(states, store, PET_STATES, Draft.append)
     return start(store.spark, sink.outputMode("update"), checkpoint, every)
 
 
+def pet_states(tables: Tables) -> DataFrame:
+    """Each pet's current state."""
+    return keep_last(tables[PET_STATES], ["pet_id"], ["batch_id"]).drop("batch_id")
+
+
+def compact_pet_states(store: TableStore) -> None:
+    """Rewrite the states without the superseded ones. Run it while the stream is stopped."""
+    with store.change() as draft:
+        draft.replace(PET_STATES, keep_last(draft[PET_STATES], ["pet_id"], ["batch_id"]))
+
+
 def feed_new_adoptions(
     rows: DataFrame,
     animals: DataFrame,

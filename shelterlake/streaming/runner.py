@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelterlake.errors import DataError
 from shelterlake.schemas import RAW_ROWS, Table
+from shelterlake.session import local_frame
 from shelterlake.sources.files import literal_path
 from shelterlake.sources.store import Draft, TableStore
 
@@ -17,6 +19,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The query that writes a store, and its last micro-batch there.
+PROGRESS = Table("stream_progress", {"query": "string", "batch": "bigint"}, key=("query",))
 
 
 def read_row_stream(
@@ -57,26 +61,34 @@ def into_table(
 ) -> DataStreamWriter:
     """A sink that applies each micro-batch to a stored table exactly once.
 
-    The batch's number is published with the table, so a batch replayed after a crash is known.
-    A query with a new checkpoint reads its source from the start, and so starts the table anew.
+    ``write`` gets the batch with its number as ``batch_id``. That number is published with the
+    table, so a batch replayed after a crash is known. A query with another checkpoint would count
+    rows twice or lose them, so it fails; ``forget`` the table first to rebuild it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with store.change() as draft:
-            done = draft.notes.get(table.name)
-            if done is None or done["query_id"] != query_id:
-                draft.drop(table)
-            elif batch_id <= done["batch_id"]:
+            done = draft[PROGRESS].first() if PROGRESS in draft else None
+            if done and done.query != query_id:
+                raise DataError(f"{store.root} was written from another checkpoint")
+            if done and batch_id <= done.batch:
                 # The state of a replayed batch is saved only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            write(draft, table, batch)
-            draft.notes[table.name] = {"query_id": query_id, "batch_id": batch_id}
+            write(draft, table, batch.withColumn("batch_id", F.lit(batch_id)))
+            draft.replace(PROGRESS, local_frame(store.spark, [(query_id, batch_id)], PROGRESS.ddl))
 
     return stream.writeStream.foreachBatch(apply)
 
 
+def forget(store: TableStore, table: Table) -> None:
+    """Drop a stream's table, so that a query with a new checkpoint may build it again."""
+    with store.change() as draft:
+        draft.drop(table)
+        draft.drop(PROGRESS)
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key once, in the micro-batch that first has it. Needs output mode ``update``.
 

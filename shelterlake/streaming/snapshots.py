@@ -1,14 +1,20 @@
 """Watching the raw folder and loading each snapshot as it arrives."""
 
+import uuid
+from collections.abc import Collection
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelterlake.functions.names import is_snapshot_name
 from shelterlake.jobs.backfill import stage_snapshots
 from shelterlake.jobs.load import BY_ARRIVAL
-from shelterlake.schemas import REFUSED_SNAPSHOTS
-from shelterlake.sources.csv_files import CsvSettings
-from shelterlake.sources.files import Files, literal_path
+from shelterlake.operators.merge import without_keys
+from shelterlake.schemas import REFUSED_SNAPSHOTS, WATCHER
+from shelterlake.session import local_frame
+from shelterlake.sources.files import EPOCH, Entry, Files, literal_path
 from shelterlake.sources.raw import read_unloaded_snapshots
 from shelterlake.sources.scratch import scratch_scope
 from shelterlake.sources.store import TableStore
@@ -20,30 +26,24 @@ _LONGEST_DELAY = "36500d"
 
 
 def watch_raw_folder(
-    raw_folder: str,
-    warehouse: TableStore,
-    checkpoint: str,
-    every: str | None = None,
-    settings: CsvSettings = CsvSettings(),
+    raw_folder: str, warehouse: TableStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Load new snapshots in the order of their modification times, however old their content.
 
     The stream only discovers names. Each snapshot is then read by its own header, and the ledger
-    keeps a replayed batch from loading it twice. Refused files are listed in the warehouse's
-    ``refused_snapshots`` table and do not stop the query. Snapshots must appear whole: write
-    them under a name that starts with an underscore, then rename them.
+    keeps a replayed batch from loading it twice. Snapshots must appear whole: write them under a
+    name that starts with an underscore, then rename them.
+
+    Refused files are listed in the warehouse's ``refused_snapshots`` table and do not stop the
+    query. Once changed, they are tried again at the next start or arrival. After a reset of the
+    warehouse, the watcher begins a new checkpoint within ``checkpoint`` and so loads everything.
     """
-    spark, files = warehouse.spark, Files(warehouse.spark)
-    folder = files.entry(raw_folder).path
+    spark = warehouse.spark
+    folder = Files(spark).entry(raw_folder).path
+    _load(folder, warehouse, arrived=())
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        arrived = {row.name for row in batch.distinct().collect()}
-        entries = [entry for entry in files.entries(folder) if entry.name in arrived]
-        with scratch_scope(spark):
-            raw = read_unloaded_snapshots(entries, warehouse.current().ledger, settings)
-            staged = stage_snapshots(raw, warehouse, BY_ARRIVAL)
-            staged.draft.upsert(REFUSED_SNAPSHOTS, staged.report.refused)
-            staged.commit()
+        _load(folder, warehouse, {row.name for row in batch.distinct().collect()})
 
     found = spark.readStream.load(
         literal_path(folder),
@@ -54,4 +54,40 @@ def watch_raw_folder(
     )
     name = F.substring_index(F.substr("path", F.lit(len(folder) + 2)), "/", 1)
     sink = found.select(name.alias("name")).writeStream.foreachBatch(load)
-    return start(spark, sink, checkpoint, every)
+    return start(spark, sink, f"{checkpoint}/{_checkpoint_name(warehouse)}", every)
+
+
+def _load(folder: str, warehouse: TableStore, arrived: Collection[str]) -> None:
+    """Load what has arrived, what was refused but has changed, and the empty files.
+
+    Spark's scan leaves out the last kind, so they would otherwise get no outcome.
+    """
+    spark, tables = warehouse.spark, warehouse.current()
+    times = tables[REFUSED_SNAPSHOTS].select("snapshot_file", F.unix_micros("arrived_at"))
+    refused = {name: EPOCH + timedelta(microseconds=micros) for name, micros in times.collect()}
+    entries = [
+        entry
+        for entry in Files(spark).entries(folder)
+        if entry.name in refused or entry.name in arrived or _is_empty_snapshot(entry)
+        if entry.modified_at != refused.get(entry.name)
+    ]
+    if not entries:
+        return
+    with scratch_scope(spark):
+        raw = read_unloaded_snapshots(entries, tables.ledger)
+        staged = stage_snapshots(raw, warehouse, BY_ARRIVAL)
+        untried = without_keys(tables[REFUSED_SNAPSHOTS], raw.files, REFUSED_SNAPSHOTS.key)
+        newly = staged.report.refused.select(*untried.columns)
+        staged.draft.replace(REFUSED_SNAPSHOTS, untried.union(newly))
+        staged.commit()
+
+
+def _is_empty_snapshot(entry: Entry) -> bool:
+    return is_snapshot_name(entry.name) and not entry.is_folder and not entry.size
+
+
+def _checkpoint_name(warehouse: TableStore) -> str:
+    if WATCHER not in warehouse.current():
+        with warehouse.change() as draft:
+            draft.replace(WATCHER, local_frame(draft.spark, [(uuid.uuid4().hex,)], WATCHER.ddl))
+    return warehouse.current()[WATCHER].first().checkpoint

@@ -1,4 +1,4 @@
-"""Mock snapshots of any size, for demonstrations and load tests."""
+"""Mock snapshots of any size. All animals and shelters in them are made up for the tests."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterlake.functions.draws import random_chance, random_date, random_int, random_pick
 from shelterlake.functions.keys import surrogate_key
+from tests.draws import random_chance, random_date, random_int, random_pick
 
 
 def _default_breeds() -> dict[str, list[str]]:

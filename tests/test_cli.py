@@ -1,17 +1,23 @@
+import os
+from datetime import datetime, timezone
+
 import pytest
 
 from shelterlake.cli import main
 from shelterlake.plans.inputs import raw_snapshots
 from shelterlake.reports.catalog import REPORTS
 from shelterlake.reports.history import daily_history
+from shelterlake.sources.raw import write_snapshot
 from shelterlake.sources.tables import open_folder
+from tests.mock_snapshots import generate_snapshot
 from tests.scenario import EVENING, MORNING, OLDER, deliver
 from tests.support import pairs, record, snapshot, stored_pets, write_csv
 
 
 def test_from_a_generated_snapshot_to_a_report(spark, tmp_path, capsys):
     raw, curated, warehouse = (str(tmp_path / name) for name in ("raw", "curated", "warehouse"))
-    assert main(["generate", raw, "--rows", "123"]) == 0
+    now = datetime.now(timezone.utc)
+    write_snapshot(generate_snapshot(spark, 123, now.date()), raw, now)
     assert main(["validate", curated]) == 1
     assert main(["transform", raw, curated]) == 0
     assert main(["validate", curated]) == 0
@@ -37,6 +43,19 @@ def test_named_snapshots_go_through_batches_into_the_warehouse(raw, tmp_path, st
     assert set(stored_pets(store)) == {1, 2, 3, 4, 5, 6}
 
 
+def test_the_watcher_reports_retries_and_starts_over_after_a_reset(raw, store):
+    watch = ["watch", str(raw), store.root]
+    write_csv(raw / snapshot("1"), [record(1)])
+    os.utime(write_csv(raw / snapshot("2"), [record(2, age="2.5")]), (1, 1))
+    assert (main(watch), set(stored_pets(store))) == (1, {1})
+    write_csv(raw / snapshot("2"), [record(2)])
+    assert (main(watch), set(stored_pets(store))) == (0, {1, 2})
+    assert (main(["reset", store.root]), set(stored_pets(store))) == (0, set())
+    assert (main(watch), set(stored_pets(store))) == (0, {1, 2})
+    (raw / snapshot("empty")).touch()
+    assert main(watch) == 1
+
+
 def test_a_report_on_the_history_is_written_once(spark, raw, tmp_path):
     history, output = str(tmp_path / "history"), str(tmp_path / "output")
     deliver(raw, OLDER)

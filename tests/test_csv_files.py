@@ -5,14 +5,14 @@ import pytest
 
 from shelterlake.errors import DataError, MissingColumnsError
 from shelterlake.schemas import FIELDS
-from shelterlake.sources.csv_files import CsvSettings, count_records, inspect_csv
+from shelterlake.sources.csv_files import inspect_csv, scan_csv
+from shelterlake.sources.csv_lines import numbered_lines
 from shelterlake.sources.files import Files
 from shelterlake.sources.raw import pick_snapshot, read_snapshot, read_snapshots, write_snapshot
 from tests.brute_force import split_csv
 from tests.support import bag, pairs, raw_frame, record, settings, snapshot, write_csv
 
 TAKEN_AT = datetime(2025, 1, 10, 8, tzinfo=timezone.utc)
-ALL_LARGE = CsvSettings(large_bytes=0)
 
 
 def awkward_records() -> list[dict]:
@@ -25,23 +25,22 @@ def awkward_records() -> list[dict]:
     ]
 
 
-def read_in_order(spark, path, csv_settings=CsvSettings()) -> list[dict]:
-    rows = read_snapshot(spark, Files(spark).entry(str(path)), csv_settings)
+def read_in_order(spark, path, strict=False) -> list[dict]:
+    rows = read_snapshot(spark, Files(spark).entry(str(path)), strict)
     return [row.asDict() for row in rows.orderBy("row_id").select(*FIELDS).collect()]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_text_is_read_exactly(spark, raw, line_end):
-    records, files = [record(1, adopted_date=None), *awkward_records()], Files(spark)
+    records = [record(1, adopted_date=None), *awkward_records()]
     path = write_csv(raw / "a.csv", records, line_end=line_end)
-    assert not inspect_csv(files, files.entry(path)).is_read_by_lines(CsvSettings())
     assert read_in_order(spark, path) == records
 
 
 @pytest.fixture
 def small_splits(spark, monkeypatch):
     """Cut files so finely that many splits and blocks start inside a quoted field."""
-    monkeypatch.setattr("shelterlake.sources.large_csv.LINES_PER_BLOCK", 3)
+    monkeypatch.setattr("shelterlake.sources.csv_lines.LINES_PER_BLOCK", 3)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         yield
 
@@ -51,7 +50,7 @@ def test_a_large_file_is_read_exactly_from_many_splits(spark, raw, small_splits,
     spanning_splits = record(1, name="a,b\n\n" * 2000, adopted_date=None)
     records = [*awkward_records(), spanning_splits, record(2, adopted_date=None)]
     path = write_csv(raw / "a.csv", records, ("two\nlines", *FIELDS[::-1]), line_end)
-    assert read_in_order(spark, path, ALL_LARGE) == records
+    assert read_in_order(spark, path) == records
 
 
 def test_stray_quotes_do_not_shift_the_records_of_a_large_file(spark, raw, small_splits):
@@ -62,13 +61,12 @@ def test_stray_quotes_do_not_shift_the_records_of_a_large_file(spark, raw, small
     path.write_text("\n".join(lines), encoding="utf-8-sig", newline="")
     entry = Files(spark).entry(str(path))
 
-    rows = read_snapshot(spark, entry, ALL_LARGE).orderBy("row_id").collect()
+    rows = read_snapshot(spark, entry).orderBy("row_id").collect()
     assert [[row.pet_id, row.name] for row in rows] == split_csv("\n".join(lines))[1]
     assert {(row.snapshot_file, row.age) for row in rows} == {(path.name, None)}
-    counted = count_records(spark, [inspect_csv(Files(spark), entry)], ALL_LARGE)
-    assert counted.collect() == [(entry.path, 900)]
+    assert scan_csv(spark, [inspect_csv(Files(spark), entry)]).records.count() == 900
     with pytest.raises(DataError, match="2 fields"):
-        read_snapshot(spark, entry, CsvSettings(strict=True, large_bytes=0))
+        read_snapshot(spark, entry, strict=True)
 
 
 def test_a_hidden_file_is_refused_rather_than_read_as_empty(spark, raw):
@@ -89,13 +87,20 @@ def test_a_written_snapshot_keeps_its_text_and_row_order(spark, raw):
         write_snapshot(rows, str(raw), TAKEN_AT)
 
 
-def test_a_file_without_line_breaks_in_fields_is_split_over_tasks_in_order(spark, raw):
+def test_a_plain_file_is_split_over_tasks_in_order_without_a_shuffle(spark, raw):
     records = [record(number, adopted_date=None) for number in range(600)]
-    path, single_line = write_csv(raw / "a.csv", records), CsvSettings(multi_line=False)
+    path = write_csv(raw / "a.csv", records)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        rows = read_snapshot(spark, Files(spark).entry(path), single_line)
-        assert rows.rdd.getNumPartitions() > 5
-        assert read_in_order(spark, path, single_line) == records
+        rows = read_snapshot(spark, Files(spark).entry(path))
+        assert all(f.rdd.getNumPartitions() > 5 for f in (numbered_lines(spark, [path]), rows))
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().toString()
+        assert read_in_order(spark, path) == records
+
+
+def test_a_quote_that_never_closes_refuses_the_file(spark, raw, small_splits):
+    (raw / "a.csv").write_text(",".join(FIELDS) + '\n1,"Pip\n' + "2,Rex\n" * 2000)
+    with pytest.raises(DataError, match="unclosed_quote"):
+        read_in_order(spark, raw / "a.csv")
 
 
 def test_each_file_is_bound_by_its_own_header_and_stamped_with_its_name(spark, raw):
@@ -114,7 +119,7 @@ def test_each_file_is_bound_by_its_own_header_and_stamped_with_its_name(spark, r
 
     found = read_snapshots(spark, Files(spark).entries(str(raw)))
     readable = {*headers, "repeated.csv"} - {"lacking.csv"}
-    assert bag(found.rows.drop("row_id")) == bag((name, *row.values()) for name in readable)
+    assert bag(found.rows.drop("row_id")) == bag((name, *row.values(), False) for name in readable)
     listed = pairs(found.files, "snapshot_file", "header_names")
     assert (listed["lacking.csv"], listed["blank.csv"]) == (list(FIELDS[1:]), None)
     with pytest.raises(MissingColumnsError, match="pet_id"):
@@ -124,20 +129,19 @@ def test_each_file_is_bound_by_its_own_header_and_stamped_with_its_name(spark, r
 def test_ragged_records_are_evened_out_unless_strict(spark, raw):
     (raw / "a.csv").write_text(f"{','.join(FIELDS)}\nshort,Pip\n{'x,' * 15}x\n")
     assert [row["snapshot_date"] for row in read_in_order(spark, raw / "a.csv")] == [None, "x"]
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_in_order(spark, raw / "a.csv", CsvSettings(strict=True))
+    with pytest.raises(DataError, match="has a record of"):
+        read_in_order(spark, raw / "a.csv", strict=True)
 
 
-@pytest.mark.parametrize("csv_settings", [CsvSettings(), CsvSettings(multi_line=False), ALL_LARGE])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_exactly_the_records_that_outrun_the_header_are_flagged(spark, raw, csv_settings, line_end):
+def test_exactly_the_records_that_outrun_the_header_are_flagged(spark, raw, line_end):
     draw, header = random.Random(4), [*FIELDS, "extra"]
-    cells = ["", "x" * 60, '"a,""b"'] + ['"a\nb"'] * csv_settings.multi_line
+    cells = ["", "x" * 60, '"a,""b"', '"a\nb"']
     widths = draw.choices([2, 14, 15, 15, 16, 20], k=5000)
     records = [header, *(draw.choices(cells, k=width) for width in widths)]
     text = "".join(",".join(fields) + line_end * draw.randint(1, 2) for fields in records)
     (raw / "a.csv").write_text(text, newline="")
-    rows = read_snapshot(spark, Files(spark).entry(f"{raw}/a.csv"), csv_settings.flagging())
+    rows = read_snapshot(spark, Files(spark).entry(f"{raw}/a.csv"))
     assert [row.too_long for row in rows.orderBy("row_id").collect()] == [n > 15 for n in widths]
 
 

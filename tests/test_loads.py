@@ -12,11 +12,12 @@ from shelterlake.jobs.history import HISTORY, update_history
 from shelterlake.jobs.load import load_curated
 from shelterlake.jobs.maintenance import (
     bucket_animals,
-    clone_warehouse,
     compact_dimensions,
+    copy_warehouse,
     reset_warehouse,
 )
 from shelterlake.jobs.publish import register_views
+from shelterlake.jobs.retract import retract_snapshot
 from shelterlake.jobs.transform import transform_snapshot
 from shelterlake.plans.history_sql import PET_DAILY_HISTORY
 from shelterlake.plans.inputs import (
@@ -161,9 +162,34 @@ def test_loading_the_batches_again_changes_nothing(spark, sample_root):
     assert warehouse.current().locations == first.locations
 
 
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_reloading_one_pet_rewrites_only_its_date(raw, tmp_path, loaded, buckets):
+    warehouse = copy_warehouse(loaded.current(), str(tmp_path / "warehouse"), buckets)
+    before = set(warehouse.current().animals.inputFiles())
+    write_csv(raw / snapshot("9"), [record(7, snapshot_date="2025-01-20")])
+    backfill(str(raw), warehouse)
+    untouched = before & set(warehouse.current().animals.inputFiles())
+    assert untouched == {path for path in before if "day=2025-01-10" in path} != before
+    assert summary(stored_pets(warehouse)) == FINAL_PETS | {7: (snapshot("9"), 3, "Available")}
+
+
+def test_a_retraction_leaves_the_animals_as_if_the_file_had_never_loaded(raw, tmp_path, loaded):
+    warehouse = copy_warehouse(loaded.current(), str(tmp_path / "warehouse"))
+    deliver(raw, MORNING), deliver(raw, OLDER)
+    assert not retract_snapshot(warehouse, str(raw), "unknown")
+    assert retract_snapshot(warehouse, str(raw), EVENING)
+    expected = {n: pet for n, pet in FINAL_PETS.items() if n != 6} | {1: (MORNING, 3, "Available")}
+    assert summary(stored_pets(warehouse)) == expected
+    others = loaded.current().ledger.where(f"snapshot_file != '{EVENING}'")
+    assert bag(warehouse.current().ledger) == bag(others)
+    deliver(raw, EVENING)
+    backfill(str(raw), warehouse)
+    assert summary(stored_pets(warehouse)) == FINAL_PETS
+
+
 def test_a_bucketed_warehouse_ends_up_like_a_plain_one(spark, odd_dir, tmp_path):
-    plain = scratch_warehouse(spark, odd_dir)
-    bucketed = clone_warehouse(plain.current(), str(tmp_path / "vet's [1] 50%"))
+    plain = copy_warehouse(open_folder(spark, odd_dir), str(tmp_path / "plain"))
+    bucketed = copy_warehouse(plain.current(), str(tmp_path / "vet's [1] 50%"))
     bucket_animals(bucketed, 5)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for warehouse in (plain, bucketed):
@@ -220,7 +246,7 @@ def test_an_export_can_be_transformed_again(spark, raw, tmp_path, loaded):
 
 
 def test_a_reset_forgets_everything_so_that_old_files_load_again(spark, raw, tmp_path, loaded):
-    warehouse = clone_warehouse(loaded.current(), str(tmp_path / "clone"))
+    warehouse = copy_warehouse(loaded.current(), str(tmp_path / "copy"))
     with pytest.raises(FileNotFoundError):
         rebuild(str(tmp_path / "mistyped"), warehouse)
     assert len(stored_pets(warehouse)) == 8

@@ -1,6 +1,7 @@
 """The plan properties that large and skewed data depend on."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 from shelterlake.operators.cleaning import clean_snapshot, listings, parse_and_flag
 from shelterlake.operators.dimensions import dim_shelters
 from shelterlake.operators.joins import with_group_values
-from shelterlake.operators.merge import without_keys
+from shelterlake.operators.merge import upsert, without_keys
 from shelterlake.plans import analytics, checks, cleaning, history, views
 from shelterlake.plans.inputs import raw_rows
-from shelterlake.schemas import ANIMALS
+from shelterlake.schemas import ANIMALS, FIELDS
+from shelterlake.session import local_frame
 from shelterlake.sources.buckets import write_bucketed
 from shelterlake.sources.files import Files
 from shelterlake.sources.raw import read_snapshot
 from shelterlake.sources.tables import open_folder
-from tests.support import record, settings, write_csv
+from tests.support import record, settings, uid, write_csv
 
 # The JVM does not compile longer methods to machine code.
 JIT_LIMIT_BYTES = 8000
@@ -64,7 +66,28 @@ def test_only_the_fields_in_use_are_read_and_cleaned(spark, odd_dir):
 def test_a_csv_scan_converts_only_the_fields_in_use(spark, raw):
     entry = Files(spark).entry(write_csv(raw / "a.csv", [record(1)]))
     types = clean_snapshot(read_snapshot(spark, entry)).select("row_id", "type")
-    assert "ReadSchema: struct<type:string>" in plan(types)
+    assert set(re.findall(r"at#\d+\[(\d+)\]", plan(types))) == {str(FIELDS.index("type"))}
+
+
+def test_a_small_upsert_shuffles_only_the_stored_rows_that_it_changes(spark, odd_dir):
+    batch = local_frame(spark, [(uid(20), "Gone", 1)], "pet_id string, status string, n int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        steps = plan(upsert(open_folder(spark, odd_dir).animals, batch, ["pet_id"], ["n"]))
+    assert "FullOuter" not in steps
+    nodes = re.findall("Exchange hashpartitioning|BroadcastHashJoin|FileScan", steps)
+    assert {above for above, node in pairwise(nodes) if node == "FileScan"} == {"BroadcastHashJoin"}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.shelter_occupancy_by_day,
+        analytics.weekly_arrivals_and_adoptions,
+        analytics.top_breeds_per_shelter,
+    ],
+)
+def test_animals_are_counted_per_shelter_id_before_any_join(spark, odd_dir, query):
+    assert re.search(r"HashAggregate\(keys=\[shelter_id.*partial_", plan(query(spark, odd_dir)))
 
 
 def test_new_dimension_rows_are_found_after_deduplication(spark, odd_dir):
@@ -85,7 +108,7 @@ def test_generated_cleaning_code_can_be_compiled(spark, odd_dir, capsys, operato
 
 def test_an_upsert_shuffles_no_bucketed_row(spark, odd_dir, store, monkeypatch):
     animals, draft, plans = open_folder(spark, odd_dir).animals, store.begin(), []
-    draft.bucket(ANIMALS, 5)
+    draft.buckets[ANIMALS.name] = 5
     draft.append(ANIMALS, animals.where("age < 3"))
     draft.append(ANIMALS, animals.where("age >= 3"))
 
@@ -98,7 +121,7 @@ def test_an_upsert_shuffles_no_bucketed_row(spark, odd_dir, store, monkeypatch):
         draft.upsert(ANIMALS, animals.where("gender = 'Male'"))
     _incoming, carried_over = plans
     steps = re.findall("Exchange|Bucketed: true", carried_over)
-    assert steps == ["Bucketed: true", "Exchange"] * 2
+    assert steps == ["Bucketed: true", "Exchange"]
 
 
 def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark):

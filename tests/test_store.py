@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelterlake.errors import ConcurrentWriteError
+from shelterlake.jobs.maintenance import superseded_folders
 from shelterlake.schemas import Table
 from shelterlake.session import local_frame
 from shelterlake.sources.files import Files
@@ -39,17 +39,17 @@ def test_readers_see_only_published_versions(spark, store):
     draft.publish()
     assert stored(store.current()) == {1: "a", 2: None, 3: "c"}
     assert stored(earlier) == {1: "a", 2: "b"}
-    unused = [path.removeprefix("file:") for path in store.unused_folders()]
+    unused = [path.removeprefix("file:") for path in superseded_folders(store)]
     assert unused == earlier.locations["notes"]
 
 
 def test_foreign_folders_are_never_listed_as_unused(spark, store):
     Path(store.root, "exports", "january").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
-        store.unused_folders()
+        superseded_folders(store)
     with store.change() as draft:
         draft.replace(NOTES, notes(spark, {1: "a"}))
-    assert store.unused_folders() == []
+    assert superseded_folders(store) == []
 
 
 def test_a_failed_change_is_not_published(spark, store):
@@ -59,16 +59,6 @@ def test_a_failed_change_is_not_published(spark, store):
     assert NOTES not in store.current()
 
 
-def test_the_second_of_two_writers_is_refused(spark, store):
-    first, second = store.begin(), store.begin()
-    first.replace(NOTES, notes(spark, {1: "first"}))
-    second.replace(NOTES, notes(spark, {1: "second"}))
-    first.publish()
-    with pytest.raises(ConcurrentWriteError):
-        second.publish()
-    assert stored(store.current()) == {1: "first"}
-
-
 def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, store):
     draft = store.begin()
     draft.upsert(NOTES, notes(spark, {1: "a"}))
@@ -79,19 +69,6 @@ def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, store):
     assert bag(draft[NOTES]) == bag([(1, "a"), (2, "b"), (3, "changed"), (4, "d")])
 
 
-def test_small_appends_are_folded_together_and_large_folders_stay(spark, store, monkeypatch):
-    monkeypatch.setattr("shelterlake.sources.store.MAX_FOLDERS_PER_TABLE", 2)
-    with store.change() as draft:
-        draft.append(NOTES, notes(spark, {0: "x"}))
-        draft.append(NOTES, notes(spark, dict.fromkeys(range(3, 1000), "x")))
-        large = draft.locations["notes"][1]
-        for number in (1, 2):
-            draft.append(NOTES, notes(spark, {number: "x"}))
-    folders = store.current().locations["notes"]
-    assert (len(folders), folders[0]) == (2, large)
-    assert bag(store.current()[NOTES]) == bag((number, "x") for number in range(1000))
-
-
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     with store.change() as draft:
         draft.replace(NOTES, notes(spark, {1: "a"}))

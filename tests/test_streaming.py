@@ -15,7 +15,7 @@ from shelterlake.session import local_frame
 from shelterlake.sources.store import Draft
 from shelterlake.sources.tables import open_folder
 from shelterlake.streaming import rows as jobs
-from shelterlake.streaming.runner import read_row_stream
+from shelterlake.streaming.runner import forget, read_row_stream
 from shelterlake.streaming.snapshots import watch_raw_folder
 from tests import brute_force
 from tests.scenario import EVENING, FINAL_PETS, MORNING, OLDER, deliver, summary
@@ -27,6 +27,7 @@ from tests.support import (
     record,
     snapshot,
     stored_pets,
+    uid,
     write_csv,
 )
 
@@ -79,7 +80,7 @@ def test_type_counts(run_with_crash, identified):
     assert run_with_crash(jobs.track_type_counts, jobs.TYPE_COUNTS) == expected
 
 
-def test_pet_states(run_with_crash, identified):
+def test_pet_states(run_with_crash, identified, store):
     by_pet, expected = defaultdict(list), []
     for row in identified:
         if row["snapshot_date"]:
@@ -89,7 +90,19 @@ def test_pet_states(run_with_crash, identified):
         seen = (rows[0]["snapshot_date"], rows[-1]["snapshot_date"], len(rows))
         adopted = any(row["status"] == "Adopted" for row in rows)
         expected.append((pet_id, *seen, adopted, *map(rows[-1].get, ("status", *SHELTER))))
-    assert run_with_crash(jobs.track_pet_states, jobs.PET_STATES) == bag(expected)
+    assert run_with_crash(jobs.track_pet_states, jobs.PET_STATES).total() > len(expected)
+    assert bag(jobs.pet_states(store.current())) == bag(expected)
+    jobs.compact_pet_states(store)
+    assert bag(store.current()[jobs.PET_STATES].drop("batch_id")) == bag(expected)
+
+
+def test_a_micro_batch_writes_only_the_pets_that_it_changes(spark, tmp_path, store):
+    for wave in ([record(1), record(2)], [record(2)]):
+        raw_frame(spark, wave).write.mode("append").parquet(f"{tmp_path}/inbox")
+        rows = read_row_stream(spark, f"{tmp_path}/inbox")
+        jobs.track_pet_states(rows, store, f"{tmp_path}/checkpoint").awaitTermination()
+    written = store.current()[jobs.PET_STATES].select("batch_id", "pet_id")
+    assert bag(written) == bag([(0, uid(1)), (0, uid(2)), (1, uid(2))])
 
 
 def test_new_adoptions(spark, odd_dir, run_with_crash, identified):
@@ -112,11 +125,19 @@ def test_repair_rates(spark, odd_dir, run_with_crash):
     assert run_with_crash(jobs.track_repair_rates, jobs.REPAIR_RATES, files) == expected
 
 
-def test_a_new_checkpoint_starts_the_table_anew(spark, tmp_path, store):
-    raw_frame(spark, [record(1), record(2)]).write.parquet(f"{tmp_path}/inbox")
-    for checkpoint in ("lost", "new"):
+def test_a_new_checkpoint_starts_the_table_anew_only_if_asked(spark, tmp_path, store):
+    def run(checkpoint: str) -> None:
         rows = read_row_stream(spark, f"{tmp_path}/inbox")
         jobs.track_type_counts(rows, store, f"{tmp_path}/{checkpoint}").awaitTermination()
+
+    raw_frame(spark, [record(1), record(2)]).write.parquet(f"{tmp_path}/inbox")
+    run("lost")
+    before = store.current().locations
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run("new")
+    assert store.current().locations == before
+    forget(store, jobs.TYPE_COUNTS)
+    run("new")
     assert pairs(store.current()[jobs.TYPE_COUNTS], "type", "total_animals") == {"Dog": 2}
 
 

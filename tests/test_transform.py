@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from shelterlake.errors import DataError, MissingColumnsError
 from shelterlake.jobs.backfill import backfill
-from shelterlake.jobs.generate import Population, generate_snapshot
 from shelterlake.jobs.land import land_snapshot, read_landed
 from shelterlake.jobs.load import load_curated
 from shelterlake.jobs.transform import transform_snapshot, transform_snapshots
 from shelterlake.jobs.validate import validate_curated
 from shelterlake.operators.cleaning import parse_and_flag, repair_counts
-from shelterlake.plans import steps
 from shelterlake.schemas import FIELDS, STAR
 from shelterlake.sources.curated import (
     FLAT_LAYOUT,
@@ -21,8 +19,9 @@ from shelterlake.sources.curated import (
     read_curated,
     read_curated_batches,
 )
+from tests.mock_snapshots import Population, generate_snapshot
 from tests.scenario import EVENING, MORNING, deliver
-from tests.support import bag, pairs, read_table, record, stored_pets, uid, write_csv, write_tables
+from tests.support import bag, pairs, record, stored_pets, uid, write_csv, write_tables
 
 
 def test_generated_snapshots_are_repeatable_sound_and_in_need_of_repairs(spark):
@@ -45,11 +44,6 @@ def test_generated_snapshots_are_repeatable_sound_and_in_need_of_repairs(spark):
     assert found.date_fills / found.n_rows == pytest.approx(0.7 / 3, abs=0.01)
 
 
-def test_a_mock_snapshot_is_as_large_as_the_warehouse(spark, data_dir):
-    pets = steps.generate_snapshot(spark, data_dir).select("pet_id", "snapshot_date").distinct()
-    assert pets.count() == len(read_table(data_dir, "animals"))
-
-
 def test_landing_replaces_only_its_own_day(spark, raw, tmp_path):
     target, monday, tuesday = str(tmp_path / "landing"), date(2025, 1, 6), date(2025, 1, 7)
 

@@ -1,17 +1,16 @@
 """Uploaded CSV texts, compared with Python's CSV reader and a file-by-file load."""
 
+import os
 from itertools import product
 
-import pytest
-
 from shelterlake.functions.text import MISSING_MARKERS
 from shelterlake.jobs.backfill import load_uploads
+from shelterlake.jobs.land import archive_uploads, read_archive
 from shelterlake.plans.cleaning import check_csv_structure, read_snapshot_csv
 from shelterlake.plans.common_sql import STORED_ANIMALS
-from shelterlake.plans.loads import load_csv_uploads
+from shelterlake.plans.loads import archive_csv_uploads, load_csv_uploads
 from shelterlake.plans.steps import upload_outcomes
 from shelterlake.schemas import FIELDS
-from shelterlake.sources.csv_files import CsvSettings
 from shelterlake.sources.files import Files
 from shelterlake.sources.raw import read_snapshots
 from shelterlake.sources.uploads import read_upload_folder
@@ -35,8 +34,7 @@ def test_records(spark, data_dir):
     assert bag(read_snapshot_csv(spark, data_dir)) == bag(expected)
 
 
-@pytest.mark.parametrize("csv_settings", [CsvSettings(), CsvSettings(large_bytes=0)])
-def test_the_file_readers_agree_on_marks_blank_lines_and_line_ends(spark, raw, csv_settings):
+def test_the_file_readers_agree_on_marks_blank_lines_and_line_ends(spark, raw):
     cells = list(record(1, adopted_date="2025-01-02", snapshot_date="last").values())
     styles = product(["", BYTE_ORDER_MARK], [0, 2], ["\n", "\r\n"], ["\n", "\r\n"], ["", '"'])
     expected = []
@@ -44,8 +42,8 @@ def test_the_file_readers_agree_on_marks_blank_lines_and_line_ends(spark, raw, c
         header, row = (",".join(quote + text + quote for text in line) for line in (FIELDS, cells))
         text = mark + header_end * blanks + header + header_end + (row + row_end * 2) * 2 + row
         (raw / f"{number}.csv").write_text(text, encoding="utf-8", newline="")
-        expected += [(f"{number}.csv", *cells)] * 3
-    found = read_snapshots(spark, Files(spark).entries(str(raw)), csv_settings)
+        expected += [(f"{number}.csv", *cells, False)] * 3
+    found = read_snapshots(spark, Files(spark).entries(str(raw)))
     assert bag(found.rows.drop("row_id")) == bag(expected)
 
 
@@ -83,3 +81,32 @@ def test_a_folder_of_uploads(spark, raw, store):
     assert [(p.name, p.snapshot_file) for p in stored_pets(store).values()] == [
         ("Zoë", "from Ayr+Bray.csv")
     ]
+
+
+def test_the_archive_holds_every_field_of_every_sound_upload(spark, data_dir):
+    expected = []
+    for upload in read_table(data_dir, "snapshot_uploads"):
+        header, records = split_csv(upload["csv_text"])
+        file = upload["arrived_at"].date(), upload["snapshot_file"]
+        if all(len(cells) <= len(header) for cells in records):
+            for (number, cells), (place, name) in product(enumerate(records, 1), enumerate(header)):
+                value = "".join(cells[place : place + 1])
+                value = None if value in MISSING_MARKERS else value
+                expected.append((*file, number, place + 1, name, value))
+    assert bag(archive_csv_uploads(spark, data_dir)) == bag(expected)
+
+
+def test_archiving_again_replaces_only_that_file_and_reports_the_refused(spark, tmp_path):
+    def archive(delivery: str, texts: dict) -> dict:
+        (tmp_path / delivery).mkdir()
+        for name, text in texts.items():
+            (tmp_path / delivery / name).write_text(text)
+            os.utime(tmp_path / delivery / name, (1, 1))
+        uploads = read_upload_folder(spark, str(tmp_path / delivery))
+        return pairs(archive_uploads(uploads, f"{tmp_path}/archive"), "snapshot_file", "outcome")
+
+    first = archive("first", {"a=1 %.csv": "x\nold", "b": "y\nNA", "empty": "", "long": "x\n1,2"})
+    assert (first["b"], first["empty"], first["long"]) == ("archived", "no_header", "long_records")
+    archive("second", {"a=1 %.csv": "x\nnew"})
+    found = read_archive(spark, str(tmp_path / "archive")).select("snapshot_file", "field_value")
+    assert bag(found) == bag([("a=1 %.csv", "new"), ("b", None)])
