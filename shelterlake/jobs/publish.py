@@ -13,7 +13,7 @@ from shelterlake.reports.stored_views import (
 )
 from shelterlake.reports.views import VIEWS
 from shelterlake.schemas import WAREHOUSE, Table
-from shelterlake.session import local_frame
+from shelterlake.session import local_frame, map_concurrently
 from shelterlake.sources.files import Files, literal_path
 from shelterlake.sources.store import POINTER, TableStore
 from shelterlake.sources.tables import Tables
@@ -29,7 +29,7 @@ def publish_views(warehouse: TableStore, schema: str, latest: Latest = "date") -
     applications. They read the warehouse's pointer whenever they are queried, so they show each
     finished load and no unfinished one. ``latest`` is as for ``register_views``.
     """
-    reports = view_queries(latest, text_type="STRING", quote="`")
+    reports = view_queries(latest, "spark")
     with warehouse.change() as draft:
         for table in WAREHOUSE:
             draft.create_if_missing(table)
@@ -95,7 +95,7 @@ def view_totals(spark: SparkSession, schema: str) -> DataFrame:
             rows = rows.select(F.lit(None).cast("date"), "*")
         return rows.select(F.lit(name), "*").toDF("view_name", "snapshot_date", "label", "total")
 
-    return union_all(map(totals, VIEWS))
+    return union_all(map_concurrently(spark, totals, VIEWS))
 
 
 def _current_rows(root: str, table: Table) -> str:

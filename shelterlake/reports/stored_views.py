@@ -12,6 +12,11 @@ Latest = Literal["date", "load"]
 # Each of these exists with the suffixes _by_date and _by_load, and bare as one of the two.
 TWO_WAY_VIEWS = ("v_latest_animals", "v_latest_available_animals", "v_latest_adopted_animals")
 
+_SPELLINGS = {
+    "postgresql": {},
+    "spark": {"TEXT": "STRING", '"': "`"},
+    "derby": {"TEXT": "VARCHAR(32672)", "LIMIT 1": "FETCH FIRST ROW ONLY"},
+}
 _DIMENSIONS = {
     "type": ("pet_types", "type_id"),
     "breed": ("breeds", "breed_id"),
@@ -21,7 +26,6 @@ _DIMENSIONS = {
 _NAME = re.compile(r"(?<!')\b[a-z_]+\b")
 _STATUS = "LOWER(CAST(status AS TEXT))"
 _FILE = "CAST(snapshot_file AS TEXT)"
-_LOADED_LAST = "loaded_at = (SELECT MAX(loaded_at) FROM loaded_snapshots)"
 
 
 def _counts(facts: str, label: str, total: str, by_day: bool = False, where: str = "") -> str:
@@ -39,9 +43,8 @@ def _counts(facts: str, label: str, total: str, by_day: bool = False, where: str
 
 # A view comes after those that it reads.
 _QUERIES = {
-    "v_latest_snapshot": f"""
-        SELECT * FROM loaded_snapshots WHERE {_LOADED_LAST}
-        AND {_FILE} = (SELECT MAX({_FILE}) FROM loaded_snapshots WHERE {_LOADED_LAST})""",
+    "v_latest_snapshot": """
+        SELECT * FROM loaded_snapshots ORDER BY loaded_at DESC, snapshot_file DESC LIMIT 1""",
     "v_latest_animals_by_date": """
         SELECT * FROM animals WHERE snapshot_date = (SELECT MAX(snapshot_date) FROM animals)""",
     "v_latest_available_animals_by_date": f"""
@@ -79,11 +82,15 @@ def require_meaning(latest: Latest) -> None:
         raise ValueError(f"latest must be 'date' or 'load', not {latest!r}")
 
 
-def view_queries(latest: Latest, text_type: str, quote: str) -> dict[str, str]:
-    """Each view's query, with a dialect's type for text and its quotes around all names."""
+def view_queries(latest: Latest, dialect: str) -> dict[str, str]:
+    """Each view's query for ``spark``, ``postgresql`` or ``derby``."""
     require_meaning(latest)
+
+    def translated(query: str) -> str:
+        query = _NAME.sub(r'"\g<0>"', query)
+        for written, wanted in _SPELLINGS[dialect].items():
+            query = query.replace(written, wanted)
+        return query
+
     queries = _QUERIES | {name: f"SELECT * FROM {name}_by_{latest}" for name in TWO_WAY_VIEWS}
-    quoted = rf"{quote}\g<0>{quote}"
-    return {
-        name: _NAME.sub(quoted, query).replace("TEXT", text_type) for name, query in queries.items()
-    }
+    return {name: translated(query) for name, query in queries.items()}

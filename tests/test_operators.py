@@ -93,7 +93,10 @@ def test_each_file_is_read_in_the_format_of_its_first_date(spark):
         "month first": [("03/04/2025 00:00", march), ("17/03/2025", None), ("2025-03-04", None)],
         "day first": [("17.03.2025", date(2025, 3, 17)), ("04.03.2025", march)],
         "words": [("March 4, 2025", march), ("mar 04, 2025", march), ("Smarch 4, 2025", None)],
+        "whole words": [("May 4, 2025", date(2025, 5, 4)), ("March 4, 2025", march)],
+        "not months": [("Junk 4, 2025", None), ("Mar 4, 2025", march), ("Mayhem 4, 2025", None)],
         "short year": [("4-Mar-25", march), ("31-Feb-25", None)],
+        "pivot": [("4-Mar-69", date(1969, 3, 4)), ("4-Mar-68", date(2068, 3, 4))],
         "compact": [("20250304", march), ("2025034", None)],
         "junk first": [("NA", None), (None, None), ("2025-02-30", None), ("2025/03/04", march)],
         "no dates": [("one two six", None), ("2025 2025 2025", None), ("0000-01-01", None)],
