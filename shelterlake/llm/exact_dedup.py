@@ -1,6 +1,6 @@
 """Exact duplicates by content-defined chunk recipes, with built-in functions only.
 
-A text is cut where a hash of its words says so. Its recipe is the ordered list of its chunks'
+A text is cut where a hash of its sentences says so. Its recipe is the ordered list of its chunks'
 identifiers. Only distinct chunks are shuffled, once, to verify that an identifier stands for one
 chunk. After that, documents are grouped and joined by their short recipes.
 """
@@ -21,7 +21,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def exact_duplicate_groups(
-    documents: DataFrame, *, chunk_words: int = 128, id_bits: int = 64
+    documents: DataFrame, *, chunk_sentences: int = 12, id_bits: int = 64
 ) -> DataFrame:
     """Group rows whose texts are identical after lower-casing A-Z. Null is the empty text.
 
@@ -30,10 +30,10 @@ def exact_duplicate_groups(
     key. Repeated rows all count, and exactly one row of a group is kept. A null id wins only in
     a group without any other. Other columns are ignored.
 
-    ``chunk_words``, the mean size of a chunk, and ``id_bits`` do not affect the result: chunks
-    whose hashes collide are told apart by their bytes.
+    ``chunk_sentences``, the mean size of a chunk, and ``id_bits`` do not affect the result:
+    chunks whose hashes collide are told apart by their bytes.
     """
-    chunked = _chunked(documents, chunk_words)
+    chunked = _chunked(documents, chunk_sentences)
 
     def identifier(chunk: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(chunk), 64 - id_bits)
@@ -66,24 +66,24 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     return keep_rows(documents, row_key("doc_id", "text"), exact_duplicate_groups(documents))
 
 
-def _chunked(documents: DataFrame, chunk_words: int) -> DataFrame:
-    """``chunks`` that give the normalized text when joined by spaces. There is always one.
+def _chunked(documents: DataFrame, chunk_sentences: int) -> DataFrame:
+    """``chunks`` that give the normalized text when joined by full stops. There is always one.
 
-    A chunk ends after a word if the hash of that word and the next is a multiple of
-    ``chunk_words``, so an edit moves no boundary but its own.
+    A chunk ends at a full stop if the hash of the sentences on both sides is a multiple of
+    ``chunk_sentences``, so an edit moves no boundaries but those beside it.
     """
-    is_end = f"i = size(words) OR pmod(hash(words[i - 1], words[i]), {chunk_words}) = 0"
+    is_end = f"i = size(parts) OR pmod(hash(parts[i - 1], parts[i]), {chunk_sentences}) = 0"
     start = "coalesce(get(ends, n - 1), 0)"
-    # Within a lambda, slice would copy all the words for every chunk.
-    chunk = f"array_join(transform(sequence({start}, last - 1), i -> words[i]), ' ')"
+    # Within a lambda, slice would copy all the parts for every chunk.
+    chunk = f"array_join(transform(sequence({start}, last - 1), i -> parts[i]), '.')"
     normalized = lower_ascii(or_empty("text")).alias("normalized")
     return (
         documents.select("doc_id", *row_key("doc_id", "text"), normalized)
         .withColumn("text_sha256", F.sha2("normalized", 256))
-        .withColumn("words", F.split("normalized", " "))
-        .withColumn("ends", F.expr(f"filter(sequence(1, size(words)), i -> {is_end})"))
+        .withColumn("parts", F.split("normalized", r"\."))
+        .withColumn("ends", F.expr(f"filter(sequence(1, size(parts)), i -> {is_end})"))
         .withColumn("chunks", F.expr(f"transform(ends, (last, n) -> {chunk})"))
-        .drop("normalized", "words", "ends")
+        .drop("normalized", "parts", "ends")
     )
 
 

@@ -20,10 +20,11 @@ def by_whole_text(rows) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("options", [{}, {"chunk_words": 2, "id_bits": 1}, {"id_bits": 2}])
+@pytest.mark.parametrize("options", [{}, {"chunk_sentences": 2, "id_bits": 1}, {"id_bits": 2}])
 def test_odd_rows_even_if_chunk_hashes_collide(spark, options):
     alike = ["a b", "b a", "a  b", "a b ", " a b", "A B", "ab", "a", "b", "c", "a b a b", " ", "  "]
     rows = ODD_DOCUMENTS + list(enumerate(alike, 100))
+    rows += [(doc_id, text and text.replace(" ", ".")) for doc_id, text in rows]
     found = exact_duplicate_groups(documents(spark, rows), **options)
     assert bag(found.drop("id_hash", "content_hash")) == bag(by_whole_text(rows))
 
