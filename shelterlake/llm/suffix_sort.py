@@ -38,7 +38,7 @@ def _multikey_quicksort(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ranks after the shallow phase, and the suffixes that it leaves to the tries.
 
-    A round splits every group in three around a pivot, on eight bytes. Only the middle part
+    A pass splits every group in three around a pivot, on eight bytes. Only the middle part
     moves on to the next eight.
     """
     keys_at = eight_bytes_at(data, ">")

@@ -25,13 +25,18 @@ REPEATS = (2, 3, 4, 8)
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``."""
+    """A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``.
+
+    Each step hides the share ``dropout`` of a text's features. Otherwise one common insult would
+    explain the label, and rare ones beside it would never outweigh the L1 term.
+    """
 
     alpha: float = 0.5
     beta: float = 1.0
     l1: float = 15.0
     l2: float = 0.0
-    epochs: int = 5
+    epochs: int = 8
+    dropout: float = 0.5
 
     def weights(self, pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """The proximal step: zero until the summed gradient outweighs the L1 term."""
@@ -41,9 +46,10 @@ class Ftrl:
     def fit(self, rows: list, labels: np.ndarray, size: int) -> tuple:
         """The features whose weight is not zero, their weights, and the bias."""
         pulls, roots = np.zeros(size + 1), np.zeros(size + 1)
+        draw = np.random.default_rng(0)
         for _ in range(self.epochs):
             for row, label in zip(rows, labels, strict=True):
-                active = np.append(row, size)
+                active = np.append(row[draw.random(len(row)) >= self.dropout], size)
                 pull, root = pulls[active], roots[active]
                 weights = self.weights(pull, root)
                 gradient = sigmoid(weights.sum()) - label

@@ -2,7 +2,7 @@
 
 Pairs of nodes descend the trie together, and a pair is pruned once its prefixes differ in more
 bits than the budget allows. The budget grows with the depth. Cut the bits into ``d + 1`` blocks:
-if two fingerprints differ in at most ``d`` bits, then from one of the blocks onward, going round,
+if two fingerprints differ in at most ``d`` bits, then from one of the blocks onward, cyclically,
 the first ``j`` blocks hold fewer than ``j`` differences for every ``j`` (the pigeonring principle;
 Qin and Xiao, 2018). So one trie per rotation finds every link, with no error allowed near a root.
 

@@ -102,7 +102,7 @@ def test_dual_coordinate_descent_finds_the_widest_margin():
 
 
 def test_one_ftrl_step_by_hand():
-    optimizer = Ftrl(alpha=2, beta=1, l1=0.2, l2=0.25, epochs=1)
+    optimizer = Ftrl(alpha=2, beta=1, l1=0.2, l2=0.25, epochs=1, dropout=0)
     used, weights, bias = optimizer.fit([np.array([3])], np.array([1.0]), 8)
     assert used.tolist() == [3] and [*weights, bias] == pytest.approx([0.3, 0.3])
 
