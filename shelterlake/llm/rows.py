@@ -1,13 +1,19 @@
 """Deciding on small stand-ins for long rows, and applying the decisions to the rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelterlake.sources.scratch import materialize
 
 ROW_KEY = ["id_hash", "content_hash"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def or_empty(text: Column | str) -> Column:
@@ -22,15 +28,23 @@ def row_key(row_id: Column | str, *content: Column | str) -> list[Column]:
     return [F.xxhash64(row_id).alias(ROW_KEY[0]), F.xxhash64(*content).alias(ROW_KEY[1])]
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Python gets small batches and a finished job frees its shuffle files."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
-        return materialize(rows)
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared scratch folder, where they outlive any executor."""
+    with frugally(rows.sparkSession):
+        return materialize(rows)
 
 
 def settle_numbered(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -20,8 +21,9 @@ from shelterlake.llm.arrays import (
     text_portions,
 )
 
-_BYTES_AT_ONCE = 1 << 25
-_WORDS_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 1 << 23
+_WORDS_AT_ONCE = 1 << 16
+_WORDS_REMEMBERED = 1 << 19
 _WORDS_PER_STRING = 256
 
 
@@ -55,6 +57,9 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
                 for some, ids, counts in encode(rows["text"]):
                     ids = np.insert(ids, np.cumsum(counts), end_id)
                     yield _pieces(rows["doc_id"][some], ids, counts + 1, capacity)
+        # The worker lives on and would keep this memory while it waits.
+        del encoder, encode
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select("doc_id", "text")
     fields = StructType.fromDDL("piece int, start long, length long, tokens binary").fields
@@ -62,7 +67,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
 
 
 class _Encoder:
-    """Both ways to encode yield a slice of the texts, its ids in a row, and their count per text."""
+    """Both ways to encode yield a slice of the texts, its ids in a row, and each text's count."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -74,6 +79,8 @@ class _Encoder:
             sizes[number] = len(added.content.encode())
         self.token_bytes = np.zeros(max(sizes) + 1, np.int32)
         self.token_bytes[list(sizes)] = list(sizes.values())
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.id_counts = np.empty(0, "<u4"), np.empty(0, np.int32)
 
     def by_text(self, texts: pa.Array) -> Iterator[tuple]:
         for some in text_portions(texts, 1 << 17):
@@ -89,16 +96,32 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
-        word_offsets = np.searchsorted(cuts, offsets)
-        del is_cut, cuts
-
-        ids, id_offsets = self._encode_words(words.dictionary)
-        numbers, id_counts = words.indices.to_numpy(), np.diff(id_offsets)
+        numbers = self._learn(words.dictionary)[words.indices.to_numpy()]
+        word_offsets, id_offsets = np.searchsorted(cuts, offsets), offsets_of(self.id_counts)
         for some in portions(np.diff(word_offsets), _WORDS_AT_ONCE):
             bounds = word_offsets[some.start : some.stop + 1]
             used = numbers[bounds[0] : bounds[-1]]
-            counts = np.diff(offsets_of(id_counts[used])[bounds - bounds[0]])
-            yield some, ids[ranges(id_offsets[used], id_counts[used])], counts
+            counts = np.diff(offsets_of(self.id_counts[used])[bounds - bounds[0]])
+            yield some, self.ids[ranges(id_offsets[used], self.id_counts[used])], counts
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of the distinct words that are new, and return the numbers of all.
+
+        When memory is full, the words that came last are forgotten, since they are the rarest.
+        """
+        self.known = self.known[:_WORDS_REMEMBERED]
+        self.id_counts = self.id_counts[:_WORDS_REMEMBERED]
+        places = pc.index_in(self.known, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.known) + np.arange(len(new))
+        ids, id_counts = self._encode_words(words.take(new))
+        self.known = pa.concat_arrays([self.known, words.take(new)])
+        self.ids = np.concatenate((self.ids[: self.id_counts.sum()], ids))
+        self.id_counts = np.concatenate((self.id_counts, id_counts), dtype=np.int32)
+        return numbers
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and tell their ids apart again by the bytes they cover."""
@@ -107,7 +130,7 @@ class _Encoder:
         begins[::_WORDS_PER_STRING] = True
         parts = [ids for _, ids, _ in self.by_text(_strings(data, offsets[begins]))]
         ids = np.concatenate([np.empty(0, "<u4"), *parts])
-        return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        return ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
 
 def _splits_before_spaces(definition: dict) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelterlake.llm.arrays import text_portions
+from shelterlake.llm.rows import frugally
 from shelterlake.llm.words import Indicators
 
 Featurizer = Callable[[pa.Array], Indicators]
@@ -59,7 +60,8 @@ def fit_sample(sample: DataFrame, featurize: Featurizer, solve: Solver) -> tuple
         yield pa.record_batch({"model": [pickle.dumps(solve(rows, np.array(labels, float)))]})
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    fitted = ordered.mapInArrow(fit, "model binary").collect()
+    with frugally(sample.sparkSession):
+        fitted = ordered.mapInArrow(fit, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else solve([], np.empty(0))
 
 
