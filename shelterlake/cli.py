@@ -257,6 +257,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = _tables(spark, args.source)
     if isinstance(tables, Database):
         tables.create_views(args.latest)
+    elif spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        raise argparse.ArgumentError(None, "without a metastore, views would end with this command")
     else:
         publish_views(TableStore(spark, args.source), args.schema, args.latest)
 

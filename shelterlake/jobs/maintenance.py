@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelterlake.jobs.publish import drop_views
+from shelterlake.jobs.publish import VIEW_SCHEMAS, drop_views
 from shelterlake.operators.dimensions import NATURAL_KEYS, breeds_with_type
 from shelterlake.operators.joins import with_group_values
 from shelterlake.reports.views import animals_by_type_by_day
@@ -50,7 +50,7 @@ def reset_warehouse(warehouse: TableStore) -> None:
     """
     drop_views(warehouse)
     with warehouse.change() as draft:
-        for table in (*WAREHOUSE, QUARANTINE, REFUSED_SNAPSHOTS, WATCHER, TYPE_TREND):
+        for table in (*WAREHOUSE, QUARANTINE, REFUSED_SNAPSHOTS, WATCHER, VIEW_SCHEMAS, TYPE_TREND):
             draft.drop(table)
         map_concurrently(warehouse.spark, draft.create_if_missing, WAREHOUSE)
 

@@ -71,8 +71,9 @@ def drop_views(warehouse: TableStore) -> None:
     for name in reversed(VIEW_NAMES):
         spark.catalog.dropTempView(name)
     for (schema,) in tables[VIEW_SCHEMAS].collect() if VIEW_SCHEMAS in tables else ():
-        for name in (*reversed(VIEW_NAMES), *(table.name for table in WAREHOUSE)):
-            spark.sql(f"DROP VIEW IF EXISTS {_quoted(schema)}.{name}")
+        if spark.catalog.databaseExists(_quoted(schema)):
+            for name in (*reversed(VIEW_NAMES), *(table.name for table in WAREHOUSE)):
+                spark.sql(f"DROP VIEW IF EXISTS {_quoted(schema)}.{name}")
 
 
 def view_sizes(spark: SparkSession) -> DataFrame:

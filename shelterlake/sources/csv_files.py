@@ -9,14 +9,15 @@ kind of line end per file and gives a file with quoted line breaks to a single t
 import csv
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from io import TextIOBase
 from itertools import count
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException, PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelterlake.errors import DataError
@@ -28,6 +29,7 @@ from shelterlake.sources.scratch import materialize
 
 UNREADABLE = "unreadable"
 UNCLOSED_QUOTE = "unclosed_quote"
+MIXED_HEADERS = "mixed_headers"
 
 # Quotes are doubled and backslashes are ordinary; padding stays; null and "" are empty fields.
 WRITE_OPTIONS = {
@@ -46,6 +48,7 @@ _LINES = (
 _PARTS = "file_path string, header_at long, first_id long, source int"
 # A row id is the number of the part followed by this many bits for the position in it.
 _POSITION_BITS = 43
+_LONGEST_HEADER_LINE = 1 << 20
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +110,7 @@ def inspect_csv(files: Files, entry: Entry) -> CsvTable:
         if source.is_hidden:
             raise OSError("Spark skips files whose name starts with _ or a dot")
         with files.open_text(source.path) as text:
-            header = next(filter(None, csv.reader(text)), None)
+            header = next(filter(None, csv.reader(_header_lines(text))), None)
         return CsvTable(entry, header and tuple(header))
     except (OSError, csv.Error, Py4JJavaError, IllegalArgumentException) as error:
         _warn(entry, error)
@@ -117,13 +120,13 @@ def inspect_csv(files: Files, entry: Entry) -> CsvTable:
 def scan_csv(spark: SparkSession, tables: Sequence[CsvTable]) -> CsvScan:
     """Read all tables that have a header in one scan, however their headers differ.
 
-    A table that turns out to be damaged, or leaves a quote open, gives no records at all.
+    A table gives no records at all if it turns out to be damaged, leaves a quote open, or has
+    parts whose headers differ.
     """
     wanted = {n: t.entry for n, t in enumerate(tables) if t.header and not t.problem}
     lines, damaged = _read_lines(spark, list(dict.fromkeys(wanted.values())))
     problems = {n: UNREADABLE for n, entry in wanted.items() if entry in damaged}
-    found = lines.where("has_text").groupBy("file_path").agg(F.min("position"), F.bool_or("opens"))
-    found = sorted(found.collect(), key=lambda part: _natural_order(part.file_path))
+    found = _describe_parts(lines)
 
     sources: dict[str, list[int]] = {}
     for number, entry in wanted.items():
@@ -133,7 +136,12 @@ def scan_csv(spark: SparkSession, tables: Sequence[CsvTable]) -> CsvScan:
         path = _without_scheme(unquote(file_path))
         return sources.get(path, []) + sources.get(path.rpartition("/")[0], [])
 
-    if any(opens for _, _, opens in found):
+    headings: dict[int, int] = {}
+    for part in found:
+        for number in owners(part.file_path):
+            if headings.setdefault(number, part.heading) != part.heading:
+                problems[number] = MIXED_HEADERS
+    if any(part.multi_line for part in found):
         stretches = materialize(quoted_stretches(lines))
         unclosed = [row.file_path for row in stretches.where("unclosed").collect()]
         problems |= {n: UNCLOSED_QUOTE for path in unclosed for n in owners(path)}
@@ -141,9 +149,9 @@ def scan_csv(spark: SparkSession, tables: Sequence[CsvTable]) -> CsvScan:
 
     first_ids = {number: count(0, 1 << _POSITION_BITS) for number in wanted}
     parts = [
-        (path, header_at, next(first_ids[number]), number)
-        for path, header_at, _ in found
-        for number in owners(path)
+        (part.file_path, part.header_at, next(first_ids[number]), number)
+        for part in found
+        for number in owners(part.file_path)
         if number not in problems
     ]
     record = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
@@ -178,6 +186,26 @@ def _read_lines(spark: SparkSession, entries: Sequence[Entry]) -> tuple[DataFram
     return first.union(second), bad + worse
 
 
+def _describe_parts(lines: DataFrame) -> list[Row]:
+    """Per file, in order: where its header is, a hash of it, and whether any record spans lines."""
+    heading = F.xxhash64(F.btrim("line", F.lit("\r")))
+    parts = lines.where("has_text").groupBy("file_path")
+    found = parts.agg(
+        F.min("position").alias("header_at"),
+        F.min_by(heading, "position").alias("heading"),
+        F.bool_or("opens").alias("multi_line"),
+    )
+    return sorted(found.collect(), key=lambda part: _natural_order(part.file_path))
+
+
+def _header_lines(text: TextIOBase) -> Iterator[str]:
+    """Lines as they are asked for. A file without line ends is refused, not read to its end."""
+    while line := text.readline(_LONGEST_HEADER_LINE):
+        if len(line) == _LONGEST_HEADER_LINE:
+            raise csv.Error("the header does not end")
+        yield line
+
+
 def _warn(entry: Entry, error: Exception) -> None:
     log.warning("Cannot read %s: %s", entry.path, " ".join(str(error).splitlines()[:2]))
 

@@ -14,6 +14,7 @@ from shelterlake.jobs.load import BY_ARRIVAL
 from shelterlake.operators.merge import without_keys
 from shelterlake.schemas import REFUSED_SNAPSHOTS, WATCHER
 from shelterlake.session import local_frame
+from shelterlake.sources.csv_files import UNREADABLE
 from shelterlake.sources.files import EPOCH, Entry, Files, literal_path
 from shelterlake.sources.raw import read_unloaded_snapshots
 from shelterlake.sources.scratch import scratch_scope
@@ -35,12 +36,14 @@ def watch_raw_folder(
     name that starts with an underscore, then rename them.
 
     Refused files are listed in the warehouse's ``refused_snapshots`` table and do not stop the
-    query. Once changed, they are tried again at the next start or arrival. After a reset of the
-    warehouse, the watcher begins a new checkpoint within ``checkpoint`` and so loads everything.
+    query. Unreadable ones are tried again at each start, and the others, once changed, at the next
+    start or arrival. After a reset of the warehouse, the watcher begins a new checkpoint within
+    ``checkpoint`` and so loads everything.
     """
     spark = warehouse.spark
     folder = Files(spark).entry(raw_folder).path
-    _load(folder, warehouse, arrived=())
+    unread = warehouse.current()[REFUSED_SNAPSHOTS].where(F.col("outcome") == UNREADABLE)
+    _load(folder, warehouse, {row.snapshot_file for row in unread.collect()})
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         _load(folder, warehouse, {row.name for row in batch.distinct().collect()})
@@ -63,14 +66,16 @@ def _load(folder: str, warehouse: TableStore, arrived: Collection[str]) -> None:
     Spark's scan leaves out the last kind, so they would otherwise get no outcome.
     """
     spark, tables = warehouse.spark, warehouse.current()
-    times = tables[REFUSED_SNAPSHOTS].select("snapshot_file", F.unix_micros("arrived_at"))
+    judged = tables[REFUSED_SNAPSHOTS].where(F.col("outcome") != UNREADABLE)
+    times = judged.select("snapshot_file", F.unix_micros("arrived_at"))
     refused = {name: EPOCH + timedelta(microseconds=micros) for name, micros in times.collect()}
-    entries = [
-        entry
-        for entry in Files(spark).entries(folder)
-        if entry.name in refused or entry.name in arrived or _is_empty_snapshot(entry)
-        if entry.modified_at != refused.get(entry.name)
-    ]
+
+    def is_due(entry: Entry) -> bool:
+        if entry.name in refused:
+            return entry.modified_at != refused[entry.name]
+        return entry.name in arrived or _is_empty_snapshot(entry)
+
+    entries = list(filter(is_due, Files(spark).entries(folder)))
     if not entries:
         return
     with scratch_scope(spark):

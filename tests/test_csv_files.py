@@ -103,6 +103,15 @@ def test_a_quote_that_never_closes_refuses_the_file(spark, raw, small_splits):
         read_in_order(spark, raw / "a.csv")
 
 
+def test_parts_with_differing_headers_and_lone_carriage_returns_are_refused(spark, raw):
+    write_csv(raw / "a.csv" / "part-0.csv", [record(1)], FIELDS[::-1])
+    write_csv(raw / "a.csv" / "part-1.csv", [record(2)])
+    with pytest.raises(DataError, match="mixed_headers"):
+        read_in_order(spark, raw / "a.csv")
+    with pytest.raises(DataError, match="unreadable"):
+        read_in_order(spark, write_csv(raw / "b.csv", [record(1)], line_end="\r"))
+
+
 def test_each_file_is_bound_by_its_own_header_and_stamped_with_its_name(spark, raw):
     row = record(1, adopted_date="2025-01-02")
     headers = {
