@@ -40,9 +40,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     # A piece's rank among those of its length is found in two levels, so no length is too common.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("serial")) - 1
-    ranked = stored.withColumn("within", within).join(
-        counts.select("length", "shard", earlier.alias("earlier")), ["length", "shard"]
-    )
+    # The window has sorted the pieces by these keys, so a merge is free and needs no broadcast.
+    offsets = counts.select("length", "shard", earlier.alias("earlier")).hint("merge")
+    ranked = stored.withColumn("within", within).join(offsets, ["length", "shard"])
     ranked = ranked.selectExpr("row", "length AS size", "earlier + within AS rank")
     fits = F.expr("size = length AND rank >= first_rank AND rank < end_rank")
     placed = ranked.join(F.broadcast(slots), fits, "left").selectExpr(
