@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterlake.schemas import Table
 from shelterlake.sources.files import Files
@@ -17,10 +18,21 @@ from shelterlake.sources.files import Files
 _GLOB_OPTION = "__globPaths__"
 
 
-def write_bucketed(rows: DataFrame, table: Table, folder: str, buckets: int) -> None:
-    """Write a file per ``day`` and bucket. Rows that already lie in these buckets stay there."""
+def write_bucketed(
+    rows: DataFrame, table: Table, folder: str, buckets: int, in_place: bool
+) -> None:
+    """Write a file per ``day`` and bucket. ``in_place`` rows lie in these buckets and stay there.
+
+    Other rows are shuffled anyway, so the days of a bucket are spread over any idle cores.
+    """
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, *table.key).write.bucketBy(buckets, *table.key)
+    if in_place:
+        rows = rows.repartition(buckets, *table.key)
+    else:
+        lanes = max(spark.sparkContext.defaultParallelism // buckets, 1)
+        task = F.pmod(F.hash(*table.key), buckets) * lanes + F.pmod(F.hash("day"), lanes)
+        rows = rows.repartitionById(buckets * lanes, task)
+    writer = rows.write.bucketBy(buckets, *table.key)
     writer = writer.option("path", Files(spark).qualified(folder)).option(_GLOB_OPTION, False)
     with _catalog_name(spark) as name:
         writer.saveAsTable(name, "parquet", partitionBy="day")

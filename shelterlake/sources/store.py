@@ -142,7 +142,7 @@ class Draft(ParquetTables):
             return [f"{target}/day={_NO_DAY}"]
         dated = typed.selectExpr("*", f"nvl(string({table.partition_by}), '{_NO_DAY}') AS day")
         if buckets := self.buckets.get(table.name):
-            write_bucketed(dated, table, target, buckets)
+            write_bucketed(dated, table, target, buckets, in_place=by_day)
         else:
             (dated if by_day else dated.hint("rebalance", "day")).write.parquet(target, None, "day")
         return [f"{target}/{entry.name}" for entry in self._files.entries(target)]

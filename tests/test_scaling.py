@@ -112,9 +112,9 @@ def test_an_upsert_shuffles_no_bucketed_row(spark, odd_dir, store, monkeypatch):
     draft.append(ANIMALS, animals.where("age < 3"))
     draft.append(ANIMALS, animals.where("age >= 3"))
 
-    def note_and_write(rows, table, folder, buckets):
-        plans.append(plan(rows.repartition(buckets, *table.key)))
-        write_bucketed(rows, table, folder, buckets)
+    def note_and_write(rows, table, folder, buckets, in_place):
+        plans.append(in_place and plan(rows.repartition(buckets, *table.key)))
+        write_bucketed(rows, table, folder, buckets, in_place)
 
     monkeypatch.setattr("shelterlake.sources.store.write_bucketed", note_and_write)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
