@@ -49,6 +49,7 @@ def format_windows(
     new in exactly one window, and an assistant's text is a target only there. Returns:
 
     - ``conv_id``, ``section``, ``window``: the windows' order
+    - ``n_sections``: how many sections the conversation has
     - ``text``, ``n_tokens``, and ``repeated_turns``, the number of turns that are not new
     - ``loss_spans``: the targets, as ``start`` (from 0) and ``length`` in code points
     - ``oversized``: one new turn and the system turn exceed the budget. Nothing is ever cut.
@@ -64,6 +65,7 @@ def format_windows(
     windows = sections.select(
         "conv_id",
         "section",
+        "n_sections",
         "system",
         F.posexplode(_choose_spans(budget, history_turns)).alias("window", "span"),
     )
@@ -78,6 +80,7 @@ def format_windows(
         "conv_id",
         "section",
         "window",
+        "n_sections",
         F.array_join("parts.rendered", "").alias("text"),
         tokens.alias("n_tokens"),
         "repeated_turns",
@@ -135,24 +138,30 @@ def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataF
     opening = F.struct("turn", "part.role", candidate.alias("system")).alias("first")
     firsts = turns.select(*_SECTION, opening).groupBy(*_SECTION).agg(F.min("first").alias("first"))
     system = F.min("first")["system"].dropFields("text").alias("system")
-    systems = with_group_values(firsts, ["conv_id"], system).drop("first").dropna(subset="system")
+    shared = with_group_values(firsts, ["conv_id"], system, F.count("*").alias("n_sections"))
+    shared = shared.drop("first").where("system IS NOT NULL OR n_sections > 1")
 
-    # The system turn joins each section as a row of its own, so the texts are shuffled only once.
+    # What sections share joins each as a row of its own, so the texts are shuffled only once.
     is_history = F.pmod("turn", F.lit(section_turns)) >= section_turns - history_turns
     copies = turns.withColumn("carried", F.explode(F.sequence(F.lit(0), is_history.cast("int"))))
     order = Window.partitionBy(*_SECTION).orderBy("turn", "part.role", text)
     upto = F.sum("part.tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    turn = F.when(F.isnull("system"), F.struct("upto", "turn", "carried", "part"))
+    turn = F.when(F.isnull("n_sections"), F.struct("upto", "turn", "carried", "part"))
     sections = (
         copies.withColumn("section", F.col("section") + F.col("carried"))
-        .unionByName(systems, allowMissingColumns=True)
+        .unionByName(shared, allowMissingColumns=True)
+        .repartition(*_SECTION)
         .withColumn("upto", upto)
         .groupBy(*_SECTION)
-        .agg(F.sort_array(F.collect_list(turn)).alias("all"), F.max("system").alias("system"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("all"),
+            F.max("system").alias("system"),
+            F.coalesce(F.max("n_sections"), F.lit(1)).alias("n_sections"),
+        )
         .where("exists(all, t -> t.carried = 0)")
     )
     others = "IF(all[0].turn = system.turn, slice(all, 2, size(all)), all)"
-    return sections.selectExpr("conv_id", "section", "system", f"{others} AS turns").withColumn(
+    return sections.selectExpr(*_SECTION, "n_sections", "system", f"{others} AS turns").withColumn(
         "carried", F.expr("size(filter(turns, t -> t.carried = 1))")
     )
 

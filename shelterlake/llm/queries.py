@@ -104,29 +104,27 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame, budget: int = SEQUENCE_TOKENS) -> DataFrame:
     """Format conversations, read the windows back, and digest their turns and targets.
 
-    A SHA-256 cannot be built from parts, so unlike the formatting this audit gathers each
-    conversation in one row.
+    A conversation of one section is digested where it was formatted. A SHA-256 cannot be built
+    from parts, so unlike the formatting this audit gathers each longer one in one row.
     """
     lines = F.expr(r"transform(turns, t -> concat(t.role, '\n', t.text, '\n'))")
-    read = F.struct(
-        "section",
-        "window",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join("targets", "").alias("targets"),
+    windows = chat.new_turns(chat.format_windows(turns, budget)).withColumns(
+        {
+            "n_turns": F.size("turns"),
+            "turns": F.array_join(lines, ""),
+            "targets": F.array_join("targets", ""),
+            "formatted_chars": F.length("text"),
+        }
     )
-    windows = chat.new_turns(chat.format_windows(turns, budget))
-    whole = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("read"),
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    targets = F.array_join("read.targets", "")
-    return whole.select(
+    windows = windows.withColumn("loss_chars", F.length("targets"))
+    is_short = F.col("n_sections") == 1
+    sections = _read_in_order(windows, ["conv_id", "n_sections", "section"], "window", is_short)
+    return _read_in_order(sections, ["conv_id", "n_sections"], "section", ~is_short).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("read.turns", ""), 256).alias("turns_sha256"),
-        F.length(targets).cast("long").alias("loss_chars"),
-        F.sha2(targets, 256).alias("loss_sha256"),
+        F.col("turns").alias("turns_sha256"),
+        "loss_chars",
+        F.col("targets").alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -158,6 +156,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read_in_order(parts: DataFrame, keys: list[str], order: str, digest: Column) -> DataFrame:
+    """Per group, add up the counts and join the texts, which become digests where ``digest``."""
+    texts, counts = ("turns", "targets"), ("n_turns", "loss_chars", "formatted_chars")
+    ordered = F.sort_array(F.collect_list(F.struct(order, *texts))).alias("parts")
+    groups = parts.groupBy(*keys).agg(ordered, *(F.sum(name).alias(name) for name in counts))
+    joined = {name: F.array_join(f"parts.{name}", "") for name in texts}
+    return groups.withColumns(
+        {name: F.when(digest, F.sha2(text, 256)).otherwise(text) for name, text in joined.items()}
+    ).drop("parts")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """False for a null id, which no label can name."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -98,6 +98,13 @@ def test_history_crosses_sections(spark):
     assert bag(windows.select("section", "window", "repeated_turns")) == bag([(0, 0, 0), (1, 0, 3)])
 
 
+def test_only_sections_with_new_turns_are_counted(spark):
+    rows = [(1, 3, "user", "a"), (2, 3, "user", "b"), (2, 9, "user", "c"), (3, 0, "system", "")]
+    windows = chat.format_windows(turns(spark, rows), 99, section_turns=4)
+    expected = [(1, 0, 1), (2, 0, 2), (2, 2, 2), (3, 0, 1)]
+    assert bag(windows.select("conv_id", "section", "n_sections")) == bag(expected)
+
+
 def test_escapes_are_reversible_and_leave_no_control_string(spark):
     parts = ["<", "[", "\\", "/", "s>", "sep>", "INST]", "$1"]
     texts = local_frame(spark, [("".join(p),) for p in product(parts, repeat=4)], "text string")
