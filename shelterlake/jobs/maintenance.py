@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelterlake.jobs.publish import VIEW_SCHEMAS, drop_views
 from shelterlake.operators.dimensions import NATURAL_KEYS, breeds_with_type
-from shelterlake.operators.joins import with_group_values
+from shelterlake.operators.joins import join_dimension, with_group_values
 from shelterlake.reports.views import animals_by_type_by_day
 from shelterlake.schemas import (
     ANIMALS,
@@ -96,7 +96,8 @@ def compact_dimensions(warehouse: TableStore) -> None:
         if table in marked:
             rows = marked[table].where(F.col(table.key[0]) == F.col("survivor")).drop("survivor")
         for key, parent in table.foreign_keys.items():
-            matched = rows.join(marked[parent].select(key, "survivor"), key, "left")
+            survivors = marked[parent].select(key, "survivor")
+            matched = join_dimension(rows, survivors, key, "left", table.key)
             rows = matched.withColumn(key, F.coalesce("survivor", key)).drop("survivor")
         draft.replace(table, rows)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelterlake.functions.keys import surrogate_key
-from shelterlake.operators.joins import join_null_safe
+from shelterlake.operators.joins import join_dimension, join_null_safe
 from shelterlake.schemas import ANIMALS, BREEDS, FIELDS, PET_TYPES, SHELTER, SHELTERS, Table
 
 NATURAL_KEYS = {PET_TYPES: ("type",), BREEDS: ("type", "breed"), SHELTERS: SHELTER}
@@ -62,10 +62,11 @@ def normalize_snapshot(cleaned: DataFrame, by: Sequence[str] = ()) -> Star:
 
 def with_labels(star: Star) -> DataFrame:
     """The facts in the 14-field layout plus ``snapshot_file``; unresolved ids give null labels."""
+    shelters = star.shelters.select("shelter_id", *SHELTER)
     return (
-        star.animals.join(star.pet_types.select("type_id", "type"), "type_id", "left")
+        join_dimension(star.animals, shelters, "shelter_id", "left")
+        .join(star.pet_types.select("type_id", "type"), "type_id", "left")
         .join(star.breeds.select("breed_id", "breed"), "breed_id", "left")
-        .join(star.shelters.select("shelter_id", *SHELTER), "shelter_id", "left")
         .select(*FIELDS, "snapshot_file")
     )
 

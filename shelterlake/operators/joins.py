@@ -1,11 +1,15 @@
 """Join and union patterns that stay balanced when one key holds much of the data."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with up to this many rows is not worth spreading over tasks.
+SMALL_GROUP = 1000
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of one or more DataFrames, by column name; optionally with null for absent ones."""
@@ -22,6 +26,42 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, other: DataFrame, key: str, how: str, sizes: DataFrame, salt: Sequence[str]
+) -> DataFrame:
+    """An inner, left or semi join in which no key gives a task more than its share of ``rows``.
+
+    ``sizes`` has the number ``n`` of rows per key. The rows of a larger key are dealt over lanes
+    by a hash of the ``salt`` columns, and its match in ``other`` is copied to each lane. Such keys
+    are fewer than the shuffle partitions and need at most twice as many lanes, whatever the data.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.greatest(sizes.agg(F.sum("n")).scalar() / tasks, F.lit(SMALL_GROUP))
+    needs = sizes.select(F.xxhash64(key), F.ceil(F.col("n") / share).alias("shares"))
+    by_lanes = defaultdict(list)
+    for key_hash, shares in needs.where("shares > 1").collect():
+        by_lanes[1 << (shares - 1).bit_length()].append(key_hash)
+    if not by_lanes:
+        return rows.join(other, key, how)
+
+    choices = (F.when(F.xxhash64(key).isin(hashes), count) for count, hashes in by_lanes.items())
+    lanes = F.coalesce(*choices, F.lit(1))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*salt), lanes))
+    copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, salt: Sequence[str] = ("pet_id",)
+) -> DataFrame:
+    """Join a dimension that Spark broadcasts if it is small. Otherwise popular ids are salted."""
+    plan = dimension._jdf.queryExecution().optimizedPlan()
+    if int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold():
+        return facts.join(dimension, key, how)
+    sizes = facts.groupBy(key).agg(F.count("*").alias("n"))
+    return join_salted(facts, dimension, key, how, sizes, salt)
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group to the row.
 

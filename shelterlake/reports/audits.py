@@ -8,7 +8,7 @@ from shelterlake.operators.admission import LOADABLE, file_outcomes
 from shelterlake.operators.cleaning import parse_and_flag, repair_adoptions
 from shelterlake.operators.constraints import count_violations
 from shelterlake.operators.filters import latest_date, latest_file
-from shelterlake.operators.joins import union_all, with_group_values
+from shelterlake.operators.joins import join_dimension, union_all, with_group_values
 from shelterlake.operators.merge import keep_last
 from shelterlake.schemas import SHELTER, WAREHOUSE
 from shelterlake.sources.raw import RawSnapshots
@@ -57,8 +57,7 @@ def delisted_animals(warehouse: Tables) -> DataFrame:
         F.max("last_of_id").alias("last_of_shelter"),
     )
     return (
-        animals.where("adopted_date IS NULL")
-        .join(shelters, "shelter_id")
+        join_dimension(animals.where("adopted_date IS NULL"), shelters, "shelter_id", "inner")
         .where("snapshot_date < last_of_shelter")
         .selectExpr(
             "pet_id",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelterlake.operators.cleaning import clean_snapshot, identified, listings
+from shelterlake.operators.joins import join_dimension
 from shelterlake.reports.stays import completed_stays
 from shelterlake.sources.scratch import materialize
 from shelterlake.sources.tables import Tables
@@ -38,7 +39,7 @@ def stay_quantiles(tables: Tables) -> DataFrame:
     stays = completed_stays(tables.animals).join(tables.pet_types, "type_id")
     quantiles = F.percentile_approx("stay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        stays.join(tables.shelters, "shelter_id")
+        join_dimension(stays, tables.shelters, "shelter_id", "inner")
         .groupBy("state", "type")
         .agg(F.count("*").alias("n_stays"), quantiles.alias("days"))
         .selectExpr(
