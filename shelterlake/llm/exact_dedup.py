@@ -10,7 +10,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelterlake.llm.rows import ROW_KEY, keep_rows, or_empty, row_key, settle, settle_numbered
+from shelterlake.llm.rows import (
+    ROW_KEY,
+    join_groups,
+    keep_rows,
+    or_empty,
+    row_key,
+    settle,
+    settle_numbered,
+)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -51,7 +59,7 @@ def exact_duplicate_groups(
     claim = F.struct("doc_id", "content_hash", "serial")
     groups = recipes.groupBy("recipe").agg(F.max(claim).alias("winner"), F.count("*").alias("n"))
     winner = F.coalesce("winner", claim)
-    return recipes.join(settle(groups.where("n > 1")), "recipe", "left").select(
+    return join_groups(recipes, settle(groups.where("n > 1")), "recipe", "left").select(
         "doc_id",
         winner["doc_id"].alias("keep_id"),
         F.coalesce("n", F.lit(1)).alias("group_size"),

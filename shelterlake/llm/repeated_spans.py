@@ -30,7 +30,7 @@ from shelterlake.llm.arrays import (
     whole_groups,
 )
 from shelterlake.llm.minimizers import anchor_bytes, segments
-from shelterlake.llm.rows import ROW_KEY, or_empty, row_key, settle
+from shelterlake.llm.rows import ROW_KEY, join_groups, or_empty, row_key, settle
 from shelterlake.llm.suffix_sort import rank_suffixes
 
 BUCKET_FAN_OUT = 12
@@ -99,10 +99,10 @@ def _segments_with_shared_anchor(texts: DataFrame, length: int) -> DataFrame:
     )
     found = settle(found)
     counts = found.groupBy("anchor").agg(F.sum("copies").alias("n"))
-    shared = settle(counts.where("n > 1").select("anchor"))
+    shared = settle(counts.where("n > 1"))
     segment = F.struct("anchor", "first", "windows", "lead", "copies")
     return (
-        found.join(shared, "anchor", "left_semi")
+        join_groups(found, shared, "anchor", "left_semi", [*ROW_KEY, "first"])
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(segment).alias("segments"))
     )

@@ -1,11 +1,12 @@
 """Deciding on small stand-ins for long rows, and applying the decisions to the rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelterlake.operators.joins import join_salted
 from shelterlake.sources.scratch import materialize
 
 ROW_KEY = ["id_hash", "content_hash"]
@@ -52,6 +53,13 @@ def settle_numbered(rows: DataFrame) -> DataFrame:
     return settle(rows.withColumn("serial", F.monotonically_increasing_id()))
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, how: str, salt: Sequence[str] = ("serial",)
+) -> DataFrame:
+    """Join rows to a written table of their groups, salting those whose size ``n`` is large."""
+    return join_salted(rows, groups, key, how, groups, salt)
+
+
 def keep_rows(rows: DataFrame, key: list[Column], verdicts: DataFrame) -> DataFrame:
     """The rows that ``verdicts``, which has a row key and ``kept`` for each of them, keeps.
 

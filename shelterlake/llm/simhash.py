@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelterlake.llm.rows import ROW_KEY, keep_rows, or_empty, row_key, settle, settle_numbered
+from shelterlake.llm.rows import (
+    ROW_KEY,
+    join_groups,
+    keep_rows,
+    or_empty,
+    row_key,
+    settle,
+    settle_numbered,
+)
 from shelterlake.llm.trie_join import near_links
 from shelterlake.operators.components import connected_components
 
@@ -48,15 +56,17 @@ def near_duplicate_groups(
     bits = fingerprint("text", shingle_words).alias("fingerprint")
     rows = settle_numbered(documents.select("doc_id", bits, *row_key("doc_id", "text")))
     claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content_hash", "serial")
-    distinct = settle(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim")))
+    size = F.count("*").alias("n")
+    distinct = settle(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim"), size))
 
     links = near_links(distinct.select("fingerprint"), distance, **join_options)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = distinct.join(components, "fingerprint")
-    winners = settle(linked.groupBy("component").agg(F.min("claim").alias("winner")))
-    outcomes = distinct.join(components.join(winners, "component"), "fingerprint", "left")
-    outcomes = settle(outcomes.select("fingerprint", F.coalesce("winner", "claim").alias("winner")))
-    return rows.join(outcomes, "fingerprint").select(
+    winners = settle(linked.groupBy("component").agg(F.min("claim").alias("winner"), size))
+    won = join_groups(components, winners, "component", "inner", ["fingerprint"]).drop("n")
+    winner = F.coalesce("winner", "claim").alias("winner")
+    outcomes = settle(distinct.join(won, "fingerprint", "left").select("fingerprint", winner, "n"))
+    return join_groups(rows, outcomes, "fingerprint", "inner").select(
         "doc_id",
         "fingerprint",
         F.col("winner.doc_id").alias("component_id"),

@@ -10,7 +10,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterlake.llm.rows import ROW_KEY, keep_rows, or_empty, row_key, settle, settle_numbered
+from shelterlake.llm.rows import (
+    ROW_KEY,
+    join_groups,
+    keep_rows,
+    or_empty,
+    row_key,
+    settle,
+    settle_numbered,
+)
 from shelterlake.llm.warc_files import read_records, write_records
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -134,9 +142,9 @@ def _with_original(headers: DataFrame) -> DataFrame:
     """Add the header of the first capture that has a payload with the same digest."""
     rest = [name for name in headers.columns if name not in _CAPTURE]
     claim = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "date", "url", *rest)
-    stored = headers.where("payload_bytes IS NOT NULL")
-    originals = settle(stored.groupBy("payload_digest").agg(F.min(claim).alias("original")))
-    return headers.join(originals, "payload_digest", "left")
+    original = F.min(F.when(F.isnotnull("payload_bytes"), claim)).alias("original")
+    originals = settle(headers.groupBy("payload_digest").agg(original, F.count("*").alias("n")))
+    return join_groups(headers, originals, "payload_digest", "left").drop("n")
 
 
 def _record(kind: str, record_id: Column, more: dict[str, Column] | None = None) -> Column:
