@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
 from shelterlake.llm.training import fit_sample, labelled_sample, score_column, sigmoid
-from shelterlake.llm.words import Indicators, gram_indicators, words
+from shelterlake.llm.words import Indicators, Tokens, gram_indicators, words
 
 # Relative word positions: unigrams, bigrams, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
@@ -69,15 +69,19 @@ class ToxicityModel:
     bias: float
     bits: int
 
-    def score(self, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text. Null is scored as the empty text."""
+    def score(self, text: Column | str, passage_words: int = 256) -> Column:
+        """The probability of label 1. Null is scored as the empty text.
+
+        A text longer than ``passage_words`` is scored both whole and passage by passage. The
+        highest score counts, so that harmless text cannot outweigh a toxic part.
+        """
         sparse, bias, bits = self.weights, self.bias, self.bits
 
         def load():
             used, values = sparse.value
             weights = np.zeros(1 << bits, np.float32)
             weights[used] = values
-            return lambda texts: sigmoid(features(texts, bits).dot(weights) + bias)
+            return lambda texts: sigmoid(worst_margins(texts, weights, bits, passage_words) + bias)
 
         return score_column(text, load)
 
@@ -103,7 +107,19 @@ def train_toxicity_model(
 
 
 def features(texts: pa.Array, bits: int) -> Indicators:
+    return _indicators(words(texts), bits)
+
+
+def worst_margins(texts: pa.Array, weights: np.ndarray, bits: int, size: int) -> np.ndarray:
+    """The greatest sum of weights over each whole text and its passages of up to ``size`` words."""
     tokens = words(texts)
+    margins = _indicators(tokens, bits).dot(weights)
+    passages, owners = tokens.passages(size)
+    np.maximum.at(margins, owners, _indicators(passages, bits).dot(weights))
+    return margins
+
+
+def _indicators(tokens: Tokens, bits: int) -> Indicators:
     grams = [(tokens.hashes, positions) for positions in GRAMS]
     grams += [(tokens.stems(size), (0,)) for size in STEM_BYTES]
     return gram_indicators(tokens, grams, bits, REPEATS)

@@ -41,6 +41,16 @@ class Tokens:
         """Hashes that tokens share if they begin with the same ``size`` bytes."""
         return _hash_spans(self.data, self.starts, np.minimum(self.ends - self.starts, size))
 
+    def passages(self, size: int) -> tuple["Tokens", np.ndarray]:
+        """Texts of over ``size`` tokens cut into even passages, and the text that each is from."""
+        lengths = np.bincount(self.owners, minlength=self.texts)
+        counts = np.where(lengths > size, -(-lengths // size), 0)
+        cut = np.flatnonzero(counts[self.owners])
+        text, firsts = self.owners[cut], offsets_of(counts)
+        owners = firsts[text] + (cut - offsets_of(lengths)[text]) * counts[text] // lengths[text]
+        spans = self.data, self.starts[cut], self.ends[cut]
+        return Tokens(firsts[-1], owners, self.hashes[cut], *spans), owners_of(counts)
+
 
 @dataclass(frozen=True)
 class Indicators:

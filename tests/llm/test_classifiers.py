@@ -10,7 +10,7 @@ from shelterlake.llm.quality import (
     log_count_ratios,
     train_quality_model,
 )
-from shelterlake.llm.toxicity import Ftrl, train_toxicity_model
+from shelterlake.llm.toxicity import Ftrl, features, train_toxicity_model, worst_margins
 from shelterlake.llm.training import labelled_sample
 from shelterlake.llm.words import gram_indicators, words
 from shelterlake.session import local_frame
@@ -93,6 +93,22 @@ def test_skip_grams_catch_a_phrase_with_a_gap(spark):
     assert len(model.weights.value[0]) < 100
 
 
+def test_harmless_text_cannot_outweigh_a_toxic_passage():
+    # "zorp" is a made-up insult, and every other feature speaks a little for a text.
+    weights = np.full(1 << 22, -0.001)
+    weights[features(pa.array(["zorp"]), 22).features] = 2
+    padding = prose(1, 3000)
+    texts = pa.array([f"{padding} zorp", None, padding, "", f"zorp {padding}", "zorp"])
+    assert (features(texts, 22).dot(weights) > 0).tolist() == [0, 0, 0, 0, 0, 1]
+    assert (worst_margins(texts, weights, 22, 100) > 0).tolist() == [1, 0, 0, 0, 1, 1]
+
+
+def test_passages_cover_every_word_of_the_long_texts():
+    passages, owners = words(pa.array(["a b c", None, "a b c d", "a b c d e f g"])).passages(3)
+    assert owners.tolist() == [2, 2, 3, 3, 3]
+    assert np.bincount(passages.owners).tolist() == [2, 2, 3, 2, 2]
+
+
 def test_dual_coordinate_descent_finds_the_widest_margin():
     rows, given = [np.array([0]), np.array([1])], np.array([1.0, 0.0])
     ratios = log_count_ratios(rows, given, 2, 1.0)
