@@ -4,15 +4,18 @@ A passage is the query and benchmark text is indexed. An entry's weights are div
 against itself, so a score is the share of the entry that the passage holds, rare words counting
 most. Blocks are ranges of entry numbers (Dimopoulos, Nepomnyachiy and Suel, 2013), which lets a
 batch of passages do all block-max tests at once. WAND's cursors visit only the blocks left.
+
+Nearly every block has the commonest words, so their lists would make each passage touch the whole
+index. They are kept with their entries instead. WAND assumes that a passage has them all, and
+looks them up only for the entries that then pass.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from shelterlake.llm.arrays import offsets_of, portions, ranges, run_starts
+from shelterlake.llm.arrays import offsets_of, owners_of, portions, ranges, run_starts
 
 K1, B = 1.2, 0.75
 ENTRIES_PER_BLOCK = 8
@@ -20,12 +23,17 @@ ENTRIES_PER_BLOCK = 8
 _BOUNDS_AT_ONCE = 1 << 17
 # Bounds and scores add the same numbers in different orders.
 _ROUNDING = 1e-9
+# Two numbers are kept in one as ``first << 32 | second``, so that they sort together.
+_SECOND = (1 << 32) - 1
+_BEYOND_ALL = 1 << 62
 
 
 class Index(NamedTuple):
-    """``term_blocks`` says where each term's blocks begin, and ``postings`` each block's rows.
+    """``term_blocks`` says where each term's blocks begin, and ``block_starts`` their postings.
 
     ``terms`` are sorted hashes, and ``directory`` says where each value of their upper bits begins.
+    A posting is a term and an entry. ``common_starts`` says where each entry's common terms begin,
+    which have no postings and together weigh at most ``reserve``.
     """
 
     size: int
@@ -34,17 +42,24 @@ class Index(NamedTuple):
     term_blocks: np.ndarray
     block_numbers: np.ndarray
     block_maxima: np.ndarray
+    block_starts: np.ndarray
     postings: np.ndarray
-    entries: np.ndarray
     weights: np.ndarray
+    reserve: float
+    common_starts: np.ndarray
+    common_terms: np.ndarray
+    common_weights: np.ndarray
+
 
+def build_index(entries: np.ndarray, hashes: np.ndarray, reserve: float = 0.0) -> Index:
+    """Index words, given as their entry's number and their hash. There must be at least one.
 
-def build_index(entries: np.ndarray, hashes: np.ndarray) -> Index:
-    """Index words, given as their entry's number and their hash. There must be at least one."""
+    The index serves any threshold above ``reserve``, which does not affect what is found.
+    """
     lengths = np.bincount(entries)
     terms, term_of_word = np.unique(hashes, return_inverse=True)
-    cells, frequencies = np.unique(term_of_word * len(lengths) + entries, return_counts=True)
-    term, entry = np.divmod(cells, len(lengths))
+    postings, frequencies = np.unique(term_of_word << 32 | entries, return_counts=True)
+    term, entry = postings >> 32, postings & _SECOND
 
     spread = np.bincount(term)[term]
     rarity = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
@@ -52,18 +67,27 @@ def build_index(entries: np.ndarray, hashes: np.ndarray) -> Index:
     weights = rarity * frequencies * (K1 + 1) / (frequencies + damping)
     weights /= np.bincount(entry, weights)[entry]
 
-    blocks = run_starts(term, entry // ENTRIES_PER_BLOCK)
+    commonest_first = np.lexsort((-spread, entry))
+    held = _running_sums(weights[commonest_first], run_starts(entry[commonest_first]))
+    common = commonest_first[held <= reserve]
+    rare = np.delete(np.arange(len(postings)), common)
+
+    starts = run_starts(postings[rare] // ENTRIES_PER_BLOCK)
     bits = len(terms).bit_length() + 2
     return Index(
         size=len(lengths),
         terms=terms,
         directory=np.searchsorted(terms, np.arange(1 << bits, dtype=np.uint64) << 64 - bits),
-        term_blocks=offsets_of(np.bincount(term[blocks])),
-        block_numbers=entry[blocks] // ENTRIES_PER_BLOCK,
-        block_maxima=np.maximum.reduceat(weights, blocks),
-        postings=np.append(blocks, len(weights)),
-        entries=entry,
-        weights=weights,
+        term_blocks=offsets_of(np.bincount(term[rare[starts]], minlength=len(terms))),
+        block_numbers=entry[rare[starts]] // ENTRIES_PER_BLOCK,
+        block_maxima=np.maximum.reduceat(weights[rare], starts),
+        block_starts=np.append(starts, len(rare)),
+        postings=postings[rare],
+        weights=weights[rare],
+        reserve=reserve,
+        common_starts=offsets_of(np.bincount(entry[common], minlength=len(lengths))),
+        common_terms=term[common],
+        common_weights=weights[common],
     )
 
 
@@ -82,57 +106,87 @@ def term_numbers(index: Index, hashes: np.ndarray) -> np.ndarray:
 def search(
     index: Index, terms: np.ndarray, offsets: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
-    """Every ``(query, entry, score)`` with a score of ``threshold`` or more, which is above 0.
+    """Every ``(query, entry, score)`` with a score of ``threshold`` or more.
 
     Query ``q`` has the distinct terms ``terms[offsets[q]:offsets[q + 1]]``.
     """
+    if threshold <= index.reserve:
+        raise ValueError(f"This index serves thresholds above {index.reserve}")
     threshold -= _ROUNDING
+    queries, needed = owners_of(np.diff(offsets)), threshold - index.reserve
+    asked = np.sort(np.append(queries << 32 | terms, _BEYOND_ALL))
+    for cursors in _live_blocks(index, terms, offsets, needed):
+        for pairs, scores in _wand(index, *cursors, needed):
+            scores += _common_scores(index, pairs, asked)
+            pairs, scores = pairs[scores >= threshold], scores[scores >= threshold]
+            yield from zip((pairs >> 32).tolist(), (pairs & _SECOND).tolist(), scores.tolist())
+
+
+def _live_blocks(
+    index: Index, terms: np.ndarray, offsets: np.ndarray, threshold: float
+) -> Iterator[np.ndarray]:
+    """Batches of queries and their terms' blocks, wherever the maxima add up to the threshold."""
     width = -(-index.size // ENTRIES_PER_BLOCK)
     firsts = index.term_blocks[terms]
     counts = index.term_blocks[terms + 1] - firsts
     per_query = np.diff(offsets_of(counts)[offsets])
+    batch, held = [], 0
     for some in portions(per_query + width, _BOUNDS_AT_ONCE):
         used = slice(offsets[some.start], offsets[some.stop])
         blocks = ranges(firsts[used], counts[used])
         cells = np.repeat(np.arange(some.stop - some.start) * width, per_query[some])
         cells += index.block_numbers[blocks]
-        is_live = np.bincount(cells, index.block_maxima[blocks]) >= threshold
-
-        live = np.flatnonzero(is_live[cells])
-        live = live[np.argsort(cells[live])]
-        starts = run_starts(cells[live])
-        for cell, group in zip(cells[live[starts]].tolist(), np.split(blocks[live], starts[1:])):
-            for entry, score in _wand(index, group, threshold):
-                yield some.start + cell // width, entry, score
-
-
-def _wand(index: Index, blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-    """WAND with one cursor per term, each bounded by the maximum of its block.
-
-    The pivot is the first entry at which the cursors' bounds add up to the threshold. It is
-    scored if all cursors before it have reached it, and otherwise they skip forward to it.
+        live = np.flatnonzero(np.bincount(cells, index.block_maxima[blocks])[cells] >= threshold)
+        batch.append((some.start + cells[live] // width, blocks[live]))
+        held += len(live)
+        if held >= _BOUNDS_AT_ONCE or some.stop == len(per_query):
+            yield np.hstack(batch)
+            batch, held = [], 0
+
+
+def _wand(
+    index: Index, queries: np.ndarray, blocks: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """WAND for many queries and blocks in step. Yields pairs of query and entry, and their scores.
+
+    There is one cursor per term, bounded by the maximum of its block. The pivot is the first entry
+    at which the cursors' bounds add up to the threshold. It is scored if all cursors before it
+    have reached it, and otherwise they skip forward to it.
     """
-    entries, weights = memoryview(index.entries), memoryview(index.weights)
-    at, ends = index.postings[blocks], index.postings[blocks + 1]
-    columns = (index.entries[at], index.block_maxima[blocks], at, ends)
-    cursors = sorted(zip(*(column.tolist() for column in columns)))
-    while True:
-        reach = 0.0
-        for pivot, bound, _, _ in cursors:
-            reach += bound
-            if reach >= threshold:
-                break
-        else:
-            return
-        if cursors[0][0] == pivot:
-            score = sum(weights[at] for entry, _, at, _ in cursors if entry == pivot)
-            if score >= threshold:
-                yield pivot, score
-            pivot += 1
-        lagging = bisect_left(cursors, (pivot,))
-        moved = [
-            (entries[at], bound, at, end)
-            for _, bound, before, end in cursors[:lagging]
-            if (at := bisect_left(entries, pivot, before, end)) < end
-        ]
-        cursors = sorted(moved + cursors[lagging:])
+    at = index.block_starts[blocks]
+    while len(at):
+        pairs = queries << 32 | index.postings[at] & _SECOND
+        order = np.argsort(pairs)
+        pairs, blocks, at = pairs[order], blocks[order], at[order]
+        starts = run_starts(pairs // ENTRIES_PER_BLOCK)
+        sizes = np.diff(starts, append=len(at))
+
+        reach = _running_sums(index.block_maxima[blocks], starts)
+        pivots = np.minimum.reduceat(np.where(reach >= threshold, pairs, _BEYOND_ALL), starts)
+        reached = pivots == pairs[starts]
+        scores = np.add.reduceat(index.weights[at] * (pairs == np.repeat(pivots, sizes)), starts)
+        passed = reached & (scores >= threshold)
+        yield pivots[passed], scores[passed]
+
+        targets = np.repeat(pivots + reached, sizes)
+        going = np.flatnonzero(targets != _BEYOND_ALL)
+        skips = np.maximum(targets[going] - pairs[going], 0)
+        at = np.searchsorted(index.postings, index.postings[at[going]] + skips)
+        inside = at < index.block_starts[blocks[going] + 1]
+        queries, blocks, at = pairs[going[inside]] >> 32, blocks[going[inside]], at[inside]
+
+
+def _common_scores(index: Index, pairs: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """What an entry's common terms add to its score. ``asked`` pairs queries with their terms."""
+    firsts = index.common_starts[pairs & _SECOND]
+    counts = index.common_starts[(pairs & _SECOND) + 1] - firsts
+    owners, common = owners_of(counts), ranges(firsts, counts)
+    wanted = pairs[owners] & ~_SECOND | index.common_terms[common]
+    present = asked[np.searchsorted(asked, wanted)] == wanted
+    return np.bincount(owners, index.common_weights[common] * present, len(pairs))
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Cumulative sums that begin anew at each of the ``starts``."""
+    totals = np.cumsum(values)
+    return totals - np.repeat((totals - values)[starts], np.diff(starts, append=len(values)))

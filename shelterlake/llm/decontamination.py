@@ -6,10 +6,9 @@ only scanned. A benchmark too large for one broadcast is split, and takes one sc
 """
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from shelterlake.llm.arrays import mix, offsets_of, ranges, sorted_distinct, text_portions
+from shelterlake.llm.arrays import (
+    mix,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    sorted_distinct,
+    text_portions,
+)
 from shelterlake.llm.bm25 import Index, build_index, search, term_numbers
 from shelterlake.llm.rows import or_empty, settle
-from shelterlake.llm.words import words
+from shelterlake.llm.words import Tokens, words
 
 _SIZING_BUCKETS = 4096
+_WORDS_AT_ONCE = 1 << 16
+# The share of the least score that is left to common words. It affects only speed.
+_COMMON_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -119,7 +129,7 @@ def _broadcast_benchmark(items: DataFrame, criteria: Criteria) -> Broadcast:
     """Index a bounded part of the items on an executor."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = _index_items(pa.concat_batches(list(batches)), criteria.entry_words)
+        benchmark = _index_items(pa.concat_batches(list(batches)), criteria)
         yield pa.record_batch({"benchmark": [pickle.dumps(benchmark)]})
 
     ordered = items.repartition(1).sortWithinPartitions(*items.columns)
@@ -127,7 +137,7 @@ def _broadcast_benchmark(items: DataFrame, criteria: Criteria) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(pickle.loads(built.benchmark))
 
 
-def _index_items(items: pa.RecordBatch, entry_words: int) -> dict | None:
+def _index_items(items: pa.RecordBatch, criteria: Criteria) -> dict | None:
     """Item ``i`` has the words ``bounds[2 * i:2 * i + 3]``: first its question, then its answer."""
     pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     tokens = words(pa.array([part for pair in pairs for part in pair], pa.string()))
@@ -135,10 +145,10 @@ def _index_items(items: pa.RecordBatch, entry_words: int) -> dict | None:
         return None
     bounds = offsets_of(np.bincount(tokens.owners, minlength=tokens.texts))
     lengths, item = np.diff(bounds[::2]), tokens.owners // 2
-    counts = -(-lengths // entry_words)
+    counts = -(-lengths // criteria.entry_words)
     entries = offsets_of(counts)[item] + ranges(0, lengths) * counts[item] // lengths[item]
     return {
-        "index": tuple(build_index(entries, tokens.hashes)),
+        "index": tuple(build_index(entries, tokens.hashes, criteria.min_score * _COMMON_SHARE)),
         "item_of_entry": np.repeat(np.arange(len(items)), counts),
         "ids": items["item_id"].to_pylist(),
         "hashes": tokens.hashes,
@@ -161,28 +171,33 @@ def _leaks_column(benchmark: Broadcast, criteria: Criteria, leak_list: ArrayType
 
 def _leaks(texts: pa.Array, benchmark: dict, criteria: Criteria) -> list[list[tuple]]:
     tokens = words(texts)
-    lengths = np.bincount(tokens.owners, minlength=len(texts))
-    index = Index(*benchmark["index"])
-    terms, offsets, owners = _passages(term_numbers(index, tokens.hashes), lengths, criteria)
-
-    retrieved: dict[int, dict[int, float]] = {}
-    for passage, entry, score in search(index, terms, offsets, criteria.min_score):
-        scores, item = retrieved.setdefault(owners[passage], {}), benchmark["item_of_entry"][entry]
-        scores[item] = max(score, scores.get(item, 0.0))
+    scores = _retrieve(tokens, benchmark, criteria)
+    owners, items = np.array(list(scores), np.int64).reshape(-1, 2).T
+    bounds = benchmark["bounds"][2 * items[:, None] + (0, 1, 2)]
+    sizes = np.diff(bounds)
+    parts = np.stack((np.repeat(owners, 2), bounds[:, :2].ravel(), sizes.ravel()))
+    shared = _shared_words(tokens, benchmark["hashes"], parts, criteria.gram_words).reshape(-1, 2)
 
     found = [[] for _ in range(len(texts))]
-    starts = offsets_of(lengths)
-    for owner, scores in retrieved.items():
-        document = cache(partial(_gram_set, tokens.hashes[starts[owner] : starts[owner + 1]]))
-        for item, score in scores.items():
-            parts = pairwise(benchmark["bounds"][2 * item : 2 * item + 3])
-            covered = [_covered(benchmark["hashes"][a:b], document, criteria) for a, b in parts]
-            if _is_leak(covered, criteria):
-                overlaps = (part.mean() if len(part) else None for part in covered)
-                found[owner].append((benchmark["ids"][item], min(score, 1.0), *overlaps))
+    for n in np.flatnonzero(_is_leak(shared, sizes, criteria)):
+        overlaps = (count / size if size else None for count, size in zip(shared[n], sizes[n]))
+        score = min(scores[owners[n], items[n]], 1.0)
+        found[owners[n]].append((benchmark["ids"][items[n]], score, *overlaps))
     return found
 
 
+def _retrieve(tokens: Tokens, benchmark: dict, criteria: Criteria) -> dict[tuple[int, int], float]:
+    """The best score of each text and item, by their numbers, wherever it reaches ``min_score``."""
+    lengths = np.bincount(tokens.owners, minlength=tokens.texts)
+    index = Index(*benchmark["index"])
+    terms, offsets, owners = _passages(term_numbers(index, tokens.hashes), lengths, criteria)
+    text_of, item_of, scores = memoryview(owners), memoryview(benchmark["item_of_entry"]), {}
+    for passage, entry, score in search(index, terms, offsets, criteria.min_score):
+        pair = text_of[passage], item_of[entry]
+        scores[pair] = max(score, scores.get(pair, 0.0))
+    return scores
+
+
 def _passages(terms: np.ndarray, lengths: np.ndarray, criteria: Criteria) -> tuple:
     """The distinct indexed terms of all passages, the offsets between them, and their texts."""
     counts = np.maximum(-(-lengths // criteria.entry_words) - 1, 1)
@@ -196,29 +211,43 @@ def _passages(terms: np.ndarray, lengths: np.ndarray, criteria: Criteria) -> tup
     return cells & 0xFFFFFFFF, offsets, np.repeat(np.arange(len(lengths)), counts)
 
 
-def _covered(part: np.ndarray, document: Callable[[int], set], criteria: Criteria) -> np.ndarray:
-    """Which words of a question or answer lie in a run that is among the document's grams too."""
-    size, covered = min(criteria.gram_words, len(part)), np.zeros(len(part), bool)
-    for first, gram in enumerate(_grams(part, size) if size else ()):
-        if gram in document(size):
-            covered[first : first + size] = True
-    return covered
+def _shared_words(
+    tokens: Tokens, hashes: np.ndarray, parts: np.ndarray, gram_words: int
+) -> np.ndarray:
+    """How many words of each question or answer lie in a run that its text has too.
 
-
-def _grams(hashes: np.ndarray, size: int) -> list[int]:
-    grams = hashes
+    A column of ``parts`` has the number of a text, and the part's start and size in ``hashes``.
+    A part of fewer than ``gram_words`` words is one run.
+    """
+    shared, runs = np.zeros(parts.shape[1], np.int64), np.minimum(parts[2], gram_words)
+    for run in np.unique(runs[runs > 0]).tolist():
+        alike = np.flatnonzero(runs == run)
+        involved = np.isin(tokens.owners, parts[0, alike])
+        present = np.sort(_grams(tokens.hashes[involved], tokens.owners[involved], run))
+        if not len(present):
+            continue
+        for some in portions(parts[2, alike], _WORDS_AT_ONCE):
+            owners, firsts, sizes = parts[:, alike[some]]
+            part = owners_of(sizes)
+            grams = _grams(hashes[ranges(firsts, sizes)], owners[part], run)
+            is_present = present.take(np.searchsorted(present, grams), mode="clip") == grams
+            starts = np.flatnonzero(is_present & (part[: len(grams)] == part[run - 1 :]))
+            covered = np.minimum(np.diff(starts, append=len(part)), run)
+            shared[alike[some]] = np.bincount(part[starts], covered, len(sizes))
+    return shared
+
+
+def _grams(hashes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` words in a row together with the number of their text."""
+    grams = hashes = mix(hashes + owners.view(np.uint64))
     for lag in range(1, size):
         grams = mix(grams[:-1]) + hashes[lag:]
-    return grams.tolist()
+    return grams
 
 
-def _gram_set(hashes: np.ndarray, size: int) -> set[int]:
-    return set(_grams(hashes, size))
-
-
-def _is_leak(covered: list[np.ndarray], criteria: Criteria) -> bool:
-    parts = [part for part in covered if len(part)]
-    return all(part.mean() >= criteria.both_overlap for part in parts) or any(
-        part.mean() >= criteria.single_overlap and part.sum() >= criteria.single_words
-        for part in parts
-    )
+def _is_leak(shared: np.ndarray, sizes: np.ndarray, criteria: Criteria) -> np.ndarray:
+    """The verdict on each row, which counts the words of a question and of its answer."""
+    overlaps, is_empty = shared / np.maximum(sizes, 1), sizes == 0
+    suffices = (overlaps >= criteria.single_overlap) & (shared >= criteria.single_words)
+    both = (is_empty | (overlaps >= criteria.both_overlap)).all(axis=1)
+    return both | (suffices & ~is_empty).any(axis=1)

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from shelterlake.llm import bm25, queries
 from shelterlake.llm.arrays import mix, offsets_of, owners_of
-from shelterlake.llm.decontamination import drop_contaminated, find_leaks
+from shelterlake.llm.decontamination import Criteria, drop_contaminated, find_leaks
 from shelterlake.session import local_frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import bag, read_table
@@ -28,8 +29,13 @@ def items(spark, rows):
     return with_clashes(local_frame(spark, rows, "item_id long, question string, answer string"))
 
 
+@pytest.mark.parametrize("bounds_at_once", [50, 1 << 17])
+@pytest.mark.parametrize("common_share", [0, 0.6, 0.95])
 @pytest.mark.parametrize("threshold", [0.05, 0.4, 1.0])
-def test_search_returns_what_scoring_every_entry_would(threshold):
+def test_search_returns_what_scoring_every_entry_would(
+    monkeypatch, threshold, common_share, bounds_at_once
+):
+    monkeypatch.setattr(bm25, "_BOUNDS_AT_ONCE", bounds_at_once)
     draw = np.random.default_rng(0)
     entries = [draw.zipf(1.3, draw.integers(1, 25)) % 300 for _ in range(150)]
     asked = [np.unique(draw.zipf(1.2, n) % 400) for n in range(0, 200, 5)] + [np.unique(entries[7])]
@@ -48,13 +54,50 @@ def test_search_returns_what_scoring_every_entry_would(threshold):
                 expected[query, number] = score
 
     owners = owners_of([len(entry) for entry in entries])
-    index = bm25.build_index(owners, mix(np.concatenate(entries).view(np.uint64)))
+    hashes = mix(np.concatenate(entries).view(np.uint64))
+    index = bm25.build_index(owners, hashes, threshold * common_share)
     terms = [bm25.term_numbers(index, mix(words.view(np.uint64))) for words in asked]
     terms = [numbers[numbers >= 0] for numbers in terms]
     found = bm25.search(index, np.concatenate(terms), offsets_of([*map(len, terms)]), threshold)
     assert expected and {(q, entry): score for q, entry, score in found} == pytest.approx(expected)
 
 
+def test_a_word_of_every_entry_has_no_list_to_walk_but_still_counts():
+    hashes = mix(np.array([[0, n] for n in range(1, 1001)], np.uint64).ravel())
+    index = bm25.build_index(owners_of([2] * 1000), hashes, reserve=0.3)
+    common, rare = terms = bm25.term_numbers(index, hashes[:2])
+    assert np.diff(index.term_blocks)[[common, rare]].tolist() == [0, 1]
+    assert list(bm25.search(index, terms, offsets_of([1, 1]), 1.0)) == []
+    assert list(bm25.search(index, terms, offsets_of([2]), 1.0)) == [(0, 0, pytest.approx(1))]
+    with pytest.raises(ValueError, match="above 0.3"):
+        list(bm25.search(index, terms, offsets_of([2]), 0.3))
+
+
+def test_overlaps_are_those_of_comparing_every_item_with_every_text(spark):
+    draw = np.random.default_rng(1)
+
+    def letters(most: int) -> list[str]:
+        return draw.choice(list("abcd"), draw.integers(most + 1)).tolist()
+
+    def shared(part: list[str], text: list[str]) -> int:
+        run = min(len(part), 4)
+        starts = (n for n in range(len(part) - run + 1) if "".join(part[n:][:run]) in "".join(text))
+        return len({start + n for start in starts for n in range(run)})
+
+    texts, pairs = [letters(120) for _ in range(60)], [(letters(20), letters(5)) for _ in range(50)]
+    expected = []
+    for (doc_id, text), (item_id, parts) in product(enumerate(texts), enumerate(pairs)):
+        counts = [(shared(part, text), len(part)) for part in parts]
+        both = any(parts) and all(n / size >= 0.5 for n, size in counts if size)
+        if both or any(n >= 10 and n / size >= 0.7 for n, size in counts):
+            expected.append((doc_id, item_id, *(n / size if size else None for n, size in counts)))
+
+    given = documents(spark, enumerate(map(" ".join, texts)))
+    asked = items(spark, [(n, *map(" ".join, parts)) for n, parts in enumerate(pairs)])
+    found = find_leaks(given, asked, Criteria(min_score=1e-6)).selectExpr("doc_id", "inline(leaks)")
+    assert len(expected) > 100 and bag(found.drop("score")) == bag(expected)
+
+
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 1600])
 def test_leaks_are_found_wherever_and_however_they_are_written(spark, max_index_bytes):
     item = f"{QUESTION} {ANSWER}"
