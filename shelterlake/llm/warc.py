@@ -133,6 +133,22 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     )
 
 
+def restore_payloads(captures: DataFrame) -> DataFrame:
+    """Undo deduplication: each capture without a payload gets that of another with its digest.
+
+    Every row stays, repeated ones too. A payload stays null if no capture has it or the digest is
+    null. Other columns are ignored. A payload with very many revisits is copied to several tasks.
+    """
+    captures = settle_numbered(captures.select(*_CAPTURE))
+    responses, revisits = captures.where("payload IS NOT NULL"), captures.where("payload IS NULL")
+    counts = F.count("*").alias("n"), F.count("payload").alias("held")
+    wanted = settle(captures.groupBy("payload_digest").agg(*counts).where("held < n"))
+    sources = join_groups(responses, wanted, "payload_digest", "inner")
+    payloads = settle(sources.groupBy("payload_digest", "n").agg(F.min("payload").alias("payload")))
+    restored = join_groups(revisits.drop("payload"), payloads, "payload_digest", "left")
+    return responses.select(*_CAPTURE).union(restored.select(*_CAPTURE))
+
+
 def deduplicate_archives(spark: SparkSession, source: str, target: str, **options) -> None:
     """Rewrite the responses and revisits of ``source`` by the rules of ``write_archives``."""
     write_archives(read_archives(spark, source), target, **options)

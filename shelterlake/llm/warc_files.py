@@ -5,6 +5,8 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ _RECORD = "archive string, headers map<string, string>, http_head binary, payloa
 _BYTES_AT_ONCE = 1 << 22
 _EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
 _GZIP = 31
+# How a record begins. A payload may hold the same bytes, so only lengths tell where one ends.
+_MAGIC = b"WARC/"
 
 
 def write_records(records: DataFrame, folder: str, records_per_file: int, level: int = 3) -> None:
@@ -40,7 +44,10 @@ def write_records(records: DataFrame, folder: str, records_per_file: int, level:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of a folder's ``.warc`` and ``.warc.gz`` files, each of which a task holds whole.
+    """All records of a folder's ``.warc.gz`` and ``.warc`` files.
+
+    Compressed files are streamed, whatever their size. A task holds a plain file whole, because
+    Spark would otherwise split it where no record begins.
 
     ``headers`` has lower-case names. A block that is an HTTP message is split into ``http_head``
     and ``payload``; any other is all payload. A damaged file fails the job and is named.
@@ -50,18 +57,42 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for record in _records(path, content.as_py()):
-                    rows.append(record)
-                    size += len(record["payload"]) + 1024
-                    if size > _BYTES_AT_ONCE:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
+        pieces = (row for b in batches for row in zip(b["path"].to_pylist(), b["content"]))
+        for path, own in groupby(pieces, itemgetter(0)):
+            for record in _records(path, _Rejoined(piece.as_py() for _, piece in own)):
+                rows.append(record)
+                size += len(record["payload"]) + 1024
+                if size > _BYTES_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    return reader.load(literal_path(folder)).select("path", "content").mapInArrow(parse, schema)
+    def scan(source: str, names: str, **options: str) -> DataFrame:
+        reader = spark.read.options(ignoreCorruptFiles=False, pathGlobFilter=names, **options)
+        return reader.load(literal_path(folder), source)
+
+    # Gzip cannot be split, so one task gets all the pieces of a file, in order.
+    zipped = scan("text", "*.warc.gz", lineSep=_MAGIC.decode())
+    zipped = zipped.select("_metadata.file_path", F.col("value").cast("binary"))
+    plain = scan("binaryFile", "*.warc").select("path", "content")
+    return plain.union(zipped).mapInArrow(parse, schema)
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that was cut at every ``_MAGIC``, fetched as they are needed."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces, self.current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self.current.readinto(buffer)):
+            if (piece := next(self.pieces, None)) is None:
+                break
+            self.current = io.BytesIO(_MAGIC + piece)
+        return count
 
 
 def _member(record: bytes, level: int) -> bytes:
@@ -70,13 +101,13 @@ def _member(record: bytes, level: int) -> bytes:
     return member + zlib.compress(b"", level, _GZIP) if member[-1] else member
 
 
-def _records(path: str, content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _records(path: str, content: io.RawIOBase) -> Iterator[dict]:
+    stream = io.BufferedReader(content)
+    if stream.peek().startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
     try:
         for line in filter(bytes.strip, stream):
-            if not line.startswith(b"WARC/"):
+            if not line.startswith(_MAGIC):
                 raise ValueError("a record lacks its version line")
             headers = _headers(stream)
             block = stream.read(int(headers["content-length"]))

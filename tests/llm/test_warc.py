@@ -1,6 +1,7 @@
 """All pages and archives here, the damaged one included, are made up for the tests."""
 
 import gzip
+import random
 import re
 import zlib
 from base64 import b32encode
@@ -8,6 +9,7 @@ from datetime import datetime, timezone
 from hashlib import sha1
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 
 from shelterlake.llm import queries, queries_sql, warc
@@ -54,6 +56,33 @@ def test_odd_pages_make_a_round_trip(spark, tmp_path):
     )
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path):
+    captures = warc.read_archives(spark, archive(spark, PAGES[:-1], tmp_path / "out"))
+    without_one_response = captures.where("NOT page_id <=> 3").selectExpr("*", "0 AS n")
+    restored = warc.restore_payloads(without_one_response)
+    assert bag(restored.selectExpr("page_id", "string(payload)")) == bag(
+        [(page_id, NESTED) for page_id in (5, 2, 2, None)] + [(4, None)]
+    )
+
+
+def test_compressed_files_are_streamed_whatever_their_payloads_hold(spark, tmp_path):
+    draw = random.Random(0)
+    scraps = [b"WARC/", b"WARC", b"WA", b"\r\n\r\nWARC/1.1\r\n", b"\xff\x00", b"\x1f\x8b\x08"]
+    payloads = [
+        b"".join(draw.choices(scraps, k=n % 90)) + draw.randbytes(n % 200) for n in range(3000)
+    ]
+    head = b"WARC/1.1\r\nNumber: %d\r\nContent-Length: %d\r\n\r\n"
+    records = [head % (n, len(each)) + each + b"\r\n\r\n" for n, each in enumerate(payloads)]
+    (tmp_path / "by record.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "at_once.warc.gz").write_bytes(gzip.compress(b"".join(records), 1))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        found = read_records(spark, str(tmp_path)).collect()
+    numbered = sorted((int(row.headers["number"]), bytes(row.payload)) for row in found)
+    assert numbered == sorted([*enumerate(payloads)] * 3)
+
+
 def test_files_follow_the_standard(spark, tmp_path):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         archive(spark, PAGES[:-1], tmp_path / "out", archive_bytes=1000)
@@ -105,8 +134,17 @@ def test_a_damaged_file_is_named(spark, tmp_path):
         read_records(spark, str(tmp_path)).collect()
 
 
+def test_broken_compression_is_never_passed_over(spark, tmp_path):
+    record = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record) + gzip.compress(record)[:10])
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Py4JJavaError, match="cut.warc.gz"):
+            read_records(spark, str(tmp_path)).collect()
+
+
 def test_no_rows_and_no_overwriting(spark, tmp_path):
     assert listing(spark, archive(spark, [], tmp_path / "out")).isEmpty()
+    assert warc.restore_payloads(warc.read_archives(spark, str(tmp_path / "out"))).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
         archive(spark, [], tmp_path / "out")
 
