@@ -81,7 +81,8 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A leak has ``item_id``, ``score``,
     ``question_overlap`` and ``answer_overlap``; the overlap of an empty part is null. Case and
-    punctuation are ignored. One index covers at most ``max_index_bytes`` of item text.
+    punctuation are ignored. One index covers at most ``max_index_bytes`` of item text, and items
+    that cannot be split that finely raise ``ValueError``.
 
     Each row is judged by itself and keeps its other columns. Null texts are empty. Empty
     documents hold nothing, empty items are never found, and repeated items count once.
