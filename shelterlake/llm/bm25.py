@@ -57,16 +57,10 @@ def build_index(entries: np.ndarray, hashes: np.ndarray, reserve: float = 0.0) -
     The index serves any threshold above ``reserve``, which does not affect what is found.
     """
     lengths = np.bincount(entries)
-    terms, term_of_word = np.unique(hashes, return_inverse=True)
-    postings, frequencies = np.unique(term_of_word << 32 | entries, return_counts=True)
+    terms, postings, _, weights = _weighted_postings(entries, hashes)
     term, entry = postings >> 32, postings & _SECOND
 
     spread = np.bincount(term)[term]
-    rarity = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-    damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
-    weights = rarity * frequencies * (K1 + 1) / (frequencies + damping)
-    weights /= np.bincount(entry, weights)[entry]
-
     commonest_first = np.lexsort((-spread, entry))
     held = _running_sums(weights[commonest_first], run_starts(entry[commonest_first]))
     common = commonest_first[held <= reserve]
@@ -91,6 +85,20 @@ def build_index(entries: np.ndarray, hashes: np.ndarray, reserve: float = 0.0) -
     )
 
 
+def least_score(entries: np.ndarray, hashes: np.ndarray, share: float) -> float:
+    """A score that every entry reaches against a query with ``share`` of its words, or more.
+
+    At worst the query has the lightest ones. It must have at least one, and no entry may be empty.
+    """
+    lengths = np.bincount(entries)
+    _, postings, frequencies, weights = _weighted_postings(entries, hashes)
+    entry = np.repeat(postings & _SECOND, frequencies)
+    weights = np.repeat(weights / frequencies, frequencies)
+    held = np.ceil(lengths * share - _ROUNDING).astype(np.int64).clip(1, lengths)
+    lightest = np.lexsort((weights, entry))[ranges(offsets_of(lengths)[:-1], held)]
+    return float(np.bincount(entry[lightest], weights[lightest]).min())
+
+
 def term_numbers(index: Index, hashes: np.ndarray) -> np.ndarray:
     """The number of each word's term, or -1 if the index lacks it."""
     last = len(index.terms) - 1
@@ -122,6 +130,20 @@ def search(
             yield from zip((pairs >> 32).tolist(), (pairs & _SECOND).tolist(), scores.tolist())
 
 
+def _weighted_postings(entries: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted terms and postings, and the frequency and weight of each posting."""
+    lengths = np.bincount(entries)
+    terms, term_of_word = np.unique(hashes, return_inverse=True)
+    postings, frequencies = np.unique(term_of_word << 32 | entries, return_counts=True)
+    term, entry = postings >> 32, postings & _SECOND
+
+    spread = np.bincount(term)[term]
+    rarity = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
+    damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
+    weights = rarity * frequencies * (K1 + 1) / (frequencies + damping)
+    return terms, postings, frequencies, weights / np.bincount(entry, weights)[entry]
+
+
 def _live_blocks(
     index: Index, terms: np.ndarray, offsets: np.ndarray, threshold: float
 ) -> Iterator[np.ndarray]:

@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of the overlap.
 
-Items are indexed in entries of at most ``entry_words`` words. Passages are twice as long and
-overlap by half, so a copied entry lies wholly in one. The index is broadcast and the corpus is
-only scanned. A benchmark too large for one broadcast is split, and takes one scan per part.
+Questions and answers are indexed apart. The terms are the runs of words that the check counts, and
+a whole document is the query, so the lowest score that a leak can have follows from the criteria.
+Retrieval goes down to that score and misses no leak. The index is broadcast and the corpus is only
+scanned. A benchmark too large for one broadcast is split, and takes one scan per part.
 """
 
 import pickle
@@ -27,13 +28,13 @@ from shelterlake.llm.arrays import (
     sorted_distinct,
     text_portions,
 )
-from shelterlake.llm.bm25 import Index, build_index, search, term_numbers
+from shelterlake.llm.bm25 import Index, build_index, least_score, search, term_numbers
 from shelterlake.llm.rows import or_empty, settle
 from shelterlake.llm.words import Tokens, words
 
 _SIZING_BUCKETS = 4096
 _WORDS_AT_ONCE = 1 << 16
-# The share of the least score that is left to common words. It affects only speed.
+# The share of the least score that is left to common terms. It affects only speed.
 _COMMON_SHARE = 0.6
 
 
@@ -41,13 +42,16 @@ _COMMON_SHARE = 0.6
 class Criteria:
     """When a document is taken to hold an item.
 
-    Items with an entry that scores ``min_score`` against any passage are checked. The overlap of
-    a question or answer is the share of its words within runs of ``gram_words`` that the document
-    has too. Either both reach ``both_overlap``, or one reaches ``single_overlap`` and has at
-    least ``single_words`` matching words, so that a short answer alone condemns nothing.
+    The overlap of a question or answer is the share of its words within runs of ``gram_words``
+    that the document has too. Either both reach ``both_overlap``, or one reaches ``single_overlap``
+    and has at least ``single_words`` matching words, so that a short answer alone condemns nothing.
+
+    An entry of the index has the runs that begin at up to ``entry_words`` words in a row. Items
+    with an entry that scores ``min_score`` are checked. By default that is the lowest score that a
+    leak of the given items can have; a higher one can miss leaks.
     """
 
-    min_score: float = 0.6
+    min_score: float | None = None
     entry_words: int = 32
     gram_words: int = 4
     both_overlap: float = 0.5
@@ -55,8 +59,10 @@ class Criteria:
     single_words: int = 10
 
     def __post_init__(self):
-        if not 0 < self.min_score <= 1 or min(self.entry_words, self.gram_words) < 1:
-            raise ValueError("min_score must be above 0 and at most 1, and word counts positive")
+        if self.min_score is not None and not 0 < self.min_score <= 1:
+            raise ValueError("min_score must be above 0 and at most 1")
+        if self.both_overlap <= 0 or min(self.entry_words, self.gram_words, self.single_words) < 1:
+            raise ValueError("both_overlap and word counts must be positive")
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -145,18 +151,50 @@ def _index_items(items: pa.RecordBatch, criteria: Criteria) -> dict | None:
     if not len(tokens.hashes):
         return None
     bounds = offsets_of(np.bincount(tokens.owners, minlength=tokens.texts))
-    lengths, item = np.diff(bounds[::2]), tokens.owners // 2
+    item, firsts, sizes = _indexed_spans(bounds, criteria)
+    runs = np.minimum(sizes, criteria.gram_words)
+    lengths, run_sizes = sizes - runs + 1, np.unique(runs).tolist()
+    span, starts = owners_of(lengths), ranges(firsts, lengths)
+    terms = np.empty(len(starts), np.uint64)
+    for run in run_sizes:
+        alike = runs[span] == run
+        terms[alike] = _run_hashes(tokens.hashes, run)[starts[alike]]
+
     counts = -(-lengths // criteria.entry_words)
-    entries = offsets_of(counts)[item] + ranges(0, lengths) * counts[item] // lengths[item]
+    entries = offsets_of(counts)[span] + ranges(0, lengths) * counts[span] // lengths[span]
+    min_score = criteria.min_score or least_score(entries, terms, _least_share(criteria))
     return {
-        "index": tuple(build_index(entries, tokens.hashes, criteria.min_score * _COMMON_SHARE)),
-        "item_of_entry": np.repeat(np.arange(len(items)), counts),
+        "index": tuple(build_index(entries, terms, min_score * _COMMON_SHARE)),
+        "min_score": min_score,
+        "run_sizes": run_sizes,
+        "item_of_entry": np.repeat(item, counts),
         "ids": items["item_id"].to_pylist(),
         "hashes": tokens.hashes,
         "bounds": bounds,
     }
 
 
+def _indexed_spans(bounds: np.ndarray, criteria: Criteria) -> np.ndarray:
+    """The item, start and size of the spans of words by which every leak can be found.
+
+    A part too short to count alone leaks only together with the other, so the longer one will do.
+    That keeps an answer such as "yes" from retrieving its items for every text with that word.
+    """
+    sizes = np.diff(bounds)
+    item, side = np.divmod(np.arange(len(sizes)), 2)
+    is_longer = side == sizes.reshape(-1, 2).argmax(axis=1)[item]
+    least = np.where(is_longer, 1, criteria.single_words)
+    return np.stack((item, bounds[:-1], sizes))[:, sizes >= least]
+
+
+def _least_share(criteria: Criteria) -> float:
+    """The share of its runs that at least one entry of a leaked item has in the document.
+
+    A run covers at most ``gram_words`` words, and some entry has no less than its span's share.
+    """
+    return min(criteria.both_overlap, criteria.single_overlap) / criteria.gram_words
+
+
 def _leaks_column(benchmark: Broadcast, criteria: Criteria, leak_list: ArrayType) -> Column:
     arrow_type = to_arrow_type(leak_list)
 
@@ -172,7 +210,7 @@ def _leaks_column(benchmark: Broadcast, criteria: Criteria, leak_list: ArrayType
 
 def _leaks(texts: pa.Array, benchmark: dict, criteria: Criteria) -> list[list[tuple]]:
     tokens = words(texts)
-    scores = _retrieve(tokens, benchmark, criteria)
+    scores = _retrieve(tokens, benchmark)
     owners, items = np.array(list(scores), np.int64).reshape(-1, 2).T
     bounds = benchmark["bounds"][2 * items[:, None] + (0, 1, 2)]
     sizes = np.diff(bounds)
@@ -187,29 +225,27 @@ def _leaks(texts: pa.Array, benchmark: dict, criteria: Criteria) -> list[list[tu
     return found
 
 
-def _retrieve(tokens: Tokens, benchmark: dict, criteria: Criteria) -> dict[tuple[int, int], float]:
+def _retrieve(tokens: Tokens, benchmark: dict) -> dict[tuple[int, int], float]:
     """The best score of each text and item, by their numbers, wherever it reaches ``min_score``."""
-    lengths = np.bincount(tokens.owners, minlength=tokens.texts)
     index = Index(*benchmark["index"])
-    terms, offsets, owners = _passages(term_numbers(index, tokens.hashes), lengths, criteria)
-    text_of, item_of, scores = memoryview(owners), memoryview(benchmark["item_of_entry"]), {}
-    for passage, entry, score in search(index, terms, offsets, criteria.min_score):
-        pair = text_of[passage], item_of[entry]
+    terms, offsets = _known_terms(tokens, index, benchmark["run_sizes"])
+    item_of, scores = memoryview(benchmark["item_of_entry"]), {}
+    for text, entry, score in search(index, terms, offsets, benchmark["min_score"]):
+        pair = text, item_of[entry]
         scores[pair] = max(score, scores.get(pair, 0.0))
     return scores
 
 
-def _passages(terms: np.ndarray, lengths: np.ndarray, criteria: Criteria) -> tuple:
-    """The distinct indexed terms of all passages, the offsets between them, and their texts."""
-    counts = np.maximum(-(-lengths // criteria.entry_words) - 1, 1)
-    known = np.flatnonzero(terms >= 0)
-    owner = np.repeat(np.arange(len(lengths)), lengths)[known]
-    half = (known - offsets_of(lengths)[owner]) // criteria.entry_words
-    firsts = offsets_of(counts)
-    around = np.stack((np.maximum(half - 1, 0), np.minimum(half, counts[owner] - 1)))
-    cells = sorted_distinct(((firsts[owner] + around) << 32 | terms[known]).ravel())
-    offsets = np.searchsorted(cells, np.arange(firsts[-1] + 1) << 32)
-    return cells & 0xFFFFFFFF, offsets, np.repeat(np.arange(len(lengths)), counts)
+def _known_terms(tokens: Tokens, index: Index, run_sizes: list[int]) -> tuple:
+    """The distinct indexed terms of all texts, and the offsets between them."""
+    cells = []
+    for run in run_sizes:
+        terms = term_numbers(index, _run_hashes(tokens.hashes, run))
+        known = np.flatnonzero(terms >= 0)
+        known = known[tokens.owners[known] == tokens.owners[known + run - 1]]
+        cells.append(tokens.owners[known] << 32 | terms[known])
+    cells = sorted_distinct(np.concatenate(cells))
+    return cells & 0xFFFFFFFF, np.searchsorted(cells, np.arange(tokens.texts + 1) << 32)
 
 
 def _shared_words(
@@ -240,7 +276,12 @@ def _shared_words(
 
 def _grams(hashes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` words in a row together with the number of their text."""
-    grams = hashes = mix(hashes + owners.view(np.uint64))
+    return _run_hashes(mix(hashes + owners.view(np.uint64)), size)
+
+
+def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` words in a row."""
+    grams = hashes
     for lag in range(1, size):
         grams = mix(grams[:-1]) + hashes[lag:]
     return grams

@@ -29,6 +29,11 @@ def items(spark, rows):
     return with_clashes(local_frame(spark, rows, "item_id long, question string, answer string"))
 
 
+def leaked_items(spark, texts, rows):
+    found = find_leaks(documents(spark, enumerate(texts)), items(spark, rows))
+    return [[leak.item_id for leak in row.leaks] for row in found.orderBy("doc_id").collect()]
+
+
 @pytest.mark.parametrize("bounds_at_once", [50, 1 << 17])
 @pytest.mark.parametrize("common_share", [0, 0.6, 0.95])
 @pytest.mark.parametrize("threshold", [0.05, 0.4, 1.0])
@@ -73,7 +78,8 @@ def test_a_word_of_every_entry_has_no_list_to_walk_but_still_counts():
         list(bm25.search(index, terms, offsets_of([2]), 0.3))
 
 
-def test_overlaps_are_those_of_comparing_every_item_with_every_text(spark):
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(min_score=1e-6)])
+def test_overlaps_are_those_of_comparing_every_item_with_every_text(spark, criteria):
     draw = np.random.default_rng(1)
 
     def letters(most: int) -> list[str]:
@@ -94,10 +100,29 @@ def test_overlaps_are_those_of_comparing_every_item_with_every_text(spark):
 
     given = documents(spark, enumerate(map(" ".join, texts)))
     asked = items(spark, [(n, *map(" ".join, parts)) for n, parts in enumerate(pairs)])
-    found = find_leaks(given, asked, Criteria(min_score=1e-6)).selectExpr("doc_id", "inline(leaks)")
+    found = find_leaks(given, asked, criteria).selectExpr("doc_id", "inline(leaks)")
     assert len(expected) > 100 and bag(found.drop("score")) == bag(expected)
 
 
+def test_the_question_or_the_answer_of_a_short_item_is_found_alone(spark):
+    rows = [(n, prose(200 + n, n - n // 2), prose(300 + n, n // 2)) for n in range(20, 33)]
+    texts = [f"{prose(n, n)} {part} {prose(n + 1, 50)}" for n, *parts in rows for part in parts]
+    assert leaked_items(spark, texts, rows) == [[n] for n, *parts in rows for _ in parts]
+
+
+def test_an_item_is_found_by_runs_that_lie_far_apart(spark):
+    parts = prose(401, 32), prose(402, 32)
+    runs = [" ".join(part.split()[n : n + 4]) for part in parts for n in range(0, 32, 8)]
+    texts = [f" {prose(403, 100)} ".join(some) for some in (runs, runs[1:])]
+    assert leaked_items(spark, texts, [(1, *parts)]) == [[1], []]
+
+
+def test_items_are_found_by_their_commonest_words(spark):
+    opening = prose(500, 10)
+    rows = [(n, f"{opening} a{n} b{n} c{n} d{n}", "yes") for n in range(100)]
+    assert leaked_items(spark, [opening, "yes"], rows) == [list(range(100)), []]
+
+
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 1600])
 def test_leaks_are_found_wherever_and_however_they_are_written(spark, max_index_bytes):
     item = f"{QUESTION} {ANSWER}"
