@@ -34,6 +34,8 @@ from shelterlake.llm.words import Tokens, words
 
 _SIZING_BUCKETS = 4096
 _WORDS_AT_ONCE = 1 << 16
+# An index is collected in pieces, because the JVM holds several copies of a row while it sends it.
+_PIECE_BYTES = 1 << 14
 # The share of the least score that is left to common terms. It affects only speed.
 _COMMON_SHARE = 0.6
 
@@ -45,6 +47,8 @@ class Criteria:
     The overlap of a question or answer is the share of its words within runs of ``gram_words``
     that the document has too. Either both reach ``both_overlap``, or one reaches ``single_overlap``
     and has at least ``single_words`` matching words, so that a short answer alone condemns nothing.
+    Whatever the overlaps, ``excerpt_words`` words in a row of an item are a leak too, even if they
+    run from its question into its answer.
 
     An entry of the index has the runs that begin at up to ``entry_words`` words in a row. Items
     with an entry that scores ``min_score`` are checked. By default that is the lowest score that a
@@ -57,12 +61,15 @@ class Criteria:
     both_overlap: float = 0.5
     single_overlap: float = 0.7
     single_words: int = 10
+    excerpt_words: int = 13
 
     def __post_init__(self):
         if self.min_score is not None and not 0 < self.min_score <= 1:
             raise ValueError("min_score must be above 0 and at most 1")
         if self.both_overlap <= 0 or min(self.entry_words, self.gram_words, self.single_words) < 1:
             raise ValueError("both_overlap and word counts must be positive")
+        if self.excerpt_words < self.gram_words:
+            raise ValueError("excerpt_words must be at least gram_words")
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -136,12 +143,13 @@ def _broadcast_benchmark(items: DataFrame, criteria: Criteria) -> Broadcast:
     """Index a bounded part of the items on an executor."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = _index_items(pa.concat_batches(list(batches)), criteria)
-        yield pa.record_batch({"benchmark": [pickle.dumps(benchmark)]})
+        pickled = pickle.dumps(_index_items(pa.concat_batches(list(batches)), criteria))
+        for start in range(0, len(pickled), _PIECE_BYTES):
+            yield pa.record_batch({"piece": [pickled[start : start + _PIECE_BYTES]]})
 
     ordered = items.repartition(1).sortWithinPartitions(*items.columns)
-    (built,) = ordered.mapInArrow(build, "benchmark binary").collect()
-    return items.sparkSession.sparkContext.broadcast(pickle.loads(built.benchmark))
+    built = b"".join(row.piece for row in ordered.mapInArrow(build, "piece binary").collect())
+    return items.sparkSession.sparkContext.broadcast(pickle.loads(built))
 
 
 def _index_items(items: pa.RecordBatch, criteria: Criteria) -> dict | None:
@@ -179,20 +187,28 @@ def _indexed_spans(bounds: np.ndarray, criteria: Criteria) -> np.ndarray:
 
     A part too short to count alone leaks only together with the other, so the longer one will do.
     That keeps an answer such as "yes" from retrieving its items for every text with that word.
+    A third span around the border holds the excerpts that lie wholly in neither part.
     """
-    sizes = np.diff(bounds)
+    sizes, excerpt = np.diff(bounds), criteria.excerpt_words
     item, side = np.divmod(np.arange(len(sizes)), 2)
     is_longer = side == sizes.reshape(-1, 2).argmax(axis=1)[item]
-    least = np.where(is_longer, 1, criteria.single_words)
-    return np.stack((item, bounds[:-1], sizes))[:, sizes >= least]
+    least = np.where(is_longer, 1, min(criteria.single_words, excerpt))
+    parts = np.stack((item, bounds[:-1], sizes))
+
+    before, after = np.minimum(sizes, excerpt - 1).reshape(-1, 2).T
+    borders = np.stack((item[::2], bounds[1::2] - before, before + after))
+    return np.hstack((parts[:, sizes >= least], borders[:, before + after >= excerpt]))
 
 
 def _least_share(criteria: Criteria) -> float:
     """The share of its runs that at least one entry of a leaked item has in the document.
 
     A run covers at most ``gram_words`` words, and some entry has no less than its span's share.
+    The runs of an excerpt fill all the entries that they touch but the first and the last.
     """
-    return min(criteria.both_overlap, criteria.single_overlap) / criteria.gram_words
+    by_overlap = min(criteria.both_overlap, criteria.single_overlap) / criteria.gram_words
+    runs = criteria.excerpt_words - criteria.gram_words + 1
+    return min(by_overlap, runs / (runs + 2 * (criteria.entry_words - 1)))
 
 
 def _leaks_column(benchmark: Broadcast, criteria: Criteria, leak_list: ArrayType) -> Column:
@@ -216,9 +232,11 @@ def _leaks(texts: pa.Array, benchmark: dict, criteria: Criteria) -> list[list[tu
     sizes = np.diff(bounds)
     parts = np.stack((np.repeat(owners, 2), bounds[:, :2].ravel(), sizes.ravel()))
     shared = _shared_words(tokens, benchmark["hashes"], parts, criteria.gram_words).reshape(-1, 2)
+    wholes = np.stack((owners, bounds[:, 0], sizes.sum(axis=1)))
+    excerpted = _shared_words(tokens, benchmark["hashes"], wholes, criteria.excerpt_words)
 
     found = [[] for _ in range(len(texts))]
-    for n in np.flatnonzero(_is_leak(shared, sizes, criteria)):
+    for n in np.flatnonzero(_is_leak(shared, sizes, excerpted, criteria)):
         overlaps = (count / size if size else None for count, size in zip(shared[n], sizes[n]))
         score = min(scores[owners[n], items[n]], 1.0)
         found[owners[n]].append((benchmark["ids"][items[n]], score, *overlaps))
@@ -251,7 +269,7 @@ def _known_terms(tokens: Tokens, index: Index, run_sizes: list[int]) -> tuple:
 def _shared_words(
     tokens: Tokens, hashes: np.ndarray, parts: np.ndarray, gram_words: int
 ) -> np.ndarray:
-    """How many words of each question or answer lie in a run that its text has too.
+    """How many words of each question, answer or whole item lie in a run that its text has too.
 
     A column of ``parts`` has the number of a text, and the part's start and size in ``hashes``.
     A part of fewer than ``gram_words`` words is one run.
@@ -287,9 +305,11 @@ def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
-def _is_leak(shared: np.ndarray, sizes: np.ndarray, criteria: Criteria) -> np.ndarray:
-    """The verdict on each row, which counts the words of a question and of its answer."""
+def _is_leak(
+    shared: np.ndarray, sizes: np.ndarray, excerpted: np.ndarray, criteria: Criteria
+) -> np.ndarray:
+    """The verdict on each row, which counts the words of a question, its answer and excerpts."""
     overlaps, is_empty = shared / np.maximum(sizes, 1), sizes == 0
     suffices = (overlaps >= criteria.single_overlap) & (shared >= criteria.single_words)
     both = (is_empty | (overlaps >= criteria.both_overlap)).all(axis=1)
-    return both | (suffices & ~is_empty).any(axis=1)
+    return both | (suffices & ~is_empty).any(axis=1) | (excerpted >= criteria.excerpt_words)

@@ -95,7 +95,9 @@ def test_overlaps_are_those_of_comparing_every_item_with_every_text(spark, crite
     for (doc_id, text), (item_id, parts) in product(enumerate(texts), enumerate(pairs)):
         counts = [(shared(part, text), len(part)) for part in parts]
         both = any(parts) and all(n / size >= 0.5 for n, size in counts if size)
-        if both or any(n >= 10 and n / size >= 0.7 for n, size in counts):
+        whole = "".join(parts[0] + parts[1])
+        quoted = any(whole[n : n + 13] in "".join(text) for n in range(len(whole) - 12))
+        if both or quoted or any(n >= 10 and n / size >= 0.7 for n, size in counts):
             expected.append((doc_id, item_id, *(n / size if size else None for n, size in counts)))
 
     given = documents(spark, enumerate(map(" ".join, texts)))
@@ -123,6 +125,16 @@ def test_items_are_found_by_their_commonest_words(spark):
     assert leaked_items(spark, [opening, "yes"], rows) == [list(range(100)), []]
 
 
+@pytest.mark.parametrize("sizes", [(200, 200), (30, 29), (60, 9), (9, 60)])
+def test_every_excerpt_of_thirteen_words_is_a_leak_and_none_of_twelve(spark, sizes):
+    parts = prose(601, sizes[0]), prose(602, sizes[1])
+    whole = " ".join(parts).split()
+    excerpts = [whole[n : n + size] for size in (12, 13) for n in range(len(whole) - size + 1)]
+    texts = [" ".join(["before", *excerpt, "after"]) for excerpt in excerpts]
+    expected = [[1] if len(excerpt) == 13 else [] for excerpt in excerpts]
+    assert leaked_items(spark, texts, [(1, *parts)]) == expected
+
+
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 1600])
 def test_leaks_are_found_wherever_and_however_they_are_written(spark, max_index_bytes):
     item = f"{QUESTION} {ANSWER}"
