@@ -2,12 +2,13 @@
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelterlake.errors import DataError
+from shelterlake.functions.text import strip_text
 from shelterlake.jobs.backfill import write_cleaned
 from shelterlake.operators.cleaning import identified, parse_and_flag, repair_adoptions
-from shelterlake.operators.merge import with_keys
 from shelterlake.schemas import ANIMALS, LEDGER, QUARANTINE, REFUSED_SNAPSHOTS
 from shelterlake.session import local_frame
 from shelterlake.sources.files import EPOCH, Files
@@ -38,12 +39,12 @@ def retract_snapshot(warehouse: TableStore, raw_folder: str, name: str) -> bool:
 
     with scratch_scope(spark):
         others = read_snapshots(spark, [on_disk[other] for other in loaded - absent - {name}])
-        if malformed := malformed_files(others.files, others.rows):
-            raise DataError(f"Cannot restore pets from {', '.join(sorted(malformed))}")
         affected = materialize(draft.animals.where(F.col("snapshot_file") == name).select("pet_id"))
-        listed = identified(repair_adoptions(parse_and_flag(others.rows))).where("NOT bad_age")
-        load_times = draft.ledger.select("snapshot_file", "loaded_at")
-        earlier = with_keys(listed, affected, ["pet_id"]).join(load_times, "snapshot_file")
+        rows = materialize(_relevant_rows(others.rows, affected))
+        if malformed := malformed_files(others.files, rows):
+            raise DataError(f"Cannot restore pets from {', '.join(sorted(malformed))}")
+        listed = identified(repair_adoptions(parse_and_flag(rows))).where("NOT bad_age")
+        earlier = listed.join(draft.ledger.select("snapshot_file", "loaded_at"), "snapshot_file")
 
         arrived_at = on_disk[name].modified_at if name in on_disk else EPOCH
         retracted = local_frame(spark, [(name, arrived_at, RETRACTED)], REFUSED_SNAPSHOTS.ddl)
@@ -54,3 +55,10 @@ def retract_snapshot(warehouse: TableStore, raw_folder: str, name: str) -> bool:
         draft.exclude(LEDGER, retracted.select("snapshot_file"))
     draft.publish()
     return True
+
+
+def _relevant_rows(rows: DataFrame, pets: DataFrame) -> DataFrame:
+    """The raw rows of these pets and those that spoil their file, found in one pass."""
+    wanted = pets.selectExpr("pet_id AS wanted")
+    matched = rows.join(wanted, F.lower(strip_text(F.col("pet_id"))) == F.col("wanted"), "left")
+    return matched.where("too_long OR wanted IS NOT NULL").drop("wanted")
