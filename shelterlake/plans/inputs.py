@@ -15,6 +15,7 @@ from shelterlake.sources.tables import open_folder
 
 CURATED_LAYOUT = "curated_{table}.{format}"
 BUCKET_BYTES = 128 * 2**20
+SMALL_BUCKET_BYTES = 4 * 2**20
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,12 @@ def curated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
-    """A bucketed copy of the folder's warehouse that a job is free to change."""
+    """A bucketed copy of the folder's warehouse that a job is free to change.
+
+    An upsert runs one task per bucket, so each core gets a bucket unless that makes them tiny.
+    """
     source = open_folder(spark, data_dir)
     size = sum(map(Files(spark).total_size, source.locations[ANIMALS.name]))
-    return copy_warehouse(source, scratch_path(spark, "warehouse"), 2 + size // BUCKET_BYTES)
+    for_cores = min(2 + size // SMALL_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    buckets = max(2 + size // BUCKET_BYTES, for_cores)
+    return copy_warehouse(source, scratch_path(spark, "warehouse"), buckets)

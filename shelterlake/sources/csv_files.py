@@ -82,21 +82,23 @@ class CsvScan:
 
         A field that is empty, or that the header or the record lacks, is null. ``too_long`` marks
         a record with more fields than its header, whose values may have shifted.
+
+        Spark generates one method for this projection and the first step of cleaning. Keep it
+        short: a method that is too long for the JVM to compile makes every load much slower.
         """
         layouts = [
-            (number, table.entry.name, len(header), [(*header, n).index(n) for n in names])
+            (number, table.entry.name, len(header), [_place(header, name) for name in names])
             for number, table in enumerate(self.tables)
             if (header := table.header)
         ]
         columns = "source int, snapshot_file string, width int, at array<int>"
         known = local_frame(self.records.sparkSession, layouts, columns)
-        return self.records.join(known, "source").selectExpr(
+        cells = F.transform("cells", lambda cell: F.when(cell != "", cell))
+        records = self.records.withColumn("cells", cells)
+        return records.join(known, "source").selectExpr(
             "row_id",
             "snapshot_file",
-            *(
-                f"nullif(get(cells, nullif(at[{n}], width)), '') AS `{name}`"
-                for n, name in enumerate(names)
-            ),
+            *(f"get(cells, get(at, {n})) AS `{name}`" for n, name in enumerate(names)),
             "size(cells) > width AS too_long",
         )
 
@@ -198,6 +200,10 @@ def _describe_parts(lines: DataFrame) -> list[Row]:
     return sorted(found.collect(), key=lambda part: _natural_order(part.file_path))
 
 
+def _place(header: Sequence[str], name: str) -> int:
+    return header.index(name) if name in header else -1
+
+
 def _header_lines(text: TextIOBase) -> Iterator[str]:
     """Lines as they are asked for. A file without line ends is refused, not read to its end."""
     while line := text.readline(_LONGEST_HEADER_LINE):

@@ -11,7 +11,7 @@ from shelterlake.operators.dimensions import dim_shelters
 from shelterlake.operators.joins import with_group_values
 from shelterlake.operators.merge import upsert, without_keys
 from shelterlake.plans import analytics, checks, cleaning, history, views
-from shelterlake.plans.inputs import raw_rows
+from shelterlake.plans.inputs import raw_rows, scratch_warehouse
 from shelterlake.schemas import ANIMALS, FIELDS
 from shelterlake.session import local_frame
 from shelterlake.sources.buckets import write_bucketed
@@ -106,6 +106,20 @@ def test_generated_cleaning_code_can_be_compiled(spark, odd_dir, capsys, operato
     assert max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
+def test_generated_code_for_cleaning_a_csv_file_can_be_compiled(spark, raw, capsys):
+    entry = Files(spark).entry(write_csv(raw / "a.csv", [record(1)]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parse_and_flag(read_snapshot(spark, entry)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
+def test_a_warehouse_of_some_size_has_a_bucket_for_each_core(spark, odd_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(Files, "total_size", lambda files, path: cores * 10 * 2**20)
+    assert scratch_warehouse(spark, odd_dir).begin().buckets == {ANIMALS.name: max(cores, 2)}
+
+
 def test_an_upsert_shuffles_no_bucketed_row(spark, odd_dir, store, monkeypatch):
     animals, draft, plans = open_folder(spark, odd_dir).animals, store.begin(), []
     draft.buckets[ANIMALS.name] = 5
