@@ -20,8 +20,10 @@ from shelterlake.session import local_frame, map_concurrently
 from shelterlake.sources.csv_files import CsvScan, inspect_csv, scan_csv
 from shelterlake.sources.files import Entry, Files, literal_path, row_in_task
 from shelterlake.sources.scratch import materialize, scratch_scope, temporary_table
+from shelterlake.sources.small_files import create_partitions
 
 ARCHIVED = "archived"
+READ_TASKS_PER_CORE = 4
 
 
 def land_snapshot(spark: SparkSession, source: str, target: str, day: date | None = None) -> None:
@@ -101,7 +103,8 @@ def archive_uploads(uploads: DataFrame, target: str) -> DataFrame:
     with temporary_table(judged.drop("records")) as files:
         sound = files.where(F.col("outcome") == ARCHIVED).drop("outcome")
         tasks = uploads.sparkSession.sparkContext.defaultParallelism
-        _replacing(sound.repartition(tasks, "snapshot_file"), "dt", "snapshot_file").text(target)
+        rest = create_partitions(sound, target, ["dt", "snapshot_file"])
+        _replacing(rest.repartition(tasks, "snapshot_file"), "dt", "snapshot_file").text(target)
         return materialize(files.drop("text"))
 
 
@@ -111,6 +114,8 @@ def read_archive(spark: SparkSession, target: str) -> DataFrame:
     files = local_frame(spark, [], layout)
     if Files(spark).last_match(target, "dt=*"):
         files = spark.read.schema(layout).text(literal_path(target), wholetext=True)
+        # Spark reckons each file as 4 MB at least, and would start a task for every few dozen.
+        files = files.coalesce(READ_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     text = F.col("value")
     records = files.withColumn("header", split_fields(first_record(text))).select(
         "dt", "snapshot_file", "header", F.posexplode(split_records(text)).alias("number", "record")
