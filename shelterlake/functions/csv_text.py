@@ -4,9 +4,13 @@ A field is quoted only if it starts with a quote; it may then hold commas, line
 quotes. Backslashes are ordinary, LF or CRLF ends a record, and empty lines are skipped.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NEEDS_NO_QUOTES = r'\A[^",\r\n\x{FEFF}]*+\z'
+
 # Possessive repeats keep matching linear and free of recursion, however long a field is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -37,11 +41,16 @@ def join_fields(values: Column) -> Column:
 
     def written(value: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.rlike(r'[",\r\n\x{FEFF}]'), quoted).otherwise(value)
+        return F.when(value.rlike(_NEEDS_NO_QUOTES), value).otherwise(quoted)
+
+    def joined(fields: Column) -> Column:
+        # A lone empty field needs quotes, or it would be an empty line.
+        is_blank = (F.size(fields) == 1) & (F.coalesce(F.get(fields, 0), F.lit("")) == "")
+        all_plain = F.array_join(fields, "").rlike(_NEEDS_NO_QUOTES)
+        texts = F.when(all_plain, fields).otherwise(F.transform(fields, written))
+        return F.when(is_blank, '""').otherwise(F.array_join(texts, ",", ""))
 
-    # A lone empty field needs quotes, or it would be an empty line.
-    is_blank = (F.size(values) == 1) & (F.coalesce(F.get(values, 0), F.lit("")) == "")
-    return F.when(is_blank, '""').otherwise(F.array_join(F.transform(values, written), ",", ""))
+    return _once(values, joined)
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
@@ -54,3 +63,8 @@ def _unquoted(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), undoubled).otherwise(field)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -47,7 +47,9 @@ def land_snapshots(
     files = Files(spark)
     with scratch_scope(spark):
         scan = _scan(spark, [files.entry(source) for source, _ in arrivals])
-        widest = dict(scan.records.groupBy("source").agg(F.max(F.size("cells"))).collect())
+        rewritten = {"width": F.size("cells"), "line": _written(F.col("cells"))}
+        records = materialize(scan.records.withColumns(rewritten).drop("cells"), compact=True)
+        widest = dict(records.groupBy("source").agg(F.max("width")).collect())
         refused, last_of_day = {}, {}
         for number, ((source, day), table) in enumerate(zip(arrivals, scan.tables, strict=True)):
             if table.problem or not table.header:
@@ -59,8 +61,8 @@ def land_snapshots(
 
         days = local_frame(spark, last_of_day.values(), "source int, dt date, header array<string>")
         days = days.withColumn("header", join_fields(F.col("header")))
-        records = scan.records.join(days, "source").withColumn("line", _written(F.col("cells")))
-        lines = records.drop("cells").unionByName(days, allowMissingColumns=True)
+        dated = records.drop("width").join(days, "source")
+        lines = dated.unionByName(days, allowMissingColumns=True)
         # A day's row without a line sorts first. It and each task's first row begin a part.
         heading = F.when(F.isnull("line") | (F.col("number") == 0), F.col("header"))
         ordered = lines.orderBy("dt", "row_id").withColumn("number", row_in_task())

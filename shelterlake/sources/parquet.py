@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelterlake.operators.constraints import require_columns
 from shelterlake.sources.files import Files, literal_path
 
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def scan_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a table that must exist and have the required columns."""
@@ -15,7 +17,12 @@ def scan_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -
     return rows
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a table and return it as stored. Counting the result reads only file footers."""
-    rows.write.mode(mode).parquet(path)
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "errorifexists", compact: bool = False
+) -> DataFrame:
+    """Write a table and return it as stored. Counting the result reads only file footers.
+
+    ``compact`` compresses harder than Spark does by default, which pays for large tables of text.
+    """
+    rows.write.mode(mode).options(**(_COMPACT if compact else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

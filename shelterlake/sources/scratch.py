@@ -34,21 +34,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once and return them as a written table, which cuts their lineage.
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
     scope = _scope_folder.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(rows.sparkSession, "table")
-    return write_parquet(rows, path)
+    return write_parquet(rows, path, compact=compact)
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, compact: bool = False) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed when the block ends."""
     with temporary_folder(rows.sparkSession, "table") as path:
-        yield write_parquet(rows, path)
+        yield write_parquet(rows, path, compact=compact)
 
 
 @contextmanager
