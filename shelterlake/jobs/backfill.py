@@ -73,7 +73,8 @@ def stage_snapshots(
     in a table that is published together with the load.
     """
     draft = warehouse.begin()
-    with temporary_table(_cleaned(unloaded(raw.rows, draft.ledger), quarantine)) as rows:
+    cleaned = _cleaned(unloaded(raw.rows, draft.ledger), quarantine)
+    with temporary_table(cleaned, compact=True) as rows:
         outcomes = materialize(file_outcomes(raw.files, rows, draft.ledger, raw.any_name))
         accepted = select_outcome(outcomes, LOADABLE)
         if accepted is None:

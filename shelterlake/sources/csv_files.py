@@ -177,7 +177,8 @@ def _read_lines(spark: SparkSession, entries: Sequence[Entry]) -> tuple[DataFram
     if not entries:
         return local_frame(spark, [], _LINES), []
     try:
-        return materialize(numbered_lines(spark, [entry.path for entry in entries])), []
+        lines = numbered_lines(spark, [entry.path for entry in entries])
+        return materialize(lines, compact=True), []
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelterlake.functions.csv_text import ends_in_quotes
 from shelterlake.sources.files import literal_path, position_in_file
+from shelterlake.sources.scratch import materialize
 
 LINES_PER_BLOCK = 512
 
@@ -43,7 +44,8 @@ def quoted_stretches(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file_path", _block().alias("block")).agg(
         F.expr(f"sort_array(collect_list({mark})) AS marks")
     )
-    blocks = blocks.selectExpr("file_path", "block", f"array({_edges(0)}, {_edges(1)}) AS ways")
+    ways = f"array({_edges(0)}, {_edges(1)}) AS ways"
+    blocks = materialize(blocks.selectExpr("file_path", "block", ways))
 
     in_order = Window.partitionBy("file_path").orderBy("block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
