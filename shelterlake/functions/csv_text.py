@@ -16,6 +16,8 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _UNFINISHED_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
+# A value that holds no quote, quoted or not, with its comma. Failing that, all the rest.
+_SIMPLE_VALUE = r'(?s)\G"?+((?<=")[^"]*+(?=",)|(?<!")[^,"\n]*+(?=,)|.++)"?+,?+'
 
 
 def split_records(text: Column) -> Column:
@@ -29,11 +31,19 @@ def first_record(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The values of a record, however many, with their quoting undone."""
+    """The values of a record, however many, with their quoting undone.
+
+    One light pattern splits and unquotes most records. Where it gives up, at a doubled or stray
+    quote, its last value ends in a comma, and the record is unquoted field by field instead.
+    """
+    simple = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_SIMPLE_VALUE), 1)
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(
-        F.split(record, ",")
-    )
+
+    def checked(values: Column) -> Column:
+        gave_up = F.element_at(values, -1).endswith(",")
+        return F.when(gave_up, F.transform(written, _unquoted)).otherwise(values)
+
+    return F.when(record.contains('"'), _once(simple, checked)).otherwise(F.split(record, ","))
 
 
 def join_fields(values: Column) -> Column:
@@ -54,9 +64,17 @@ def join_fields(values: Column) -> Column:
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a line leaves a quoted field open, so that its record goes on in the next line."""
+    """Whether a line leaves a quoted field open, so that its record goes on in the next line.
+
+    A last quote that follows neither a comma nor a quote closes a field or is plain text. The end
+    of most lines thus gives the answer, however they start.
+    """
     record = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), record.rlike(_UNFINISHED_RECORD)).otherwise(starts_in_quotes)
+    return (
+        F.when(F.substring_index(line, '"', -2).rlike('[^,]"'), False)
+        .when(line.contains('"'), record.rlike(_UNFINISHED_RECORD))
+        .otherwise(starts_in_quotes)
+    )
 
 
 def _unquoted(field: Column) -> Column:
