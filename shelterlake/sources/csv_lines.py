@@ -41,9 +41,8 @@ def quoted_stretches(lines: DataFrame) -> DataFrame:
     worked out for both ways in which it can start, so only one short row per block is chained.
     """
     mark = "IF(opens OR NOT stays_open, struct(position, opens, stays_open), NULL)"
-    blocks = lines.groupBy("file_path", _block().alias("block")).agg(
-        F.expr(f"sort_array(collect_list({mark})) AS marks")
-    )
+    marks = F.expr(f"sort_array(collect_list({mark})) AS marks")
+    blocks = turning_lines(lines).groupBy("file_path", "block").agg(marks)
     ways = f"array({_edges(0)}, {_edges(1)}) AS ways"
     blocks = materialize(blocks.selectExpr("file_path", "block", ways))
 
@@ -75,6 +74,33 @@ def quoted_stretches(lines: DataFrame) -> DataFrame:
     )
 
 
+def turning_lines(lines: DataFrame) -> DataFrame:
+    """The flags of the lines that may enter or leave quotes, and at least one row per ``block``.
+
+    An ordinary line with quotes ends outside them however it starts, so a second one right after
+    it changes nothing. The flags of 64 lines are gathered as bits to drop these without a sort.
+    """
+    bit = "shiftleft(1L, int(position % 64))"
+    words = lines.groupBy("file_path", _block().alias("block"), F.expr("position DIV 64 AS word"))
+    return (
+        words.agg(
+            F.expr(f"bit_or(IF(opens, {bit}, 0L)) AS opening"),
+            F.expr(f"bit_or(IF(stays_open, 0L, {bit})) AS closing"),
+        )
+        .withColumn("ordinary", F.expr("closing & ~opening"))
+        .withColumn("turning", F.expr("opening | (ordinary & ~shiftleft(ordinary, 1))"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("place = 0 OR getbit(turning, place) = 1")
+        .selectExpr(
+            "file_path",
+            "block",
+            "word * 64 + place AS position",
+            "getbit(opening, place) = 1 AS opens",
+            "getbit(closing, place) = 0 AS stays_open",
+        )
+    )
+
+
 def join_lines(lines: DataFrame, stretches: DataFrame) -> DataFrame:
     """``file_path``, ``position`` and ``line``, with each record's lines joined to its first."""
     passed = "size(filter(edges, edge -> edge < position))"
