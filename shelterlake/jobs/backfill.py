@@ -1,7 +1,7 @@
 """Loading raw snapshots straight into the warehouse, any number of them in one pass.
 
-The result is that of loading the files one at a time, but the text is parsed once, the rows are
-shuffled once by pet, and the fact table is rewritten once.
+The result is that of loading the files one at a time, but the text is parsed once, only each pet's
+last row is shuffled whole, and the fact table is rewritten once.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from shelterlake.operators.dimensions import (
     with_stable_ids,
 )
 from shelterlake.operators.filters import unloaded
-from shelterlake.operators.merge import keep_last
+from shelterlake.operators.stored_rows import keep_last_stored, with_addresses
 from shelterlake.schemas import ANIMALS, BREEDS, FIELDS, PET_TYPES, QUARANTINE, SHELTERS, Table
 from shelterlake.session import map_concurrently
 from shelterlake.sources.files import Files
@@ -79,7 +79,7 @@ def stage_snapshots(
         accepted = select_outcome(outcomes, LOADABLE)
         if accepted is None:
             return StagedLoad(draft, LoadReport(outcomes))
-        loadable = rows.join(accepted.select(*order), "snapshot_file")
+        loadable = with_addresses(rows).join(accepted.select(*order), "snapshot_file")
         counts = write_cleaned(draft, loadable, order, quarantine)
     return StagedLoad(draft, LoadReport(outcomes, counts), accepted, order)
 
@@ -102,14 +102,18 @@ def _cleaned(raw_rows: DataFrame, quarantine: bool) -> DataFrame:
 def write_cleaned(
     draft: Draft, rows: DataFrame, order: Sequence[str], quarantine: bool = False
 ) -> dict[str, int]:
-    """Upsert each pet's last row by ``order`` and ``row_id``, and add the labels that are new."""
+    """Upsert each pet's last row by ``order`` and ``row_id``, and add the labels that are new.
+
+    The rows are those of a written table ``with_addresses``, and their pet ids are UUIDs.
+    """
     changes = {}
     if quarantine:
         set_aside = rows.where("set_aside IS NOT NULL")
         changes[QUARANTINE] = set_aside.select("row_id", "snapshot_file", "set_aside.*")
         rows = rows.where("set_aside.reason IS NULL")
-    pets = keep_last(rows.withColumn("pet_id", F.lower("pet_id")), ["pet_id"], [*order, "row_id"])
-    changes[ANIMALS] = with_stable_ids(pets)
+    id_bytes = F.unhex(F.replace("pet_id", F.lit("-"), F.lit("")))
+    pets = keep_last_stored(rows, id_bytes, [*order, "row_id"])
+    changes[ANIMALS] = with_stable_ids(pets.withColumn("pet_id", F.lower("pet_id")))
     changes[PET_TYPES] = dim_pet_types(rows)
     changes[BREEDS] = dim_breeds(rows)
     changes[SHELTERS] = dim_shelters(rows)

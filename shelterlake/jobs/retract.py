@@ -9,6 +9,7 @@ from shelterlake.errors import DataError
 from shelterlake.functions.text import strip_text
 from shelterlake.jobs.backfill import write_cleaned
 from shelterlake.operators.cleaning import identified, parse_and_flag, repair_adoptions
+from shelterlake.operators.stored_rows import with_addresses
 from shelterlake.schemas import ANIMALS, LEDGER, QUARANTINE, REFUSED_SNAPSHOTS
 from shelterlake.session import local_frame
 from shelterlake.sources.files import EPOCH, Files
@@ -50,7 +51,7 @@ def retract_snapshot(warehouse: TableStore, raw_folder: str, name: str) -> bool:
         retracted = local_frame(spark, [(name, arrived_at, RETRACTED)], REFUSED_SNAPSHOTS.ddl)
         for table in (ANIMALS, QUARANTINE):
             draft.exclude(table, retracted.select("snapshot_file"))
-        write_cleaned(draft, materialize(earlier), ["loaded_at", "snapshot_file"])
+        write_cleaned(draft, with_addresses(materialize(earlier)), ["loaded_at", "snapshot_file"])
         draft.upsert(REFUSED_SNAPSHOTS, retracted)
         draft.exclude(LEDGER, retracted.select("snapshot_file"))
     draft.publish()
